@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldersift.functions.registry import register_functions
 from foldersift.ingest.crawl import crawl, resumed_pages, unmatched_tokens
 from foldersift.ingest.fields import ALL_FIELDS, chosen_keys
 from foldersift.ingest.load import load_pages
@@ -88,9 +89,12 @@ def list_files(
 ) -> None:
     """Load the landed pages of ``users``, by default everyone's, into the catalog.
 
-    ``page_tokens`` maps users to the page token from which their listings are taken.
+    ``search`` may call the library's SQL functions. ``page_tokens`` maps users to the page token
+    from which their listings are taken.
     """
     pages = landing.read()
+    if isinstance(search, str):
+        register_functions(catalog.spark)
     if users is not None:
         pages = pages.where(F.col("user_email").isin(list(users)))
     if page_tokens:

@@ -1,18 +1,34 @@
 """Applying newer listings to stored rows, so that renames, revocations and moves show."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from foldersift.ingest import decode
+from foldersift.ingest.load import quarantine, validate
 from foldersift.ingest.merge import merge_files, merge_parents, merge_permissions
+from foldersift.operators.joins import stack
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
 from foldersift.sources.scratch import checkpoint
 from foldersift.sources.warehouse import Warehouse
 
-# In the order in which they should be refreshed: files before their child rows.
-MERGES = {FILES: merge_files, PERMISSIONS: merge_permissions, PARENTS: merge_parents}
+# Files come first, so that a stop never leaves a new child row without its file.
+_MERGES = {FILES: merge_files, PERMISSIONS: merge_permissions, PARENTS: merge_parents}
 
 
 def refresh_table(catalog: Warehouse, table: Table, sightings: DataFrame) -> DataFrame:
     """Merge ``sightings`` into one table, and return every old and new row with its ``action``."""
-    merged = checkpoint(MERGES[table](catalog.read(table), sightings))
+    merged = checkpoint(_MERGES[table](catalog.read(table), sightings))
     catalog.replace(table, merged.where("action != 'deleted'"))
     return merged
+
+
+def refresh_catalog(pages: DataFrame, catalog: Warehouse) -> DataFrame:
+    """Refresh files, grants and edges from ``pages``, and count the rows per table and action."""
+    records = validate(pages)
+    quarantine(records, catalog)
+    return stack(
+        refresh_table(catalog, table, decode.accepted(records))
+        .groupBy(F.lit(table.name).alias("table_name"), "action")
+        .count()
+        for table in _MERGES
+    )

@@ -14,7 +14,10 @@ _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 class Export:
-    """The tables of an export. Those of the catalog are named ``stored_<table>.parquet``."""
+    """The tables of an export. Those of the catalog are named ``stored_<table>.parquet``.
+
+    The root of a :class:`Warehouse` serves as well, so that queries can run on a live catalog.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -22,7 +25,8 @@ class Export:
 
     def path(self, table: Table) -> str:
         prefix = "stored_" if table in schemas.CATALOG else ""
-        return f"{self.folder}/{prefix}{table.name}.parquet"
+        exported = f"{self.folder}/{prefix}{table.name}.parquet"
+        return Warehouse(self.spark, self.folder).folder(table) or exported
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))

@@ -13,6 +13,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is reached through the operating system's own file system."""
+        return self._system.getUri().getScheme() == "file"
+
     def children(self) -> list[str]:
         """The names directly inside this folder; none if it doesn't exist."""
         if not self.exists():

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -9,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from foldersift.session import is_local
 from foldersift.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foldersift-"))
     return context.getCheckpointDir()

@@ -12,7 +12,7 @@ from foldersift.ingest import decode
 from foldersift.ingest.load import load_pages
 from foldersift.operators.dedup import first_wins
 from foldersift.operators.joins import skew_join
-from foldersift.schemas import LISTING, Table
+from foldersift.schemas import LISTING, PERMISSIONS, Table
 from foldersift.selections import broad_grants, sensitively_named
 from foldersift.sources.scratch import measured
 from foldersift.sources.warehouse import Warehouse
@@ -74,9 +74,17 @@ def ingest_listings(
 
 
 def sensitive_alerts(
-    pages: DataFrame, warehouse: Warehouse, options: StreamOptions = DRAIN, *, known: DataFrame
+    pages: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions = DRAIN,
+    known: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Raise one alert per broad grant on a sensitively named file, unless ``known`` has the grant."""
+    """Raise one alert per new broad grant on a sensitively named file.
+
+    A grant is new unless it is among ``known``, by default the catalog's when the stream starts.
+    """
+    if known is None:
+        known = warehouse.read(PERMISSIONS)
     named = sensitively_named(decode.sightings(pages))
     grants = named.selectExpr(
         "id AS file_id",

@@ -14,13 +14,13 @@ from foldersift.streaming.upserts import UpsertTable
 
 def stream_ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's files after the pages have been stored as they landed."""
-    catalog = replay(Export(spark, data_dir).pages, PAGES, listings.ingest_listings)
+    catalog = replay(Export(spark, data_dir).pages, PAGES, listings.ingest_listings, deliveries=3)
     return file_summary(catalog, "name", "mime_type", "modified_time")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's grants after the pages have been stored as they landed."""
-    catalog = replay(Export(spark, data_dir).pages, PAGES, listings.ingest_listings)
+    catalog = replay(Export(spark, data_dir).pages, PAGES, listings.ingest_listings, deliveries=3)
     return catalog.read(PERMISSIONS)
 
 

@@ -11,15 +11,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foldersift.functions.times import as_utc
 from foldersift.schemas import ACTIVITY_LOG, PAGES, Table
+from foldersift.session import is_local
+from foldersift.sources.filesystem import Location
 from foldersift.sources.landing import Landing
 from foldersift.sources.warehouse import Warehouse
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # State can outgrow the executors' memory, so it lives in RocksDB, backed by the saved progress.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a mounted folder a plain rename is atomic, and the default way starts a process for each.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 _DELIVERED_AT = {PAGES: "landed_at", ACTIVITY_LOG: "received_at"}
@@ -52,11 +63,11 @@ def start(
         writer = writer.trigger(processingTime=options.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(warehouse.spark, _STATE_SETTINGS):
+    with _defaults(warehouse.spark, _stream_settings(warehouse)):
         return writer.option("checkpointLocation", f"{warehouse.root}/_progress/{name}").start()
 
 
-def replay(rows: DataFrame, table: Table, job: StreamJob, deliveries: int = 3) -> Warehouse:
+def replay(rows: DataFrame, table: Table, job: StreamJob, deliveries: int = 2) -> Warehouse:
     """Run a streaming job over recorded pages or log entries, and return the tables it wrote.
 
     The rows land in their original order, in about equal deliveries. The job is stopped after
@@ -73,6 +84,17 @@ def replay(rows: DataFrame, table: Table, job: StreamJob, deliveries: int = 3) -
     return warehouse
 
 
+def _stream_settings(warehouse: Warehouse) -> dict[str, str]:
+    spark = warehouse.spark
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB_SETTINGS)
+    if Location(spark, warehouse.root).is_mounted():
+        settings |= _MOUNTED_FOLDER_SETTINGS
+    if is_local(spark):
+        # Each partition has a state store of its own, and they are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open. A stream copies them when it starts."""
