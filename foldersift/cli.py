@@ -16,11 +16,11 @@ from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.ingest.fields import ALL_FIELDS
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.plans import activities, audit, catalog_sql, database, hierarchy, listing, refresh
-from foldersift.schemas import ACTIVITY_LOG, FILES, PAGES, PARENTS
+from foldersift.schemas import ACTIVITY_LOG, FILES, PAGES, PARENTS, Table
 from foldersift.session import build_session
 from foldersift.sources.database import Database
 from foldersift.sources.export import Export
-from foldersift.sources.landing import Landing
+from foldersift.sources.landing import FORMATS, Landing
 from foldersift.sources.service import LiveService, SavedResponses
 from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming import activity, listings, sessions
@@ -72,14 +72,14 @@ def crawl(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     else:
         source = SavedResponses(Export(spark, arguments.saved).pages)
     return listing.crawl_users(
-        requests, source, _pages(catalog, arguments), catalog, arguments.fields, arguments.search
+        requests, source, _landed(catalog, arguments), catalog, arguments.fields, arguments.search
     )
 
 
 def list_files(catalog: Warehouse, arguments: Arguments) -> None:
     """Add the new rows on landed pages to the catalog."""
     listing.list_files(
-        _pages(catalog, arguments),
+        _landed(catalog, arguments),
         catalog,
         users=arguments.users,
         fields=arguments.fields,
@@ -91,7 +91,7 @@ def list_files(catalog: Warehouse, arguments: Arguments) -> None:
 
 def refresh_catalog(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Apply the renames, revocations and moves on landed pages to the catalog."""
-    return refresh.refresh_catalog(_pages(catalog, arguments).read(), catalog)
+    return refresh.refresh_catalog(_landed(catalog, arguments).read(), catalog)
 
 
 def build_hierarchy(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
@@ -105,7 +105,7 @@ def build_hierarchy(catalog: Warehouse, arguments: Arguments) -> DataFrame | Non
 
 def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
     """Load, rebuild the hierarchy and publish the reports, carrying on after a stop."""
-    audit.run_audit(_pages(catalog, arguments), catalog, arguments.name, arguments.root_pattern)
+    audit.run_audit(_landed(catalog, arguments), catalog, arguments.name, arguments.root_pattern)
 
 
 def run_sql(catalog: Warehouse, arguments: Arguments) -> DataFrame:
@@ -122,20 +122,20 @@ def load_database(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Load landed pages into a relational database."""
     properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
     target = Database(catalog.spark, arguments.url, properties, arguments.connections)
-    shipment = database.prepare_shipment(_pages(catalog, arguments).read(), catalog)
+    shipment = database.prepare_shipment(_landed(catalog, arguments).read(), catalog)
     return shipment.tally().join(database.ship(shipment, target), "table_name")
 
 
 def list_activities(catalog: Warehouse, arguments: Arguments) -> None:
     """Store landed audit entries by day."""
-    landing = Landing(catalog.spark, arguments.landing, ACTIVITY_LOG)
+    landing = _landed(catalog, arguments, ACTIVITY_LOG)
     activities.list_activities(landing, catalog, arguments.users, arguments.start, arguments.end)
 
 
 def run_stream(catalog: Warehouse, arguments: Arguments) -> None:
     """Run a streaming job over a landing folder, from where it last stopped."""
     table, job = STREAMS[arguments.name]
-    rows = Landing(catalog.spark, arguments.landing, table).stream()
+    rows = _landed(catalog, arguments, table).stream()
     job(rows, catalog, StreamOptions(arguments.interval, arguments.horizon)).awaitTermination()
 
 
@@ -214,7 +214,8 @@ def _add_command(
 
 
 def _landing(add: Callable) -> None:
-    add("--landing", required=True, help="folder of landed JSON lines")
+    add("--landing", required=True, help="folder of the landed files")
+    add("--landing-format", choices=FORMATS, default=Landing.format)
 
 
 def _listing(add: Callable) -> None:
@@ -246,5 +247,5 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _pages(catalog: Warehouse, arguments: Arguments) -> Landing:
-    return Landing(catalog.spark, arguments.landing, PAGES)
+def _landed(catalog: Warehouse, arguments: Arguments, table: Table = PAGES) -> Landing:
+    return Landing(catalog.spark, arguments.landing, table, arguments.landing_format)

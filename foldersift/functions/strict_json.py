@@ -27,8 +27,7 @@ def is_json_sql(document: str) -> str:
 
 def get_sql(document: str, path: str, sql_type: str = "variant") -> str:
     """The value at ``path`` (such as ``$.files``) of a parsed document."""
-    value = f"try_variant_get({document}, '$[0]{path.removeprefix('$')}', '{sql_type}')"
-    return f"IF({is_json_sql(document)}, {value}, NULL)"
+    return f"IF({is_json_sql(document)}, {_unchecked_get_sql(document, path, sql_type)}, NULL)"
 
 
 def has_type_sql(variant: str, sql_type: str) -> str:
@@ -74,13 +73,18 @@ def type_name_sql(variant: str) -> str:
 def json_value_sql(text: str, path: str, sql_type: str) -> str:
     """SQL text of :func:`json_value`."""
     if sql_type in ("string", "boolean", "double"):
-        value = scalar_sql(get_sql("document", path), sql_type)
+        value = scalar_sql(_unchecked_get_sql("document", path), sql_type)
     else:
-        value = get_sql("document", path, sql_type)
+        value = _unchecked_get_sql("document", path, sql_type)
+    checked = f"IF({is_json_sql('document')}, {value}, NULL)"
     # The lambda names the parsed document, so that the text is parsed once per row.
-    return f"transform(array({parse_sql(text)}), document -> {value})[0]"
+    return f"transform(array({parse_sql(text)}), document -> {checked})[0]"
 
 
 def json_value(column: str, path: str, sql_type: str = "string") -> Column:
     """The value at ``path`` in a column of JSON text, or null unless it is of that type."""
     return F.expr(json_value_sql(column, path, sql_type))
+
+
+def _unchecked_get_sql(document: str, path: str, sql_type: str = "variant") -> str:
+    return f"try_variant_get({document}, '$[0]{path.removeprefix('$')}', '{sql_type}')"

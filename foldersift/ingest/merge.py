@@ -1,7 +1,6 @@
 """Bringing stored rows up to date from newer sightings, which a plain load never does.
 
-Each merge returns all stored and new rows with an ``action``: ``inserted``, ``updated``,
-``deleted`` or ``unchanged``. Merging the same sightings into the result changes nothing.
+Each merge returns the table's new contents. Merging the same sightings into those changes nothing.
 """
 
 from collections.abc import Sequence
@@ -15,7 +14,7 @@ from foldersift.ingest.fields import FILE_FIELDS
 from foldersift.ingest.normalize import first_offers
 from foldersift.operators.dedup import last_wins
 from foldersift.operators.joins import skew_join
-from foldersift.schemas import PARENTS, PERMISSIONS, Table
+from foldersift.schemas import FILES, PERMISSIONS, Table
 from foldersift.sources.scratch import checkpoint
 
 # A file counts as updated when one of these changes. The other columns are merged all the same.
@@ -39,20 +38,16 @@ def merge_files(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     old_time, new_time = (
         f"struct({valid_time_sql(f'{side}.modified_time')})" for side in ("old", "new")
     )
-    merged = (
-        _packed(stored, ["id"], "old")
-        .join(_packed(freshest, ["id"], "new"), "id", "full")
+    return (
+        _packed(stored, FILES.key, "old", [*columns, "db_id"])
+        .join(_packed(freshest, FILES.key, "new", [*columns, "sent"]), "id", "full")
         .selectExpr("*", f"{new_time} >= {old_time} AS is_fresh")
         .selectExpr(
             "id",
             *(f"IF(is_fresh AND new.sent.{c}, new.{c}, old.{c}) AS {c}" for c in columns),
             "old.db_id",
-            "old",
         )
     )
-    same = " AND ".join(f"{column} <=> old.{column}" for column in WATCHED_COLUMNS)
-    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
-    return merged.withColumn("action", F.expr(action)).drop("old")
 
 
 def merge_permissions(stored: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ def merge_permissions(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     telling = sightings.where("permissions IS NOT NULL").select("id", "permissions", *ARRIVAL_ORDER)
     latest = checkpoint(last_wins(telling, ["id"], ARRIVAL_ORDER))
     current = first_offers(latest, PERMISSIONS, order=())
-    return _replace_rows_of(latest.selectExpr("id AS file_id"), stored, current, PERMISSIONS)
+    return _replace_rows_of(latest.selectExpr("id AS file_id"), stored, current)
 
 
 def merge_parents(stored: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -80,36 +75,33 @@ def merge_parents(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     )
     listed = edges.groupBy("file_id").agg(last_run)
     current = skew_join(edges.dropna(), listed, ["file_id", "run_id"]).drop("run_id")
-    return _replace_rows_of(listed.select("file_id"), stored, current, PARENTS)
+    return _replace_rows_of(listed.select("file_id"), stored, current)
 
 
-def _replace_rows_of(
-    files: DataFrame, stored: DataFrame, current: DataFrame, table: Table
-) -> DataFrame:
-    """Replace the stored rows of ``files`` by the ``current`` ones. Other files keep theirs."""
-    flagged = skew_join(
-        _packed(stored, table.key, "old", table.value_columns),
-        files.withColumn("is_listed", F.lit(True)),
-        "file_id",
-        "left",
-    )
-    pairs = flagged.join(
-        _packed(current, table.key, "new", table.value_columns), list(table.key), "full"
-    )
-    return pairs.selectExpr(
+def changes(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """Each key of two states of a table, with its latest values and what happened to it.
+
+    ``action`` is ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
+    """
+    columns = WATCHED_COLUMNS if table is FILES else table.value_columns
+    old, new = _packed(before, table.key, "old", columns), _packed(after, table.key, "new", columns)
+    return old.join(new, list(table.key), "full").selectExpr(
         *table.key,
-        *(f"coalesce(new, old).{column} AS {column}" for column in table.value_columns),
+        *(f"coalesce(new, old).{column} AS {column}" for column in columns),
         """CASE
             WHEN old IS NULL THEN 'inserted'
-            WHEN new IS NULL AND is_listed THEN 'deleted'
+            WHEN new IS NULL THEN 'deleted'
             WHEN new != old THEN 'updated'
             ELSE 'unchanged'
         END AS action""",
     )
 
 
-def _packed(
-    rows: DataFrame, key: Sequence[str], name: str, values: Sequence[str] = ("*",)
-) -> DataFrame:
+def _replace_rows_of(files: DataFrame, stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Replace the stored rows of ``files`` by the ``current`` ones. Other files keep theirs."""
+    return skew_join(stored, files, "file_id", "left_anti").unionByName(current)
+
+
+def _packed(rows: DataFrame, key: Sequence[str], name: str, values: Sequence[str]) -> DataFrame:
     """The key, and the values as one struct that is null only where an outer join finds no row."""
-    return rows.select(*key, F.struct(F.lit(True).alias("present"), *values).alias(name))
+    return rows.selectExpr(*key, f"struct({', '.join(['true AS present', *values])}) AS {name}")

@@ -2,8 +2,8 @@
 
 Nodes move to the neighbouring community that suits them best; then each community is merged into
 one node and the search goes on over the smaller graph. Neighbours that all move at once would
-swap places for ever, so a hash picks the share of nodes that may move in each pass. A few trials
-with different hashes run side by side and the best is kept. Nothing depends on partitioning.
+swap places for ever, so a hash picks the share of nodes that may move in each pass. Nothing
+depends on partitioning, so the same links always give the same communities.
 """
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,12 @@ _MAX_LEVELS = 20
 # A level is settled when all moves still wanted would add less modularity than this.
 _TOLERANCE = 0.02
 
+# On a small graph one unlucky pass matters, so several trials run side by side and the best wins.
+_SMALL_GRAPH_EDGES = 5_000
+_SMALL_GRAPH_TRIALS = 6
 
-def communities(links: DataFrame, trials: int = 4) -> DataFrame:
+
+def communities(links: DataFrame) -> DataFrame:
     """``(node, degree, community)`` from links ``(src, dst, weight)``, each given once.
 
     Weights are positive integers. A community is connected and named after its lowest node.
@@ -29,20 +33,32 @@ def communities(links: DataFrame, trials: int = 4) -> DataFrame:
     edges, seen = measured(
         links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"),
         volume="coalesce(sum(weight), 1)",
+        edge_count="count(*)",
+    )
+    trials = _SMALL_GRAPH_TRIALS if seen["edge_count"] <= _SMALL_GRAPH_EDGES else 1
+    # The search runs on hashes. A collision would merely make two nodes move together.
+    hashed = edges.selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash")
+    grouping = _best_grouping(
+        hashed.selectExpr("src_hash AS src", "dst_hash AS dst", "weight"), seen["volume"], trials
     )
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    grouping = _best_grouping(edges, degrees, seen["volume"], trials)
 
     # Splitting a community into its connected parts can only raise the modularity.
-    inside = skew_join(edges, grouping.toDF("src", "community"), "src")
-    inside = skew_join(inside, grouping.toDF("dst", "community"), ["dst", "community"])
-    parts = connected_components(inside.where("src < dst"))
-    return degrees.join(parts.withColumnRenamed("component", "community"), "node")
+    inside = hashed.where("src < dst")
+    inside = skew_join(inside, grouping.toDF("src_hash", "community"), "src_hash")
+    inside = skew_join(inside, grouping.toDF("dst_hash", "community"), ["dst_hash", "community"])
+    parts = connected_components(inside).withColumnRenamed("component", "community")
+    grouped = _degrees(edges).join(parts, "node", "left")
+    return grouped.withColumn("community", F.coalesce("community", "node"))
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
 
 
-def _best_grouping(edges: DataFrame, degrees: DataFrame, volume: int, trials: int) -> DataFrame:
+def _best_grouping(edges: DataFrame, volume: int, trials: int) -> DataFrame:
+    """Each node with its community. ``volume`` is the sum of all degrees."""
     each_trial = F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial")
-    edges, nodes = edges.select(each_trial, "*"), checkpoint(degrees.select(each_trial, "*"))
+    edges, nodes = edges.select(each_trial, "*"), checkpoint(_degrees(edges).select(each_trial, "*"))
     members = nodes.selectExpr("trial", "node AS member", "node")
     passes = Passes(per_table=4)
     for _ in range(_MAX_LEVELS):
@@ -63,8 +79,9 @@ def _best_grouping(edges: DataFrame, degrees: DataFrame, volume: int, trials: in
     cut = edges.groupBy("trial").agg((F.sum("weight") / volume).alias("cut"))
     expected = nodes.groupBy("trial").agg(F.sum((F.col("degree") / volume) ** 2).alias("expected"))
     modularity = F.expr("round(1 - coalesce(cut, 0) - expected, 9)")
-    best = expected.join(cut, "trial", "left").orderBy(modularity.desc(), "trial").limit(1)
-    return stage(members.join(F.broadcast(best), "trial").select("member", "node"))
+    best = expected.join(cut, "trial", "left").orderBy(modularity.desc(), "trial").first()
+    winners = members.where(F.col("trial") == (best.trial if best else None))
+    return stage(winners.select("member", "node"))
 
 
 def _move(state: DataFrame, edges: DataFrame, volume: int, salt: int) -> DataFrame:

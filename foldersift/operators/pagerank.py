@@ -1,4 +1,4 @@
-"""Weighted PageRank over links ``(src, dst, weight)`` between non-null nodes."""
+"""Weighted PageRank over links ``(src, dst, weight)``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from foldersift.operators.joins import skew_join
 from foldersift.sources.scratch import checkpoint, measured
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_POOL = "-1L"
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,39 +20,44 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         links.selectExpr("stack(2, src, double(weight), 0, dst, 0D, 1) AS (node, weight, incoming)")
         .groupBy("node")
         .agg(F.sum("weight").alias("out_weight"), F.sum("incoming").alias("in_degree"))
-        .withColumn("spread", F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)),
+        .withColumn("spread", F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0))
+        .withColumn("number", F.monotonically_increasing_id()),
         node_count="greatest(count(*), 1)",
         total_spread="coalesce(sum(spread), 0D)",
     )
     count = seen["node_count"]
     flows = checkpoint(_flows(links, nodes, count, damping))
 
-    pool = nodes.sparkSession.range(1).select(F.lit(None), F.lit(seen["total_spread"] / count**2))
-    scores = nodes.select("node", F.lit(1 / count).alias("score")).union(pool)
-    from_node = F.col("src").eqNullSafe(F.col("node"))
-    receiver, received = F.col("dst").alias("node"), F.expr("sum(share * score) AS score")
+    pool = nodes.sparkSession.range(1).select(F.expr(_POOL), F.lit(seen["total_spread"] / count**2))
+    scores = nodes.select(F.col("number").alias("src"), F.lit(1 / count).alias("score")).union(pool)
+    receiver, received = F.col("dst").alias("src"), F.expr("sum(share * score) AS score")
     for iteration in range(1, iterations + 1):
-        scores = flows.join(scores, from_node).groupBy(receiver).agg(received)
+        # Scores are one small row per node. Hashing them spares sorting the flows every time.
+        scores = flows.join(scores.hint("shuffle_hash"), "src").groupBy(receiver).agg(received)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-    return scores.join(nodes.select("node", "in_degree"), "node")
+    ranked = nodes.join(scores.withColumnRenamed("src", "number"), "number")
+    return ranked.select("node", "score", "in_degree")
 
 
 def _flows(links: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
-    """One iteration as a sparse matrix ``(src, dst, share)``.
+    """One iteration as a sparse matrix ``(src, dst, share)`` over the nodes' numbers.
 
     The amount that every node receives alike, from damping and from nodes without links, is kept
-    in one more node, the pool, whose name is null. The pool pays each node its whole value, and
-    is filled one step ahead from whatever flows to the nodes that will spread it. An iteration is
-    then a single join and sum, with no total to fetch in between.
+    in one more node, the pool. The pool pays each node its whole value, and is filled one step
+    ahead from whatever flows to the nodes that will spread it. An iteration is then a single join
+    and sum, with no total to fetch in between.
     """
-    along_links = skew_join(links, nodes.withColumnRenamed("node", "src"), "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    givers = nodes.selectExpr("node AS src", "number AS giver", "out_weight")
+    takers = nodes.selectExpr("node AS dst", "number", "spread")
+    along_links = skew_join(skew_join(links, givers, "src"), takers, "dst").selectExpr(
+        "giver AS src", "number", "spread", f"{damping}D * weight / out_weight AS share"
     )
-    to_nodes = along_links.union(nodes.selectExpr("NULL", "node", "1D"))
-    to_pool = (
-        skew_join(to_nodes, nodes.selectExpr("node AS dst", "spread"), "dst")
-        .groupBy("src")
-        .agg((F.expr("sum(share * spread)") / count).alias("share"))
+    return (
+        along_links.union(nodes.selectExpr(_POOL, "number", "spread", "1D"))
+        .selectExpr(
+            "src", f"stack(2, number, share, {_POOL}, share * spread / {count}) AS (dst, share)"
+        )
+        .groupBy("src", "dst")
+        .agg(F.sum("share").alias("share"))
     )
-    return to_nodes.unionByName(to_pool, allowMissingColumns=True)

@@ -62,12 +62,15 @@ def simple_paths(
     if allowed is None:
         allowed = _PATHS_ALWAYS_ALLOWED + _PATHS_ALLOWED_PER_EDGE * (path_count + segment_count)
 
+    # Paths of up to `covered` nodes are known, segments have `stride` nodes, and no more than
+    # `fan_in` of either end at one node. The forecast is needed only when that bound is too loose.
     stride = covered = 1
+    fan_in = path_count + segment_count
     while segment_count and seen["depth"] == covered:
         frontier = paths.where(F.size("ids") > covered - stride)
-        new_paths, new_segments = path_count * segment_count, segment_count**2
-        if max(path_count + new_paths, new_segments) > allowed:
-            new_paths, new_segments = _forecast(frontier, segments)
+        new_paths = new_segments = segment_count * fan_in
+        if path_count + new_paths > allowed:
+            fan_in, new_paths, new_segments = _forecast(frontier, segments)
         if path_count + new_paths > allowed:
             raise PathLimitError(f"Expansion would try more than {allowed:,} paths")
 
@@ -82,6 +85,7 @@ def simple_paths(
         covered += stride
         if doubling:
             segments, segment_count, stride = longer, seen["segments"], covered
+        fan_in = min(fan_in**2 + fan_in, path_count + segment_count)
     return paths.drop("parent_id")
 
 
@@ -109,15 +113,15 @@ def _extend(uppers: DataFrame, segments: DataFrame, merges: Merges) -> DataFrame
     return joined.select("above.parent_id", "below.id", *merged)
 
 
-def _forecast(frontier: DataFrame, segments: DataFrame) -> tuple[float, float]:
-    """How many paths and segments the next pass would try, from the degrees of the nodes."""
-    arriving = (
-        frontier.unionByName(segments)
-        .groupBy("id")
-        .agg(F.expr(f"count_if({_IS_PATH}) AS paths"), F.expr(f"count_if({_IS_SEGMENT}) AS rest"))
+def _forecast(frontier: DataFrame, segments: DataFrame) -> tuple[int, float, float]:
+    """The most rows that end at one node, and the paths and segments the next pass would try."""
+    ends = frontier.unionByName(segments).selectExpr(
+        f"stack(2, id, IF({_IS_PATH}, 'path', 'segment'), parent_id, 'exit') AS (node, kind)"
     )
-    leaving = segments.groupBy(F.col("parent_id").alias("id")).agg(
-        F.expr("double(count(*)) AS ways")
+    degrees = (
+        ends.dropna()
+        .groupBy("node")
+        .agg(*(F.expr(f"count_if(kind = '{k}') AS {k}s") for k in ("path", "segment", "exit")))
     )
-    tried = arriving.join(leaving, "id").selectExpr("sum(paths * ways)", "sum(rest * ways)").first()
-    return tried[0] or 0, tried[1] or 0
+    totals = ["max(paths + segments)", "sum(paths * double(exits))", "sum(segments * double(exits))"]
+    return tuple(degrees.selectExpr(*totals).first())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from foldersift.functions.registry import register_functions
-from foldersift.plans.hierarchy import FILETREE, NODES, PATH_NAMES
+from foldersift.plans.hierarchy import FILETREE, NODES, PATH_NAMES, numbered_files
 from foldersift.schemas import CHILD_TABLES, FILES
 from foldersift.sources.export import Export
 from foldersift.sources.warehouse import Warehouse
@@ -38,13 +38,12 @@ JOIN path_names USING (id)
 def run_sql(statement: str, catalog: Warehouse | Export, hierarchy: Warehouse) -> DataFrame:
     """Run Spark SQL over six temporary views, with the library's functions defined.
 
-    ``user_files``, ``permissions`` and ``parents`` are the catalog's. ``files``, which includes
-    the placeholders, ``filetree`` and ``path_names`` are as of the last hierarchy build; before
-    the first, ``files`` is the catalog's too.
+    ``files``, ``user_files``, ``permissions`` and ``parents`` are the catalog's. The placeholders
+    in ``files``, and ``filetree`` and ``path_names``, are as of the last hierarchy build.
     """
     views = {table.name: catalog.read(table) for table in CHILD_TABLES}
     views |= {table.name: hierarchy.read(table) for table in (FILETREE, PATH_NAMES)}
-    views[FILES.name] = hierarchy.read(NODES) if hierarchy.folder(NODES) else catalog.read(FILES)
+    views[FILES.name] = numbered_files(catalog.read(FILES), hierarchy.read(NODES))
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     register_functions(hierarchy.spark)

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from foldersift.functions.paths import path_leaf, path_to_text
 from foldersift.hierarchy.nodes import ROOT_PATTERN, assign_db_id, with_placeholders
 from foldersift.hierarchy.tree import FolderTree
+from foldersift.operators.joins import stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.schemas import FILES, PARENTS, Table
 from foldersift.sources.warehouse import Warehouse
 
-NODES = Table("nodes", {**FILES.columns, "is_placeholder": "boolean"}, key=("id",))
+NODES = Table(
+    "nodes",
+    {"id": "string", "name": "string", "db_id": "bigint", "is_placeholder": "boolean"},
+    key=("id",),
+)
 
 FILETREE = Table(
     "filetree",
@@ -33,7 +38,7 @@ def build_filetree(
     A node keeps its ``db_id`` from one build to the next. If a limit is passed, the build fails
     and the previous ``filetree`` stays.
     """
-    nodes = with_placeholders(files, parents, root_pattern)
+    nodes = with_placeholders(files, parents, root_pattern).select(*NODES.columns)
     if warehouse.folder(NODES):
         nodes = _with_previous_numbers(nodes, warehouse.read(NODES))
     nodes = warehouse.replace(NODES, assign_db_id(nodes, order=["is_placeholder", "id"]))
@@ -78,7 +83,17 @@ def stored_tree(catalog: Warehouse) -> FolderTree:
     """The tree of a catalog whose hierarchy was built after its last load."""
     if not catalog.folder(FILETREE):
         raise FileNotFoundError(f"No hierarchy has been built in {catalog.root}")
-    return FolderTree.restore(catalog.read(NODES), catalog.read(PARENTS), catalog.read(FILETREE))
+    files = catalog.read(FILES).withColumn("is_placeholder", F.lit(False))
+    nodes = stack([files, catalog.read(NODES).where("is_placeholder")])
+    return FolderTree.restore(nodes, catalog.read(PARENTS), catalog.read(FILETREE).drop("path"))
+
+
+def numbered_files(files: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The files and placeholders with their ``db_id``; null for a file newer than the build."""
+    numbers = nodes.select("id", "db_id")
+    renumbered = files.where("db_id IS NULL").drop("db_id").join(numbers, "id", "left")
+    parts = [files.where("db_id IS NOT NULL"), renumbered, nodes.where("is_placeholder")]
+    return stack(parts).fillna(False, "is_placeholder")
 
 
 def _with_previous_numbers(nodes: DataFrame, previous: DataFrame) -> DataFrame:

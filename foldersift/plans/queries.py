@@ -152,7 +152,7 @@ def list_activities(
     end: str = ACTIVITY_END,
 ) -> DataFrame:
     """The activity table after the activity command has stored a period of the landed log."""
-    landing = Landing.holding(Export(spark, data_dir).log, ACTIVITY_LOG)
+    landing = Landing.temporary(spark, ACTIVITY_LOG, "json").deliver(Export(spark, data_dir).log)
     stored = activities.list_activities(landing, Warehouse.temporary(spark), [user], start, end)
     return stored.drop("day")
 
@@ -179,8 +179,9 @@ def _refreshed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def _landing_and_catalog(export: Export) -> tuple[Landing, Warehouse]:
-    jobs = [partial(Landing.holding, export.pages, PAGES), export.working_copy]
-    landing, catalog = run_together(export.spark, jobs)
+    landing, catalog = Landing.temporary(export.spark, PAGES), Warehouse.temporary(export.spark)
+    jobs = [partial(landing.deliver, export.pages), partial(export.copy_to, catalog)]
+    run_together(export.spark, jobs)
     return landing, catalog
 
 

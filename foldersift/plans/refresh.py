@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from foldersift.ingest import decode
 from foldersift.ingest.load import quarantine, validate
-from foldersift.ingest.merge import merge_files, merge_parents, merge_permissions
+from foldersift.ingest.merge import changes, merge_files, merge_parents, merge_permissions
 from foldersift.operators.joins import stack
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
-from foldersift.sources.scratch import checkpoint
 from foldersift.sources.warehouse import Warehouse
 
 # Files come first, so that a stop never leaves a new child row without its file.
@@ -17,9 +16,9 @@ _MERGES = {FILES: merge_files, PERMISSIONS: merge_permissions, PARENTS: merge_pa
 
 def refresh_table(catalog: Warehouse, table: Table, sightings: DataFrame) -> DataFrame:
     """Merge ``sightings`` into one table, and return every old and new row with its ``action``."""
-    merged = checkpoint(_MERGES[table](catalog.read(table), sightings))
-    catalog.replace(table, merged.where("action != 'deleted'"))
-    return merged
+    before = catalog.read(table)
+    after = catalog.replace(table, _MERGES[table](before, sightings))
+    return changes(before, after, table)
 
 
 def refresh_catalog(pages: DataFrame, catalog: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.functions.aggregates import total
+from foldersift.functions.evaluation import computed_once
 from foldersift.functions.files import owner_account, owner_accounts
 from foldersift.functions.strict_json import json_value
 from foldersift.functions.times import valid_time
@@ -26,8 +27,9 @@ def file_user_views(files: DataFrame, user_files: DataFrame) -> DataFrame:
         json_value("capabilities", "$.canEdit", "boolean").alias("can_edit"),
         F.greatest(*map(valid_time, _TOUCH_TIMES)).alias("last_touch"),
     )
+    # Slicing reads its input twice, first for a sample, and parsing is the costly part.
     return running(
-        views,
+        checkpoint(views),
         by=["user_email"],
         order=[F.desc_nulls_last("last_touch"), "id"],
         sums={"recency_rank": F.lit(1)},
@@ -43,7 +45,8 @@ def ownership_mismatches(files: DataFrame, permissions: DataFrame) -> DataFrame:
     )
     return (
         files.join(granted, "id", "left")
-        .select("id", owner_accounts().alias("listed"), F.expr("nvl(granted, array()) AS granted"))
+        .withColumn("granted", F.expr("coalesce(granted, array())"))
+        .select("id", computed_once(owner_accounts().alias("listed")), "granted")
         .where("NOT listed <=> granted")
         .selectExpr(
             "id",

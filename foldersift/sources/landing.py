@@ -1,5 +1,6 @@
-"""Landing folders: where collectors drop listing pages and audit entries as JSON lines."""
+"""Landing folders: where collectors drop files of listing pages and audit entries."""
 
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,41 +9,39 @@ from foldersift.schemas import Table
 from foldersift.sources.filesystem import Location
 from foldersift.sources.scratch import new_folder
 
-# What the service sent, good or bad, travels inside string fields. A line that doesn't fit the
-# schema is damage to the file itself, and skipping it would lose data unnoticed.
-_READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
-_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# What the service sent, good or bad, travels inside string fields. A JSON line that doesn't fit
+# the schema is damage to the file itself, and skipping it would lose data unnoticed.
+_READ_OPTIONS = {"json": {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}, "parquet": {}}
+_WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, "parquet": {}}
 
+FORMATS = tuple(_READ_OPTIONS)
 
+
+@dataclass(frozen=True)
 class Landing:
-    """A folder of JSON lines in the shape of ``table``, readable at once or as a stream."""
+    """A folder of JSON lines or Parquet in the shape of ``table``, read at once or as a stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
-        self.spark = spark
-        self.folder = str(folder)
-        self.table = table
+    spark: SparkSession
+    folder: str
+    table: Table
+    format: str = "json"
 
     @classmethod
-    def temporary(cls, spark: SparkSession, table: Table) -> Self:
+    def temporary(cls, spark: SparkSession, table: Table, format: str = "parquet") -> Self:
         """An empty landing folder that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "landing"), table)
-
-    @classmethod
-    def holding(cls, rows: DataFrame, table: Table) -> Self:
-        """A temporary landing folder to which ``rows`` have been delivered."""
-        landing = cls.temporary(rows.sparkSession, table)
-        landing.deliver(rows)
-        return landing
+        return cls(spark, new_folder(spark, "landing"), table, format)
 
-    def deliver(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.table.columns).write.options(**_WRITE_OPTIONS)
-        writer.json(self.folder, mode="append")
+    def deliver(self, rows: DataFrame) -> Self:
+        writer = rows.select(*self.table.columns).write.options(**_WRITE_OPTIONS[self.format])
+        writer.save(self.folder, self.format, mode="append")
+        return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.table.ddl).options(**_READ_OPTIONS).json(self.folder)
+        reader = self.spark.read.options(**_READ_OPTIONS[self.format])
+        return reader.load(self.folder, self.format, self.table.ddl)
 
     def stream(self) -> DataFrame:
         """The rows as they land. The stream may start before the first delivery."""
         Location(self.spark, self.folder).make_folder()
-        reader = self.spark.readStream.schema(self.table.ddl)
-        return reader.options(**_READ_OPTIONS).json(self.folder)
+        reader = self.spark.readStream.options(**_READ_OPTIONS[self.format])
+        return reader.load(self.folder, self.format, self.table.ddl)

@@ -3,9 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from foldersift.schemas import PAGES
 from foldersift.session import build_session
+from foldersift.sources.landing import Landing
 from foldersift.sources.warehouse import Warehouse
 from tests.support.odd_export import write_odd_export
+from tests.support.small_store import SMALL_PAGES
+from tests.support.tables import frame
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +51,32 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def small_landing(spark, tmp_path):
+    return Landing(spark, str(tmp_path / "landing"), PAGES).deliver(frame(spark, PAGES, SMALL_PAGES))
+
+
+@pytest.fixture
+def stop_once_at(monkeypatch):
+    """Make the next write to a table fail, before or after it takes effect."""
+
+    def arrange(table_name, after_writing=False):
+        pending = [table_name]
+        write = Warehouse._write
+
+        def interrupted(self, table, rows, folder):
+            if table.name not in pending:
+                return write(self, table, rows, folder)
+            pending.clear()
+            if after_writing:
+                write(self, table, rows, folder)
+            raise InterruptedError("stopped on purpose")
+
+        monkeypatch.setattr(Warehouse, "_write", interrupted)
+
+    return arrange
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
