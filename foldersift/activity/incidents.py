@@ -47,11 +47,12 @@ def public_exposure_intervals(log: DataFrame) -> DataFrame:
         order=_TIMELINE,
         sums={"closings": F.expr("int(closes)"), "downloads": F.expr("int(is_download)")},
     )
+    opening = F.expr("IF(opens, struct(event_time, entry_id, actor, downloads), NULL)")
     # A stretch of the timeline ends with a closing change, so it holds one interval at most.
     return (
         counted.groupBy("doc_id", F.expr("closings - int(closes)"))
         .agg(
-            F.expr("min(IF(opens, struct(event_time, entry_id, actor, downloads), NULL)) AS opening"),
+            F.min(opening).alias("opening"),
             F.expr("max(IF(closes, event_time, NULL)) AS closed_at"),
             F.max("downloads").alias("downloads"),
         )
@@ -79,6 +80,7 @@ def outside_download_attribution(log: DataFrame, own_domain: str) -> DataFrame:
         is_event(DOWNLOAD).alias("is_download"),
     )
     change = F.expr("IF(is_download, NULL, struct(event_time, entry_id, actor))")
+    elapsed_micros = "unix_micros(event_time) - unix_micros(cause.event_time)"
     return (
         running(events, by=["doc_id"], order=_TIMELINE, maxima={"cause": change})
         .where("is_download")
@@ -89,7 +91,7 @@ def outside_download_attribution(log: DataFrame, own_domain: str) -> DataFrame:
             "event_time AS downloaded_at",
             "cause.entry_id AS change_id",
             "cause.actor AS changed_by",
-            "(unix_micros(event_time) - unix_micros(cause.event_time)) DIV 1000000 AS seconds_after",
+            f"({elapsed_micros}) DIV 1000000 AS seconds_after",
         )
     )
 

@@ -18,7 +18,8 @@ def scan_activity_log(
 ) -> DataFrame:
     """The entries of one user or all in a period, as the service sent them."""
     chosen = entries.timed(entries.by_users(Export(spark, data_dir).log, [user]))
-    return chosen.where(entries.is_in_period(start, end)).drop("received_at", "event_time").distinct()
+    in_period = chosen.where(entries.is_in_period(start, end))
+    return in_period.drop("received_at", "event_time").distinct()
 
 
 def public_exposure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

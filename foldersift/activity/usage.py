@@ -48,7 +48,7 @@ def recrawl_candidates(
 
 
 def folder_activity_rollup(log: DataFrame, files: DataFrame, parents: DataFrame) -> DataFrame:
-    """Entries, downloads and documents per folder and UTC week, over the folder and all below it."""
+    """Entries, downloads and documents per UTC week, for each folder and all that is below it."""
     entries = unique(
         timed(log.where("doc_id IS NOT NULL")),
         F.col("doc_id").alias("id"),

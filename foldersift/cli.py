@@ -215,7 +215,7 @@ def _add_command(
 
 def _landing(add: Callable) -> None:
     add("--landing", required=True, help="folder of the landed files")
-    add("--landing-format", choices=FORMATS, default=Landing.format)
+    add("--landing-format", choices=FORMATS, default=Landing.file_format)
 
 
 def _listing(add: Callable) -> None:

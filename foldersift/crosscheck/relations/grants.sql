@@ -5,7 +5,9 @@ SELECT *,
         WHEN perm_type = 'domain' THEN domain
     END), '') AS grant_domain,
     coalesce(
-        list_position(['reader', 'commenter', 'writer', 'fileOrganizer', 'organizer', 'owner'], role),
+        list_position(
+            ['reader', 'commenter', 'writer', 'fileOrganizer', 'organizer', 'owner'], role
+        ),
         0
     ) AS strength
 FROM stored_permissions

@@ -1,4 +1,4 @@
--- uses: offered_edges
-SELECT file_id, parent_id FROM stored_parents
+-- uses: offered_edges, parents
+SELECT file_id, parent_id FROM parents
 UNION
 SELECT file_id, parent_id FROM offered_edges

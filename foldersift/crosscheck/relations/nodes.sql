@@ -1,3 +1,4 @@
+-- uses: parents
 -- The stored files and a placeholder for each unknown parent.
 SELECT id, name, mime_type, db_id, false AS is_placeholder FROM stored_files
 UNION ALL
@@ -6,4 +7,4 @@ SELECT parent_id,
     NULL,
     (SELECT coalesce(max(db_id), 0) FROM stored_files) + row_number() OVER (ORDER BY parent_id),
     true
-FROM (SELECT DISTINCT parent_id FROM stored_parents ANTI JOIN stored_files ON parent_id = id)
+FROM (SELECT DISTINCT parent_id FROM parents ANTI JOIN stored_files ON parent_id = id)

@@ -7,5 +7,7 @@ FROM (
     SELECT table_name, file_key, sub_key, bool_or(is_too_wide) AS is_too_wide
     FROM offered_cells
     GROUP BY table_name, file_key, sub_key, arrival, place
-    QUALIFY row_number() OVER (PARTITION BY table_name, file_key, sub_key ORDER BY arrival, place) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, file_key, sub_key ORDER BY arrival, place
+    ) = 1
 )

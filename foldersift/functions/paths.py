@@ -23,11 +23,6 @@ def path_leaf(path: str) -> Column:
     return F.try_element_at(path, F.lit(-1))
 
 
-def join_paths(upper: Column, lower: Column) -> Column:
-    """Two stretches of a path as one. A null upper stretch is an empty one."""
-    return F.coalesce(F.concat(upper, lower), lower)
-
-
 def join_labels(upper: Column, lower: Column) -> Column:
     """The labels of two stretches as one. A null label is skipped along with its separator."""
     return F.coalesce(F.concat(upper, F.lit(LABEL_SEPARATOR), lower), upper, lower)

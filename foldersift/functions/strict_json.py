@@ -52,9 +52,10 @@ def scalar_sql(variant: str, sql_type: str) -> str:
 def integer_sql(variant: str, sql_type: str) -> str:
     """A JSON integer or a string of digits as ``sql_type``; null if it is neither or too large."""
     text = f"CAST({variant} AS string)"
+    only_digits = f"btrim({text}, '0123456789') = ''"
     return f"""CASE schema_of_variant({variant})
         WHEN 'BIGINT' THEN try_cast({variant} AS {sql_type})
-        WHEN 'STRING' THEN IF(btrim({text}, '0123456789') = '', try_cast({text} AS {sql_type}), NULL)
+        WHEN 'STRING' THEN IF({only_digits}, try_cast({text} AS {sql_type}), NULL)
     END"""
 
 

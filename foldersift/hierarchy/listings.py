@@ -35,7 +35,8 @@ def sort_folders_by_count(locations: DataFrame) -> DataFrame:
 def top_folders(locations: DataFrame, limit: int = 100) -> DataFrame:
     """The ``limit`` largest folder locations, numbered. Only that many rows meet in one task."""
     place = "row_number() OVER (ORDER BY children_count DESC, id, id_path)"
-    return sort_folders_by_count(locations).limit(limit).selectExpr(f"bigint({place}) AS place", "*")
+    largest = sort_folders_by_count(locations).limit(limit)
+    return largest.selectExpr(f"bigint({place}) AS place", "*")
 
 
 def sort_path_labels(paths: DataFrame) -> DataFrame:

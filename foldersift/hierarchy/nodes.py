@@ -55,6 +55,15 @@ def parentless(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     return nodes.join(parents.selectExpr("file_id AS id").distinct(), "id", "left_anti")
 
 
+def with_parent_ids(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """One row per node and parent, with a null ``parent_id`` for a top node.
+
+    A left join would give the same, but couldn't be split for a file with very many parents.
+    """
+    hanging = skew_join(parents.withColumnRenamed("file_id", "id"), nodes, "id")
+    return stack([hanging, parentless(nodes, parents)])
+
+
 def node_edges(files: DataFrame, parents: DataFrame) -> DataFrame:
     """The edges whose child is a node, with ``is_inner`` if that child has children itself."""
     nodes = (

@@ -1 +1,2 @@
-SELECT DISTINCT parent_id FROM stored_parents
+-- uses: parents
+SELECT DISTINCT parent_id FROM parents

@@ -1,7 +1,7 @@
--- uses: nodes, files
+-- uses: nodes, files, parents
 WITH RECURSIVE links AS (
     SELECT unnest([file_id, parent_id]) AS one, unnest([parent_id, file_id]) AS other
-    FROM stored_parents SEMI JOIN nodes ON file_id = id
+    FROM parents SEMI JOIN nodes ON file_id = id
 ),
 lowest(id, component_id) USING KEY (id) AS (
     SELECT id, id FROM nodes

@@ -1,2 +1,2 @@
 -- uses: paths
-SELECT id, id_path, label FROM paths WHERE len(ids) <= 2
+SELECT id, id_path, label FROM paths WHERE len(ids) = 2

@@ -1 +1,2 @@
-SELECT parent_id FROM stored_parents EXCEPT SELECT id FROM stored_files
+-- uses: parents
+SELECT parent_id FROM parents EXCEPT SELECT id FROM stored_files

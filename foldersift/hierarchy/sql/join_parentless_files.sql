@@ -1,2 +1,2 @@
--- uses: nodes
-SELECT id, name, is_placeholder FROM nodes ANTI JOIN stored_parents ON id = file_id
+-- uses: nodes, parents
+SELECT id, name, is_placeholder FROM nodes ANTI JOIN parents ON id = file_id

@@ -1,11 +1,11 @@
--- uses: nodes, files
+-- uses: nodes, files, parents
 SELECT id, name, count(*) AS child_count, count(DISTINCT account) AS owner_count,
     first(account ORDER BY account IS NULL, owned DESC, account) AS contact
 FROM (
     SELECT nodes.id, nodes.name, lower(owner) AS account,
         count(*) OVER (PARTITION BY nodes.id, lower(owner)) AS owned
     FROM nodes
-    JOIN stored_parents ON parent_id = nodes.id
+    JOIN parents ON parent_id = nodes.id
     LEFT JOIN files ON file_id = files.id
     WHERE is_placeholder
 )

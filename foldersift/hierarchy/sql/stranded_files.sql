@@ -1,7 +1,7 @@
--- uses: files, paths
+-- uses: files, paths, parents
 SELECT files.id, files.name, owner,
     CASE
-        WHEN files.id NOT IN (SELECT file_id FROM stored_parents) THEN 'parentless'
+        WHEN files.id NOT IN (SELECT file_id FROM parents) THEN 'parentless'
         WHEN count(top.id) = 0 THEN 'no_path'
         WHEN bool_or(top.is_placeholder) THEN 'under_missing'
         ELSE 'under_parentless'

@@ -1,7 +1,8 @@
+-- uses: parents
 WITH RECURSIVE seen AS (SELECT DISTINCT lower(user_email) AS viewer, id FROM stored_user_files),
 edges AS (
     SELECT child.viewer, file_id, parent_id
-    FROM stored_parents
+    FROM parents
     JOIN seen AS child ON child.id = file_id
     JOIN seen AS parent ON parent.id = parent_id AND parent.viewer = child.viewer
 ),

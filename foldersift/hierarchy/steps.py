@@ -42,7 +42,7 @@ def join_parentless_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths of the top nodes and of their direct children."""
+    """The paths of the top nodes' direct children."""
     export = Export(spark, data_dir)
     everything = _nodes(export)
     tops = nodes.parentless(everything, export.parents)

@@ -13,6 +13,7 @@ from foldersift.hierarchy.nodes import (
     node_edges,
     parentless,
     placeholders,
+    with_parent_ids,
     with_placeholders,
 )
 from foldersift.operators.components import connected_components, cyclic_components
@@ -24,7 +25,7 @@ from foldersift.sources.scratch import checkpoint
 def folder_cycles(parents: DataFrame) -> DataFrame:
     """The ids that contain themselves, grouped by the cycles they share.
 
-    Without ``has_outside_parent`` no path leads into the group, and nothing in it can be browsed to.
+    Without ``has_outside_parent`` no path leads into the group, so nobody can browse to it.
     """
     members = checkpoint(
         cyclic_components(downward(parents)).toDF("file_id", "cycle_id", "cycle_size")
@@ -53,7 +54,9 @@ def stranded_files(
         )
     )
     above = skew_join(
-        parent_ancestors(parents, among=tops), tops.toDF("ancestor_id", "placeholder"), "ancestor_id"
+        parent_ancestors(parents, among=tops),
+        tops.selectExpr("id AS ancestor_id", "name AS placeholder"),
+        "ancestor_id",
     )
     per_parent = above.groupBy("parent_id").agg(
         F.min("ancestor_id").alias("top_id"),
@@ -64,9 +67,7 @@ def stranded_files(
         "parent_id", "ancestor_id AS drive_id", "true AS under_own_drive"
     )
 
-    hung = files.select("id", "drive_id").join(
-        parents.withColumnRenamed("file_id", "id"), "id", "left"
-    )
+    hung = with_parent_ids(files.select("id", "drive_id"), parents)
     hung = skew_join(hung, per_parent, "parent_id", "left")
     hung = skew_join(hung, drives, ["parent_id", "drive_id"], "left")
     reason = """CASE

@@ -5,6 +5,7 @@ makes cycles harmless; a node that no path reaches has none. A path's *label* jo
 names of its nodes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,22 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.functions.files import is_folder
-from foldersift.functions.paths import LABEL_SEPARATOR, join_labels, join_paths
+from foldersift.functions.paths import LABEL_SEPARATOR, join_labels
 from foldersift.hierarchy.nodes import (
     ROOT_PATTERN,
     distinct_parents,
     node_edges,
+    parentless,
+    with_parent_ids,
     with_placeholders,
 )
 from foldersift.operators.joins import skew_join
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits, simple_paths
 
 # For each column of a path: its value on a path of one node, and how two stretches combine.
-_PATH_COLUMNS = {
-    "ids": ("array(id)", join_paths),
-    "label": ("name", join_labels),
-    "path": ("array(db_id)", join_paths),
-}
+_ONE_NODE = {"ids": "array(id)", "label": "name", "path": "array(db_id)"}
+_MERGES = {"ids": F.concat, "label": join_labels, "path": F.concat}
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,8 @@ class FolderTree:
         """Find the trunk. With ``numbered``, all nodes have a ``db_id`` and paths carry those."""
         carried = ["label", "path"] if numbered else ["label"]
         inner = nodes.join(distinct_parents(parents), "id", "left_semi")
-        steps = _with_parent_ids(inner, parents).selectExpr(
-            "parent_id", "id", *(f"{_PATH_COLUMNS[name][0]} AS {name}" for name in carried)
-        )
-        merges = {name: _PATH_COLUMNS[name][1] for name in carried}
+        steps = _as_paths(with_parent_ids(inner, parents), carried)
+        merges = {name: _MERGES[name] for name in carried}
         return cls(nodes, parents, simple_paths(steps, merges, limits))
 
     @classmethod
@@ -75,7 +73,9 @@ class FolderTree:
 
         Adds ``ids``, ``label`` and, in a numbered tree, ``path`` to the nodes' own columns.
         """
-        return join_children(self.trunk, self.parents, self.nodes if nodes is None else nodes)
+        nodes = self.nodes if nodes is None else nodes
+        tops = _as_paths(parentless(nodes, self.parents), _carried_by(self.trunk))
+        return tops.unionByName(join_children(self.trunk, self.parents, nodes))
 
     def folder_locations(self) -> DataFrame:
         """The paths of all folders with ``children_count``: the paths that equal or extend each.
@@ -100,20 +100,13 @@ class FolderTree:
 
 
 def join_children(frontier: DataFrame, parents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Extend the paths in ``frontier`` by one edge to ``nodes``. Top nodes start a path instead."""
-    columns = [name for name in _PATH_COLUMNS if name in frontier.columns]
+    """Extend the paths in ``frontier`` by one edge, to those ``nodes`` that aren't on them yet."""
+    columns = _carried_by(frontier)
     above = frontier.select(F.col("id").alias("parent_id"), F.struct(*columns).alias("above"))
-    extended = {
-        name: combine(F.col(f"above.{name}"), F.expr(own))
-        for name, (own, combine) in _PATH_COLUMNS.items()
-        if name in columns
-    }
-    return (
-        skew_join(_with_parent_ids(nodes, parents), above, "parent_id", "left")
-        .where("parent_id IS NULL OR (above IS NOT NULL AND NOT array_contains(above.ids, id))")
-        .withColumns(extended)
-        .drop("parent_id", "above")
-    )
+    children = skew_join(parents.withColumnRenamed("file_id", "id"), nodes, "id")
+    pairs = skew_join(children, above, "parent_id").where("NOT array_contains(above.ids, id)")
+    extended = {name: _MERGES[name](F.col(f"above.{name}"), F.col(name)) for name in columns}
+    return _as_paths(pairs, columns).withColumns(extended).drop("parent_id", "above")
 
 
 def path_elements(filetree: DataFrame) -> DataFrame:
@@ -144,6 +137,10 @@ def path_labels(
     return names.groupBy("file_id", "path").agg(label.alias("label"))
 
 
-def _with_parent_ids(nodes: DataFrame, parents: DataFrame) -> DataFrame:
-    """One row per node and parent, with a null ``parent_id`` for a top node."""
-    return nodes.join(parents.withColumnRenamed("file_id", "id"), "id", "left")
+def _as_paths(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each node as a path of one node."""
+    return nodes.withColumns({name: F.expr(_ONE_NODE[name]) for name in columns})
+
+
+def _carried_by(paths: DataFrame) -> list[str]:
+    return [name for name in _ONE_NODE if name in paths.columns]

@@ -70,6 +70,11 @@ def crawl(
     return Crawl(responses.join(taken, "fetch_id", "left_semi").distinct(), outcomes)
 
 
+def from_first_page(requests: DataFrame) -> DataFrame:
+    """The requests for listing the same users in full, whatever tokens were saved."""
+    return requests.withColumn("resume_token", F.lit(None).cast("string"))
+
+
 def resume_points(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The requests with ``first_page_no``: the first page that their resume token asked for."""
     asked = pages.groupBy(*LISTING, F.col("page_token").alias("resume_token")).agg(

@@ -10,8 +10,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.functions import strict_json as json
 from foldersift.functions.evaluation import computed_once
+from foldersift.functions.strict_json import (
+    get_sql,
+    has_type_sql,
+    is_json_sql,
+    is_missing_sql,
+    parse_sql,
+    scalar_sql,
+)
 from foldersift.ingest.fields import (
     ALL_FIELDS,
     FILE_FIELDS,
@@ -49,16 +56,16 @@ _ENVELOPE = ("fetch_id", "run_id", "user_ord", "user_email", "page_no", "landed_
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``records`` and ``next_token``, or the ``fault`` that makes it unreadable."""
-    token = json.scalar_sql(json.get_sql("response", "$.nextPageToken"), "string")
+    token = scalar_sql(get_sql("response", "$.nextPageToken"), "string")
     fault = f"""CASE
         WHEN records IS NOT NULL THEN NULL
-        WHEN NOT {json.is_json_sql("response")} THEN 'invalid_json'
-        WHEN {json.get_sql("response", "$.error")} IS NOT NULL THEN 'api_error'
+        WHEN NOT {is_json_sql("response")} THEN 'invalid_json'
+        WHEN {get_sql("response", "$.error")} IS NOT NULL THEN 'api_error'
         ELSE 'missing_files'
     END"""
     return (
-        pages.select("*", computed_once(F.expr(json.parse_sql("body")).alias("response")))
-        .selectExpr("*", f"{json.get_sql('response', '$.files', 'array<variant>')} AS records")
+        pages.select("*", computed_once(F.expr(parse_sql("body")).alias("response")))
+        .selectExpr("*", f"{get_sql('response', '$.files', 'array<variant>')} AS records")
         .selectExpr("*", f"nullif({token}, '') AS next_token", f"{fault} AS fault")
         .drop("response")
     )
@@ -141,18 +148,18 @@ def sightings(
 def _record_fault_sql(keys: set[str]) -> str:
     """The first reason for which a record is malformed, looking only at ``keys``."""
     faults = {
-        "missing_id": json.is_missing_sql("value.id"),
+        "missing_id": is_missing_sql("value.id"),
         "wrong_type": _mistyped_sql("value", (f for f in RECORD_FIELDS if f.key in keys)),
     }
     if "permissions" in keys:
-        bad_grant = f"NOT {json.has_type_sql('g.id', 'string')} OR {_mistyped_sql('g', GRANT_FIELDS)}"
+        bad_grant = f"NOT {has_type_sql('g.id', 'string')} OR {_mistyped_sql('g', GRANT_FIELDS)}"
         faults["bad_permissions"] = f"""IF(
             value.permissions IS NULL,
             try_variant_get(record, '$.permissions') IS NOT NULL,
             exists(value.permissions, g -> {bad_grant})
         )"""
     if "parents" in keys:
-        faults["bad_parents"] = f"exists(value.parents, p -> NOT {json.has_type_sql('p', 'string')})"
+        faults["bad_parents"] = f"exists(value.parents, p -> NOT {has_type_sql('p', 'string')})"
     branches = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     return f"CASE {branches} END"
 

@@ -50,7 +50,7 @@ def file_history(sightings: DataFrame) -> DataFrame:
 
 
 def grant_changes(sightings: DataFrame) -> DataFrame:
-    """Grants that were ``granted``, ``revoked`` or ``role_changed`` since the file's previous run."""
+    """Grants that were ``granted``, ``revoked`` or ``role_changed`` since a file's previous run."""
     roles = F.expr("transform(permissions, g -> struct(g.id, g.role))")
     snapshots = _latest_per_run(
         sightings.where("permissions IS NOT NULL").withColumn("after", roles), "after"
@@ -61,11 +61,9 @@ def grant_changes(sightings: DataFrame) -> DataFrame:
     ).where("before != after")
     # Both lists in one, so that grouping pairs them up. A repeated grant counts by its first.
     return (
-        changed.selectExpr(
-            "id AS file_id", "run_id", "previous_run", "size(before) AS cut", "before || after AS all"
-        )
-        .selectExpr("file_id", "run_id", "previous_run", "cut", "posexplode(all) AS (place, held)")
-        .groupBy("file_id", "run_id", F.col("held.id").alias("grant_id"), "previous_run")
+        changed.selectExpr("*", "size(before) AS cut")
+        .selectExpr("* EXCEPT (before, after)", "posexplode(before || after) AS (place, held)")
+        .groupBy(F.expr("id AS file_id"), "run_id", F.expr("held.id AS grant_id"), "previous_run")
         .agg(
             F.expr("min_by(held, place) FILTER (WHERE place < cut) AS old"),
             F.expr("min_by(held, place) FILTER (WHERE place >= cut) AS new"),

@@ -18,14 +18,14 @@ TEST = "test"
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS = 4
 _FEATURE_BITS = range(12, 21)
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 15
 
 # The weight of the penalty on large coefficients, in training examples.
 _PRIOR_STRENGTH = 3.0
 
 
 def fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Lay out rows by their content alone, so that training doesn't depend on how they were read."""
+    """Lay out rows by their content alone, so that how they were read can't affect training."""
     tasks = max(_MIN_TASKS, row_count // _ROWS_PER_TASK)
     return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
 

@@ -34,7 +34,9 @@ def peer_groups(log: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame:
     if not seen["accounts"]:
         return profiles.withColumn("cluster", F.lit(0))
     points = fixed_layout(
-        profiles.withColumn("features", array_to_vector(F.array(*_SHARES))), "actor", seen["accounts"]
+        profiles.withColumn("features", array_to_vector(F.array(*_SHARES))),
+        key="actor",
+        row_count=seen["accounts"],
     )
 
     def fit(seed: int) -> KMeansModel:

@@ -1,5 +1,6 @@
 """Named queries that train a model on an export and return its scores."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,16 @@ logger = logging.getLogger(__name__)
 def learn_sensitive_files(
     spark: SparkSession, data_dir: str, *, test_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """Each file's chance of holding secrets. Logs the test quality beside the keyword rule's."""
+    """Each file's chance of holding secrets.
+
+    The model's test quality and the keyword rule's are logged, and travel with the result as the
+    metadata of its ``score`` column.
+    """
     export = Export(spark, data_dir)
     scored = file_models.sensitive_file_scores(export.files, export.verdicts, test_from)
     quality = file_models.sensitive_model_quality(scored, export.files)
     logger.info("Test ROC AUC: model %(score)s, keyword rule %(keyword_rule)s", quality)
-    return scored
+    return scored.withMetadata("score", {"test_roc_auc": json.dumps(quality)})
 
 
 def learn_broad_sharing(

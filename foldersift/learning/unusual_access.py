@@ -82,7 +82,7 @@ def _places(parents: DataFrame) -> DataFrame:
         .groupBy(F.col("parent_id").alias("folder"))
         .agg(F.min("ancestor_id").alias("area"))
     )
-    homes = parents.groupBy(F.col("file_id").alias("doc_id")).agg(F.min("parent_id").alias("folder"))
+    homes = parents.groupBy("file_id").agg(F.min("parent_id")).toDF("doc_id", "folder")
     return skew_join(homes, areas, "folder", "left")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldersift.operators.components import connected_components
 from foldersift.operators.joins import skew_join
-from foldersift.sources.scratch import Passes, checkpoint, measured, stage
+from foldersift.sources.scratch import Passes, measured, stage
 
 _MOVING_PERCENT = 60
 _PASSES_PER_LEVEL = 8
@@ -57,75 +57,78 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 def _best_grouping(edges: DataFrame, volume: int, trials: int) -> DataFrame:
     """Each node with its community. ``volume`` is the sum of all degrees."""
-    each_trial = F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial")
-    edges, nodes = edges.select(each_trial, "*"), checkpoint(_degrees(edges).select(each_trial, "*"))
-    members = nodes.selectExpr("trial", "node AS member", "node")
-    passes = Passes(per_table=4)
+    graph = _with_degrees(edges.selectExpr(f"explode(sequence(1, {trials})) AS trial", "*"))
+    members = _apart(graph).selectExpr("trial", "node AS member", "node")
+    passes = Passes(per_table=5)
     for _ in range(_MAX_LEVELS):
-        state = nodes.selectExpr("*", "node AS community")
-        level_began = passes.count
-        while passes.count < level_began + _PASSES_PER_LEVEL:
-            state, seen = passes.save(
-                _move(state, edges, volume, passes.count),
-                wanted="coalesce(sum(CAST(gain AS decimal(28, 6))), 0)",
-            )
-            if 2 * float(seen["wanted"]) / volume / trials < _TOLERANCE:
-                break
-        members = _renamed(members, "node", state)
-        edges, nodes = _merge(edges, state)
-        if passes.count == level_began + 1:
+        state = _settle(graph, volume, trials, passes)
+        if state is None:
             break
+        members = _renamed(members, "node", state)
+        merged = _renamed(_renamed(graph, "src", state), "dst", state)
+        graph = _with_degrees(
+            merged.groupBy("trial", "src", "dst").agg(F.sum("weight").alias("weight"))
+        )
 
-    cut = edges.groupBy("trial").agg((F.sum("weight") / volume).alias("cut"))
-    expected = nodes.groupBy("trial").agg(F.sum((F.col("degree") / volume) ** 2).alias("expected"))
-    modularity = F.expr("round(1 - coalesce(cut, 0) - expected, 9)")
-    best = expected.join(cut, "trial", "left").orderBy(modularity.desc(), "trial").first()
+    modularity = f"round(sum(weight * (int(src = dst) - degree / {volume})) / {volume}, 9)"
+    scores = graph.groupBy("trial").agg(F.expr(modularity).alias("modularity"))
+    best = scores.orderBy(F.desc("modularity"), "trial").first()
     winners = members.where(F.col("trial") == (best.trial if best else None))
     return stage(winners.select("member", "node"))
 
 
-def _move(state: DataFrame, edges: DataFrame, volume: int, salt: int) -> DataFrame:
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """The edges with the degree of their source. A merged node's inner weight is a loop."""
+    degrees = edges.groupBy("trial", "src").agg(F.sum("weight").alias("degree"))
+    return stage(skew_join(edges, degrees, ["trial", "src"]))
+
+
+def _apart(graph: DataFrame) -> DataFrame:
+    """The state in which each node is a community of its own."""
+    return graph.selectExpr("trial", "src AS node", "degree", "src AS community").distinct()
+
+
+def _settle(graph: DataFrame, volume: int, trials: int, passes: Passes) -> DataFrame | None:
+    """Move nodes until little is left to gain. ``None`` if that was so from the start."""
+    state = _apart(graph)
+    for number in range(_PASSES_PER_LEVEL):
+        state, seen = passes.save(
+            _move(state, graph, volume, salt=passes.count),
+            wanted="coalesce(sum(CAST(gain AS decimal(28, 6))), 0)",
+        )
+        if 2 * float(seen["wanted"]) / volume / trials < _TOLERANCE:
+            return state if number else None
+    return state
+
+
+def _move(state: DataFrame, graph: DataFrame, volume: int, salt: int) -> DataFrame:
     """Move some nodes to their best community. ``gain`` is what each would win by moving alone."""
     ties = (
-        edges.join(state.selectExpr("trial", "node AS dst", "community"), ["trial", "dst"])
-        .selectExpr("trial", "src AS node", "community", "weight")
-        .unionByName(state.selectExpr("trial", "node", "community", "0L AS weight"))
-        .groupBy("trial", "node", "community")
-        .agg(F.expr("sum(weight) AS weight"))
+        graph.where("src != dst")
+        .join(state.selectExpr("trial", "node AS dst", "community"), ["trial", "dst"])
+        .selectExpr("trial", "src AS node", "degree", "community", "weight", "false AS is_home")
+        .union(state.selectExpr("trial", "node", "degree", "community", "0L", "true"))
+        .groupBy("trial", "node", "degree", "community")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_home) AS is_home"))
     )
     sizes = state.groupBy("trial", "community").agg(F.expr("sum(degree) AS size"))
-    homes = state.selectExpr("trial", "node", "degree", "community AS home")
-    options = skew_join(skew_join(ties, sizes, ["trial", "community"]), homes, ["trial", "node"])
-    fit = f"weight - degree / {volume} * (size - IF(community = home, degree, 0))"
+    fit = f"weight - degree / {volume} * (size - IF(is_home, degree, 0))"
     may_move = f"pmod(xxhash64(trial, node, {salt}), 100) < {_MOVING_PERCENT}"
     return (
-        options.groupBy("trial", "node", "degree", "home")
-        .agg(
-            F.expr(f"max(struct({fit} AS fit, community = home AS stays, community)) AS best"),
-            F.expr(f"max(IF(community = home, {fit}, NULL)) AS home_fit"),
-        )
+        skew_join(ties, sizes, ["trial", "community"])
+        .withColumn("option", F.expr(f"struct({fit} AS fit, is_home, community)"))
+        .groupBy("trial", "node", "degree")
+        .agg(F.expr("max(option) AS best"), F.expr("max(IF(is_home, option, NULL)) AS home"))
         .selectExpr(
             "trial",
             "node",
             "degree",
-            f"IF({may_move}, best.community, home) AS community",
-            "best.fit - home_fit AS gain",
+            f"IF({may_move}, best.community, home.community) AS community",
+            "best.fit - home.fit AS gain",
         )
     )
 
 
-def _merge(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges and nodes of the graph whose nodes are the communities of ``state``."""
-    between = (
-        _renamed(_renamed(edges, "src", state), "dst", state)
-        .where("src != dst")
-        .groupBy("trial", "src", "dst")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    merged = state.groupBy("trial", F.col("community").alias("node"))
-    return stage(between), checkpoint(merged.agg(F.sum("degree").alias("degree")))
-
-
 def _renamed(rows: DataFrame, column: str, state: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their communities."""
     names = state.selectExpr("trial", f"node AS {column}", "community")

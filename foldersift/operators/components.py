@@ -33,7 +33,8 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     one's component. An edge whose ends disagree on either lies on no cycle and is cut, which
     exposes the next components.
     """
-    members = [edges.where("src = dst").selectExpr("src AS node", "src AS component", "true AS own")]
+    loops = edges.where("src = dst")
+    members = [loops.selectExpr("src AS node", "src AS component", "true AS has_loop")]
     remaining = _trim(edges.where("src != dst"))
     while remaining is not None:
         labels = _lowest_reachable(_both_ways(remaining), symmetric=False, scope=["forward"])
@@ -54,11 +55,11 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     nodes = (
         stack(members)
         .groupBy("node")
-        .agg(F.min("component").alias("component"), F.bool_or("own").alias("own"))
+        .agg(F.min("component").alias("component"), F.bool_or("has_loop").alias("has_loop"))
     )
     sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
     sized = skew_join(nodes, sizes, "component")
-    return sized.where("size > 1 OR own").select("node", "component", "size")
+    return sized.where("size > 1 OR has_loop").select("node", "component", "size")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,15 @@ def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _pick("max_by", rows, keys, order)
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table that is read several times and seldom repeats a row.
+
+    One look at the rows' hashes usually saves the shuffle that ``distinct`` adds to every reading.
+    """
+    repeats = rows.groupBy(F.xxhash64(*rows.columns)).count().where("count > 1")
+    return rows if repeats.isEmpty() else rows.distinct()
+
+
 def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     values = [name for name in rows.columns if name not in keys and name not in order]
     if not values:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_HASHES = 1_000_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -26,6 +28,18 @@ def skew_join(
     )
 
 
+def prefilter(rows: DataFrame, column: str, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """Drop rows whose ``column`` can't be among the ``wanted`` values, without shuffling them.
+
+    This spares a huge table the shuffle of a later join with a small one. Only the values' hashes
+    are broadcast; if ``wanted_count`` says that they are too many, all rows are kept.
+    """
+    if wanted_count > _MAX_BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

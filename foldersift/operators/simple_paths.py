@@ -123,5 +123,5 @@ def _forecast(frontier: DataFrame, segments: DataFrame) -> tuple[int, float, flo
         .groupBy("node")
         .agg(*(F.expr(f"count_if(kind = '{k}') AS {k}s") for k in ("path", "segment", "exit")))
     )
-    totals = ["max(paths + segments)", "sum(paths * double(exits))", "sum(segments * double(exits))"]
+    totals = ["max(paths + segments)", "sum(1D * paths * exits)", "sum(1D * segments * exits)"]
     return tuple(degrees.selectExpr(*totals).first())

@@ -41,21 +41,21 @@ def list_activities(
     the days at hand are searched for entries that are already stored.
     """
     entries = with_event_time(by_users(landing.read(), users))
+    entries = entries.where(F.col("event_time").isNull() | is_in_period(start, end))
     entries, days = measured(
-        entries.where(F.col("event_time").isNull() | is_in_period(start, end)).withColumn(
-            "day", utc_date("event_time")
-        ),
+        entries.withColumn("day", utc_date("event_time")),
         stage,
         first="string(min(day))",
         last="string(max(day))",
     )
     dated = entries.where("day IS NOT NULL").select(*ACTIVITY.columns).distinct()
-    same_days = F.col("day").between(days["first"], days["last"])
+    untimed = entries.where("day IS NULL").distinct()
+    same_days = catalog.read(ACTIVITY).where(F.col("day").between(days["first"], days["last"]))
     run_together(
         catalog.spark,
         [
-            partial(catalog.insert_absent, ACTIVITY, dated, within=same_days),
-            partial(catalog.insert_absent, UNTIMED_ACTIVITY, entries.where("day IS NULL").distinct()),
+            partial(catalog.insert_absent, ACTIVITY, dated, same_days),
+            partial(catalog.insert_absent, UNTIMED_ACTIVITY, untimed),
         ],
     )
     return catalog.read(ACTIVITY)

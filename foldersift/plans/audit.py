@@ -47,11 +47,11 @@ def run_audit(
 
 def publish_reports(catalog: Warehouse) -> None:
     """Write each of the three standard reports to a table of its own."""
-    tree, permissions = stored_tree(catalog), catalog.read(PERMISSIONS)
+    tree, grants = stored_tree(catalog), catalog.read(PERMISSIONS)
     reports = {
-        standard.FILES_BY_OWNER: partial(standard.files_by_owner, permissions),
+        standard.FILES_BY_OWNER: partial(standard.files_by_owner, grants),
         standard.FOLDERS_BY_SIZE: partial(standard.folders_by_size, tree),
-        standard.PUBLIC_SENSITIVE_FILES: partial(standard.public_sensitive_files, tree, permissions),
+        standard.PUBLIC_SENSITIVE_FILES: partial(standard.public_sensitive_files, tree, grants),
     }
 
     def publish(table: Table) -> None:

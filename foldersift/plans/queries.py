@@ -10,6 +10,7 @@ from foldersift.activity.entries import ALL_USERS
 from foldersift.functions.paths import path_to_text
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.hierarchy.tree import FolderTree
+from foldersift.ingest.crawl import from_first_page
 from foldersift.ingest.decode import sightings
 from foldersift.ingest.load import file_summary, load_pages
 from foldersift.ingest.merge import WATCHED_COLUMNS
@@ -45,7 +46,7 @@ def crawl_user_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each listing ends when it is crawled from its first page, on the saved responses."""
     export = Export(spark, data_dir)
     return listing.crawl_users(
-        export.requests.withColumn("resume_token", F.lit(None).cast("string")),
+        from_first_page(export.requests),
         SavedResponses(export.pages),
         Landing.temporary(spark, PAGES),
         Warehouse.temporary(spark),

@@ -1,4 +1,4 @@
--- uses: offered_edges
+-- uses: offered_edges, parents
 WITH latest AS (
     SELECT id AS file_id, arrival
     FROM sightings
@@ -8,8 +8,8 @@ WITH latest AS (
 now AS (
     SELECT file_id, parent_id FROM offered_edges SEMI JOIN latest USING (arrival)
     UNION
-    SELECT * FROM stored_parents ANTI JOIN latest USING (file_id)
+    SELECT * FROM parents ANTI JOIN latest USING (file_id)
 )
-SELECT *, 'unchanged' AS action FROM (SELECT * FROM now INTERSECT SELECT * FROM stored_parents)
-UNION ALL SELECT *, 'inserted' FROM (SELECT * FROM now EXCEPT SELECT * FROM stored_parents)
-UNION ALL SELECT *, 'deleted' FROM (SELECT * FROM stored_parents EXCEPT SELECT * FROM now)
+SELECT *, 'unchanged' AS action FROM (SELECT * FROM now INTERSECT SELECT * FROM parents)
+UNION ALL SELECT *, 'inserted' FROM (SELECT * FROM now EXCEPT SELECT * FROM parents)
+UNION ALL SELECT *, 'deleted' FROM (SELECT * FROM parents EXCEPT SELECT * FROM now)

@@ -112,7 +112,8 @@ def geotagged_public_images(files: DataFrame, permissions: DataFrame) -> DataFra
         files.where("image_media_metadata IS NOT NULL")
         .join(public, "id")
         .select("id", "name", "owners", computed_once(*position), "discoverable")
-        .where("abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)")
+        .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .where("latitude != 0 OR longitude != 0")
         .withColumn("owner", first_owner_email())
         .select("id", "name", "owner", "latitude", "longitude", "discoverable")
     )

@@ -37,7 +37,10 @@ def file_user_views(files: DataFrame, user_files: DataFrame) -> DataFrame:
 
 
 def ownership_mismatches(files: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Files whose ``owners`` and owner grants name different people, so that reports disagree."""
+    """Files whose ``owners`` and owner grants name different people, so that reports disagree.
+
+    Only a file's owners are gathered, which its row has to spell out; never its other grants.
+    """
     granted = (
         owner_grants(permissions)
         .groupBy(F.col("file_id").alias("id"))

@@ -1,4 +1,4 @@
--- uses: files
+-- uses: files, parents
 WITH owned AS (
     SELECT id, lower(owner) AS owner FROM files WHERE trashed IS NOT TRUE AND owner IS NOT NULL
 ),
@@ -10,7 +10,7 @@ uses AS (
 stranded AS (
     SELECT any_value(parent.owner) AS owner
     FROM owned AS child
-    JOIN stored_parents ON file_id = child.id
+    JOIN parents ON file_id = child.id
     LEFT JOIN owned AS parent ON parent.id = parent_id AND parent.owner != child.owner
     GROUP BY child.id
     HAVING count(DISTINCT parent.owner) = 1 AND count(parent.owner) = count(*)

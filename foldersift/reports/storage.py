@@ -69,10 +69,10 @@ def duplicate_content(files: DataFrame) -> DataFrame:
 
 def approx_size_quantiles(files: DataFrame) -> DataFrame:
     """The median and upper percentiles of file size per type, from mergeable summaries."""
-    quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q")
     return (
         files.where("size IS NOT NULL")
         .groupBy("mime_type")
-        .agg(F.count("*").alias("file_count"), F.max("size").alias("max_size"), quantiles.alias("q"))
+        .agg(F.expr("count(*) AS file_count"), F.expr("max(size) AS max_size"), quantiles)
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

@@ -5,6 +5,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from foldersift import schemas
+from foldersift.operators.dedup import without_repeats
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.filesystem import Location
@@ -29,7 +30,9 @@ class Export:
         return Warehouse(self.spark, self.folder).folder(table) or exported
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
+        # A repeated edge would double every path below it.
+        return without_repeats(rows) if table is schemas.PARENTS else rows
 
     @cached_property
     def files(self) -> DataFrame:
@@ -75,10 +78,11 @@ class Export:
 
     def copy_to(self, warehouse: Warehouse, *tables: Table) -> Warehouse:
         """Copy the given tables, by default the whole catalog, into ``warehouse``."""
-        run_together(
-            self.spark,
-            [partial(warehouse.replace, t, self.read(t)) for t in tables or schemas.CATALOG],
-        )
+
+        def copy(table: Table) -> None:
+            warehouse.replace(table, self.read(table))
+
+        run_together(self.spark, [partial(copy, table) for table in tables or schemas.CATALOG])
         return warehouse
 
     def working_copy(self, *tables: Table) -> Warehouse:

@@ -24,24 +24,24 @@ class Landing:
     spark: SparkSession
     folder: str
     table: Table
-    format: str = "json"
+    file_format: str = "json"
 
     @classmethod
-    def temporary(cls, spark: SparkSession, table: Table, format: str = "parquet") -> Self:
+    def temporary(cls, spark: SparkSession, table: Table, file_format: str = "parquet") -> Self:
         """An empty landing folder that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "landing"), table, format)
+        return cls(spark, new_folder(spark, "landing"), table, file_format)
 
     def deliver(self, rows: DataFrame) -> Self:
-        writer = rows.select(*self.table.columns).write.options(**_WRITE_OPTIONS[self.format])
-        writer.save(self.folder, self.format, mode="append")
+        writer = rows.select(*self.table.columns).write.options(**_WRITE_OPTIONS[self.file_format])
+        writer.save(self.folder, self.file_format, mode="append")
         return self
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.options(**_READ_OPTIONS[self.format])
-        return reader.load(self.folder, self.format, self.table.ddl)
+        reader = self.spark.read.options(**_READ_OPTIONS[self.file_format])
+        return reader.load(self.folder, self.file_format, self.table.ddl)
 
     def stream(self) -> DataFrame:
         """The rows as they land. The stream may start before the first delivery."""
         Location(self.spark, self.folder).make_folder()
-        reader = self.spark.readStream.options(**_READ_OPTIONS[self.format])
-        return reader.load(self.folder, self.format, self.table.ddl)
+        reader = self.spark.readStream.options(**_READ_OPTIONS[self.file_format])
+        return reader.load(self.folder, self.file_format, self.table.ddl)

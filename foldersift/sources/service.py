@@ -69,7 +69,8 @@ class LiveService:
     def _pages(self, request: dict, fields: str, search: str | None) -> Iterator[dict]:
         if not 0 <= request["user_ord"] < _USERS_PER_RUN:
             raise ValueError(f"A run can list at most {_USERS_PER_RUN:,} users")
-        first_id = (request["run_id"] * _USERS_PER_RUN + request["user_ord"]) * _REQUESTS_PER_LISTING
+        listing_no = request["run_id"] * _USERS_PER_RUN + request["user_ord"]
+        first_id = listing_no * _REQUESTS_PER_LISTING
         token, followed, failures = request["resume_token"] or None, set(), 0
         for fetch_id in range(first_id, first_id + _REQUESTS_PER_LISTING):
             try:

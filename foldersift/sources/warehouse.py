@@ -1,9 +1,10 @@
 """A folder of Parquet tables, with the two writes that the jobs need: add and replace."""
 
 import re
+import secrets
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from foldersift.schemas import Table
 from foldersift.sources.filesystem import Location
@@ -51,15 +52,12 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, self.folder(table) or self._next_folder(table))
 
-    def insert_absent(self, table: Table, rows: DataFrame, within: Column | None = None) -> None:
+    def insert_absent(self, table: Table, rows: DataFrame, rivals: DataFrame | None = None) -> None:
         """Append those of ``rows``, one per key, whose key is new. Repeating it adds nothing.
 
-        ``within`` narrows the stored rows that can share a key with ``rows``, so that other
-        partitions aren't read.
+        ``rivals`` is the part of the table that could hold those keys; by default all of it.
         """
-        stored = self.read(table)
-        if within is not None:
-            stored = stored.where(within)
+        stored = self.read(table) if rivals is None else rivals
         self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"))
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
@@ -69,8 +67,12 @@ class Warehouse:
         if table.partition_by:
             # Few files per partition, with large partitions still split over several tasks.
             rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="append", partitionBy=list(table.partition_by))
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            # Under a shared attempt id, a write would also commit what a killed one left behind.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+        }
+        rows.write.options(**options).parquet(folder, "append", list(table.partition_by))
 
     def _versions(self, table: Table) -> list[int]:
         names = Location(self.spark, f"{self.root}/{table.name}").children()

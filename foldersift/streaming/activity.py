@@ -19,6 +19,8 @@ LATE_AFTER = timedelta(hours=1)
 # A download raises an alert if it follows the opening of its document within this time.
 ALERT_SPAN = timedelta(hours=1)
 
+_DOWNLOAD_SALTS = 8
+
 ACTIVITY_HOURLY = Table(
     "activity_hourly",
     {
@@ -59,7 +61,7 @@ CURRENT_VISIBILITY = Table(
 
 
 def first_deliveries(log: DataFrame, options: StreamOptions, *columns: Column | str) -> DataFrame:
-    """``entry_id``, ``event_time`` and the given columns of each timed entry, when it first comes."""
+    """``entry_id``, ``event_time`` and the given columns of each timed entry, without repeats."""
     entries = timed(log).select("entry_id", "event_time", *columns)
     if options.horizon:
         entries = entries.withWatermark("event_time", options.horizon)
@@ -116,27 +118,29 @@ def share_then_download(
 ) -> StreamingQuery:
     """Alert when a document is made public and someone else downloads it soon after.
 
-    Either entry may arrive first. The join key includes a time slot, so a popular document's
-    state is spread over many keys and an opening meets only the downloads near it.
+    Either entry may arrive first. The join key includes a time slot and a salt, so a popular
+    document's state is spread over many keys and an opening meets only the downloads near it.
     """
     log = log.where("doc_id IS NOT NULL")
-    slot = time_slot("event_time", ALERT_SPAN).alias("slot")
-    openings = first_deliveries(
-        log.where(is_event(VISIBILITY_CHANGE) & is_public()), options, "doc_id", "actor", slot
-    ).selectExpr(
-        "entry_id AS share_id",
-        "doc_id AS shared_doc",
-        "actor AS shared_by",
-        "event_time AS shared_at",
-        "explode(array(slot, slot + 1)) AS reached_slot",
+    columns = ("doc_id", "actor", time_slot("event_time", ALERT_SPAN).alias("slot"))
+    openings = (
+        first_deliveries(log.where(is_event(VISIBILITY_CHANGE) & is_public()), options, *columns)
+        .withColumn("salt", F.expr(f"explode(sequence(0, {_DOWNLOAD_SALTS - 1}))"))
+        .selectExpr(
+            "entry_id AS share_id",
+            "doc_id AS shared_doc",
+            "actor AS shared_by",
+            "event_time AS shared_at",
+            "explode(array(slot, slot + 1)) AS reached_slot",
+            "salt",
+        )
     )
-    downloads = first_deliveries(
-        log.where(is_event(DOWNLOAD)), options, "doc_id", "actor", slot
-    ).withColumnsRenamed(
-        {"entry_id": "download_id", "actor": "downloaded_by", "event_time": "downloaded_at"}
+    downloads = first_deliveries(log.where(is_event(DOWNLOAD)), options, *columns).toDF(
+        "download_id", "downloaded_at", "doc_id", "downloaded_by", "slot"
     )
     follows = F.expr(
         f"""doc_id = shared_doc AND slot = reached_slot
+        AND pmod(hash(download_id), {_DOWNLOAD_SALTS}) = salt
         AND downloaded_at >= shared_at
         AND downloaded_at <= shared_at + INTERVAL {ALERT_SPAN.total_seconds()} SECONDS
         AND (lower(shared_by) = lower(downloaded_by)) IS NOT TRUE"""

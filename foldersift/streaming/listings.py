@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foldersift.ingest import decode
 from foldersift.ingest.load import load_pages
 from foldersift.operators.dedup import first_wins
-from foldersift.operators.joins import skew_join
+from foldersift.operators.joins import prefilter, skew_join
 from foldersift.schemas import LISTING, PERMISSIONS, Table
 from foldersift.selections import broad_grants, sensitively_named
 from foldersift.sources.scratch import measured
@@ -97,8 +97,9 @@ def sensitive_alerts(
     key = list(SENSITIVE_ALERTS.key)
 
     def alert(hits: DataFrame, _batch_id: int) -> None:
-        first = first_wins(hits, key, ["landed", "place"])
-        unknown = first.join(known.selectExpr("file_id", "id AS grant_id"), key, "left_anti")
+        first, seen = measured(first_wins(hits, key, ["landed", "place"]), hits="count(*)")
+        rivals = prefilter(known, "file_id", first.select("file_id"), seen["hits"])
+        unknown = first.join(rivals.selectExpr("file_id", "id AS grant_id"), key, "left_anti")
         warehouse.insert_absent(SENSITIVE_ALERTS, unknown)
 
     writer = broad_grants(grants).writeStream.foreachBatch(alert)
@@ -114,7 +115,7 @@ def crawl_progress(
     def update(delivery: DataFrame, batch_id: int) -> None:
         fresh, runs = measured(delivery.distinct(), first="min(run_id)", last="max(run_id)")
         same_runs = F.col("run_id").between(runs["first"], runs["last"])
-        warehouse.insert_absent(FETCHES, fresh, within=same_runs)
+        warehouse.insert_absent(FETCHES, fresh, warehouse.read(FETCHES).where(same_runs))
         touched = skew_join(
             warehouse.read(FETCHES).where(same_runs),
             fresh.select(*LISTING).distinct(),

@@ -1,6 +1,7 @@
 -- uses: responses
 WITH listings AS (
-    SELECT run_id, user_ord, count(*) AS fetch_count, count(*) FILTER (NOT is_readable) AS bad_count,
+    SELECT run_id, user_ord, count(*) AS fetch_count,
+        count(*) FILTER (NOT is_readable) AS bad_count,
         coalesce(list(DISTINCT page_no) FILTER (is_readable), []) AS done
     FROM responses
     GROUP BY run_id, user_ord

@@ -53,7 +53,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def small_landing(spark, tmp_path):
-    return Landing(spark, str(tmp_path / "landing"), PAGES).deliver(frame(spark, PAGES, SMALL_PAGES))
+    landing = Landing(spark, str(tmp_path / "landing"), PAGES)
+    return landing.deliver(frame(spark, PAGES, SMALL_PAGES))
 
 
 @pytest.fixture

@@ -53,7 +53,10 @@ BAD_TIMES = [
     *["0000-01-01T00:00:00Z", "2024-03-05T10:00:00+0100", "2024-03-05T10:00:00.Z"],
 ]
 NOT_JSON = [None, "", "{", "null", "7", "{'emailAddress': 'ann@corp.example'}", "1, 2", "[] ]"]
-NUMBERS = ["12", "007", 12, -3, "-3", " 1", "1\n", "", "n/a", 1.5, True, None, "3000000000", "9" * 20]
+NUMBERS = [
+    *["12", "007", 12, -3, "3000000000", "9" * 20],
+    *["-3", " 1", "1\n", "", "n/a", 1.5, True, None],
+]
 VISIBILITIES = ["private", "shared_internally", "people_with_link", "public_on_the_web", None]
 EVENTS = [
     *["download"] * 4,
@@ -77,7 +80,7 @@ def write_odd_export(folder, seed=1):
         folder,
         {
             schemas.FILES: [_file(dice, n, file_id) for n, file_id in enumerate(STORED)],
-            schemas.PARENTS: _edges(dice),
+            schemas.PARENTS: _with_repeats(dice, _edges(dice)),
             schemas.USER_FILES: _views(dice),
             schemas.PERMISSIONS: _grants(dice),
             schemas.REQUESTS: requests,
@@ -262,7 +265,8 @@ def _listings(dice):
             if user_ord:
                 requests.append(listing | {"resume_token": dice.choice([*tokens, "", None])})
             length = dice.randrange(6)
-            for page_no in [n for n in range(length) for _ in range(dice.choice([0, 1, 1, 2, 2, 3]))]:
+            fetches = [n for n in range(length) for _ in range(dice.choice([0, 1, 1, 2, 2, 3]))]
+            for page_no in fetches:
                 following = tokens[page_no + 1] if page_no + 1 < length else None
                 response = {
                     "files": [_record(dice) for _ in range(dice.randrange(7))],
@@ -299,7 +303,7 @@ def _entries(dice):
                 "time": dice.choice(spellings * 5 + [dice.choice(BAD_TIMES)]),
                 "actor": dice.choice(USERS[:2] if in_burst else [*USERS, None]),
                 "event_name": "download" if in_burst else dice.choice(EVENTS),
-                "doc_id": dice.choice(["f1", "F1", "new1", dice.choice([*STORED, *UNSTORED, None])]),
+                "doc_id": dice.choice(["f1", "F1", "new1"] * 150 + [*STORED, *UNSTORED, None]),
                 "doc_title": dice.choice(NAMES),
                 "destination_folder_id": dice.choice([*FOLDERS, None]),
                 "visibility": dice.choice(VISIBILITIES),

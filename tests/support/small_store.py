@@ -30,7 +30,13 @@ ANN_FILES = [
         "owners": [{"emailAddress": ANN}, {"emailAddress": BOB}],
         "permissions": [ANN_OWNS, PUBLIC, grant("dom", "domain", "reader", domain="corp.example")],
     },
-    {"id": "f2", "name": "monkey.png", "trashed": True, "parents": ["gone"], "permissions": [PUBLIC]},
+    {
+        "id": "f2",
+        "name": "monkey.png",
+        "trashed": True,
+        "parents": ["gone"],
+        "permissions": [PUBLIC],
+    },
 ]
 BOB_FILES = [
     {

@@ -28,7 +28,8 @@ def run(spark, warehouse, tmp_path_factory):
 def test_crawling_then_listing_with_fields_and_a_search(run, warehouse, tmp_path, capsys):
     landing = ["--landing", str(tmp_path / "landing")]
     fetch = ["--fetch", "tests.test_crawl:healthy_service", "--connections", "2"]
-    run("crawl", *landing, *fetch, "--run-id", "1", "--users", "ann", "bob", "--page-token", "ann=t1")
+    users = ["--users", "ann", "bob", "--page-token", "ann=t1"]
+    run("crawl", *landing, *fetch, *users, "--run-id", "1")
     assert capsys.readouterr().out.count("complete") == 2
 
     search = "id NOT LIKE '%t2' AND valid_time(modified_time) IS NULL"
@@ -58,7 +59,8 @@ def test_auditing_and_querying_an_imported_catalog(run, warehouse, small_landing
 
 def test_loading_a_database(spark, run, small_landing):
     with Database.in_process(spark) as database:
-        counts = run("database", "--landing", small_landing.folder, "--url", database.url, result=True)
+        options = ["--landing", small_landing.folder, "--url", database.url]
+        counts = run("database", *options, result=True)
     assert dict(rows_of(counts, "table_name", "loaded")) == ROW_COUNTS
 
 

@@ -79,7 +79,8 @@ def test_a_fault_outside_the_field_list_rejects_nothing(spark):
 
 
 def test_a_search_sees_the_fields_that_are_not_stored(spark):
-    pages = one_page(spark, {"id": "a", "trashed": True}, {"id": "b", "trashed": False}, {"id": "c"})
+    records = [{"id": "a", "trashed": True}, {"id": "b", "trashed": False}, {"id": "c"}]
+    pages = one_page(spark, *records)
     assert rows_of(sightings(pages, "id", "NOT trashed"), "id", "trashed") == [("b", None)]
 
 

@@ -98,7 +98,7 @@ def test_sketches_hold_when_values_far_outnumber_their_slots(spark):
         "id AS entry_id",
         "'2024-03-01T00:00:00Z' AS time",
         "IF(id % 3 = 0, 'Hot', string(id)) AS actor",
-        "CASE WHEN id % 500 = 0 THEN 'just' WHEN id % 1100 = 1 THEN 'not' ELSE string(id) END doc_id",
+        "IF(id % 500 = 0, 'just', IF(id % 1100 = 1, 'not quite', string(id))) AS doc_id",
         "string(id) AS ip_address",
         "string(NULL) AS originating_app_id",
     )
@@ -134,6 +134,9 @@ def test_communities_are_connected_and_about_as_good_as_a_greedy_search(spark, e
 def test_communities_do_not_depend_on_partitioning(spark, odd_export, configure):
     first = rows_of(collaboration_communities(spark, odd_export))
     configure(
-        {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
     assert rows_of(collaboration_communities(spark, odd_export)) == first

@@ -68,7 +68,8 @@ def test_keywords_match_inside_words_in_any_case(spark):
 
 
 def test_keywords_are_taken_literally(spark):
-    assert evaluate(spark, has_sensitive_word("given", [".ENV"]), ["a.env", "venv"]) == [True, False]
+    dotted = has_sensitive_word("given", [".ENV"])
+    assert evaluate(spark, dotted, ["a.env", "venv"]) == [True, False]
     assert evaluate(spark, has_sensitive_word("given", []), ["secret"]) == [False]
 
 

@@ -130,7 +130,8 @@ def test_accesses_score_higher_the_further_they_stray(spark):
         frame(spark, PARENTS, [{"file_id": a, "parent_id": b} for a, b in homes.items()]),
         since="2024-03-02T00:00:00Z",
     )
-    _, familiarities, scores = zip(*rows_of(scored, "entry_id", "familiarity", "score"), strict=True)
+    rows = rows_of(scored, "entry_id", "familiarity", "score")
+    _, familiarities, scores = zip(*rows, strict=True)
     assert familiarities == ("document", "folder", "area", "none", "none")
     assert 0 < scores[0] < scores[1] < scores[2] < scores[3] < 1
     assert scores[4] == 0.5

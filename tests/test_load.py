@@ -24,7 +24,8 @@ def test_the_first_row_wins_whole_and_a_second_load_adds_nothing(spark, small_la
     for _ in range(2):
         list_files(small_landing, warehouse)
         assert row_counts(warehouse) == ROW_COUNTS
-        assert rows_of(warehouse.read(REJECTS), "reason", "json_text") == [("wrong_type", '{"id":7}')]
+        rejects = rows_of(warehouse.read(REJECTS), "reason", "json_text")
+        assert rejects == [("wrong_type", '{"id":7}')]
 
     twice_seen = warehouse.read(FILES).where("id = 'f1'")
     assert rows_of(twice_seen, "name", "description") == [("Passwords.txt", None)]
@@ -61,7 +62,8 @@ def test_page_tokens_choose_where_each_listing_starts(small_landing, warehouse):
 
 
 def test_a_refresh_sets_the_keys_sent_unless_the_stored_row_is_newer(spark, warehouse):
-    stored = {"name": "old", "description": "kept", "size": 1, "modified_time": "2024-02-01T00:00:00Z"}
+    february = "2024-02-01T00:00:00Z"
+    stored = {"name": "old", "description": "kept", "size": 1, "modified_time": february}
     files = [stored | {"id": "fresh", "db_id": 7}, stored | {"id": "stale", "db_id": 9}]
     warehouse.replace(FILES, frame(spark, FILES, files))
     records = [
@@ -92,7 +94,7 @@ def test_refreshing_from_the_same_pages_again_changes_nothing(spark, odd_export)
 
 def test_activities_are_stored_by_day_and_only_once(spark, warehouse, tmp_path):
     day = 24 * 60
-    entries = [entry(1, 0), entry(1, 0), entry(2, day - 1, actor=BOB), entry(3, day), entry(4, 2 * day)]
+    entries = [entry(1, 0), entry(2, day - 1, actor=BOB), entry(3, day), entry(4, 2 * day)] * 2
     landing = Landing(spark, str(tmp_path / "log"), ACTIVITY_LOG)
     landing.deliver(frame(spark, ACTIVITY_LOG, [*entries, entry(5, 0, time="unknown")]))
 

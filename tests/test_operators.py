@@ -60,7 +60,8 @@ def pass_count(monkeypatch):
 
 
 def test_a_winning_row_is_taken_whole_with_its_nulls(spark):
-    rows = tuples(spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 1, "y")])
+    offers = [("a", 2, "x"), ("a", 1, None), (None, 1, "y")]
+    rows = tuples(spark, "k string, n int, v string", offers)
     assert rows_of(first_wins(rows, ["k"], ["n"])) == [(None, "y"), ("a", None)]
     assert rows_of(last_wins(rows, ["k"], ["n"])) == [(None, "y"), ("a", "x")]
 
@@ -174,7 +175,8 @@ def test_pagerank_equals_power_iteration(spark):
 
 def test_communities_come_close_to_the_best_of_all_groupings(spark):
     dice = random.Random(3)
-    links = [(a, b, dice.choice([1, 1, 4])) for a, b in dice.sample([*combinations("abcdefgh", 2)], 10)]
+    pairs = dice.sample([*combinations("abcdefgh", 2)], 10)
+    links = [(a, b, dice.choice([1, 1, 4])) for a, b in pairs]
     found = dict(rows_of(communities(tuples(spark, LINKS, links)), "node", "community"))
     best = max(graphs.modularity(links, option) for option in graphs.all_groupings(nodes_of(links)))
     assert graphs.modularity(links, found) >= best - 0.03
@@ -196,7 +198,8 @@ def memberships(spark, baskets):
 @pytest.mark.parametrize("support", [1, 4])
 def test_frequent_pairs_equal_all_pairs(spark, baskets, many_partitions, support):
     shared = {(a, b): baskets[a] & baskets[b] for a, b in combinations(baskets, 2)}
-    wanted = [(*p, b, len(both)) for p, both in shared.items() if len(both) >= support for b in both]
+    frequent = {pair: both for pair, both in shared.items() if len(both) >= support}
+    wanted = [(*pair, basket, len(both)) for pair, both in frequent.items() for basket in both]
     assert_same_rows(rows_of(frequent_pairs(memberships(spark, baskets), support)), wanted)
 
 
@@ -206,7 +209,8 @@ def test_similar_pairs_equal_all_pairs(spark, baskets, many_partitions, threshol
         (a, b, len(baskets[a] & baskets[b]), len(baskets[a] | baskets[b]))
         for a, b in combinations(baskets, 2)
     ]
-    wanted = [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold]
+    similarities = [(a, b, both, both / either) for a, b, both, either in pairs]
+    wanted = [row for row in similarities if row[-1] >= threshold]
     assert wanted
     assert_same_rows(rows_of(similar_pairs(memberships(spark, baskets), threshold)), wanted)
 

@@ -4,10 +4,11 @@ import pytest
 
 from foldersift.ingest.decode import sightings
 from foldersift.ingest.normalize import first_offers
-from foldersift.operators.joins import skew_join
+from foldersift.operators.joins import prefilter, skew_join
 from foldersift.reports import queries as reports
 from foldersift.schemas import CATALOG
 from foldersift.sources.export import Export
+from tests.support.tables import rows_of
 
 
 @pytest.fixture
@@ -44,6 +45,13 @@ def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark, confi
     assert "skew=true" in plan_of(summed(skew_join(facts, totals, "key", how)))
 
 
+def test_a_prefilter_shuffles_nothing_and_broadcasts_only_few_values(spark, plan_of):
+    stored, wanted = spark.range(1000), spark.range(3)
+    assert rows_of(prefilter(stored, "id", wanted, 3)) == [(0,), (1,), (2,)]
+    assert "hashpartitioning" not in plan_of(prefilter(stored, "id", wanted, 3))
+    assert prefilter(stored, "id", spark.range(10**9), 10**9) is stored
+
+
 @pytest.mark.parametrize("table", CATALOG, ids=lambda table: table.name)
 def test_a_load_parses_each_page_once_and_inside_the_jvm(spark, odd_export, plan_of, table):
     plan = plan_of(first_offers(sightings(Export(spark, odd_export).pages), table))

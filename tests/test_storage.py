@@ -33,12 +33,21 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(warehouse.replace(NUMBERS, spark.range(3, 4))) == [(3,)]
 
 
+def test_what_a_killed_write_left_behind_is_never_committed(spark, warehouse):
+    warehouse.replace(NUMBERS, spark.range(1))
+    finished_task = f"{warehouse.folder(NUMBERS)}/_temporary/0/task_202403010000_0001_m_000000"
+    spark.range(5, 6).write.parquet(finished_task)
+    warehouse.insert_absent(NUMBERS, spark.range(5, 7))
+    assert rows_of(warehouse.read(NUMBERS)) == [(0,), (5,), (6,)]
+
+
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
 def test_landed_pages_come_back_exactly(spark, file_format):
     bodies = [None, "", 'two\nlines "😀" \\  ']
     landed_at = MARCH.replace(microsecond=123456)
     pages = frame(spark, PAGES, [page(1, [], body=body, landed_at=landed_at) for body in bodies])
-    assert rows_of(Landing.temporary(spark, PAGES, file_format).deliver(pages).read()) == rows_of(pages)
+    landing = Landing.temporary(spark, PAGES, file_format).deliver(pages)
+    assert rows_of(landing.read()) == rows_of(pages)
 
 
 def test_a_damaged_landing_file_is_not_skipped(spark, tmp_path):

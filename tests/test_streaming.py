@@ -9,6 +9,7 @@ from foldersift.crosscheck import sql_for
 from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, Table
 from foldersift.sources.export import Export
 from foldersift.sources.landing import Landing
+from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming import activity, listings, queries, sessions
 from foldersift.streaming.runner import DRAIN, StreamOptions, replay
 from foldersift.streaming.upserts import UpsertTable
@@ -80,17 +81,22 @@ def test_a_horizon_ignores_only_entries_beyond_it(feed, warehouse):
     ]
 
 
-def test_a_horizon_bounds_the_state_of_the_download_alerts(spark, warehouse):
-    landing = Landing.temporary(spark, ACTIVITY_LOG)
-    downloads = [entry(n, n, "download", actor="eve") for n in range(59, 90)]
-    for delivery in (downloads, [opening(1, 0), opening(2, 9 * DAY), entry(3, 9 * DAY, "download")]):
-        landing.deliver(frame(spark, ACTIVITY_LOG, delivery))
+def test_entries_beyond_the_horizon_leave_no_state_in_the_download_alerts(spark, warehouse):
+    def state_rows_after(deliveries, target):
+        landing = Landing.temporary(spark, ACTIVITY_LOG)
         options = StreamOptions(horizon="2 days")
-        query = activity.share_then_download(landing.stream(), warehouse, options)
-        query.awaitTermination()
+        for delivery in deliveries:
+            landing.deliver(frame(spark, ACTIVITY_LOG, delivery))
+            query = activity.share_then_download(landing.stream(), target, options)
+            query.awaitTermination()
+        return [state.numRowsTotal for state in query.lastProgress.stateOperators]
+
+    downloads = [entry(n, n, "download", actor="eve") for n in range(59, 90)]
+    recent = [opening(2, 9 * DAY), entry(3, 9 * DAY, "download")]
+    with_past = state_rows_after([downloads, [opening(1, 0), *recent]], warehouse)
+    assert with_past == state_rows_after([recent], Warehouse.temporary(spark))
     alerts = warehouse.read(activity.DOWNLOAD_ALERTS)
     assert rows_of(alerts, "share_id", "download_id") == [(1, 59), (1, 60)]
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 5
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse):
