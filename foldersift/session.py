@@ -18,6 +18,8 @@ SETTINGS = {
     # Without this, one repeated key would make a whole listing page unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An iterative job uses more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
