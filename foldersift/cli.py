@@ -76,9 +76,9 @@ def crawl(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     )
 
 
-def list_files(catalog: Warehouse, arguments: Arguments) -> None:
+def list_files(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
     """Add the new rows on landed pages to the catalog."""
-    listing.list_files(
+    touched = listing.list_files(
         _landed(catalog, arguments),
         catalog,
         users=arguments.users,
@@ -87,6 +87,9 @@ def list_files(catalog: Warehouse, arguments: Arguments) -> None:
         page_tokens=dict(arguments.page_token),
         strict=arguments.strict,
     )
+    if arguments.update_hierarchy:
+        return hierarchy.update_hierarchy(catalog, touched, arguments.root_pattern)
+    return None
 
 
 def refresh_catalog(catalog: Warehouse, arguments: Arguments) -> DataFrame:
@@ -157,10 +160,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("--fetch", metavar="MODULE:FUNCTION", help="fetch(user, token, fields, search) -> body")
     add("--saved", metavar="EXPORT", help="answer from the pages of an export")
 
-    add = command("list", list_files, _landing, _listing).add_argument
+    add = command("list", list_files, _landing, _listing, _roots, _result).add_argument
     add("--users", nargs="+", help="addresses whose pages to load (default: all)")
     add("--search", help="Spark SQL condition on a record's columns")
     add("--strict", action="store_true", help="fail on any bad page or record, before any write")
+    add(
+        "--update-hierarchy",
+        action="store_true",
+        help="keep an up-to-date hierarchy so, and report the paths that this load changes",
+    )
 
     command("refresh", refresh_catalog, _landing, _result)
 

@@ -1,9 +1,9 @@
-"""Listings and rankings of the paths themselves."""
+"""Listings, rankings and comparisons of the paths themselves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.functions.paths import path_to_text
+from foldersift.functions.paths import path_leaf, path_to_text
 from foldersift.hierarchy.tree import containing_paths
 from foldersift.operators.ordered import number_rows
 from foldersift.schemas import Table
@@ -64,3 +64,24 @@ def ambiguous_path_labels(paths: DataFrame) -> DataFrame:
         )
         .where("file_count > 1")
     )
+
+
+def path_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The paths that were ``added``, ``removed`` or ``relabelled`` between two sets of paths."""
+    change = """CASE
+        WHEN in_old IS NULL THEN 'added'
+        WHEN in_new IS NULL THEN 'removed'
+        WHEN NOT old_label <=> new_label THEN 'relabelled'
+    END"""
+    return (
+        old.selectExpr("ids", "label AS old_label", "true AS in_old")
+        .join(new.selectExpr("ids", "label AS new_label", "true AS in_new"), "ids", "full")
+        .select(
+            path_leaf("ids").alias("file_id"),
+            path_to_text("ids").alias("id_path"),
+            F.expr(change).alias("change"),
+            "old_label",
+            "new_label",
+        )
+        .where("change IS NOT NULL")
+    )

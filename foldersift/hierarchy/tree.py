@@ -63,10 +63,9 @@ class FolderTree:
         return cls.expand(with_placeholders(files, parents, root_pattern), parents)
 
     @classmethod
-    def restore(cls, nodes: DataFrame, parents: DataFrame, filetree: DataFrame) -> Self:
-        """The tree whose paths were stored as ``filetree``."""
-        paths = filetree.withColumnRenamed("file_id", "id")
-        return cls(nodes, parents, paths.join(distinct_parents(parents), "id", "left_semi"))
+    def restore(cls, nodes: DataFrame, parents: DataFrame, paths: DataFrame) -> Self:
+        """The tree whose ``paths`` are already known."""
+        return cls(nodes, parents, skew_join(paths, distinct_parents(parents), "id", "left_semi"))
 
     def paths(self, nodes: DataFrame | None = None) -> DataFrame:
         """One row per path of the given nodes, or of all.

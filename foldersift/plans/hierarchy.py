@@ -1,14 +1,15 @@
-"""Building the stored hierarchy: the ``nodes``, ``filetree`` and ``path_names`` tables."""
+"""Building and updating the stored hierarchy: ``nodes``, ``filetree`` and ``path_names``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.functions.paths import path_leaf, path_to_text
+from foldersift.hierarchy.listings import path_changes
 from foldersift.hierarchy.nodes import ROOT_PATTERN, assign_db_id, with_placeholders
 from foldersift.hierarchy.tree import FolderTree
-from foldersift.operators.joins import stack
+from foldersift.operators.joins import skew_join, stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.schemas import FILES, PARENTS, Table
+from foldersift.sources.scratch import checkpoint, stage
 from foldersift.sources.warehouse import Warehouse
 
 NODES = Table(
@@ -38,11 +39,7 @@ def build_filetree(
     A node keeps its ``db_id`` from one build to the next. If a limit is passed, the build fails
     and the previous ``filetree`` stays.
     """
-    nodes = with_placeholders(files, parents, root_pattern).select(*NODES.columns)
-    if warehouse.folder(NODES):
-        nodes = _with_previous_numbers(nodes, warehouse.read(NODES))
-    nodes = warehouse.replace(NODES, assign_db_id(nodes, order=["is_placeholder", "id"]))
-    tree = FolderTree.expand(nodes, parents, limits, numbered=True)
+    tree = _numbered_tree(files, parents, warehouse, root_pattern, limits)
     return warehouse.replace(FILETREE, tree.paths().withColumnRenamed("id", "file_id"))
 
 
@@ -53,30 +50,43 @@ def build_hierarchy(
     root_pattern: str = ROOT_PATTERN,
     limits: PathLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Replace all three hierarchy tables, and return the paths that differ from the last build.
+    """Replace all three tables in full, and return the paths that differ from the last build.
+
+    Those are worked out only if the result is read.
+    """
+    old = _stored_paths(warehouse)
+    build_filetree(files, parents, warehouse, root_pattern, limits)
+    new = _stored_paths(warehouse)
+    warehouse.replace(PATH_NAMES, new)
+    return path_changes(old, new)
+
+
+def update_hierarchy(
+    catalog: Warehouse, touched: DataFrame, root_pattern: str = ROOT_PATTERN
+) -> DataFrame:
+    """Give the result of :func:`build_hierarchy` after a load, without redoing every path.
 
-    Each change is ``added``, ``removed`` or ``relabelled``; they are computed only if read.
+    ``touched`` holds the ``id`` of every file whose row or edges may have changed since the last
+    build. The trunk is expanded again. Of all other paths, only those of the touched files and of
+    the children of changed trunk paths are worked out and compared; the rest are carried over.
     """
-    old = warehouse.read(FILETREE).selectExpr("ids", "label AS old_label", "true AS in_old")
-    filetree = build_filetree(files, parents, warehouse, root_pattern, limits)
-    warehouse.replace(PATH_NAMES, filetree.withColumnRenamed("file_id", "id"))
-    new = filetree.selectExpr("ids", "label AS new_label", "true AS in_new")
-    change = """CASE
-        WHEN in_old IS NULL THEN 'added'
-        WHEN in_new IS NULL THEN 'removed'
-        WHEN NOT old_label <=> new_label THEN 'relabelled'
-    END"""
-    return (
-        old.join(new, "ids", "full")
-        .select(
-            path_leaf("ids").alias("file_id"),
-            path_to_text("ids").alias("id_path"),
-            F.expr(change).alias("change"),
-            "old_label",
-            "new_label",
-        )
-        .where("change IS NOT NULL")
-    )
+    files, parents = catalog.read(FILES), catalog.read(PARENTS)
+    if not catalog.folder(FILETREE):
+        return build_hierarchy(files, parents, catalog, root_pattern)
+
+    old = _stored_paths(catalog)
+    tree = _numbered_tree(files, parents, catalog, root_pattern, DEFAULT_LIMITS)
+    old_trunk = FolderTree.restore(tree.nodes, parents, old).trunk
+    moved = stage(path_changes(old_trunk, tree.trunk).selectExpr("file_id AS parent_id").distinct())
+    below_moved = skew_join(parents, moved, "parent_id").select("file_id")
+    vanished = skew_join(old.select("id"), tree.nodes, "id", "left_anti")
+    affected = stage(touched.union(moved).union(below_moved).union(vanished).distinct())
+
+    fresh = checkpoint(tree.paths(tree.nodes.join(affected, "id")).select(*old.columns))
+    paths = skew_join(old, affected, "id", "left_anti").unionByName(fresh)
+    catalog.replace(FILETREE, paths.withColumnRenamed("id", "file_id"))
+    catalog.replace(PATH_NAMES, _stored_paths(catalog))
+    return path_changes(skew_join(old, affected, "id"), fresh)
 
 
 def stored_tree(catalog: Warehouse) -> FolderTree:
@@ -85,7 +95,7 @@ def stored_tree(catalog: Warehouse) -> FolderTree:
         raise FileNotFoundError(f"No hierarchy has been built in {catalog.root}")
     files = catalog.read(FILES).withColumn("is_placeholder", F.lit(False))
     nodes = stack([files, catalog.read(NODES).where("is_placeholder")])
-    return FolderTree.restore(nodes, catalog.read(PARENTS), catalog.read(FILETREE).drop("path"))
+    return FolderTree.restore(nodes, catalog.read(PARENTS), _stored_paths(catalog).drop("path"))
 
 
 def numbered_files(files: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -96,6 +106,21 @@ def numbered_files(files: DataFrame, nodes: DataFrame) -> DataFrame:
     return stack(parts).fillna(False, "is_placeholder")
 
 
+def _stored_paths(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(FILETREE).withColumnRenamed("file_id", "id")
+
+
+def _numbered_tree(
+    files: DataFrame, parents: DataFrame, warehouse: Warehouse, pattern: str, limits: PathLimits
+) -> FolderTree:
+    """Replace the ``nodes`` table and expand the trunk over it."""
+    nodes = with_placeholders(files, parents, pattern).select(*NODES.columns)
+    if warehouse.folder(NODES):
+        nodes = checkpoint(_with_previous_numbers(nodes, warehouse.read(NODES)))
+    nodes = warehouse.replace(NODES, assign_db_id(nodes, order=["is_placeholder", "id"]))
+    return FolderTree.expand(nodes, parents, limits, numbered=True)
+
+
 def _with_previous_numbers(nodes: DataFrame, previous: DataFrame) -> DataFrame:
     """Give unnumbered nodes the ``db_id`` they had before, unless a stored file has it now."""
     taken = nodes.where("db_id IS NOT NULL").select("db_id")

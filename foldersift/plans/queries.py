@@ -98,14 +98,14 @@ def refresh_filetree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that appear, vanish or change their label when the pages are loaded."""
     export = Export(spark, data_dir)
     catalog = export.working_copy(FILES, PARENTS)
-    run_together(
+    _, touched = run_together(
         spark,
         [
             partial(hierarchy.build_hierarchy, export.files, export.parents, catalog),
             partial(load_pages, export.pages, catalog),
         ],
     )
-    return hierarchy.build_hierarchy(catalog.read(FILES), catalog.read(PARENTS), catalog)
+    return hierarchy.update_hierarchy(catalog, touched)
 
 
 def full_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.ingest import decode
-from foldersift.ingest.load import quarantine, validate
+from foldersift.ingest.load import quarantine
 from foldersift.ingest.merge import changes, merge_files, merge_parents, merge_permissions
 from foldersift.operators.joins import stack
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
+from foldersift.sources.scratch import stage
 from foldersift.sources.warehouse import Warehouse
 
 # Files come first, so that a stop never leaves a new child row without its file.
@@ -23,7 +24,7 @@ def refresh_table(catalog: Warehouse, table: Table, sightings: DataFrame) -> Dat
 
 def refresh_catalog(pages: DataFrame, catalog: Warehouse) -> DataFrame:
     """Refresh files, grants and edges from ``pages``, and count the rows per table and action."""
-    records = validate(pages)
+    records = stage(decode.decode(pages))
     quarantine(records, catalog)
     return stack(
         refresh_table(catalog, table, decode.accepted(records))

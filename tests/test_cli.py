@@ -36,6 +36,9 @@ def test_crawling_then_listing_with_fields_and_a_search(run, warehouse, tmp_path
     run("list", *landing, "--users", "ann", "--fields", "id", "--search", search, "--strict")
     assert rows_of(warehouse.read(FILES), "id", "name") == [("ann/t1", None)]
 
+    changes = run("list", *landing, "--users", "ann", "--update-hierarchy", result=True)
+    assert rows_of(changes, "file_id", "change") == [("ann/t1", "added"), ("ann/t2", "added")]
+
 
 def test_auditing_and_querying_an_imported_catalog(run, warehouse, small_landing, tmp_path):
     landing = ["--landing", small_landing.folder]

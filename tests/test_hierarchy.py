@@ -7,6 +7,7 @@ import pytest
 
 from foldersift.hierarchy.queries import sorted_path_listing
 from foldersift.hierarchy.tree import path_labels
+from foldersift.ingest.decode import sightings
 from foldersift.operators.simple_paths import PathLimitError, PathLimits
 from foldersift.plans import audit
 from foldersift.plans.hierarchy import (
@@ -16,10 +17,13 @@ from foldersift.plans.hierarchy import (
     build_filetree,
     build_hierarchy,
     stored_tree,
+    update_hierarchy,
 )
+from foldersift.plans.refresh import refresh_table
 from foldersift.reports import standard
 from foldersift.reports.queries import folders_by_size
 from foldersift.schemas import FILES, PARENTS
+from foldersift.sources.export import Export
 from tests.support.small_store import ANN, BOB, LABELS, ROW_COUNTS
 from tests.support.tables import frame, rows_of, tuples
 
@@ -70,6 +74,24 @@ def test_nodes_keep_their_numbers_when_a_placeholder_becomes_a_file(spark, wareh
     ]
 
 
+def test_an_updated_hierarchy_equals_a_rebuilt_one(spark, odd_export):
+    export = Export(spark, odd_export)
+    catalog = export.working_copy(FILES, PARENTS)
+    catalog.append(PARENTS, edges(spark, [("about to vanish", "new1")]))
+    build_hierarchy(catalog.read(FILES), catalog.read(PARENTS), catalog)
+
+    seen = sightings(export.pages)
+    for table in (FILES, PARENTS):
+        refresh_table(catalog, table, seen)
+    changes = update_hierarchy(catalog, seen.select("id"))
+    assert set(rows_of(changes, "change")) == {("added",), ("removed",), ("relabelled",)}
+    assert ("about to vanish", "removed") in rows_of(changes, "file_id", "change")
+
+    updated = [rows_of(catalog.read(table)) for table in (FILETREE, PATH_NAMES)]
+    build_hierarchy(catalog.read(FILES), catalog.read(PARENTS), catalog)
+    assert [rows_of(catalog.read(table)) for table in (FILETREE, PATH_NAMES)] == updated
+
+
 def test_a_build_beyond_the_depth_limit_fails_and_keeps_the_previous_paths(spark, warehouse):
     files = frame(spark, FILES, [{"id": "n9"}])
     chain = edges(spark, pairwise(f"n{n}" for n in range(10)))
