@@ -16,7 +16,7 @@ from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.ingest.fields import ALL_FIELDS
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.plans import activities, audit, catalog_sql, database, hierarchy, listing, refresh
-from foldersift.schemas import ACTIVITY_LOG, FILES, PAGES, PARENTS, Table
+from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, PARENTS, Table
 from foldersift.session import build_session
 from foldersift.sources.database import Database
 from foldersift.sources.export import Export
@@ -111,6 +111,12 @@ def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
     audit.run_audit(_landed(catalog, arguments), catalog, arguments.name, arguments.root_pattern)
 
 
+def compact(catalog: Warehouse, _arguments: Arguments) -> None:
+    """Rewrite the catalog in files of even size, while no load is running."""
+    for table in CATALOG:
+        catalog.compact(table)
+
+
 def run_sql(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Run Spark SQL over the catalog and its hierarchy."""
     return catalog_sql.run_sql(arguments.statement, catalog, catalog)
@@ -180,6 +186,8 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("audit", run_audit, _landing, _roots).add_argument
     add("--name", required=True, help="name of the run; give it again to carry on after a stop")
 
+    command("compact", compact)
+
     add = command("sql", run_sql, _result).add_argument
     add("statement")
 

@@ -33,12 +33,23 @@ def subgraphs(members: DataFrame, parents: DataFrame, scope: str) -> tuple[DataF
     """One graph per value of ``scope``, made of the ids that ``members`` lists for that value.
 
     Returns the downward edges with both ends in a graph, and as ``src`` the members at its top.
+    Each edge is tried in the graphs of its rarer end. A file that everyone lists, and that each
+    has filed under a parent of their own, would otherwise pair all users with all parents.
     """
-    from_members = skew_join(members.selectExpr(scope, "id AS dst"), downward(parents), "dst")
-    sources = members.selectExpr(scope, "id AS src")
-    edges = checkpoint(skew_join(from_members, sources, [scope, "src"], "left_semi"))
-    tops = sources.join(edges.selectExpr(scope, "dst AS src"), [scope, "src"], "left_anti")
-    return edges, tops
+    counts = checkpoint(members.groupBy("id").count())
+    weighed = skew_join(downward(parents), counts.toDF("src", "src_count"), "src")
+    weighed = skew_join(weighed, counts.toDF("dst", "dst_count"), "dst").selectExpr(
+        "src",
+        "dst",
+        "IF(src_count < dst_count, src, dst) AS rare_end",
+        "IF(src_count < dst_count, dst, src) AS id",
+    )
+    tried = skew_join(weighed, members.selectExpr(scope, "id AS rare_end"), "rare_end")
+    edges = checkpoint(
+        skew_join(tried, members, [scope, "id"], "left_semi").select(scope, "src", "dst")
+    )
+    below = edges.selectExpr(scope, "dst AS src").distinct()
+    return edges, members.selectExpr(scope, "id AS src").join(below, [scope, "src"], "left_anti")
 
 
 def subtree_totals(amounts: DataFrame, parents: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -56,20 +56,27 @@ def approx_folder_audience(
 ) -> DataFrame:
     """About how many distinct users can list each folder or something below it.
 
-    Each parent's direct audience becomes one sketch, and sketches rather than users are passed up.
-    Merging a sketch twice changes nothing, so several routes to a file count nobody twice.
+    Each file's audience becomes one sketch, and sketches rather than users are passed up, merged
+    per parent first. Merging a sketch twice changes nothing, so several routes count nobody twice.
     """
-    views = user_files.select(F.col("id").alias("file_id"), F.lower("user_email").alias("viewer"))
-    sketch = distinct_sketch("viewer").alias("sketch")
     named = folders(files).select("id", "name")
+    own = checkpoint(
+        user_files.withColumn("viewer", F.lower("user_email"))
+        .groupBy(F.col("id").alias("file_id"))
+        .agg(distinct_sketch("viewer").alias("sketch"))
+    )
+    merged = F.hll_union_agg("sketch")
     of_children = (
-        skew_join(views, node_edges(files, parents), "file_id").groupBy("parent_id").agg(sketch)
+        skew_join(node_edges(files, parents), own, "file_id")
+        .groupBy("parent_id")
+        .agg(merged.alias("sketch"))
     )
     from_below = skew_join(parent_ancestors(parents, among=named), of_children, "parent_id")
-    own = skew_join(views.toDF("id", "viewer"), named, "id", "left_semi").groupBy("id").agg(sketch)
     estimates = (
-        own.union(from_below.select("ancestor_id", "sketch"))
+        own.toDF("id", "sketch")
+        .join(named, "id", "left_semi")
+        .union(from_below.select("ancestor_id", "sketch"))
         .groupBy("id")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience_estimate"))
+        .agg(F.hll_sketch_estimate(merged).alias("audience_estimate"))
     )
     return named.join(estimates, "id", "left").fillna(0)

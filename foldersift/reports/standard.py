@@ -60,15 +60,19 @@ def folders_by_size(tree: FolderTree, per_path: bool = False) -> DataFrame:
         .withColumns({"owner": first_owner_email(), "file_path": F.col("label")})
         .select(*FOLDERS_BY_SIZE.columns)
     )
-    if not per_path:
-        # A folder's paths nearly always have equal counts. Joining those as one row with a
-        # multiplicity keeps the join and the sort linear; the copies are made on the way out.
-        counts = rows.groupBy("id", "children_count").agg(F.count("*").alias("copies"))
-        rows = skew_join(rows.drop("children_count"), counts, "id")
-    rows = rows.orderBy(F.desc("children_count"), "id", "file_path")
-    if not per_path:
-        rows = rows.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return rows.select(*FOLDERS_BY_SIZE.columns)
+    largest_first = [F.desc("children_count"), "id", "file_path"]
+    if per_path:
+        return rows.orderBy(*largest_first)
+
+    # A folder's paths nearly always have equal counts. Joining those as one row with a
+    # multiplicity keeps the join and the sort linear; the copies are made on the way out.
+    counts = rows.groupBy("id", "children_count").agg(F.count("*").alias("copies"))
+    return (
+        skew_join(rows.drop("children_count"), counts, "id")
+        .orderBy(*largest_first)
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        .select(*FOLDERS_BY_SIZE.columns)
+    )
 
 
 def public_sensitive_files(

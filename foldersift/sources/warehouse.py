@@ -60,6 +60,10 @@ class Warehouse:
         stored = self.read(table) if rivals is None else rivals
         self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have made, in files of even size."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())

@@ -44,6 +44,8 @@ def test_auditing_and_querying_an_imported_catalog(run, warehouse, small_landing
     landing = ["--landing", small_landing.folder]
     run("import", write_export(tmp_path / "export", {FILES: [{"id": "gone", "db_id": 5}]}))
     run("audit", *landing, "--name", "first")
+    run("compact")
+    assert len(warehouse.read(FILES).inputFiles()) == 1
     assert rows_of(warehouse.read(FILES_BY_OWNER)) == [(None, 1), (ANN, 2), (BOB, 1)]
 
     below_ops = """SELECT DISTINCT file_id FROM filetree

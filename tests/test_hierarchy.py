@@ -5,7 +5,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from foldersift.functions.files import FOLDER_TYPE
+from foldersift.hierarchy.contents import approx_folder_audience
 from foldersift.hierarchy.queries import sorted_path_listing
+from foldersift.hierarchy.structure import user_visible_hierarchy
 from foldersift.hierarchy.tree import path_labels
 from foldersift.ingest.decode import sightings
 from foldersift.operators.simple_paths import PathLimitError, PathLimits
@@ -124,6 +127,22 @@ def test_a_closed_tangle_costs_no_paths_elsewhere(spark, warehouse):
     assert rows_of(filetree, "ids") == [(chain[: n + 1],) for n in range(12)]
 
 
+def test_a_file_with_every_user_and_every_parent_is_never_paired_up(spark):
+    # Its users and parents would make over two billion pairs.
+    users = 50_000
+    homes = spark.range(users).selectExpr("concat('home', id) AS id")
+    files = homes.union(spark.sql("SELECT 'handbook'")).selectExpr(
+        "id", "id AS name", f"IF(id = 'handbook', NULL, '{FOLDER_TYPE}') AS mime_type"
+    )
+    parents = homes.selectExpr("'handbook' AS file_id", "id AS parent_id")
+    views = homes.selectExpr("id AS user_email", "explode(array(id, 'handbook')) AS id")
+
+    placed = user_visible_hierarchy(views, parents).where("entry_id = user_email")
+    assert rows_of(placed.groupBy("depth").count()) == [(0, users), (1, users)]
+    estimates = approx_folder_audience(files, parents, views).select("audience_estimate")
+    assert rows_of(estimates.distinct()) == [(pytest.approx(users, rel=0.03),)]
+
+
 def test_the_folder_report_comes_largest_first(spark, odd_export, many_partitions):
     counts = [row.children_count for row in folders_by_size(spark, odd_export).collect()]
     assert counts == sorted(counts, reverse=True)
