@@ -99,6 +99,7 @@ def refresh_catalog(catalog: Warehouse, arguments: Arguments) -> DataFrame:
 
 def build_hierarchy(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
     """Rebuild the paths and labels."""
+    catalog.require(FILES)
     limits = PathLimits(arguments.max_depth, arguments.max_paths)
     changes = hierarchy.build_hierarchy(
         catalog.read(FILES), catalog.read(PARENTS), catalog, arguments.root_pattern, limits
@@ -113,12 +114,14 @@ def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
 
 def compact(catalog: Warehouse, _arguments: Arguments) -> None:
     """Rewrite the catalog in files of even size, while no load is running."""
+    catalog.require(FILES)
     for table in CATALOG:
         catalog.compact(table)
 
 
 def run_sql(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Run Spark SQL over the catalog and its hierarchy."""
+    catalog.require(FILES)
     return catalog_sql.run_sql(arguments.statement, catalog, catalog)
 
 

@@ -5,7 +5,7 @@ Placeholders never enter the files table, so they can't keep the real folder out
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.functions.files import owner_account
@@ -34,8 +34,20 @@ def placeholders(
     files: DataFrame, parents: DataFrame, root_pattern: str = ROOT_PATTERN
 ) -> DataFrame:
     """``(id, name)`` per dangling parent: ``root`` if its id fits the pattern, else ``missing``."""
-    name = F.when(F.col("id").like(root_pattern), ROOT_NAME).otherwise(MISSING_NAME)
-    return dangling_parents(files, parents).withColumn("name", name)
+    return dangling_parents(files, parents).withColumn("name", _placeholder_name(root_pattern))
+
+
+def inner_nodes(
+    files: DataFrame, parents: DataFrame, root_pattern: str = ROOT_PATTERN
+) -> DataFrame:
+    """``(id, name, is_placeholder)`` per node with children. That includes all placeholders."""
+    stored = files.selectExpr("id", "name", "true AS is_stored")
+    name = F.when(F.col("is_stored"), F.col("name")).otherwise(_placeholder_name(root_pattern))
+    return (
+        distinct_parents(parents)
+        .join(stored, "id", "left")
+        .select("id", name.alias("name"), F.isnull("is_stored").alias("is_placeholder"))
+    )
 
 
 def with_placeholders(
@@ -126,3 +138,7 @@ def placeholder_parents(
             F.expr("min_by(owner, (-children, owner)) FILTER (WHERE owner IS NOT NULL) AS contact"),
         )
     )
+
+
+def _placeholder_name(root_pattern: str) -> Column:
+    return F.when(F.col("id").like(root_pattern), ROOT_NAME).otherwise(MISSING_NAME)

@@ -111,7 +111,7 @@ def _files_and(placeholder_name: str, export: Export) -> DataFrame:
 
 def _numbered_tree(spark: SparkSession, data_dir: str) -> FolderTree:
     export = Export(spark, data_dir)
-    return FolderTree.expand(nodes.assign_db_id(_nodes(export)), export.parents, numbered=True)
+    return FolderTree.numbered(nodes.assign_db_id(_nodes(export)), export.parents)
 
 
 def _filetree(numbered: FolderTree) -> DataFrame:

@@ -17,13 +17,14 @@ from foldersift.functions.paths import LABEL_SEPARATOR, join_labels
 from foldersift.hierarchy.nodes import (
     ROOT_PATTERN,
     distinct_parents,
+    inner_nodes,
     node_edges,
     parentless,
     with_parent_ids,
-    with_placeholders,
 )
-from foldersift.operators.joins import skew_join
+from foldersift.operators.joins import skew_join, stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits, simple_paths
+from foldersift.sources.scratch import checkpoint
 
 # For each column of a path: its value on a path of one node, and how two stretches combine.
 _ONE_NODE = {"ids": "array(id)", "label": "name", "path": "array(db_id)"}
@@ -43,24 +44,26 @@ class FolderTree:
     trunk: DataFrame
 
     @classmethod
-    def expand(
+    def of(
         cls,
-        nodes: DataFrame,
+        files: DataFrame,
         parents: DataFrame,
+        root_pattern: str = ROOT_PATTERN,
         limits: PathLimits = DEFAULT_LIMITS,
-        numbered: bool = False,
     ) -> Self:
-        """Find the trunk. With ``numbered``, all nodes have a ``db_id`` and paths carry those."""
-        carried = ["label", "path"] if numbered else ["label"]
-        inner = nodes.join(distinct_parents(parents), "id", "left_semi")
-        steps = _as_paths(with_parent_ids(inner, parents), carried)
-        merges = {name: _MERGES[name] for name in carried}
-        return cls(nodes, parents, simple_paths(steps, merges, limits))
+        """The tree over ``files`` and a placeholder for each parent that they lack."""
+        inner = checkpoint(inner_nodes(files, parents, root_pattern))
+        stored = files.withColumn("is_placeholder", F.lit(False))
+        nodes = stack([stored, inner.where("is_placeholder")])
+        return cls(nodes, parents, _trunk(inner, parents, ["label"], limits))
 
     @classmethod
-    def of(cls, files: DataFrame, parents: DataFrame, root_pattern: str = ROOT_PATTERN) -> Self:
-        """The tree over ``files`` and a placeholder for each parent that they lack."""
-        return cls.expand(with_placeholders(files, parents, root_pattern), parents)
+    def numbered(
+        cls, nodes: DataFrame, parents: DataFrame, limits: PathLimits = DEFAULT_LIMITS
+    ) -> Self:
+        """The tree over nodes that all have a ``db_id``, with paths that carry those numbers."""
+        inner = nodes.join(distinct_parents(parents), "id", "left_semi")
+        return cls(nodes, parents, _trunk(inner, parents, ["label", "path"], limits))
 
     @classmethod
     def restore(cls, nodes: DataFrame, parents: DataFrame, paths: DataFrame) -> Self:
@@ -136,6 +139,13 @@ def path_labels(
     return names.groupBy("file_id", "path").agg(label.alias("label"))
 
 
+def _trunk(
+    inner: DataFrame, parents: DataFrame, carried: Sequence[str], limits: PathLimits
+) -> DataFrame:
+    steps = _as_paths(with_parent_ids(inner, parents), carried)
+    return simple_paths(steps, {name: _MERGES[name] for name in carried}, limits)
+
+
 def _as_paths(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each node as a path of one node."""
     return nodes.withColumns({name: F.expr(_ONE_NODE[name]) for name in columns})

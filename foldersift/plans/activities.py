@@ -8,25 +8,12 @@ from pyspark.sql import functions as F
 
 from foldersift.activity.entries import ALL_USERS, by_users, is_in_period, with_event_time
 from foldersift.functions.times import utc_date
-from foldersift.schemas import ACTIVITY_LOG, Table
+from foldersift.schemas import ACTIVITY, UNTIMED_ACTIVITY
 from foldersift.session import run_together
 from foldersift.sources.landing import Landing
 from foldersift.sources.scratch import measured, stage
 from foldersift.sources.warehouse import Warehouse
 
-_COLLECTOR_COLUMNS = ("entry_id", "received_at", "time")
-
-ACTIVITY = Table(
-    "activity",
-    {"entry_id": "bigint", "event_time": "timestamp"}
-    | {name: kind for name, kind in ACTIVITY_LOG.columns.items() if name not in _COLLECTOR_COLUMNS}
-    | {"day": "date"},
-    key=("entry_id",),
-    partition_by=("day",),
-)
-
-UNTIMED_ACTIVITY = Table("untimed_activity", ACTIVITY_LOG.columns, key=("entry_id",))
-
 
 def list_activities(
     landing: Landing,

@@ -91,8 +91,7 @@ def update_hierarchy(
 
 def stored_tree(catalog: Warehouse) -> FolderTree:
     """The tree of a catalog whose hierarchy was built after its last load."""
-    if not catalog.folder(FILETREE):
-        raise FileNotFoundError(f"No hierarchy has been built in {catalog.root}")
+    catalog.require(FILETREE)
     files = catalog.read(FILES).withColumn("is_placeholder", F.lit(False))
     nodes = stack([files, catalog.read(NODES).where("is_placeholder")])
     return FolderTree.restore(nodes, catalog.read(PARENTS), _stored_paths(catalog).drop("path"))
@@ -118,7 +117,7 @@ def _numbered_tree(
     if warehouse.folder(NODES):
         nodes = checkpoint(_with_previous_numbers(nodes, warehouse.read(NODES)))
     nodes = warehouse.replace(NODES, assign_db_id(nodes, order=["is_placeholder", "id"]))
-    return FolderTree.expand(nodes, parents, limits, numbered=True)
+    return FolderTree.numbered(nodes, parents, limits)
 
 
 def _with_previous_numbers(nodes: DataFrame, previous: DataFrame) -> DataFrame:

@@ -155,7 +155,8 @@ def list_activities(
     """The activity table after the activity command has stored a period of the landed log."""
     landing = Landing.temporary(spark, ACTIVITY_LOG, "json").deliver(Export(spark, data_dir).log)
     stored = activities.list_activities(landing, Warehouse.temporary(spark), [user], start, end)
-    return stored.drop("day")
+    fields = stored.drop("entry_id", "received_at", "time", "event_time", "day").columns
+    return stored.select("entry_id", "event_time", *fields)
 
 
 def upsert_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1 @@
-SELECT email_address, count(*) FILTER (role = 'owner') AS count
-FROM stored_permissions
-GROUP BY ALL
-HAVING count > 0
+SELECT email_address, count(*) AS count FROM stored_permissions WHERE role = 'owner' GROUP BY ALL

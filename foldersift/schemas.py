@@ -154,6 +154,15 @@ ACTIVITY_LOG = Table(
     key=("entry_id",),
 )
 
+# The stored log: entries with a valid time by UTC day, and the others apart.
+ACTIVITY = Table(
+    "activity",
+    {**ACTIVITY_LOG.columns, "event_time": "timestamp", "day": "date"},
+    key=ACTIVITY_LOG.key,
+    partition_by=("day",),
+)
+UNTIMED_ACTIVITY = Table("untimed_activity", ACTIVITY_LOG.columns, key=ACTIVITY_LOG.key)
+
 VERDICTS = Table(
     "file_reviews",
     {"file_id": "string", "is_sensitive": "boolean", "reviewed_at": "timestamp_ntz"},

@@ -23,11 +23,12 @@ class Export:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._live = Warehouse(spark, folder)
 
     def path(self, table: Table) -> str:
         prefix = "stored_" if table in schemas.CATALOG else ""
         exported = f"{self.folder}/{prefix}{table.name}.parquet"
-        return Warehouse(self.spark, self.folder).folder(table) or exported
+        return self._live.folder(table) or exported
 
     def read(self, table: Table) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
@@ -56,6 +57,9 @@ class Export:
 
     @cached_property
     def log(self) -> DataFrame:
+        if self._live.folder(schemas.ACTIVITY):
+            dated = self._live.read(schemas.ACTIVITY).select(*schemas.ACTIVITY_LOG.columns)
+            return dated.union(self._live.read(schemas.UNTIMED_ACTIVITY))
         return self.read(schemas.ACTIVITY_LOG)
 
     @cached_property

@@ -38,6 +38,11 @@ class Warehouse:
                 return folder
         return None
 
+    def require(self, table: Table) -> None:
+        """Fail unless the table exists, so that a mistyped root doesn't pass for an empty store."""
+        if not self.folder(table):
+            raise FileNotFoundError(f"There is no {table.name} table in {self.root}")
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes don't show. A table never written is empty."""
         reader = self.spark.read.schema(table.ddl)

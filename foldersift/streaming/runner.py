@@ -1,5 +1,6 @@
 """Starting streams that can be stopped and restarted, and replaying a table through one."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,6 +36,9 @@ _MOUNTED_FOLDER_SETTINGS = {
 
 _DELIVERED_AT = {PAGES: "landed_at", ACTIVITY_LOG: "received_at"}
 
+# Starting a stream changes the session's settings for a moment, so streams start one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -63,7 +67,7 @@ def start(
         writer = writer.trigger(processingTime=options.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(warehouse.spark, _stream_settings(warehouse)):
+    with _starting, _defaults(warehouse.spark, _stream_settings(warehouse)):
         return writer.option("checkpointLocation", f"{warehouse.root}/_progress/{name}").start()
 
 

@@ -1,9 +1,8 @@
 import pytest
 
 from foldersift.cli import main
-from foldersift.plans.activities import ACTIVITY
 from foldersift.reports.standard import FILES_BY_OWNER
-from foldersift.schemas import ACTIVITY_LOG, FILES, PERMISSIONS
+from foldersift.schemas import ACTIVITY, ACTIVITY_LOG, FILES, PERMISSIONS
 from foldersift.sources.database import Database
 from foldersift.sources.landing import Landing
 from foldersift.streaming.activity import CURRENT_VISIBILITY
@@ -77,6 +76,12 @@ def test_storing_and_streaming_the_audit_log(spark, run, warehouse):
     run("stream", "visibility", *landing)
     assert rows_of(warehouse.read(ACTIVITY), "entry_id") == [(2,)]
     assert rows_of(UpsertTable(warehouse, CURRENT_VISIBILITY).read(), "doc_title") == [("new",)]
+    assert rows_of(run("query", "approx_active_reach", result=True), "day_actors") == [(1,)]
+
+
+def test_a_folder_without_a_catalog_does_not_pass_for_an_empty_one(run):
+    with pytest.raises(FileNotFoundError, match="no files table"):
+        run("sql", "SELECT * FROM permissions")
 
 
 def test_an_unknown_query_parameter_is_refused(run):

@@ -5,10 +5,18 @@ import pytest
 from foldersift.ingest.checks import check_foreign_keys
 from foldersift.ingest.decode import REJECTS, sightings
 from foldersift.ingest.load import MalformedListingError
-from foldersift.plans.activities import ACTIVITY, UNTIMED_ACTIVITY, list_activities
+from foldersift.plans.activities import list_activities
 from foldersift.plans.listing import UNMATCHED_TOKENS, list_files
 from foldersift.plans.refresh import refresh_catalog, refresh_table
-from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, PERMISSIONS
+from foldersift.schemas import (
+    ACTIVITY,
+    ACTIVITY_LOG,
+    CATALOG,
+    FILES,
+    PAGES,
+    PERMISSIONS,
+    UNTIMED_ACTIVITY,
+)
 from foldersift.sources.export import Export
 from foldersift.sources.landing import Landing
 from tests.support.small_store import ANN, BOB, ROW_COUNTS
