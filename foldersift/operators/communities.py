@@ -17,9 +17,12 @@ _MOVING_PERCENT = 60
 _PASSES_PER_LEVEL = 8
 _MAX_LEVELS = 20
 
-# A level is settled when all moves still wanted would add less modularity than this.
+# Gains in modularity below this aren't worth another pass.
 _TOLERANCE = 0.02
 
+# A node clearly belongs where its ties exceed chance by this share of its degree.
+_OBVIOUS_FIT = 0.2
+
 # On a small graph one unlucky pass matters, so several trials run side by side and the best wins.
 _SMALL_GRAPH_EDGES = 5_000
 _SMALL_GRAPH_TRIALS = 6
@@ -61,10 +64,10 @@ def _best_grouping(edges: DataFrame, volume: int, trials: int) -> DataFrame:
     members = _apart(graph).selectExpr("trial", "node AS member", "node")
     passes = Passes(per_table=5)
     for _ in range(_MAX_LEVELS):
-        state = _settle(graph, volume, trials, passes)
-        if state is None:
-            break
+        state, is_final = _settle(graph, volume, trials, passes)
         members = _renamed(members, "node", state)
+        if is_final:
+            break
         merged = _renamed(_renamed(graph, "src", state), "dst", state)
         graph = _with_degrees(
             merged.groupBy("trial", "src", "dst").agg(F.sum("weight").alias("weight"))
@@ -88,21 +91,34 @@ def _apart(graph: DataFrame) -> DataFrame:
     return graph.selectExpr("trial", "src AS node", "degree", "src AS community").distinct()
 
 
-def _settle(graph: DataFrame, volume: int, trials: int, passes: Passes) -> DataFrame | None:
-    """Move nodes until little is left to gain. ``None`` if that was so from the start."""
+def _settle(graph: DataFrame, volume: int, trials: int, passes: Passes) -> tuple[DataFrame, bool]:
+    """Move nodes until little is gained by it, and tell whether the search is over.
+
+    In a large dense group each move gains little and all of them together a lot. The search
+    therefore ends only when all ties between nodes promise little, which bounds any grouping.
+    """
     state = _apart(graph)
+    enough = _TOLERANCE * volume * trials
     for number in range(_PASSES_PER_LEVEL):
         state, seen = passes.save(
             _move(state, graph, volume, salt=passes.count),
-            wanted="coalesce(sum(CAST(gain AS decimal(28, 6))), 0)",
+            gain="coalesce(sum(CAST(2 * gain AS decimal(28, 6))), 0)",
+            promise="coalesce(sum(CAST(promise AS decimal(28, 6))), 0)",
         )
-        if 2 * float(seen["wanted"]) / volume / trials < _TOLERANCE:
-            return state if number else None
-    return state
+        if number == 0 and seen["promise"] < enough:
+            return state.withColumn("community", F.expr("coalesce(obvious_home, node)")), True
+        if number > 0 and seen["gain"] < enough:
+            break
+    return state, False
 
 
 def _move(state: DataFrame, graph: DataFrame, volume: int, salt: int) -> DataFrame:
-    """Move some nodes to their best community. ``gain`` is what each would win by moving alone."""
+    """Move some nodes to their best community.
+
+    ``gain`` is what a node would win by moving alone, and ``promise`` the sum of its ties to other
+    communities beyond what chance would give. ``obvious_home`` is a larger community to which
+    a straggler clearly belongs, however little that adds to the whole.
+    """
     ties = (
         graph.where("src != dst")
         .join(state.selectExpr("trial", "node AS dst", "community"), ["trial", "dst"])
@@ -114,17 +130,25 @@ def _move(state: DataFrame, graph: DataFrame, volume: int, salt: int) -> DataFra
     sizes = state.groupBy("trial", "community").agg(F.expr("sum(degree) AS size"))
     fit = f"weight - degree / {volume} * (size - IF(is_home, degree, 0))"
     may_move = f"pmod(xxhash64(trial, node, {salt}), 100) < {_MOVING_PERCENT}"
+    is_larger = "best.size > degree OR (best.size = degree AND best.community > node)"
+    is_obvious = f"best.fit >= {_OBVIOUS_FIT} * degree AND ({is_larger})"
     return (
         skew_join(ties, sizes, ["trial", "community"])
-        .withColumn("option", F.expr(f"struct({fit} AS fit, is_home, community)"))
+        .withColumn("option", F.expr(f"struct({fit} AS fit, is_home, community, size)"))
         .groupBy("trial", "node", "degree")
-        .agg(F.expr("max(option) AS best"), F.expr("max(IF(is_home, option, NULL)) AS home"))
+        .agg(
+            F.expr("max(option) AS best"),
+            F.expr("max(IF(is_home, option, NULL)) AS home"),
+            F.expr("sum(IF(is_home, 0, greatest(option.fit, 0))) AS promise"),
+        )
         .selectExpr(
             "trial",
             "node",
             "degree",
             f"IF({may_move}, best.community, home.community) AS community",
             "best.fit - home.fit AS gain",
+            "promise",
+            f"IF({is_obvious}, best.community, NULL) AS obvious_home",
         )
     )
 

@@ -31,11 +31,16 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     Nodes share a component if each reaches the other; it is named after the lowest of them.
     If the lowest node that a node reaches is also the lowest that reaches it, the node is in that
     one's component. An edge whose ends disagree on either lies on no cycle and is cut, which
-    exposes the next components.
+    exposes the next components. During the search, nodes are ordered by a hash: with ids that
+    rise along a line of cycles, each step would otherwise find only the first of them.
     """
     loops = edges.where("src = dst")
-    members = [loops.selectExpr("src AS node", "src AS component", "true AS has_loop")]
+    members = [loops.selectExpr("src AS node", "string(NULL) AS found_by", "true AS has_loop")]
     remaining = _trim(edges.where("src != dst"))
+    if remaining is not None:
+        remaining = remaining.selectExpr(
+            *(f"struct(xxhash64({end}) AS lot, {end} AS id) AS {end}" for end in ("src", "dst"))
+        )
     while remaining is not None:
         labels = _lowest_reachable(_both_ways(remaining), symmetric=False, scope=["forward"])
         marks = stage(
@@ -44,7 +49,8 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
                 F.expr("max(IF(forward, NULL, label)) AS behind"),
             )
         )
-        members.append(marks.where("ahead = behind").selectExpr("node", "ahead AS component"))
+        decided = marks.where("ahead = behind")
+        members.append(decided.selectExpr("node.id AS node", "ahead.id AS found_by"))
         undecided = marks.where("ahead != behind")
         marked = skew_join(remaining, undecided.withColumnRenamed("node", "src"), "src")
         agreeing = skew_join(
@@ -55,11 +61,11 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     nodes = (
         stack(members)
         .groupBy("node")
-        .agg(F.min("component").alias("component"), F.bool_or("has_loop").alias("has_loop"))
+        .agg(F.expr("coalesce(min(found_by), node) AS mark"), F.expr("any(has_loop) AS has_loop"))
     )
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
-    sized = skew_join(nodes, sizes, "component")
-    return sized.where("size > 1 OR has_loop").select("node", "component", "size")
+    groups = nodes.groupBy("mark").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    named = skew_join(nodes, groups, "mark")
+    return named.where("size > 1 OR has_loop").select("node", "component", "size")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -150,6 +150,14 @@ def test_a_long_ring_is_one_cycle_after_few_passes(spark, pass_count):
     assert len(pass_count) <= 60
 
 
+def test_a_line_of_cycles_with_rising_ids_is_not_peeled_one_by_one(spark, pass_count):
+    pairs = [(f"{n:02}a", f"{n:02}b") for n in range(60)]
+    edges = [*pairs, *((b, a) for a, b in pairs), *((p[1], q[0]) for p, q in pairwise(pairs))]
+    found = cyclic_components(tuples(spark, EDGES, edges))
+    assert rows_of(found) == [(node, pair[0], 2) for pair in pairs for node in pair]
+    assert len(pass_count) < 2 * len(pairs)
+
+
 def test_chains_end_unless_they_run_into_a_loop(spark, pass_count):
     names = shuffled_names(600)
     looping = [("lead", "x"), ("x", "y"), ("y", "z"), ("z", "x")]
@@ -182,6 +190,13 @@ def test_communities_come_close_to_the_best_of_all_groupings(spark):
     assert graphs.modularity(links, found) >= best - 0.03
 
 
+def test_large_dense_groups_are_found_although_no_single_move_gains_much(spark):
+    teams = [[f"{team}{n:03}" for n in range(120)] for team in "ab"]
+    links = [(*pair, 1) for team in teams for pair in combinations(team, 2)] + [("a000", "b000", 1)]
+    found = rows_of(communities(tuples(spark, LINKS, links)), "node", "community")
+    assert found == [(member, team[0]) for team in teams for member in team]
+
+
 @pytest.fixture(scope="module")
 def baskets():
     """Random sets of baskets, some with near copies, and one basket that almost everyone has."""
