@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from foldersift.llm import packing, personal_data, secret_scan
 from foldersift.llm.decontamination import find_leaks
+from foldersift.llm.jaccard import JaccardJoin
+from foldersift.llm.language_model import score_texts
 from foldersift.llm.line_dedup import remove_repeated_lines
+from foldersift.llm.main_text import extract_main_text
+from foldersift.llm.neighbours import Search, nearest_neighbours
 from foldersift.llm.quality import score_quality
 from foldersift.llm.spans import listed
 from foldersift.llm.tasks import vocabulary_file
@@ -47,12 +51,36 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, *kinds, order=lambda kind, start: (kind, start))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, among all, of each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), Search(k=5))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the three-line passages that occur earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity in four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, width=4, threshold=0.85).components()
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under models learned from nine tenths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_texts(docs, held_out="crc32(binary(string(doc_id))) % 10 = 0")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and the one that it covers best."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
