@@ -37,6 +37,11 @@ class Location:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder of :meth:`make_temporary_folder` now. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
     def touch(self) -> None:
         """Create an empty file, unless the path exists."""
         self._system.createNewFile(self._path)

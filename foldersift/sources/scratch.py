@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from foldersift.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -43,14 +46,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: slower to write, and readers can skip columns."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'stage')}/rows"
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def scoped_stage(spark: SparkSession) -> Iterator[Save]:
+    """A :func:`stage` whose tables are removed when the block ends, not with the application."""
+    folder = new_folder(spark, "stage")
+    try:
+        yield lambda rows: _written(rows, folder)
+    finally:
+        Location(spark, folder).remove_temporary_folder()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured(
-    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str
+    rows: DataFrame, save: Save = checkpoint, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Save ``rows`` and evaluate SQL aggregates over them in the same scan."""
     observation = Observation()
