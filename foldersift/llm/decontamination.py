@@ -131,10 +131,11 @@ class _SeedIndex:
         return ((items[at], by_item[at]) for at in np.flatnonzero(covered / sizes >= share))
 
     def _tiles(self, item: int, doc: np.ndarray, hits: np.ndarray) -> list[Tile]:
-        """Tile the seeded stretches. Each keeps the word after it, which no tile can cross."""
-        kept = np.unique(hits[:, None] + np.arange(self.width + 1))
-        kept = kept[kept < len(doc)]
-        tiles = tile(self.words[item].tolist(), doc[kept].tolist(), self.width)
+        """Tile only the seeded stretches of a document, parted by a token that no item has."""
+        seeded = hits[:, None] + np.arange(self.width)
+        kept = np.union1d(seeded, hits + self.width)
+        tokens = np.where(np.isin(kept, seeded), doc.take(kept, mode="clip"), 0)
+        tiles = tile(self.words[item].tolist(), tokens.tolist(), self.width)
         return sorted(each._replace(doc_start=int(kept[each.doc_start])) for each in tiles)
 
 
