@@ -47,6 +47,7 @@ _ANNOUNCED_AS_HARMLESS = re.compile(
     r"(?:base64,|\b(?:checksum|commit|digest|etag|hash|md5|sha-?[0-9]+|uuid)\W{1,4})\Z", re.I
 )
 _ANNOUNCEMENT_CHARS = 16
+_MIN_DISTINCT_CHARS = 8
 
 # The split pattern that byte-level vocabularies of the GPT-2 family were trained with.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,7 +97,8 @@ def chars_per_token(value: str, ranks_file: str) -> float:
 def _is_harmless(match: re.Match) -> bool:
     lead_in = max(match.start() - _ANNOUNCEMENT_CHARS, 0)
     announced = _ANNOUNCED_AS_HARMLESS.search(match.string, lead_in, match.start())
-    return bool(announced or _HARMLESS.fullmatch(match[0].rstrip("=")))
+    monotonous = len(set(match[0])) < _MIN_DISTINCT_CHARS
+    return bool(announced or monotonous or _HARMLESS.fullmatch(match[0].rstrip("=")))
 
 
 @lru_cache(maxsize=2)
