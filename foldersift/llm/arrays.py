@@ -137,12 +137,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(texts: pa.Array, fold: bytes = AT_WHITE_SPACE) -> Ragged:
-    """A 64-bit hash of every word of every text. Words are what ``fold`` leaves between spaces."""
+def word_hashes(texts: pa.Array, fold: bytes = AT_WHITE_SPACE, stem_bytes: int = 0) -> Ragged:
+    """A 64-bit hash of every word of every text. Words are what ``fold`` leaves between spaces.
+
+    With ``stem_bytes``, each word is reduced to a stem of that length.
+    """
     data, bounds = concatenated(texts, b" ")
     data = data.translate(fold)
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "), prepend=False))
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if stem_bytes:
+        sizes = np.minimum(sizes, stem_bytes)
     ahead = octets(data)
     hashes = mix(sizes.astype(np.uint64) * BASE ^ ahead[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
     longer = np.flatnonzero(sizes > 8)

@@ -1,4 +1,4 @@
-"""A logistic classifier of documents by their shape and by the words that tell the labels apart."""
+"""A logistic classifier of documents by their shape and by their telling words and stems."""
 
 import string
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldersift.llm.arrays import Ragged, chunks, concatenated, window_hashes, word_hashes
 from foldersift.llm.tasks import Batches, map_batches
+from foldersift.operators.dedup import first_wins
 from foldersift.sources.scratch import measured, stage
 
 # A text's shape includes the share of its bytes in each of these classes.
@@ -27,7 +28,8 @@ _BYTE_CLASSES = (
 )
 _IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)])
 
-WORDS_PER_LABEL = 64
+WORDS_PER_LABEL = 128
+STEM_BYTES = 4
 
 # The G statistic that one in a million words reaches by chance.
 _SIGNIFICANT = 24.0
@@ -52,9 +54,9 @@ def fit_model(
 ) -> DocumentModel:
     """Learn the 0/1 columns of ``labels`` that ``defaults`` names.
 
-    The sample is the ``max_labelled`` labelled documents with the lowest hashes of their ids. A
-    null label teaches nothing, and conflicting ones are averaged. A label's default is the
-    probability that is predicted if the sample doesn't have it at all.
+    The sample is the ``max_labelled`` labelled documents with the lowest hashes of their ids, with
+    copies counted once. A null label teaches nothing, and conflicting ones are averaged. A label's
+    default is the probability that is predicted if the sample doesn't have it at all.
     """
     names = list(defaults)
     chosen = (
@@ -64,11 +66,10 @@ def fit_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_labelled)
     )
-    one_text_each = [F.min("text").alias("text"), F.first("targets").alias("targets")]
+    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("digest", F.md5("text"))
+    one_text_each = first_wins(labelled, ["doc_id"], ["digest"]).selectExpr("*", "doc_id AS turn")
     sample, seen = measured(
-        texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(*one_text_each),
-        stage,
-        **_label_totals(len(names)),
+        first_wins(one_text_each, ["text"], ["turn"]), stage, **_label_totals(len(names))
     )
     words = _telling_words(sample, len(names), seen)
     describe = partial(_describe, words=words)
@@ -101,12 +102,19 @@ def features(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     lengths = [np.log(n_words) / 5, n_words**-0.5, np.log(n_bytes / n_words)]
 
     held = np.zeros((len(texts), len(vocabulary)))
-    column = pd.Index(vocabulary).get_indexer(distinct.values.view(np.int64))
+    terms = _with_stems(texts, words)
+    column = pd.Index(vocabulary).get_indexer(terms.values)
     found = np.flatnonzero(column >= 0)
-    held[distinct.rows_at(found), column[found]] = 1
+    held[terms.rows_at(found), column[found]] = 1
     return np.column_stack([np.ones(len(texts)), 4 * shares, 4 * np.sqrt(shares), *lengths, held])
 
 
+def _with_stems(texts: pa.Array, words: Ragged) -> Ragged:
+    stems = word_hashes(texts, stem_bytes=STEM_BYTES)
+    terms = np.column_stack([words.values, ~stems.values]).ravel()
+    return Ragged(terms.view(np.int64), 2 * words.bounds)
+
+
 def _label_totals(n_labels: int) -> dict[str, str]:
     return {
         f"{side}_{label}": f"coalesce(sum({value}), 0)"
@@ -170,9 +178,8 @@ def _fit(inputs: np.ndarray, targets: np.ndarray, default: float) -> tuple[np.nd
 
 def _distinct_words(batches: Batches) -> Batches:
     for chunk in chunks(batches):
-        words = word_hashes(chunk["text"]).distinct()
-        lists = Ragged(words.values.view(np.int64), words.bounds).to_lists()
-        yield pa.record_batch({"targets": chunk["targets"], "words": lists})
+        terms = _with_stems(chunk["text"], word_hashes(chunk["text"]))
+        yield pa.record_batch({"targets": chunk["targets"], "words": terms.distinct().to_lists()})
 
 
 def _describe(batches: Batches, words: np.ndarray) -> Batches:
