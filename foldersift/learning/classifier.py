@@ -17,8 +17,6 @@ TEST = "test"
 
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS = 4
-_FEATURE_BITS = range(12, 21)
-_MAX_ITERATIONS = 15
 
 # The weight of the penalty on large coefficients, in training examples.
 _PRIOR_STRENGTH = 3.0
@@ -30,11 +28,16 @@ def fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
 
 
-def score_examples(examples: DataFrame) -> DataFrame:
+def score_examples(
+    examples: DataFrame, buckets: int = 2**18, tolerance: float = 1e-5, max_iterations: int = 1000
+) -> DataFrame:
     """Fit a logistic regression to the ``train`` split and score every row with it.
 
     Takes ``(id, label, split, tokens)`` and returns ``(id, label, split, score)``. If training
     lacks one of the two labels, all rows get the smoothed share of true labels.
+
+    Tokens are hashed into ``buckets`` features, whatever the number of rows. The fit goes on until
+    it is within ``tolerance``, and fails if ``max_iterations`` aren't enough for that.
     """
     examples, seen = measured(
         examples,
@@ -45,9 +48,7 @@ def score_examples(examples: DataFrame) -> DataFrame:
     if positive in (0, trained):
         return examples.drop("tokens").withColumn("score", F.lit((positive + 1) / (trained + 2)))
 
-    # More examples bring more distinct tokens, and can pay for more hash buckets.
-    bits = min(max(trained.bit_length() + 1, min(_FEATURE_BITS)), max(_FEATURE_BITS))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
     featured = hasher.transform(examples)
     training = featured.where(F.col("split") == TRAIN).selectExpr(
         "id", "features", "double(label) AS target"
@@ -56,9 +57,11 @@ def score_examples(examples: DataFrame) -> DataFrame:
         labelCol="target",
         regParam=_PRIOR_STRENGTH / trained,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-4,
+        maxIter=max_iterations,
+        tol=tolerance,
     ).fit(fixed_layout(training, "id", trained))
+    if fitted.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"The model hasn't converged after {max_iterations} iterations")
     # A freshly fitted model holds on to the session, which can't always be sent to executors.
     path = f"{new_folder(examples.sparkSession, 'model')}/classifier"
     fitted.save(path)

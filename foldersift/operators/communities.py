@@ -15,7 +15,7 @@ from foldersift.sources.scratch import Passes, measured, stage
 
 _MOVING_PERCENT = 60
 _PASSES_PER_LEVEL = 8
-_MAX_LEVELS = 20
+_MAX_LEVELS = 100
 
 # Gains in modularity below this aren't worth another pass.
 _TOLERANCE = 0.02
@@ -23,22 +23,17 @@ _TOLERANCE = 0.02
 # A node clearly belongs where its ties exceed chance by this share of its degree.
 _OBVIOUS_FIT = 0.2
 
-# On a small graph one unlucky pass matters, so several trials run side by side and the best wins.
-_SMALL_GRAPH_EDGES = 5_000
-_SMALL_GRAPH_TRIALS = 6
 
-
-def communities(links: DataFrame) -> DataFrame:
+def communities(links: DataFrame, trials: int = 2) -> DataFrame:
     """``(node, degree, community)`` from links ``(src, dst, weight)``, each given once.
 
-    Weights are positive integers. A community is connected and named after its lowest node.
+    Weights are positive integers. A community is connected and named after its lowest node. One
+    unlucky pass can spoil a search, so ``trials`` of them run side by side and the best wins.
     """
     edges, seen = measured(
         links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"),
         volume="coalesce(sum(weight), 1)",
-        edge_count="count(*)",
     )
-    trials = _SMALL_GRAPH_TRIALS if seen["edge_count"] <= _SMALL_GRAPH_EDGES else 1
     # The search runs on hashes. A collision would merely make two nodes move together.
     hashed = edges.selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash")
     grouping = _best_grouping(
@@ -72,6 +67,8 @@ def _best_grouping(edges: DataFrame, volume: int, trials: int) -> DataFrame:
         graph = _with_degrees(
             merged.groupBy("trial", "src", "dst").agg(F.sum("weight").alias("weight"))
         )
+    else:
+        raise RuntimeError(f"The communities haven't settled after {_MAX_LEVELS} levels")
 
     modularity = f"round(sum(weight * (int(src = dst) - degree / {volume})) / {volume}, 9)"
     scores = graph.groupBy("trial").agg(F.expr(modularity).alias("modularity"))
