@@ -4,60 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.operators.joins import skew_join
-from foldersift.sources.scratch import checkpoint, measured
-
-_ITERATIONS_PER_CHECKPOINT = 5
-_POOL = "-1L"
+from foldersift.sources.scratch import Passes, checkpoint, measured
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, score, in_degree)`` after exactly ``iterations`` steps from equal scores.
 
-    Nodes without outgoing links spread their score over all nodes, so the scores add up to 1.
+    Nodes without outgoing links spread their score over all nodes, so the scores add up to 1. What
+    all nodes receive alike is one number, which is summed while a step is saved.
     """
     links = checkpoint(links)
     nodes, seen = measured(
         links.selectExpr("stack(2, src, double(weight), 0, dst, 0D, 1) AS (node, weight, incoming)")
         .groupBy("node")
         .agg(F.sum("weight").alias("out_weight"), F.sum("incoming").alias("in_degree"))
-        .withColumn("spread", F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0))
         .withColumn("number", F.monotonically_increasing_id()),
         node_count="greatest(count(*), 1)",
-        total_spread="coalesce(sum(spread), 0D)",
     )
-    count = seen["node_count"]
-    flows = checkpoint(_flows(links, nodes, count, damping))
-
-    pool = nodes.sparkSession.range(1).select(F.expr(_POOL), F.lit(seen["total_spread"] / count**2))
-    scores = nodes.select(F.col("number").alias("src"), F.lit(1 / count).alias("score")).union(pool)
-    receiver, received = F.col("dst").alias("src"), F.expr("sum(share * score) AS score")
-    for iteration in range(1, iterations + 1):
-        # Scores are one small row per node. Hashing them spares sorting the flows every time.
-        scores = flows.join(scores.hint("shuffle_hash"), "src").groupBy(receiver).agg(received)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+    flows = checkpoint(_flows(links, nodes, damping))
+    scores = nodes.select(F.col("number").alias("src"), F.lit(1 / seen["node_count"]).alias("score"))
+    passes = Passes()
+    for _ in range(iterations):
+        received, sums = passes.save(_received(flows, scores), total="coalesce(sum(score), 0D)")
+        alike = (1 - sums["total"]) / seen["node_count"]
+        scores = received.withColumn("score", F.col("score") + alike)
     ranked = nodes.join(scores.withColumnRenamed("src", "number"), "number")
     return ranked.select("node", "score", "in_degree")
 
 
-def _flows(links: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
-    """One iteration as a sparse matrix ``(src, dst, share)`` over the nodes' numbers.
+def _received(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    arriving = skew_join(flows, scores, "src").groupBy(F.col("dst").alias("src"))
+    return arriving.agg(F.expr("sum(share * score) AS score"))
 
-    The amount that every node receives alike, from damping and from nodes without links, is kept
-    in one more node, the pool. The pool pays each node its whole value, and is filled one step
-    ahead from whatever flows to the nodes that will spread it. An iteration is then a single join
-    and sum, with no total to fetch in between.
-    """
+
+def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """``(src, dst, share)`` over the nodes' numbers. A node that gets nothing has an empty loop."""
     givers = nodes.selectExpr("node AS src", "number AS giver", "out_weight")
-    takers = nodes.selectExpr("node AS dst", "number", "spread")
+    takers = nodes.selectExpr("node AS dst", "number AS taker")
     along_links = skew_join(skew_join(links, givers, "src"), takers, "dst").selectExpr(
-        "giver AS src", "number", "spread", f"{damping}D * weight / out_weight AS share"
-    )
-    return (
-        along_links.union(nodes.selectExpr(_POOL, "number", "spread", "1D"))
-        .selectExpr(
-            "src", f"stack(2, number, share, {_POOL}, share * spread / {count}) AS (dst, share)"
-        )
-        .groupBy("src", "dst")
-        .agg(F.sum("share").alias("share"))
+        "giver AS src", "taker AS dst", f"{damping}D * weight / out_weight AS share"
     )
+    return along_links.union(nodes.where("in_degree = 0").selectExpr("number", "number", "0D"))
