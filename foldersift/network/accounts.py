@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from foldersift.functions.evaluation import computed_once
 from foldersift.functions.strict_json import json_value
 from foldersift.operators.communities import communities
-from foldersift.operators.joins import skew_join, stack
-from foldersift.operators.overlap import frequent_pairs, similar_pairs
+from foldersift.operators.joins import skew_join
+from foldersift.operators.overlap import frequent_sets, similar_pairs
 from foldersift.operators.pagerank import pagerank
 from foldersift.operators.reach import chain_ends
 from foldersift.sources.scratch import checkpoint
@@ -52,25 +52,12 @@ def collaboration_communities(permissions: DataFrame) -> DataFrame:
 
 
 def frequent_grantee_sets(permissions: DataFrame, min_files: int = 10) -> DataFrame:
-    """Pairs and triples of users who were each given the same ``min_files`` files or more.
-
-    A triple is a frequent pair among the partners of its first member, on that member's files.
-    """
+    """Pairs and triples of users who were each given the same ``min_files`` files or more."""
     invited = permissions.where(
         "perm_type = 'user' AND role IN ('reader', 'commenter', 'writer') AND deleted IS NOT TRUE"
     )
-    pair_files = checkpoint(frequent_pairs(_memberships(invited), min_files))
-    partners = pair_files.selectExpr("low AS member_1", "high AS member", "basket")
-    triple_files = frequent_pairs(partners, min_files, scope=["member_1"])
-    sets = stack(
-        [
-            pair_files.withColumnsRenamed({"low": "member_1", "high": "member_2"}),
-            triple_files.withColumnsRenamed({"low": "member_2", "high": "member_3"}),
-        ]
-    )
-    return sets.selectExpr(
-        "member_1", "member_2", "member_3", "shared_count AS file_count"
-    ).distinct()
+    sets = frequent_sets(_memberships(invited), min_files)
+    return sets.toDF("member_1", "member_2", "member_3", "file_count")
 
 
 def similar_access_users(permissions: DataFrame, threshold: float = 0.5) -> DataFrame:

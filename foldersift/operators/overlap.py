@@ -17,47 +17,107 @@ from foldersift.sources.scratch import checkpoint
 # Keeps floating-point error from shortening a prefix.
 _SLACK = 1e-9
 
+_PAIR = ("member", "partner")
+_IN_ORDER = ("least(member, partner) AS low", "greatest(member, partner) AS high")
 
-def frequent_pairs(members: DataFrame, support: int, scope: Sequence[str] = ()) -> DataFrame:
-    """The pairs that share at least ``support`` baskets, with one row for each shared basket.
 
-    Returns ``(low, high, basket, shared_count)`` with ``low < high``. Members pair up only within
-    equal values of the ``scope`` columns.
+def frequent_sets(members: DataFrame, support: int) -> DataFrame:
+    """``(first, second, third, shared_count)`` for the pairs and triples that share enough baskets.
+
+    Baskets with the same members count as one of greater weight, so a team costs the same however
+    many baskets it is in. A triple is a frequent pair among the partners of its first member.
     """
-    if support < 1:
-        raise ValueError("The support must be at least 1")
-    member, basket, pair = [*scope, "member"], [*scope, "basket"], [*scope, "member", "partner"]
-    placed = checkpoint(
-        _shared_baskets(members, scope).selectExpr(*member, "basket", "(width, basket) AS place")
+    counts = members.groupBy("member").count().where(F.col("count") >= support)
+    baskets = checkpoint(_merged_baskets(skew_join(members, counts, "member", "left_semi")))
+    pair_baskets = checkpoint(frequent_pairs(baskets, support))
+    partners = skew_join(
+        pair_baskets.selectExpr("low AS first", "high AS member", "basket"),
+        baskets.select("basket", "weight").distinct(),
+        "basket",
     )
+    triples = _pair_counts(_merged_baskets(partners, ["first"]), support, ["first"])
+    pairs = pair_baskets.selectExpr("low", "high", "NULL", "shared_count").distinct()
+    return triples.union(pairs).toDF("first", "second", "third", "shared_count")
 
-    # A member's tail is its `support - 1` widest baskets: too few to make a pair on their own.
-    # Spark applies the rank limit before the shuffle, so a hot member sends few rows.
-    widest_first = Window.partitionBy(*member).orderBy(F.desc("place"))
-    widest = placed.withColumn("n", F.row_number().over(widest_first)).where(f"n <= {support}")
-    cuts = widest.where(f"n = {support}").selectExpr(*member, "place AS cut")
-    tails = widest.where(f"n < {support}").select(*member, "basket")
-    heads = skew_join(placed, cuts, member).where("place <= cut")
-
-    # Of two members, the one cut earlier has all their other shared baskets in its tail.
-    partners = heads.selectExpr(*basket, "member AS partner", "cut AS partner_cut")
-    met = checkpoint(
-        heads.join(partners, basket)
-        .where("cut < partner_cut OR (cut = partner_cut AND member < partner)")
-        .select(*pair, "basket")
-    )
-    looked_up = skew_join(met.select(*pair).distinct(), tails, member).join(
-        placed.selectExpr(*basket, "member AS partner"), [*basket, "partner"], "left_semi"
+
+def frequent_pairs(members: DataFrame, support: int) -> DataFrame:
+    """The pairs that share at least ``support`` baskets, with one row for each shared basket.
+
+    Returns ``(low, high, basket, shared_count)`` with ``low < high``. A basket counts as its
+    ``weight``, if there is such a column.
+    """
+    if "weight" not in members.columns:
+        members = members.withColumn("weight", F.lit(1))
+    prefixes = _Prefixes(members, support)
+    met = checkpoint(prefixes.meetings())
+    shared = checkpoint(met.unionByName(prefixes.in_tails(met.select(*_PAIR).distinct())))
+    counts = shared.groupBy(*_PAIR).agg(F.sum("weight").alias("shared_count"))
+    frequent = skew_join(shared, counts.where(f"shared_count >= {support}"), _PAIR)
+    return frequent.selectExpr(*_IN_ORDER, "basket", "shared_count")
+
+
+def _pair_counts(members: DataFrame, support: int, scope: Sequence[str]) -> DataFrame:
+    """The frequent pairs within equal values of ``scope``, summed before anything is saved."""
+    prefixes, pair, weight = _Prefixes(members, support, scope), [*scope, *_PAIR], F.sum("weight")
+    met = checkpoint(prefixes.meetings().groupBy(*pair).agg(weight.alias("weight")))
+    return (
+        met.unionByName(prefixes.in_tails(met.select(*pair)).drop("basket"))
+        .groupBy(*pair)
+        .agg(weight.alias("shared_count"))
+        .where(f"shared_count >= {support}")
+        .selectExpr(*scope, *_IN_ORDER, "shared_count")
     )
-    shared = checkpoint(met.unionByName(looked_up))
-    counts = shared.groupBy(*pair).agg(F.count("*").alias("shared_count"))
-    return skew_join(shared, counts.where(f"shared_count >= {support}"), pair).selectExpr(
-        *scope,
-        "least(member, partner) AS low",
-        "greatest(member, partner) AS high",
-        "basket",
-        "shared_count",
+
+
+class _Prefixes:
+    """Each member's baskets, cut before a tail of its widest: too few to make a pair by themselves."""
+
+    def __init__(self, members: DataFrame, support: int, scope: Sequence[str] = ()):
+        if support < 1:
+            raise ValueError("The support must be at least 1")
+        self._member, self._basket = [*scope, "member"], [*scope, "basket"]
+        self._placed = checkpoint(
+            _shared_baskets(members, scope).selectExpr("* EXCEPT (width)", "(width, basket) AS place")
+        )
+        # Spark applies the rank limit before the shuffle, so a hot member sends few rows.
+        widest_first = Window.partitionBy(*self._member).orderBy(F.desc("place"))
+        widest = (
+            self._placed.withColumn("n", F.row_number().over(widest_first))
+            .where(f"n <= {support}")
+            .withColumn("is_tail", F.sum("weight").over(widest_first) < support)
+        )
+        self._tails = widest.where("is_tail").select(*self._member, "basket", "weight")
+        self._cuts = widest.where("NOT is_tail").groupBy(*self._member).agg(F.expr("max(place) cut"))
+
+    def meetings(self) -> DataFrame:
+        """The baskets before both cuts of a pair, whose ``member`` is the one cut earlier."""
+        heads = skew_join(self._placed, self._cuts, self._member).where("place <= cut")
+        partners = heads.selectExpr(*self._basket, "member AS partner", "cut AS partner_cut")
+        return (
+            heads.join(partners, self._basket)
+            .where("cut < partner_cut OR (cut = partner_cut AND member < partner)")
+            .select(*self._member, "partner", "basket", "weight")
+        )
+
+    def in_tails(self, pairs: DataFrame) -> DataFrame:
+        """The other baskets that such pairs share, which all lie in the tail of ``member``."""
+        held = self._placed.selectExpr(*self._basket, "member AS partner")
+        tried = skew_join(pairs, self._tails, self._member)
+        return tried.join(held, [*self._basket, "partner"], "left_semi")
+
+
+def _merged_baskets(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of one basket per set of members, told by a 192-bit digest, with their ``weight``."""
+    members, basket = checkpoint(members), [*scope, "basket"]
+    lanes = ", ".join(f"bit_xor(xxhash64({lane}, member))" for lane in range(3))
+    weight = F.min("weight") if "weight" in members.columns else F.lit(1)
+    kept = (
+        members.groupBy(*basket)
+        .agg(F.expr(f"array({lanes}) AS digest"), weight.alias("weight"))
+        .groupBy(*scope, "digest")
+        .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
     )
+    return skew_join(members.drop("weight"), kept.drop("digest"), basket)
 
 
 def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
