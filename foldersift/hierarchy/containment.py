@@ -4,13 +4,16 @@ Unlike paths, containment counts a node once however many routes lead to it, and
 inside cycles that no path reaches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.operators.joins import skew_join
-from foldersift.operators.reach import inner_distances
+from foldersift.hierarchy.nodes import distinct_parents
+from foldersift.operators.components import cyclic_components
+from foldersift.operators.joins import skew_join, stack
+from foldersift.operators.reach import distances, inner_distances
+from foldersift.operators.spreading import forest_totals
 from foldersift.sources.scratch import checkpoint
 
 
@@ -19,13 +22,18 @@ def downward(parents: DataFrame) -> DataFrame:
     return parents.withColumnsRenamed({"parent_id": "src", "file_id": "dst"})
 
 
-def parent_ancestors(parents: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """``(ancestor_id, parent_id, distance)``: what is at or above each node that has children.
+def inner_edges(parents: DataFrame) -> DataFrame:
+    """The downward edges between two different nodes that both have children."""
+    inner = distinct_parents(parents).toDF("dst")
+    return checkpoint(skew_join(downward(parents).where("src != dst"), inner, "dst", "left_semi"))
 
-    ``among`` limits the ancestors to its ids.
+
+def parent_ancestors(parents: DataFrame, among: DataFrame) -> DataFrame:
+    """``(ancestor_id, parent_id, distance)``: the ids ``among`` at or above each node with children.
+
+    This suits ids that seldom lie below each other, such as the top nodes.
     """
-    seeds = None if among is None else among.selectExpr("id AS src")
-    reached = inner_distances(downward(parents), seeds)
+    reached = inner_distances(downward(parents), among.selectExpr("id AS src"))
     return reached.selectExpr("src AS ancestor_id", "dst AS parent_id", "distance")
 
 
@@ -52,32 +60,83 @@ def subgraphs(members: DataFrame, parents: DataFrame, scope: str) -> tuple[DataF
     return edges, members.selectExpr(scope, "id AS src").join(below, [scope, "src"], "left_anti")
 
 
+class Containment:
+    """The folder graph with each cycle merged into one node, for totals over all that lies below.
+
+    Whatever has a single parent can only be reached through it, so those stretches are summed by
+    doubling. Only the few folders and items with several parents are traced to each of their
+    ancestors, to count them there once.
+    """
+
+    def __init__(self, parents: DataFrame):
+        edges = inner_edges(parents)
+        loops = downward(parents).where("src = dst")
+        self._cycles = checkpoint(cyclic_components(edges.unionByName(loops)).drop("size"))
+        merged = self._merged(self._merged(edges, "src"), "dst")
+        self._edges = checkpoint(_with_sole_flag(merged.where("src != dst"), "dst"))
+
+    def totals(
+        self, homes: DataFrame, amounts: DataFrame, merges: Mapping[str, str], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """``(id, *by, *merges)``: the merged amounts of the distinct items in or below each node.
+
+        ``homes`` has ``(item, parent_id)`` and ``amounts`` has ``(item, *by, *merges)``.
+        ``merges`` names the SQL aggregate of each column, which must also accept its own results.
+        """
+        aggregates = [F.expr(f"{function}({name}) AS {name}") for name, function in merges.items()]
+        homes = self._merged(homes.selectExpr("item", "parent_id AS node"), "node")
+        homes = checkpoint(_with_sole_flag(homes, "item"))
+        held = skew_join(amounts, homes.where("is_sole"), "item")
+        below = checkpoint(forest_totals(held, self._edges.where("is_sole"), by, aggregates))
+
+        shared = stack(
+            [
+                homes.where("NOT is_sole").selectExpr("item", "false AS is_node", "node AS src"),
+                self._edges.where("NOT is_sole").selectExpr("dst AS item", "true AS is_node", "src"),
+            ]
+        )
+        upward = self._edges.selectExpr("dst AS src", "src AS dst")
+        above = distances(upward, shared.select("src").distinct())
+        holders = skew_join(shared, above, "src").selectExpr("item", "is_node", "dst AS node")
+        worth = stack(
+            [
+                amounts.selectExpr("*", "false AS is_node"),
+                below.selectExpr("* EXCEPT (node)", "node AS item", "true AS is_node"),
+            ]
+        )
+        traced = skew_join(holders.distinct(), worth, ["item", "is_node"])
+        totals = stack([below, traced]).groupBy("node", *by).agg(*aggregates)
+        others = self._cycles.where("node != component").selectExpr("node id", "component node")
+        named = stack([totals.selectExpr("*", "node AS id"), skew_join(others, totals, "node")])
+        return named.select("id", *by, *merges)
+
+    def on_cycles(self) -> DataFrame:
+        """The ``id`` of each node that lies below itself."""
+        return self._cycles.selectExpr("node AS id")
+
+    def _merged(self, rows: DataFrame, column: str) -> DataFrame:
+        joined = skew_join(rows, self._cycles.toDF(column, "component"), column, "left")
+        return joined.withColumn(column, F.coalesce("component", column)).drop("component")
+
+
 def subtree_totals(amounts: DataFrame, parents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum ``amounts`` over the distinct descendants of each node, leaving out the node itself.
 
-    ``amounts`` has ``id``, the grouping columns ``by`` and numbers. A childless node with a single
-    parent can only be reached through that parent, so all of those are added up per parent first.
-    Only the few others are traced one by one, to count them once per ancestor.
+    ``amounts`` has ``id``, the grouping columns ``by`` and numbers.
     """
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in ("id", *by)]
-    ancestors = parent_ancestors(parents)
-    traced = (
-        parents.selectExpr("stack(2, file_id, false, parent_id, true) AS (id, is_parent)")
-        .groupBy("id")
-        .agg(F.expr("bool_or(is_parent) OR count(*) > 1 AS is_traced"))
+    names = [name for name in amounts.columns if name not in ("id", *by)]
+    containment = Containment(parents)
+    totals = containment.totals(
+        parents.withColumnRenamed("file_id", "item"),
+        amounts.withColumnRenamed("id", "item"),
+        dict.fromkeys(names, "sum"),
+        by,
     )
-    edges = checkpoint(skew_join(parents.withColumnRenamed("file_id", "id"), traced, "id"))
+    own = amounts.join(containment.on_cycles(), "id").withColumns({n: -F.col(n) for n in names})
+    return stack([totals, own]).groupBy("id", *by).agg(*(F.sum(name).alias(name) for name in names))
 
-    per_parent = (
-        amounts.join(edges.where("NOT is_traced"), "id").groupBy("parent_id", *by).agg(*sums)
-    )
-    holders = (
-        skew_join(edges.where("is_traced"), ancestors, "parent_id")
-        .where("ancestor_id != id")
-        .select("id", "ancestor_id")
-        .distinct()
-    )
-    shares = skew_join(ancestors, per_parent, "parent_id").unionByName(
-        skew_join(holders, amounts, "id"), allowMissingColumns=True
-    )
-    return shares.groupBy(F.col("ancestor_id").alias("id"), *by).agg(*sums)
+
+def _with_sole_flag(edges: DataFrame, child: str) -> DataFrame:
+    """The distinct edges, with ``is_sole`` if their ``child`` has no other."""
+    edges = edges.distinct()
+    return skew_join(edges, edges.groupBy(child).agg(F.expr("count(*) = 1 AS is_sole")), child)

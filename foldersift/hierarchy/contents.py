@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldersift.functions.aggregates import distinct_sketch
 from foldersift.functions.files import is_folder
-from foldersift.hierarchy.containment import parent_ancestors, subtree_totals
+from foldersift.hierarchy.containment import Containment, subtree_totals
 from foldersift.hierarchy.nodes import node_edges
 from foldersift.operators.joins import skew_join
 from foldersift.selections import folders
@@ -31,16 +31,17 @@ def duplicate_folders(files: DataFrame, parents: DataFrame, min_checksums: int =
     No set is ever gathered in one place. Sets are compared by their size and a 192-bit digest
     that doesn't depend on order, which tasks can compute in parts.
     """
-    checksums = files.selectExpr("id AS file_id", "md5_checksum").dropna()
-    direct = skew_join(parents, checksums, "file_id").select("parent_id", "md5_checksum").distinct()
-    lanes = ", ".join(f"bit_xor(xxhash64({lane}, md5_checksum))" for lane in range(3))
+    checksums = files.selectExpr("id AS file_id", "md5_checksum AS item").dropna()
+    lanes = {f"lane_{lane}": F.xxhash64(F.lit(lane), "item") for lane in range(3)}
+    totals = Containment(parents).totals(
+        skew_join(parents, checksums, "file_id"),
+        checksums.select("item").distinct().withColumns(lanes | {"checksum_count": F.lit(1)}),
+        dict.fromkeys(lanes, "bit_xor") | {"checksum_count": "sum"},
+    )
     contents = checkpoint(
-        skew_join(direct, parent_ancestors(parents, among=folders(files)), "parent_id")
-        .selectExpr("ancestor_id AS id", "md5_checksum")
-        .distinct()
-        .groupBy("id")
-        .agg(F.count("*").alias("checksum_count"), F.expr(f"array({lanes}) AS digest"))
-        .where(F.col("checksum_count") >= min_checksums)
+        totals.where(F.col("checksum_count") >= min_checksums)
+        .join(folders(files), "id", "left_semi")
+        .select("id", "checksum_count", F.array(*lanes).alias("digest"))
     )
     groups = (
         contents.groupBy("checksum_count", "digest")
@@ -66,16 +67,20 @@ def approx_folder_audience(
         .agg(distinct_sketch("viewer").alias("sketch"))
     )
     merged = F.hll_union_agg("sketch")
-    of_children = (
+    of_children = checkpoint(
         skew_join(node_edges(files, parents), own, "file_id")
         .groupBy("parent_id")
         .agg(merged.alias("sketch"))
     )
-    from_below = skew_join(parent_ancestors(parents, among=named), of_children, "parent_id")
+    from_below = Containment(parents).totals(
+        of_children.selectExpr("parent_id AS item", "parent_id"),
+        of_children.toDF("item", "sketch"),
+        {"sketch": "hll_union_agg"},
+    )
     estimates = (
         own.toDF("id", "sketch")
         .join(named, "id", "left_semi")
-        .union(from_below.select("ancestor_id", "sketch"))
+        .union(from_below)
         .groupBy("id")
         .agg(F.hll_sketch_estimate(merged).alias("audience_estimate"))
     )

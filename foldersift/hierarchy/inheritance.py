@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from foldersift.functions.files import SENSITIVE_WORDS, is_folder
 from foldersift.functions.grants import ROLES, inherited_role, role_name, role_rank
-from foldersift.hierarchy.containment import parent_ancestors, subgraphs
+from foldersift.hierarchy.containment import inner_edges, subgraphs
+from foldersift.hierarchy.nodes import distinct_parents
 from foldersift.operators.joins import skew_join
 from foldersift.operators.reach import distances
+from foldersift.operators.spreading import nearest_sources
 from foldersift.selections import audiences, broad_grants, folders, sensitively_named
 
 
@@ -21,10 +23,9 @@ def exposed_under_sensitive_folders(
 ) -> DataFrame:
     """Widely shared files below a sensitively named folder, each with the nearest such folder."""
     sensitive = sensitively_named(folders(files), keywords)
-    nearest = (
-        parent_ancestors(parents, among=sensitive)
-        .groupBy("parent_id")
-        .agg(F.expr("min(struct(distance + 1 AS distance, ancestor_id AS folder_id)) AS nearest"))
+    sources = sensitive.selectExpr("id AS node", "0 AS priority")
+    nearest = nearest_sources(sources, inner_edges(parents)).selectExpr(
+        "node AS parent_id", "struct(distance + 1 AS distance, source AS folder_id) AS nearest"
     )
     below = (
         skew_join(parents, nearest, "parent_id")
@@ -69,14 +70,14 @@ def inherited_access(files: DataFrame, permissions: DataFrame, parents: DataFram
     grants = grants.withColumnsRenamed({"file_id": "source_id", "id": "grant_id"})
     best = F.expr("min_by(struct(rank, distance, source_id), (-rank, distance, source_id)) AS best")
 
-    ancestors = parent_ancestors(parents).withColumnRenamed("ancestor_id", "source_id")
-    handed_down = (
-        skew_join(ancestors, grants.withColumn("rank", role_rank(inherited_role())), "source_id")
-        .groupBy("parent_id", "grant_id")
-        .agg(best)
+    sources = grants.select(
+        F.col("source_id").alias("node"), "grant_id", (-role_rank(inherited_role())).alias("priority")
     )
-    inherited = skew_join(parents, handed_down, "parent_id").selectExpr(
-        "file_id", "grant_id", "best.rank", "best.distance + 1 AS distance", "best.source_id"
+    sources = skew_join(sources, distinct_parents(parents).toDF("node"), "node", "left_semi")
+    handed_down = nearest_sources(sources, inner_edges(parents), ["grant_id"])
+    children = parents.withColumnRenamed("parent_id", "node")
+    inherited = skew_join(children, handed_down, "node").selectExpr(
+        "file_id", "grant_id", "-priority AS rank", "distance + 1 AS distance", "source AS source_id"
     )
     direct = grants.withColumn("rank", role_rank(F.col("role"))).selectExpr(
         "source_id AS file_id", "grant_id", "rank", "0L AS distance", "source_id"

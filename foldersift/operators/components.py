@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.operators.joins import skew_join, stack
+from foldersift.operators.reach import chain_ends
 from foldersift.sources.scratch import Passes, checkpoint, stage
 
 # Trimming goes on while a pass leaves at most this share of the edges.
@@ -37,6 +38,8 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     loops = edges.where("src = dst")
     members = [loops.selectExpr("src AS node", "string(NULL) AS found_by", "true AS has_loop")]
     remaining = _trim(edges.where("src != dst"))
+    if remaining is not None:
+        remaining = _trim(_without_dead_ends(remaining))
     if remaining is not None:
         remaining = remaining.selectExpr(
             *(f"struct(xxhash64({end}) AS lot, {end} AS id) AS {end}" for end in ("src", "dst"))
@@ -69,7 +72,8 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
+    directions = "(true AS forward, src, dst), (false AS forward, dst AS src, src AS dst)"
+    return edges.selectExpr(f"inline(array({directions}))")
 
 
 def _trim(edges: DataFrame) -> DataFrame | None:
@@ -93,6 +97,19 @@ def _trim(edges: DataFrame) -> DataFrame | None:
         before = seen["kept"]
 
 
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop, however long they are, the unbranched chains that come from or lead to nowhere."""
+    ways = checkpoint(
+        _both_ways(edges)
+        .groupBy("forward", "src")
+        .agg(F.min("dst").alias("dst"), F.max("dst").alias("last"))
+    )
+    ends = chain_ends(ways.where("dst = last"), ["forward"]).where("chain_end IS NOT NULL")
+    onward = ways.selectExpr("forward", "src AS chain_end")
+    dead = skew_join(ends, onward, ["forward", "chain_end"], "left_anti")
+    return skew_join(edges, dead.select("src"), "src", "left_anti")
+
+
 def _lowest_reachable(links: DataFrame, symmetric: bool, scope: Sequence[str] = ()) -> DataFrame:
     """``(node, label)``: the lowest node that each node reaches, itself included.
 

@@ -14,20 +14,15 @@ from foldersift.operators.joins import skew_join
 from foldersift.sources.scratch import Passes, checkpoint
 
 
-def inner_distances(
-    edges: DataFrame, seeds: DataFrame | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
+def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Shortest distances ``(src, dst, distance)`` among the nodes that have outgoing edges.
 
-    ``src`` ranges over ``seeds`` (column ``src``), by default over all those nodes, and reaches
-    itself at distance 0. Leaves are most of a file store and never need iterating: callers
-    aggregate first and take the last step with one join.
+    ``src`` ranges over ``seeds`` (column ``src``) and reaches itself at distance 0. Leaves are
+    most of a file store and never need iterating: callers aggregate first and take the last step
+    with one join.
     """
     inner = edges.select(*scope, "src").distinct()
-    if seeds is None:
-        seeds = inner
-    else:
-        seeds = seeds.join(inner, [*scope, "src"], "left_semi")
+    seeds = seeds.join(inner, [*scope, "src"], "left_semi")
     steps = skew_join(edges, inner.withColumnRenamed("src", "dst"), [*scope, "dst"], "left_semi")
 
     # The state holds the distances found from seeds, and all walks of exactly `stride` edges.
