@@ -55,7 +55,8 @@ def mark_article(wrapper: Node) -> Node:
 
     From the top, follow the container with most of the text that varies between pages, down to an
     ``article`` or to where that text spreads out. All below counts, but for furniture, lists of
-    links and texts of the template; so do headlines that were passed on the way.
+    links, texts of the template and threads after the last paragraph; so do headlines that were
+    passed on the way.
     """
     core = _core_of(wrapper)
     if core is None:
@@ -106,8 +107,18 @@ def _is_furniture(node: Node) -> bool:
     if node.tag not in FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(names):
         return False
     tags = {each.tag for each in node.walk()}
-    wraps_page = "main" in tags or {"h1", "p"} <= tags and (node.tag == "form" or "article" in tags)
-    return not wraps_page
+    runs_on = any(each.tag == "p" and each.repeats for each in node.walk())
+    holds_article = {"h1", "p"} <= tags and (runs_on or node.tag == "form" or "article" in tags)
+    return not ("main" in tags or holds_article)
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a container holds repeated records without headings, as reader comments are."""
+    records = (each for each in node.walk() if each.repeats and each.tag in ("div", "article"))
+    return node.tag not in FLOW_TAGS and any(
+        len(record.children) > 1 and HEADING_TAGS.isdisjoint(part.tag for part in record.walk())
+        for record in records
+    )
 
 
 def _slots(node: Node) -> list[Slot]:
@@ -119,11 +130,13 @@ def _slots(node: Node) -> list[Slot]:
 def _mark_region(node: Node, keep_fixed: bool) -> Node:
     if node.label == TEXT:
         return node._replace(content=keep_fixed or not node.content.is_fixed)
+    paragraphs = [at for at, child in enumerate(node.children) if child.tag == "p" and child.repeats]
     children = []
-    for child in node.children:
+    for at, child in enumerate(node.children):
+        trails = bool(paragraphs) and at > paragraphs[-1] and _is_thread(child)
         slots = _slots(child)
         linked = sum(slot.link_chars for slot in slots) > 0.6 * sum(slot.chars for slot in slots)
-        if _is_furniture(child) or (linked and child.tag not in _PROSE_TAGS):
+        if _is_furniture(child) or trails or (linked and child.tag not in _PROSE_TAGS):
             inside = node.tag != "html" and "header" in child.label
             children.append(_mark_headlines(child, inside, even_in_furniture=True))
         else:
