@@ -5,12 +5,17 @@ variants, which keep the type that was sent. The ``*_sql`` helpers return SQL te
 projections are much quicker to build from text than from ``Column`` objects.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "foldersift:end-of-text"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """By default, one repeated key anywhere in a text makes Spark's parser refuse all of it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_sql(text: str) -> str:
     """Parse ``text`` into a document for :func:`is_json_sql` and :func:`get_sql`.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldersift.functions.evaluation import computed_once
 from foldersift.functions.strict_json import (
+    allow_repeated_keys,
     get_sql,
     has_type_sql,
     is_json_sql,
@@ -56,6 +57,7 @@ _ENVELOPE = ("fetch_id", "run_id", "user_ord", "user_email", "page_no", "landed_
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``records`` and ``next_token``, or the ``fault`` that makes it unreadable."""
+    allow_repeated_keys(pages.sparkSession)
     token = scalar_sql(get_sql("response", "$.nextPageToken"), "string")
     fault = f"""CASE
         WHEN records IS NOT NULL THEN NULL

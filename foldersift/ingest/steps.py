@@ -101,7 +101,7 @@ def sink_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir).pages.distinct()
+    return Export(spark, data_dir).unique_pages
 
 
 def _offered(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldersift.operators.joins import broadcast_if_few
+from foldersift.sources.scratch import measured
+
 
 def first_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The earliest row of each key, nulls first. Columns used only for ordering are dropped."""
@@ -29,6 +32,20 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows if repeats.isEmpty() else rows.distinct()
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a table with wide rows, in which rows with equal keys are copies.
+
+    The repeated keys are found from that column alone, and only their rows are shuffled.
+    """
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    repeated, seen = measured(repeated, count="count(*)")
+    if not seen["count"]:
+        return rows
+    repeated = broadcast_if_few(repeated, seen["count"])
+    copies = rows.join(repeated, key, "left_semi").dropDuplicates([key])
+    return rows.join(repeated, key, "left_anti").unionByName(copies)
+
+
 def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     values = [name for name in rows.columns if name not in keys and name not in order]
     if not values:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_BROADCAST_HASHES = 1_000_000
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def skew_join(
@@ -34,12 +34,17 @@ def prefilter(rows: DataFrame, column: str, wanted: DataFrame, wanted_count: int
     This spares a huge table the shuffle of a later join with a small one. Only the values' hashes
     are broadcast; if ``wanted_count`` says that they are too many, all rows are kept.
     """
-    if wanted_count > _MAX_BROADCAST_HASHES:
+    if wanted_count > _MAX_BROADCAST_ROWS:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Let narrow rows be broadcast in a join, unless ``row_count`` says that they are too many."""
+    return F.broadcast(rows) if row_count <= _MAX_BROADCAST_ROWS else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -168,6 +168,20 @@ VERDICTS = Table(
     {"file_id": "string", "is_sensitive": "boolean", "reviewed_at": "timestamp_ntz"},
 )
 
+GROUP_MEMBERS = Table("group_members", {"group_email": "string", "member_email": "string"})
+
+NEW_ACCESSES = Table(
+    "new_accesses",
+    {
+        "access_id": "bigint",
+        "accessed_at": "timestamp_ntz",
+        "actor": "string",
+        "event_name": "string",
+        "doc_id": "string",
+    },
+    key=("access_id",),
+)
+
 # Catalog columns that hold JSON text of no fixed shape.
 JSON_COLUMNS = frozenset(
     {

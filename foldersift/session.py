@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this, one repeated key would make a whole listing page unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An iterative job uses more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -5,7 +5,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from foldersift import schemas
-from foldersift.operators.dedup import without_repeats
+from foldersift.functions.strict_json import allow_repeated_keys
+from foldersift.operators.dedup import without_copies, without_repeats
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.filesystem import Location
@@ -24,6 +25,7 @@ class Export:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._live = Warehouse(spark, folder)
+        allow_repeated_keys(spark)
 
     def path(self, table: Table) -> str:
         prefix = "stored_" if table in schemas.CATALOG else ""
@@ -32,8 +34,9 @@ class Export:
 
     def read(self, table: Table) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
-        # A repeated edge would double every path below it.
-        return without_repeats(rows) if table is schemas.PARENTS else rows
+        # A repeated edge would double every path below it. A catalog never stores one.
+        may_repeat = table is schemas.PARENTS and not self._live.folder(table)
+        return without_repeats(rows) if may_repeat else rows
 
     @cached_property
     def files(self) -> DataFrame:
@@ -66,6 +69,10 @@ class Export:
     def verdicts(self) -> DataFrame:
         return self.read(schemas.VERDICTS)
 
+    @cached_property
+    def group_members(self) -> DataFrame:
+        return self.read(schemas.GROUP_MEMBERS)
+
     @cached_property
     def pages(self) -> DataFrame:
         """The listing pages.
@@ -80,6 +87,11 @@ class Export:
             return pages.repartition(cores, "fetch_id")
         return pages
 
+    @cached_property
+    def unique_pages(self) -> DataFrame:
+        """The listing pages, each fetch once."""
+        return without_copies(self.pages, "fetch_id")
+
     def copy_to(self, warehouse: Warehouse, *tables: Table) -> Warehouse:
         """Copy the given tables, by default the whole catalog, into ``warehouse``."""
 

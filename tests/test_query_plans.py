@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
+import re
+
 import pytest
 
 from foldersift.ingest.decode import sightings
 from foldersift.ingest.normalize import first_offers
+from foldersift.named import QUERIES
 from foldersift.operators.joins import prefilter, skew_join
 from foldersift.reports import queries as reports
 from foldersift.schemas import CATALOG
@@ -59,6 +62,13 @@ def test_a_load_parses_each_page_once_and_inside_the_jvm(spark, odd_export, plan
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["scan_listing_pages", "scan_paged_source", "normalize_parents"])
+def test_repeated_pages_go_without_grouping_on_their_bodies(spark, odd_export, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, odd_export))
+    keys = re.findall(r"(?:keys?=\[|hashpartitioning\()([^\])]*)", plan)
+    assert keys and not any("body" in key for key in keys)
+
+
 def test_the_owner_report_reads_two_columns_and_filters_in_the_scan(spark, odd_export, plan_of):
     plan = plan_of(reports.files_by_owner(spark, odd_export))
     assert "EqualTo(role,owner)" in plan
