@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldersift.activity.entries import DOWNLOAD, VISIBILITY_CHANGE, is_event, is_public, timed
-from foldersift.functions.times import as_utc, micros, time_slot
+from foldersift.functions.times import as_utc, micros, time_slot, utc_date
 from foldersift.schemas import Table
+from foldersift.sources.scratch import measured, scoped_stage
 from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming.runner import DRAIN, StreamOptions, start
 from foldersift.streaming.upserts import UpsertTable
@@ -43,8 +44,10 @@ DOWNLOAD_ALERTS = Table(
         "downloaded_by": "string",
         "shared_at": "timestamp",
         "downloaded_at": "timestamp",
+        "day": "date",
     },
     key=("share_id", "download_id"),
+    partition_by=("day",),
 )
 
 CURRENT_VISIBILITY = Table(
@@ -96,6 +99,8 @@ def current_visibility(
     log: DataFrame, warehouse: Warehouse, options: StreamOptions = DRAIN
 ) -> StreamingQuery:
     """Keep each document's latest title and visibility. A late entry never undoes a newer one."""
+    if options.horizon:
+        raise ValueError("This stream keeps one row per document, which no horizon can bound")
 
     def latest(column: str) -> Column:
         return F.expr(f"max_by({column}, IF({column} IS NULL, NULL, (event_time, entry_id)))")
@@ -147,7 +152,12 @@ def share_then_download(
     )
 
     def alert(pairs: DataFrame, _batch_id: int) -> None:
-        warehouse.insert_absent(DOWNLOAD_ALERTS, pairs)
+        with scoped_stage(warehouse.spark) as save:
+            dated = pairs.withColumn("day", utc_date("downloaded_at"))
+            dated, seen = measured(dated, save, first="min(day)", last="max(day)")
+            same_days = F.col("day").between(seen["first"], seen["last"])
+            rivals = warehouse.read(DOWNLOAD_ALERTS).where(same_days)
+            warehouse.insert_absent(DOWNLOAD_ALERTS, dated, rivals)
 
     writer = openings.join(downloads, follows).writeStream.foreachBatch(alert)
     return start(writer, warehouse, DOWNLOAD_ALERTS.name, options)

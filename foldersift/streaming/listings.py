@@ -14,7 +14,7 @@ from foldersift.operators.dedup import first_wins
 from foldersift.operators.joins import prefilter, skew_join
 from foldersift.schemas import LISTING, PERMISSIONS, Table
 from foldersift.selections import broad_grants, sensitively_named
-from foldersift.sources.scratch import measured
+from foldersift.sources.scratch import measured, scoped_stage
 from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming.runner import DRAIN, StreamOptions, start
 from foldersift.streaming.upserts import UpsertTable
@@ -68,7 +68,8 @@ def ingest_listings(
     """Add pages to the catalog as they land. For each key, the first row to land wins."""
 
     def load(delivery: DataFrame, _batch_id: int) -> None:
-        load_pages(delivery, catalog, order=decode.LANDING_ORDER)
+        with scoped_stage(catalog.spark) as save:
+            load_pages(delivery, catalog, order=decode.LANDING_ORDER, save=save)
 
     return start(pages.writeStream.foreachBatch(load), catalog, "ingest", options)
 

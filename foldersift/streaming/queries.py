@@ -46,13 +46,13 @@ def stream_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's working sessions."""
     warehouse = replay(Export(spark, data_dir).log, ACTIVITY_LOG, sessions.actor_sessions)
-    return UpsertTable(warehouse, sessions.ACTOR_SESSIONS).read()
+    return UpsertTable(warehouse, sessions.ACTOR_SESSIONS).read().drop("last_day")
 
 
 def stream_share_then_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on downloads within an hour of a document being made public."""
     warehouse = replay(Export(spark, data_dir).log, ACTIVITY_LOG, activity.share_then_download)
-    return warehouse.read(activity.DOWNLOAD_ALERTS)
+    return warehouse.read(activity.DOWNLOAD_ALERTS).drop("day")
 
 
 def stream_current_visibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's ``session_window`` either closes sessions at a watermark, dropping later entries, or emits
 all sessions again with every delivery. Here a delivery is merged into just the stored sessions
-that it touches, so an entry of any age can still extend one or fuse two.
+that it touches, so an entry of any age can still extend one or fuse two. Sessions are stored by
+the day on which they end, so those that ended before a delivery begins are never read.
 """
 
 from datetime import timedelta
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldersift.activity.entries import DOWNLOAD, SHARING_EVENTS, is_event
-from foldersift.functions.times import micros, time_slot
+from foldersift.functions.times import micros, time_slot, utc_date
 from foldersift.schemas import Table
-from foldersift.sources.scratch import checkpoint
+from foldersift.sources.scratch import measured, scoped_stage
 from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming.activity import first_deliveries
 from foldersift.streaming.runner import DRAIN, StreamOptions, start
@@ -32,8 +33,10 @@ ACTOR_SESSIONS = Table(
         "entry_count": "bigint",
         "download_count": "bigint",
         "share_count": "bigint",
+        "last_day": "date",
     },
     key=("actor", "started_at"),
+    partition_by=("last_day",),
 )
 
 _COUNTS = ("entry_count", "download_count", "share_count")
@@ -46,9 +49,13 @@ def actor_sessions(
     sessions = UpsertTable(warehouse, ACTOR_SESSIONS)
 
     def merge(entries: DataFrame, batch_id: int) -> None:
-        fresh = checkpoint(_fragments(entries))
-        stored = sessions.read(before=batch_id, among=fresh.select("actor").distinct())
-        sessions.upsert(session_changes(stored, fresh), batch_id)
+        with scoped_stage(warehouse.spark) as save:
+            fresh, seen = measured(_fragments(entries), save, first="min(unix_micros(started_at))")
+            reach = F.timestamp_micros(F.lit(seen["first"]).cast("long") - micros(MAX_PAUSE))
+            in_reach = F.col("last_day") >= utc_date(reach)
+            stored = sessions.read(batch_id, fresh.select("actor").distinct(), in_reach)
+            changes = session_changes(stored.drop("last_day"), fresh)
+            sessions.upsert(changes.withColumn("last_day", utc_date("ended_at")), batch_id)
 
     entries = first_deliveries(
         log.where("actor IS NOT NULL"), options, F.lower("actor").alias("actor"), "event_name"
@@ -74,7 +81,7 @@ def session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .withColumn("session_no", F.count_if("is_first").over(in_order))
         .withColumns(totals | {"session_start": F.min("started_at").over(session)})
         .where("is_changed AND (is_first OR (NOT is_fresh AND started_at > session_start))")
-        .selectExpr(*ACTOR_SESSIONS.columns, "NOT is_first AS is_removed")
+        .selectExpr(*fresh.columns, "NOT is_first AS is_removed")
     )
 
 
@@ -92,5 +99,5 @@ def _fragments(entries: DataFrame) -> DataFrame:
             F.count_if(is_event(DOWNLOAD)).alias("download_count"),
             F.count_if(is_event(*SHARING_EVENTS)).alias("share_count"),
         )
-        .select(*ACTOR_SESSIONS.columns)
+        .select("actor", "started_at", "ended_at", *_COUNTS)
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.operators.dedup import last_wins
@@ -25,12 +25,17 @@ class UpsertTable:
         bookkeeping = {"batch_id": "bigint", "is_removed": "boolean"}
         self._changes = replace(table, columns={**table.columns, **bookkeeping})
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before the delivery ``before``.
 
-        ``among`` holds values of some of the key columns, and limits the rows to those.
+        ``among`` holds values of some of the key columns, and limits the rows to those. ``where``
+        is applied in the scan, so once it holds for a key it must hold for all its later changes.
         """
         changes = self.warehouse.read(self._changes)
+        if where is not None:
+            changes = changes.where(where)
         if before is not None:
             changes = changes.where(F.col("batch_id") < before)
         if among is not None:
@@ -38,6 +43,11 @@ class UpsertTable:
         latest = last_wins(changes, self.table.key, ["batch_id"])
         return latest.where("NOT is_removed").select(*self.table.columns)
 
+    def next_batch(self) -> int:
+        """The number of the next delivery, for a writer that doesn't count them itself."""
+        changes = self.warehouse.read(self._changes)
+        return changes.selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one delivery's rows, one per key. A true ``is_removed`` column removes the key."""
         if batch_id > 0 and batch_id % self.compact_every == 0:

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from foldersift.plans.database import REFUSED_ROWS, prepare_shipment, ship
 from foldersift.schemas import FILES, PAGES, PARENTS, PERMISSIONS, Table
 from foldersift.sources.database import Database, create_statement
+from foldersift.sources.filesystem import Location
 from foldersift.sources.landing import Landing
-from foldersift.sources.scratch import shared_folder, stage
+from foldersift.sources.scratch import scoped_stage, shared_folder, stage
 from tests.support.tables import MARCH, frame, page, rows_of
 
 NUMBERS = Table("numbers", {"id": "bigint"}, key=("id",))
@@ -63,6 +64,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert parts and all(part.is_relative_to(shared) for part in parts)
 
 
+def test_a_scope_removes_its_own_tables_and_no_other_folder(spark, tmp_path):
+    with scoped_stage(spark) as save:
+        part = Path(save(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert part.exists()
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert tmp_path.exists() and not part.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

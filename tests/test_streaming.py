@@ -1,6 +1,7 @@
 """Restarts, replays and late data. Final results are compared with SQL in the cross-check."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from foldersift.crosscheck import sql_for
 from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, Table
 from foldersift.sources.export import Export
 from foldersift.sources.landing import Landing
+from foldersift.sources.scratch import shared_folder
 from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming import activity, listings, queries, sessions
 from foldersift.streaming.runner import DRAIN, StreamOptions, replay
@@ -67,7 +69,45 @@ def test_a_late_entry_fuses_two_sessions_once_even_if_replayed(feed, warehouse,
 def test_sessions_do_not_depend_on_how_the_stream_is_cut(spark, odd_export):
     warehouse = replay(Export(spark, odd_export).log, ACTIVITY_LOG, sessions.actor_sessions, 5)
     _, wanted = duckdb_result(odd_export, sql_for(queries.stream_actor_sessions))
-    assert rows_of(UpsertTable(warehouse, sessions.ACTOR_SESSIONS).read()) == wanted
+    stored = UpsertTable(warehouse, sessions.ACTOR_SESSIONS).read()
+    assert rows_of(stored.drop("last_day")) == wanted
+
+
+def test_no_decoded_delivery_outlives_its_batch(spark, feed):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("stage-*"))
+    feed(listings.ingest_listings, PAGES, SMALL_PAGES)
+    assert set(shared.glob("stage-*")) == before
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows_per_day"),
+    [
+        (sessions.actor_sessions, sessions.ACTOR_SESSIONS, 2),
+        (activity.share_then_download, activity.DOWNLOAD_ALERTS, 1),
+    ],
+    ids=["sessions", "alerts"],
+)
+def test_a_delivery_reads_no_day_that_it_cannot_touch(feed, warehouse, job, table, rows_per_day):
+    def deliver(day):
+        download = entry(100 + day, day * DAY + 5, "download", actor="eve")
+        feed(job, ACTIVITY_LOG, [opening(day, day * DAY), download])
+
+    deliver(0)
+    parts = Path(warehouse.folder(table)).rglob("*.parquet")
+    first_day = {part: part.read_bytes() for part in parts}
+    # These files are damaged on purpose, so that reading one would fail.
+    for part, content in first_day.items():
+        part.write_bytes(bytes(len(content)))
+    deliver(3)
+    for part, content in first_day.items():
+        part.write_bytes(content)
+    assert first_day and warehouse.read(table).count() == 2 * rows_per_day
+
+
+def test_a_horizon_is_refused_where_it_would_bound_nothing(feed):
+    with pytest.raises(ValueError, match="no horizon"):
+        feed(activity.current_visibility, ACTIVITY_LOG, [], StreamOptions(horizon="2 days"))
 
 
 def test_a_horizon_ignores_only_entries_beyond_it(feed, warehouse):
