@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from foldersift.learning import file_models, peer_groups, unusual_access
+from foldersift.schemas import NEW_ACCESSES
 from foldersift.settings import HOLDOUT_FROM, NEW_FILES_FROM
 from foldersift.sources.export import Export
 
@@ -50,3 +51,11 @@ def unusual_access_scores(
     return unusual_access.unusual_access_scores(
         export.log, export.user_files, export.parents, since
     )
+
+
+def intrusion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accesses since the log ended, scored by how much they look like an intruder's."""
+    export = Export(spark, data_dir)
+    return unusual_access.intrusion_scores(
+        export.read(NEW_ACCESSES), export.log, export.user_files, export.parents
+    )

@@ -1,25 +1,29 @@
 """Scoring accesses by how little they fit the account's past.
 
-A document is described by three nested places: itself, its folder and its area, which is the top
-of its hierarchy. An account's *lift* for a place is how much more of its past went there than of
-everyone's. The lifts are mixed by how the account tends to work: whether it returns to the same
-documents, moves within known folders or areas, or goes somewhere new.
+A document is described by places on three levels: itself, its folders and its areas, which are the
+tops of its hierarchy. An account's *lift* for a place is how much more of its past went there than
+of everyone's. The best lifts of the levels are mixed by how the account tends to work: whether it
+returns to the same documents, moves within known folders or areas, or goes somewhere new.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldersift.activity.entries import timed, unique
 from foldersift.functions.aggregates import total
-from foldersift.functions.times import instant
+from foldersift.functions.times import as_utc, instant, micros, time_slot
 from foldersift.hierarchy.containment import parent_ancestors
 from foldersift.hierarchy.nodes import distinct_parents, parentless
-from foldersift.operators.joins import skew_join
+from foldersift.operators.joins import skew_join, stack
 from foldersift.sources.scratch import checkpoint, measured
 
 LEVELS = ("document", "folder", "area")
 _NEW_PLACE = len(LEVELS)
 
+SESSION_PAUSE = timedelta(minutes=30)
+
 
 def unusual_access_scores(
     log: DataFrame, user_files: DataFrame, parents: DataFrame, since: str
@@ -40,18 +44,59 @@ def unusual_access_scores(
         )
     )
     is_new = F.col("event_time") >= instant(since)
-    places = checkpoint(_places(parents))
-    past, seen = measured(
-        _at_each_level(_evidence(accesses.where(~is_new), user_files), places),
-        weight=f"coalesce(sum(weight) / {len(LEVELS)}, 1)",
+    return score_accesses(accesses.where(is_new), accesses.where(~is_new), user_files, parents)
+
+
+def intrusion_scores(
+    accesses: DataFrame, log: DataFrame, user_files: DataFrame, parents: DataFrame
+) -> DataFrame:
+    """Score accesses that came after the log, each alone and together with its session.
+
+    An intruder strays throughout a session, where its owner does so now and then. ``session_score``
+    is therefore the mean over the account's accesses that follow each other within half an hour.
+    An access that lacks its actor or document tells nothing, and scores 0.5.
+    """
+    actor = F.lower("actor").alias("actor")
+    new = checkpoint(accesses.select("access_id", "accessed_at", actor, "doc_id").distinct())
+    earlier = unique(log, actor, "doc_id").dropna()
+    scored = checkpoint(score_accesses(new.dropna(), earlier, user_files, parents))
+
+    slot = time_slot(as_utc("accessed_at"), SESSION_PAUSE).alias("slot")
+    slots = scored.groupBy("actor", slot).agg(
+        F.min(as_utc("accessed_at")).alias("first"),
+        F.max(as_utc("accessed_at")).alias("last"),
+        F.sum("score").alias("scores"),
+        F.count("*").alias("accesses"),
     )
+    in_order = Window.partitionBy("actor").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    session = Window.partitionBy("actor", "session_no")
+    sessions = (
+        slots.withColumn("is_break", pause > micros(SESSION_PAUSE))
+        .withColumn("session_no", F.count_if("is_break").over(in_order))
+        .withColumns({name: F.sum(name).over(session) for name in ("scores", "accesses")})
+        .withColumn("session_score", F.col("scores") / F.col("accesses"))
+    )
+    scores = skew_join(scored.select("*", slot), sessions, ["actor", "slot"]).select(
+        "access_id", "familiarity", "score", "session_score"
+    )
+    return new.join(scores, "access_id", "left").fillna(0.5, ["score", "session_score"])
+
+
+def score_accesses(
+    new: DataFrame, earlier: DataFrame, user_files: DataFrame, parents: DataFrame
+) -> DataFrame:
+    """Add ``familiarity`` and ``score`` to ``new``. Both sets have ``actor`` and ``doc_id``."""
+    places = checkpoint(_places(parents))
+    evidence, seen = measured(_evidence(earlier, user_files), weight="coalesce(sum(weight), 1)")
+    past = checkpoint(_at_each_level(evidence, places))
     lifts = checkpoint(_lifts(past, seen["weight"]))
 
-    new = accesses.where(is_new)
+    best = "coalesce(max(IF(level = {}, lift, NULL)), 0) AS {}"
     fits = (
         _looked_up(_at_each_level(new.select("actor", "doc_id").distinct(), places), lifts)
         .groupBy("actor", "doc_id")
-        .agg(*(total("lift", f"level = {n}").alias(name) for n, name in enumerate(LEVELS)))
+        .agg(*(F.expr(best.format(*level)) for level in enumerate(LEVELS)))
     )
     mixed = " + ".join(f"mix[{n}] * {name}" for n, name in enumerate(LEVELS))
     known = " ".join(f"WHEN {name} > 0 THEN '{name}'" for name in LEVELS)
@@ -68,28 +113,32 @@ def _evidence(accesses: DataFrame, user_files: DataFrame) -> DataFrame:
     """Per account and document: its ``uses``, and its ``weight``, which also counts listing it."""
     listed = user_files.selectExpr("lower(user_email) AS actor", "id AS doc_id")
     return (
-        accesses.unionByName(listed, allowMissingColumns=True)
+        accesses.selectExpr("actor", "doc_id", "true AS is_use")
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("actor", "doc_id")
-        .agg(F.count("entry_id").alias("uses"), F.count("*").alias("weight"))
+        .agg(F.count("is_use").alias("uses"), F.count("*").alias("weight"))
     )
 
 
 def _places(parents: DataFrame) -> DataFrame:
-    """Each document's folder and area. Of several, the one with the lowest id stands for all."""
+    """``(doc_id, level, place)`` for every folder and area. A folder below no top is its own."""
     tops = parentless(distinct_parents(parents), parents)
-    areas = (
-        parent_ancestors(parents, among=tops)
-        .groupBy(F.col("parent_id").alias("folder"))
-        .agg(F.min("ancestor_id").alias("area"))
-    )
-    homes = parents.groupBy("file_id").agg(F.min("parent_id")).toDF("doc_id", "folder")
-    return skew_join(homes, areas, "folder", "left")
+    homes = skew_join(parents, parent_ancestors(parents, among=tops), "parent_id", "left")
+    return homes.selectExpr(
+        "file_id AS doc_id",
+        "stack(2, 1, parent_id, 2, coalesce(ancestor_id, parent_id)) AS (level, place)",
+    ).distinct()
 
 
 def _at_each_level(rows: DataFrame, places: DataFrame) -> DataFrame:
-    nested = "array(doc_id, coalesce(folder, doc_id), coalesce(area, folder, doc_id))"
-    return skew_join(rows, places, "doc_id", "left").selectExpr(
-        *rows.columns, f"posexplode({nested}) AS (level, place)"
+    """The rows once per place of their document, which without a parent is all its places."""
+    homeless = skew_join(rows, places.select("doc_id"), "doc_id", "left_anti")
+    return stack(
+        [
+            rows.selectExpr("*", "0 AS level", "doc_id AS place"),
+            skew_join(rows, places, "doc_id"),
+            homeless.selectExpr("*", "explode(array(1, 2)) AS level", "doc_id AS place"),
+        ]
     )
 
 

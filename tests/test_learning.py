@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldersift.learning import queries
+from foldersift.learning.classifier import score_examples
 from foldersift.learning.file_models import (
     broad_sharing_scores,
     sensitive_file_scores,
@@ -12,7 +13,7 @@ from foldersift.learning.file_models import (
 )
 from foldersift.learning.peer_groups import peer_groups
 from foldersift.learning.unusual_access import unusual_access_scores
-from foldersift.schemas import ACTIVITY_LOG, FILES, PARENTS, USER_FILES, VERDICTS
+from foldersift.schemas import ACTIVITY_LOG, FILES, NEW_ACCESSES, PARENTS, USER_FILES, VERDICTS
 from foldersift.settings import HOLDOUT_FROM, NEW_FILES_FROM
 from foldersift.sources.export import Export
 from tests.support.tables import MARCH, duckdb_result, entry, frame, rows_of
@@ -137,6 +138,40 @@ def test_accesses_score_higher_the_further_they_stray(spark):
     assert scores[4] == 0.5
 
 
+def test_a_document_in_two_folders_is_familiar_to_the_users_of_either(spark):
+    homes = [("both", "a"), ("both", "b"), ("in a", "a"), ("in b", "b"), ("in c", "c")]
+    homes += [("b", "top1"), ("b", "top2"), ("c", "top2")]
+    past = [entry(n, 0, actor=name, doc_id=f"in {name}") for n, name in enumerate("abc")]
+    new = [entry(10 + n, 3000, actor=name, doc_id="both") for n, name in enumerate("abc")]
+    scored = unusual_access_scores(
+        frame(spark, ACTIVITY_LOG, past + new),
+        frame(spark, USER_FILES, []),
+        frame(spark, PARENTS, [{"file_id": a, "parent_id": b} for a, b in homes]),
+        since="2024-03-02T00:00:00Z",
+    )
+    familiarities = dict(rows_of(scored, "actor", "familiarity"))
+    assert familiarities == {"a": "folder", "b": "folder", "c": "area"}
+
+
+def test_intruders_sessions_stand_out_by_the_investigators_verdicts(spark, sample_export):
+    scored = queries.intrusion_scores(spark, sample_export)
+    accesses = Export(spark, sample_export).read(NEW_ACCESSES)
+    assert rows_of(scored, "access_id") == rows_of(accesses.select("access_id").distinct())
+    verdicts = spark.read.parquet(f"{sample_export}/access_reviews.parquet").dropna()
+    reviewed = scored.join(verdicts, "access_id")
+    alone = auc(rows_of(reviewed, "is_compromised", "score"))
+    together = auc(rows_of(reviewed, "is_compromised", "session_score"))
+    assert together >= max(alone, 0.8)
+
+
+def test_a_model_that_has_not_converged_is_refused(spark):
+    examples = spark.range(50).selectExpr(
+        "id", "id % 3 = 0 AS label", "'train' AS split", "array(string(id % 7)) AS tokens"
+    )
+    with pytest.raises(RuntimeError, match="converged"):
+        score_examples(examples, max_iterations=1)
+
+
 def test_accesses_by_the_wrong_account_stand_out_from_held_out_ones(spark, sample_export):
     export = Export(spark, sample_export)
     recent = export.log.where("time LIKE '2024-03-25%' AND actor IS NOT NULL")
