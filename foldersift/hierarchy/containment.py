@@ -29,7 +29,7 @@ def inner_edges(parents: DataFrame) -> DataFrame:
 
 
 def parent_ancestors(parents: DataFrame, among: DataFrame) -> DataFrame:
-    """``(ancestor_id, parent_id, distance)``: the ids ``among`` at or above each node with children.
+    """``(ancestor_id, parent_id, distance)``: the ids ``among`` at or above each parent.
 
     This suits ids that seldom lie below each other, such as the top nodes.
     """
@@ -76,7 +76,11 @@ class Containment:
         self._edges = checkpoint(_with_sole_flag(merged.where("src != dst"), "dst"))
 
     def totals(
-        self, homes: DataFrame, amounts: DataFrame, merges: Mapping[str, str], by: Sequence[str] = ()
+        self,
+        homes: DataFrame,
+        amounts: DataFrame,
+        merges: Mapping[str, str],
+        by: Sequence[str] = (),
     ) -> DataFrame:
         """``(id, *by, *merges)``: the merged amounts of the distinct items in or below each node.
 
@@ -92,7 +96,7 @@ class Containment:
         shared = stack(
             [
                 homes.where("NOT is_sole").selectExpr("item", "false AS is_node", "node AS src"),
-                self._edges.where("NOT is_sole").selectExpr("dst AS item", "true AS is_node", "src"),
+                self._edges.where("NOT is_sole").selectExpr("dst AS item", "true is_node", "src"),
             ]
         )
         upward = self._edges.selectExpr("dst AS src", "src AS dst")

@@ -71,13 +71,19 @@ def inherited_access(files: DataFrame, permissions: DataFrame, parents: DataFram
     best = F.expr("min_by(struct(rank, distance, source_id), (-rank, distance, source_id)) AS best")
 
     sources = grants.select(
-        F.col("source_id").alias("node"), "grant_id", (-role_rank(inherited_role())).alias("priority")
+        F.col("source_id").alias("node"),
+        "grant_id",
+        (-role_rank(inherited_role())).alias("priority"),
     )
     sources = skew_join(sources, distinct_parents(parents).toDF("node"), "node", "left_semi")
     handed_down = nearest_sources(sources, inner_edges(parents), ["grant_id"])
     children = parents.withColumnRenamed("parent_id", "node")
     inherited = skew_join(children, handed_down, "node").selectExpr(
-        "file_id", "grant_id", "-priority AS rank", "distance + 1 AS distance", "source AS source_id"
+        "file_id",
+        "grant_id",
+        "-priority AS rank",
+        "distance + 1 AS distance",
+        "source AS source_id",
     )
     direct = grants.withColumn("rank", role_rank(F.col("role"))).selectExpr(
         "source_id AS file_id", "grant_id", "rank", "0L AS distance", "source_id"

@@ -7,11 +7,13 @@ names of its nodes.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldersift.functions.aggregates import total
 from foldersift.functions.files import is_folder
 from foldersift.functions.paths import LABEL_SEPARATOR, join_labels
 from foldersift.hierarchy.nodes import (
@@ -30,6 +32,9 @@ from foldersift.sources.scratch import checkpoint
 _ONE_NODE = {"ids": "array(id)", "label": "name", "path": "array(db_id)"}
 _MERGES = {"ids": F.concat, "label": join_labels, "path": F.concat}
 
+# How many of its prefixes a path adds its count to in one pass.
+_PREFIXES = 32
+
 
 @dataclass(frozen=True)
 class FolderTree:
@@ -79,11 +84,30 @@ class FolderTree:
         tops = _as_paths(parentless(nodes, self.parents), _carried_by(self.trunk))
         return tops.unionByName(join_children(self.trunk, self.parents, nodes))
 
+    def checked(self, limits: PathLimits = DEFAULT_LIMITS) -> Self:
+        """This tree, if all its paths keep to the limits. They are counted, not made."""
+        ends = self.trunk.groupBy(F.col("id").alias("parent_id")).agg(
+            F.count("*").alias("paths"), F.max(F.size("ids")).alias("depth")
+        )
+        childless = self.nodes.select("id").join(distinct_parents(self.parents), "id", "left_anti")
+        steps = with_parent_ids(childless, self.parents).groupBy("parent_id").count()
+        beyond = steps.join(ends, "parent_id", "left").selectExpr(
+            "IF(parent_id IS NULL, 0, depth) + 1 AS depth",
+            "IF(parent_id IS NULL, 1D, paths) * count AS paths",
+            "count AS steps",
+        )
+        totals = beyond.union(ends.selectExpr("depth", "paths", "1")).agg(
+            F.zeroifnull(F.max("depth")), total("paths"), total("steps")
+        )
+        limits.check(*totals.first())
+        return self
+
     def folder_locations(self) -> DataFrame:
         """The paths of all folders with ``children_count``: the paths that equal or extend each.
 
         So an empty folder scores 1, and a file reached in two ways counts twice. Childless nodes
-        are counted per parent first, and only the trunk is multiplied out by its prefixes.
+        are counted per parent first. Each trunk path then hands its count to its nearest prefixes,
+        by keys of fixed width; in a deeper tree, those sums go on in ever longer strides.
         """
         leaves = (
             node_edges(self.nodes.where("NOT is_placeholder"), self.parents)
@@ -91,14 +115,22 @@ class FolderTree:
             .groupBy(F.col("parent_id").alias("id"))
             .agg(F.count("*").alias("leaves"))
         )
-        counts = (
-            skew_join(self.trunk, leaves, "id", "left")
-            .selectExpr("ids", "leaves", "explode(sequence(1, size(ids))) AS length")
-            .groupBy(F.expr("slice(ids, 1, length) AS ids"))
-            .agg(F.expr("sum(1 + coalesce(leaves, 0)) AS children_count"))
+        own_key = F.expr(_key_sql("ids"))
+        sums = skew_join(self.trunk, leaves, "id", "left").selectExpr(
+            "ids", "1 + coalesce(leaves, 0) AS children_count"
         )
-        locations = self.paths(self.nodes.where(is_folder()))
-        return locations.join(counts, "ids", "left").fillna(1, "children_count")
+        depth = self.trunk.selectExpr("coalesce(max(size(ids)), 1)").first()[0]
+        for stride in takewhile(lambda length: length <= depth, (_PREFIXES**n for n in count())):
+            shortest = f"greatest(size(ids) - {stride * (_PREFIXES - 1)}, 1)"
+            counts = (
+                sums.withColumn("n", F.expr(f"explode(sequence(size(ids), {shortest}, -{stride}))"))
+                .groupBy(F.expr(_key_sql("slice(ids, 1, n)")).alias("path_key"))
+                .agg(F.sum("children_count").alias("children_count"))
+            )
+            sums = self.trunk.select("ids", own_key.alias("path_key")).join(counts, "path_key")
+        locations = self.paths(self.nodes.where(is_folder())).withColumn("path_key", own_key)
+        counted = locations.join(counts, "path_key", "left")
+        return counted.drop("path_key").fillna(1, "children_count")
 
 
 def join_children(frontier: DataFrame, parents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -146,6 +178,11 @@ def _trunk(
     return simple_paths(steps, {name: _MERGES[name] for name in carried}, limits)
 
 
+def _key_sql(ids: str) -> str:
+    """A 128-bit key of a path."""
+    return f"named_struct('high', xxhash64({ids}), 'low', xxhash64(1, {ids}))"
+
+
 def _as_paths(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each node as a path of one node."""
     return nodes.withColumns({name: F.expr(_ONE_NODE[name]) for name in columns})

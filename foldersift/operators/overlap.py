@@ -70,14 +70,14 @@ def _pair_counts(members: DataFrame, support: int, scope: Sequence[str]) -> Data
 
 
 class _Prefixes:
-    """Each member's baskets, cut before a tail of its widest: too few to make a pair by themselves."""
+    """Each member's baskets, cut before a tail of its widest: too few to make a pair alone."""
 
     def __init__(self, members: DataFrame, support: int, scope: Sequence[str] = ()):
         if support < 1:
             raise ValueError("The support must be at least 1")
         self._member, self._basket = [*scope, "member"], [*scope, "basket"]
         self._placed = checkpoint(
-            _shared_baskets(members, scope).selectExpr("* EXCEPT (width)", "(width, basket) AS place")
+            _shared_baskets(members, scope).withColumn("place", F.struct("width", "basket"))
         )
         # Spark applies the rank limit before the shuffle, so a hot member sends few rows.
         widest_first = Window.partitionBy(*self._member).orderBy(F.desc("place"))
@@ -87,7 +87,8 @@ class _Prefixes:
             .withColumn("is_tail", F.sum("weight").over(widest_first) < support)
         )
         self._tails = widest.where("is_tail").select(*self._member, "basket", "weight")
-        self._cuts = widest.where("NOT is_tail").groupBy(*self._member).agg(F.expr("max(place) cut"))
+        before_tail = widest.where("NOT is_tail").groupBy(*self._member)
+        self._cuts = before_tail.agg(F.max("place").alias("cut"))
 
     def meetings(self) -> DataFrame:
         """The baskets before both cuts of a pair, whose ``member`` is the one cut earlier."""
@@ -107,7 +108,7 @@ class _Prefixes:
 
 
 def _merged_baskets(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows of one basket per set of members, told by a 192-bit digest, with their ``weight``."""
+    """The rows of one basket per set of members, told by a 192-bit digest, with a ``weight``."""
     members, basket = checkpoint(members), [*scope, "basket"]
     lanes = ", ".join(f"bit_xor(xxhash64({lane}, member))" for lane in range(3))
     weight = F.min("weight") if "weight" in members.columns else F.lit(1)

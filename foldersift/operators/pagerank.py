@@ -22,7 +22,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         node_count="greatest(count(*), 1)",
     )
     flows = checkpoint(_flows(links, nodes, damping))
-    scores = nodes.select(F.col("number").alias("src"), F.lit(1 / seen["node_count"]).alias("score"))
+    scores = nodes.selectExpr("number AS src", f"1 / {seen['node_count']} AS score")
     passes = Passes()
     for _ in range(iterations):
         received, sums = passes.save(_received(flows, scores), total="coalesce(sum(score), 0D)")

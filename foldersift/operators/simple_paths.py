@@ -37,6 +37,18 @@ class PathLimits:
     max_depth: int = 10_000
     max_paths: int | None = None
 
+    def allowed_paths(self, step_count: int) -> int:
+        if self.max_paths is None:
+            return _PATHS_ALWAYS_ALLOWED + _PATHS_ALLOWED_PER_EDGE * step_count
+        return self.max_paths
+
+    def check(self, depth: int, path_count: float, step_count: int) -> None:
+        """Fail if a limit is passed, in a graph of ``step_count`` edges and top nodes."""
+        if depth > self.max_depth:
+            raise PathLimitError(f"Nesting is deeper than {self.max_depth:,} levels")
+        if path_count > (allowed := self.allowed_paths(step_count)):
+            raise PathLimitError(f"Expansion would try more than {allowed:,} paths")
+
 
 DEFAULT_LIMITS = PathLimits()
 
@@ -58,9 +70,8 @@ def simple_paths(
         ),
     )
     path_count, segment_count = seen["paths"], seen["segments"]
-    allowed = limits.max_paths
-    if allowed is None:
-        allowed = _PATHS_ALWAYS_ALLOWED + _PATHS_ALLOWED_PER_EDGE * (path_count + segment_count)
+    step_count = path_count + segment_count
+    allowed = limits.allowed_paths(step_count)
 
     # Paths of up to `covered` nodes are known, segments have `stride` nodes, and no more than
     # `fan_in` of either end at one node. The forecast is needed only when that bound is too loose.
@@ -71,17 +82,15 @@ def simple_paths(
         new_paths = new_segments = segment_count * fan_in
         if path_count + new_paths > allowed:
             fan_in, new_paths, new_segments = _forecast(frontier, segments)
-        if path_count + new_paths > allowed:
-            raise PathLimitError(f"Expansion would try more than {allowed:,} paths")
+        limits.check(covered, path_count + new_paths, step_count)
 
         # Segments can multiply where no path leads, as in a closed tangle. They then stay short.
         doubling = stride == covered and new_segments <= allowed
         uppers = frontier.unionByName(segments) if doubling else frontier
         found, longer, seen = _save(passes, _extend(uppers, segments, merges))
-        if seen["depth"] > limits.max_depth:
-            raise PathLimitError(f"Nesting is deeper than {limits.max_depth:,} levels")
         paths = paths.unionByName(found)
         path_count += seen["paths"]
+        limits.check(seen["depth"], path_count, step_count)
         covered += stride
         if doubling:
             segments, segment_count, stride = longer, seen["segments"], covered

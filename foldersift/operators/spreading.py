@@ -37,7 +37,9 @@ def nearest_sources(sources: DataFrame, edges: DataFrame, by: Sequence[str] = ()
         if (leaps := next(pointers, None)) is not None:
             passed = passed.unionByName(skew_join(leaps.where("length > 1"), givers, "src"))
         offers = state.withColumn("best", F.col("best").withField("is_new", F.lit(False))).union(
-            passed.selectExpr("dst", *by, "(best.priority, best.distance + length, best.source, true)")
+            passed.selectExpr(
+                "dst", *by, "struct(best.priority, best.distance + length, best.source, true)"
+            )
         )
 
 

@@ -62,7 +62,10 @@ def build_hierarchy(
 
 
 def update_hierarchy(
-    catalog: Warehouse, touched: DataFrame, root_pattern: str = ROOT_PATTERN
+    catalog: Warehouse,
+    touched: DataFrame,
+    root_pattern: str = ROOT_PATTERN,
+    limits: PathLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Give the result of :func:`build_hierarchy` after a load, without redoing every path.
 
@@ -72,10 +75,10 @@ def update_hierarchy(
     """
     files, parents = catalog.read(FILES), catalog.read(PARENTS)
     if not catalog.folder(FILETREE):
-        return build_hierarchy(files, parents, catalog, root_pattern)
+        return build_hierarchy(files, parents, catalog, root_pattern, limits)
 
     old = _stored_paths(catalog)
-    tree = _numbered_tree(files, parents, catalog, root_pattern, DEFAULT_LIMITS)
+    tree = _numbered_tree(files, parents, catalog, root_pattern, limits)
     old_trunk = FolderTree.restore(tree.nodes, parents, old).trunk
     moved = stage(path_changes(old_trunk, tree.trunk).selectExpr("file_id AS parent_id").distinct())
     below_moved = skew_join(parents, moved, "parent_id").select("file_id")
@@ -117,7 +120,7 @@ def _numbered_tree(
     if warehouse.folder(NODES):
         nodes = checkpoint(_with_previous_numbers(nodes, warehouse.read(NODES)))
     nodes = warehouse.replace(NODES, assign_db_id(nodes, order=["is_placeholder", "id"]))
-    return FolderTree.numbered(nodes, parents, limits)
+    return FolderTree.numbered(nodes, parents, limits).checked(limits)
 
 
 def _with_previous_numbers(nodes: DataFrame, previous: DataFrame) -> DataFrame:

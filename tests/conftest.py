@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,6 +80,21 @@ def stop_once_at(monkeypatch):
     return arrange
 
 
+@pytest.fixture
+def saved_rows(spark, monkeypatch):
+    """A list that gets the number of rows of every checkpoint."""
+    counts, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def counted(rows):
+        saved = checkpoint(rows)
+        counts.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(frames, "checkpoint", counted)
+    return counts
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

@@ -4,12 +4,15 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from foldersift.functions.files import FOLDER_TYPE
-from foldersift.hierarchy.contents import approx_folder_audience
+from foldersift.hierarchy.contents import approx_folder_audience, folder_bytes
+from foldersift.hierarchy.inheritance import exposed_under_sensitive_folders
 from foldersift.hierarchy.queries import sorted_path_listing
+from foldersift.hierarchy.steps import sort_path_labels
 from foldersift.hierarchy.structure import user_visible_hierarchy
-from foldersift.hierarchy.tree import path_labels
+from foldersift.hierarchy.tree import FolderTree, path_labels
 from foldersift.ingest.decode import sightings
 from foldersift.operators.simple_paths import PathLimitError, PathLimits
 from foldersift.plans import audit
@@ -28,7 +31,7 @@ from foldersift.reports.queries import folders_by_size
 from foldersift.schemas import FILES, PARENTS
 from foldersift.sources.export import Export
 from tests.support.small_store import ANN, BOB, LABELS, ROW_COUNTS
-from tests.support.tables import frame, rows_of, tuples
+from tests.support.tables import frame, rows_of, tuples, write_export
 
 
 def edges(spark, pairs):
@@ -98,12 +101,58 @@ def test_an_updated_hierarchy_equals_a_rebuilt_one(spark, odd_export):
 def test_a_build_beyond_the_depth_limit_fails_and_keeps_the_previous_paths(spark, warehouse):
     files = frame(spark, FILES, [{"id": "n9"}])
     chain = edges(spark, pairwise(f"n{n}" for n in range(10)))
-    assert build_filetree(files, chain, warehouse, limits=PathLimits(max_depth=9)).count() == 10
-    with pytest.raises(PathLimitError, match="deeper than 8"):
-        build_filetree(files, chain, warehouse, limits=PathLimits(max_depth=8))
+    assert build_filetree(files, chain, warehouse, limits=PathLimits(max_depth=10)).count() == 10
+    with pytest.raises(PathLimitError, match="deeper than 9"):
+        build_filetree(files, chain, warehouse, limits=PathLimits(max_depth=9))
     assert warehouse.read(FILETREE).count() == 10
 
 
+def test_the_paths_of_childless_nodes_count_towards_the_limit(spark, warehouse):
+    files = frame(spark, FILES, [{"id": f"f{n}"} for n in range(1001)])
+    pairs = edges(spark, [("top", "folder"), *(("folder", f"f{n}") for n in range(1000))])
+    with pytest.raises(PathLimitError, match="more than 1,002 paths"):
+        build_filetree(files, pairs, warehouse, limits=PathLimits(max_paths=1002))
+    assert warehouse.folder(FILETREE) is None
+    assert build_filetree(files, pairs, warehouse, limits=PathLimits(3, 1003)).count() == 1003
+
+
+@pytest.mark.parametrize("is_ring", [False, True])
+def test_very_deep_nesting_is_summed_and_searched_without_its_closure(spark, saved_rows, is_ring):
+    depth = 20_000
+    levels = spark.range(depth)
+    files = levels.selectExpr(
+        "concat('d', id) AS id",
+        "'keys' AS name",
+        f"'{FOLDER_TYPE}' AS mime_type",
+        "0 AS size",
+        "false AS trashed",
+    ).union(levels.selectExpr("concat('f', id)", "'file'", "NULL", "3", "id % 2 = 0"))
+    nesting = levels.selectExpr(
+        f"concat('d', (id + 1) % {depth}) AS file_id", "concat('d', id) AS parent_id"
+    )
+    parents = nesting.where(F.lit(is_ring) | (F.col("file_id") != "d0")).union(
+        levels.selectExpr("concat('f', id)", "concat('d', id)")
+    )
+    below = {f"d{n}": depth if is_ring else depth - n for n in range(depth)}
+    sizes = rows_of(folder_bytes(files, parents), "id", "folder_count", "file_count", "size_bytes")
+    assert sizes == sorted((name, n - 1, n, 3 * n) for name, n in below.items())
+
+    grants = levels.selectExpr("concat('f', id) AS file_id", "'anyone' AS perm_type")
+    named = files.withColumn("name", F.expr("IF(length(id) <= 5, name, 'plain')"))
+    nearest = exposed_under_sensitive_folders(named, grants, parents)
+    wanted = [(f"f{n}", f"d{min(n, 9999)}", max(n - 9999, 0) + 1) for n in range(depth)]
+    assert rows_of(nearest, "id", "folder_id", "distance") == sorted(wanted)
+    assert max(saved_rows) <= 4 * depth
+
+
+def test_subtree_counts_go_on_in_strides_below_many_levels(spark):
+    chain = [f"n{n}" for n in range(1100)]
+    files = frame(spark, FILES, [{"id": n, "mime_type": FOLDER_TYPE} for n in [*chain, "side"]])
+    tree = FolderTree.of(files, edges(spark, [*pairwise(chain), (chain[40], "side")]))
+    wanted = {name: 1100 - n + (n <= 40) for n, name in enumerate(chain)} | {"side": 1}
+    assert dict(rows_of(tree.folder_locations(), "id", "children_count")) == wanted
+
+
 def test_exponentially_many_paths_fail_before_they_are_made(spark, warehouse):
     ladder = [(f"{a}{n}", f"{b}{n + 1}") for n in range(60) for a in "xy" for b in "xy"]
     with pytest.raises(PathLimitError, match="more than 100,000 paths"):
@@ -148,6 +197,13 @@ def test_the_folder_report_comes_largest_first(spark, odd_export, many_partition
     assert counts == sorted(counts, reverse=True)
 
 
+def test_labels_come_in_code_point_order_with_nulls_last(spark, tmp_path, many_partitions):
+    names = ["", "B", "a", "a", "é", "ｚ", "😀", None]
+    files = [{"id": str(n), "name": name} for n, name in enumerate(names)]
+    listed = sort_path_labels(spark, write_export(tmp_path, {FILES: files[::-1]})).collect()
+    assert listed == [(file["id"], file["name"]) for file in files]
+
+
 def test_the_path_listing_is_in_order_within_and_across_files(spark, odd_export, many_partitions):
     parts = sorted(sorted_path_listing(spark, odd_export).inputFiles())
     lines = [row for part in parts for row in pq.read_table(Path(urlparse(part).path)).to_pylist()]

@@ -8,14 +8,16 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from foldersift.hierarchy.containment import subtree_totals
 from foldersift.operators.communities import communities
 from foldersift.operators.components import connected_components, cyclic_components
 from foldersift.operators.dedup import first_wins, last_wins
 from foldersift.operators.ordered import number_rows, running
-from foldersift.operators.overlap import frequent_pairs, similar_pairs
+from foldersift.operators.overlap import frequent_pairs, frequent_sets, similar_pairs
 from foldersift.operators.pagerank import pagerank
 from foldersift.operators.reach import chain_ends, distances
 from foldersift.operators.simple_paths import simple_paths
+from foldersift.operators.spreading import nearest_sources
 from foldersift.sources.scratch import Passes
 from tests.support import graphs
 from tests.support.tables import assert_same_rows, rows_of, tuples
@@ -137,6 +139,35 @@ def test_cycles_equal_mutual_reach(spark, edges):
     assert rows_of(cyclic_components(tuples(spark, EDGES, edges))) == wanted
 
 
+@few_examples
+@given(archipelagos)
+def test_nearest_sources_equal_a_search_from_each(spark, edges):
+    sources = [(node, n % 2) for n, node in enumerate(nodes_of(edges)[::3])]
+    offers = [
+        (node, priority, distance, source)
+        for source, priority in sources
+        for node, distance in graphs.shortest_distances(edges, source).items()
+    ]
+    wanted = {offer[0]: offer for offer in sorted(offers, reverse=True)}
+    seeds = tuples(spark, "node string, priority int", sources)
+    found = nearest_sources(seeds, tuples(spark, EDGES, edges))
+    assert rows_of(found) == sorted(wanted.values())
+
+
+def test_subtree_totals_count_each_descendant_once(spark):
+    dice = random.Random(2)
+    pairs = [(n, *dice.choices(range(14), k=2)) for n in range(30) for _ in range(8 + n // 2)]
+    edges = {(f"{n}/{a}", f"{n}/{b}") for n, a, b in pairs}
+    worth = {node: dice.randrange(1, 10**6) for node in nodes_of(edges)}
+    reach = {node: graphs.shortest_distances(edges, node).keys() - {node} for node in worth}
+    found = subtree_totals(
+        tuples(spark, "id string, worth bigint", worth.items()),
+        tuples(spark, "parent_id string, file_id string", edges),
+    )
+    wanted = {node: sum(map(worth.get, below)) for node, below in reach.items() if below}
+    assert dict(rows_of(found.where("worth != 0"))) == wanted
+
+
 def test_a_long_chain_is_one_component_after_few_passes(spark, pass_count):
     chain = tuples(spark, EDGES, pairwise(shuffled_names(2000)))
     assert set(rows_of(connected_components(chain), "component")) == {("n0000",)}
@@ -181,6 +212,38 @@ def test_pagerank_equals_power_iteration(spark):
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(scores, rel=1e-12)
 
 
+def test_a_hub_is_split_in_every_step_of_pagerank(spark, configure, many_partitions, monkeypatch):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    plans, save = [], Passes.save
+
+    def explained(self, rows, **aggregates):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(self, rows, **aggregates)
+
+    monkeypatch.setattr(Passes, "save", explained)
+    pagerank(spark.range(1, 20_000).selectExpr("0L AS src", "id AS dst", "1 AS weight"), 3)
+    assert ["skew=true" in plan for plan in plans] == [True] * 3
+
+
+def test_communities_of_a_large_sparse_graph_come_close_to_the_planted_ones(spark):
+    dice = random.Random(4)
+    planted = {f"n{n}": n % 30 for n in range(1800)}
+    inside = [(n, n + 30 * dice.randrange(1, 60)) for n in range(1800) for _ in range(3)]
+    across = [(n, n + dice.randrange(1, 1800)) for n in range(1800)]
+    pairs = {tuple(sorted((a, b % 1800))) for a, b in inside + across}
+    links = [(f"n{a}", f"n{b}", 1) for a, b in pairs]
+    found = dict(rows_of(communities(tuples(spark, LINKS, links)), "node", "community"))
+    assert len(links) > 5000
+    assert graphs.modularity(links, found) >= graphs.modularity(links, planted) - 0.1
+
+
 def test_communities_come_close_to_the_best_of_all_groupings(spark):
     dice = random.Random(3)
     pairs = dice.sample([*combinations("abcdefgh", 2)], 10)
@@ -218,6 +281,27 @@ def test_frequent_pairs_equal_all_pairs(spark, baskets, many_partitions, support
     assert_same_rows(rows_of(frequent_pairs(memberships(spark, baskets), support)), wanted)
 
 
+def test_frequent_sets_equal_all_pairs_and_triples(spark, baskets, many_partitions):
+    copied = {m: held | {f"{b}'" for b in held if b < "b2"} for m, held in baskets.items()}
+    sets = [*combinations(copied, 2), *combinations(copied, 3)]
+    counts = {names: len(set.intersection(*map(copied.get, names))) for names in sets}
+    wanted = [(*(*names, None)[:3], count) for names, count in counts.items() if count >= 5]
+    assert_same_rows(rows_of(frequent_sets(memberships(spark, copied), 5)), wanted)
+
+
+def test_a_team_costs_the_same_however_many_baskets_it_is_in(spark, saved_rows):
+    team = "transform(sequence(1, 30), n -> string(n)) || array(concat('guest', id))"
+    beyond_the_input = []
+    for n_baskets in (100, 2000):
+        saved_rows.clear()
+        members = spark.range(n_baskets).selectExpr(f"explode({team}) AS member", "id AS basket")
+        sets = frequent_sets(members, 10).groupBy("shared_count").count()
+        assert rows_of(sets) == [(n_baskets, 435 + 4060)]
+        saved_rows.remove(30 * n_baskets)
+        beyond_the_input.append(sum(saved_rows))
+    assert beyond_the_input[0] == beyond_the_input[1] < 2 * (435 + 4060)
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
 def test_similar_pairs_equal_all_pairs(spark, baskets, many_partitions, threshold):
     pairs = [
