@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldersift.functions.times import instant, valid_time
+
 # Grant types that reach people who aren't named: everybody, or a whole domain.
 BROAD_TYPES = ("anyone", "domain")
 
@@ -18,6 +20,12 @@ def is_broad(types: Sequence[str] = BROAD_TYPES) -> Column:
     return F.col("perm_type").isin(*types)
 
 
+def is_in_force(at: str) -> Column:
+    """Whether the grantee's account exists and the grant hasn't expired by the given time."""
+    lapsed = F.col("deleted") | (valid_time("expiration_time") <= instant(at))
+    return ~lapsed.eqNullSafe(True)
+
+
 def can_write() -> Column:
     """Whether ``role`` allows changes; false if it is null."""
     return F.col("role").isin(*WRITING_ROLES).eqNullSafe(True)

@@ -7,10 +7,12 @@ file than there are runs, however many users list it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldersift.activity.entries import SHARING_EVENTS, is_event, timed, unique
 from foldersift.functions.strict_json import type_name_sql
-from foldersift.ingest.decode import ARRIVAL_ORDER, raw_records
+from foldersift.functions.times import as_utc
+from foldersift.ingest import decode
 from foldersift.operators.dedup import last_wins
-from foldersift.operators.joins import skew_join
+from foldersift.operators.joins import skew_join, stack
 from foldersift.schemas import Table
 from foldersift.sources.scratch import checkpoint
 
@@ -51,14 +53,58 @@ def file_history(sightings: DataFrame) -> DataFrame:
 
 def grant_changes(sightings: DataFrame) -> DataFrame:
     """Grants that were ``granted``, ``revoked`` or ``role_changed`` since a file's previous run."""
+    return _changes(_snapshot_pairs(sightings))
+
+
+def grant_log_reconciliation(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """Grant changes that are ``unlogged``, and sharing entries that are ``unlisted``.
+
+    Two consecutive snapshots of a file span the time from the first landing of the earlier run,
+    exclusive, to the landing of the later snapshot. A sharing entry within a span accounts for all
+    its changes. It is unlisted if it lies in spans, and in none with a change.
+    """
+    starts = pages.groupBy("run_id").agg(F.min("landed_at")).toDF("previous_run", "start")
+    pairs = checkpoint(_snapshot_pairs(decode.sightings(pages)).where("previous_run IS NOT NULL"))
+    changes = checkpoint(_changes(pairs).select("file_id", "run_id", "grant_id", "change"))
+    spans = skew_join(pairs.drop("before", "after"), starts, "previous_run")
+
+    sharing = timed(log.where(is_event(*SHARING_EVENTS)))
+    entries = unique(sharing, F.col("doc_id").alias("id"), "actor", "event_time")
+    time = F.col("event_time")
+    within = checkpoint(
+        skew_join(entries, spans, "id")
+        .where((time > as_utc("start")) & (time <= as_utc("landed_at")))
+        .selectExpr("id AS file_id", "run_id", "entry_id", "actor")
+    )
+    span = ["file_id", "run_id"]
+    unlogged = changes.join(within.select(*span).distinct(), span, "left_anti")
+    changed = changes.select(*span).distinct().withColumn("has_change", F.lit(True))
+    unlisted = (
+        skew_join(within, changed, span, "left")
+        .groupBy("file_id", "entry_id", "actor")
+        .agg(F.min("run_id").alias("run_id"), F.count("has_change").alias("explained"))
+        .where("explained = 0")
+    )
+    findings = {"unlogged": unlogged, "unlisted": unlisted}
+    return stack(rows.withColumn("finding", F.lit(name)) for name, rows in findings.items()).select(
+        "finding", *span, "grant_id", "entry_id", "change", "actor"
+    )
+
+
+def _snapshot_pairs(seen: DataFrame) -> DataFrame:
+    """Each file's last list of grants in each run, with that of its ``previous_run``."""
     roles = F.expr("transform(permissions, g -> struct(g.id, g.role))")
     snapshots = _latest_per_run(
-        sightings.where("permissions IS NOT NULL").withColumn("after", roles), "after"
+        seen.where("permissions IS NOT NULL").withColumn("after", roles), "after", "landed_at"
     )
     runs = Window.partitionBy("id").orderBy("run_id")
-    changed = snapshots.withColumns(
+    return snapshots.withColumns(
         {"previous_run": F.lag("run_id").over(runs), "before": F.lag("after").over(runs)}
-    ).where("before != after")
+    )
+
+
+def _changes(pairs: DataFrame) -> DataFrame:
+    changed = pairs.where("before != after")
     # Both lists in one, so that grouping pairs them up. A repeated grant counts by its first.
     return (
         changed.selectExpr("*", "size(before) AS cut")
@@ -85,10 +131,10 @@ def grant_changes(sightings: DataFrame) -> DataFrame:
 def schema_drift(pages: DataFrame) -> DataFrame:
     """How many of each run's records have each key with each JSON type, well-formed or not.
 
-    ``first_run`` is the run in which the key first had that type.
+    ``first_run`` is the run in which the key first had that type. No page may be repeated.
     """
     objects = (
-        raw_records(pages.distinct())
+        decode.raw_records(pages)
         .selectExpr("run_id", "explode(array(try_cast(record AS map<string, variant>))) AS object")
         .where("object IS NOT NULL")
     )
@@ -109,5 +155,5 @@ def schema_drift(pages: DataFrame) -> DataFrame:
 
 
 def _latest_per_run(sightings: DataFrame, *columns: str) -> DataFrame:
-    states = sightings.select("id", *columns, *ARRIVAL_ORDER)
-    return last_wins(states, ["id", "run_id"], ARRIVAL_ORDER)
+    states = sightings.select("id", *columns, *decode.ARRIVAL_ORDER)
+    return last_wins(states, ["id", "run_id"], decode.ARRIVAL_ORDER)

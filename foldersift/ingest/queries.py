@@ -62,7 +62,7 @@ def ingest_search_filter(
 
 def check_keys_and_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys, missing ids and overlong values on the pages."""
-    return checks.check_keys_and_widths(validate(Export(spark, data_dir).pages.distinct()))
+    return checks.check_keys_and_widths(validate(Export(spark, data_dir).unique_pages))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,15 @@ def grant_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.grant_changes(sightings(Export(spark, data_dir).pages))
 
 
+def grant_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grant changes that the audit log doesn't account for, and the reverse."""
+    export = Export(spark, data_dir)
+    return history.grant_log_reconciliation(export.pages, export.log)
+
+
 def listing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that the service sent in each run."""
-    return history.schema_drift(Export(spark, data_dir).pages)
+    return history.schema_drift(Export(spark, data_dir).unique_pages)
 
 
 def _first_load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

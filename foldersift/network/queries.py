@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldersift.network import accounts
+from foldersift.network import accounts, groups
+from foldersift.settings import EXPORTED_AT
 from foldersift.sources.export import Export
 
 
@@ -31,3 +32,11 @@ def similar_access_users(
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working groups that sharing reveals."""
     return accounts.collaboration_communities(Export(spark, data_dir).permissions)
+
+
+def effective_group_access(
+    spark: SparkSession, data_dir: str, *, at: str = EXPORTED_AT
+) -> DataFrame:
+    """Who can really open each file, and with which role, once groups are expanded."""
+    export = Export(spark, data_dir)
+    return groups.effective_access(export.permissions, export.group_members, at)

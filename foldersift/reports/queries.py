@@ -1,11 +1,23 @@
 """The audit reports as named queries on an export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from foldersift.functions.files import SENSITIVE_WORDS
+from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.hierarchy.tree import FolderTree
 from foldersift.reports import exposure, grants, ownership, standard, storage
-from foldersift.settings import EXPORTED_AT, OWN_DOMAIN, STALE_BEFORE
+from foldersift.reports.keywords import keyword_yield
+from foldersift.settings import (
+    AUDITOR_KEYWORDS,
+    AUDITOR_ROOT_PATTERN,
+    EXPORTED_AT,
+    OWN_DOMAIN,
+    STALE_BEFORE,
+)
 from foldersift.sources.export import Export
+from foldersift.sources.warehouse import Warehouse
 
 
 def files_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,17 +25,42 @@ def files_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.files_by_owner(Export(spark, data_dir).permissions)
 
 
-def folders_by_size(spark: SparkSession, data_dir: str, *, per_path: bool = False) -> DataFrame:
+def folders_by_size(
+    spark: SparkSession, data_dir: str, *, per_path: bool = False, root_pattern: str = ROOT_PATTERN
+) -> DataFrame:
     """Every folder with its number of items, its path and its owner, largest first."""
     export = Export(spark, data_dir)
-    return standard.folders_by_size(FolderTree.of(export.files, export.parents), per_path)
+    tree = FolderTree.of(export.files, export.parents, root_pattern)
+    return standard.folders_by_size(tree, per_path)
 
 
-def public_sensitive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_sensitive_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keywords: Sequence[str] = SENSITIVE_WORDS,
+    root_pattern: str = ROOT_PATTERN,
+) -> DataFrame:
     """The sensitively named files that anyone or a whole domain can open."""
     export = Export(spark, data_dir)
-    tree = FolderTree.of(export.files, export.parents)
-    return standard.public_sensitive_files(tree, export.permissions)
+    tree = FolderTree.of(export.files, export.parents, root_pattern)
+    return standard.public_sensitive_files(tree, export.permissions, keywords)
+
+
+def custom_keyword_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keywords: Sequence[str] = AUDITOR_KEYWORDS,
+    root_pattern: str = AUDITOR_ROOT_PATTERN,
+    tables_to: str = "",
+) -> DataFrame:
+    """What each of the auditor's own keywords finds. The report itself goes to ``tables_to``."""
+    export = Export(spark, data_dir)
+    tree = FolderTree.of(export.files, export.parents, root_pattern)
+    report = standard.public_sensitive_files(tree, export.permissions, keywords)
+    Warehouse.at(spark, tables_to).replace(standard.PUBLIC_SENSITIVE_FILES, report)
+    return keyword_yield(tree, export.permissions, export.verdicts, keywords)
 
 
 def file_user_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,7 @@ HOLDOUT_FROM = "2024-03-22T00:00:00Z"
 
 # The sharing model learns from files created before this moment and is tested on the rest.
 NEW_FILES_FROM = "2023-06-01T00:00:00Z"
+
+# An auditor's own sensitive words, and the ids that this auditor takes for users' roots.
+AUDITOR_KEYWORDS = ("passw", "key", "api key", "token", "payroll", "PWD", "Wörter", "iban")
+AUDITOR_ROOT_PATTERN = "0%"

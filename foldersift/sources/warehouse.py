@@ -30,6 +30,11 @@ class Warehouse:
         """An empty warehouse that lasts until the application ends."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> Self:
+        """The warehouse at ``root``, or a temporary one if that is empty."""
+        return cls(spark, root) if root else cls.temporary(spark)
+
     def folder(self, table: Table) -> str | None:
         """The folder with the table's current contents; ``None`` if it was never written."""
         for version in sorted(self._versions(table), reverse=True):

@@ -87,6 +87,7 @@ def write_odd_export(folder, seed=1):
             schemas.PAGES: _with_repeats(dice, pages),
             schemas.ACTIVITY_LOG: _with_repeats(dice, _entries(dice)),
             schemas.VERDICTS: _with_repeats(dice, _verdicts(dice)),
+            schemas.GROUP_MEMBERS: _with_repeats(dice, _memberships()),
         },
     )
 
@@ -323,3 +324,16 @@ def _verdicts(dice):
         }
         for _ in range(150)
     ]
+
+
+def _memberships():
+    """Deep nesting, a cycle, a group in itself, several routes, and groups without people."""
+    nested = [f"group{n}@corp.example" for n in range(14)]
+    pairs = [
+        *pairwise(["CY@corp.example", *nested, "bob@corp.example"]),
+        *[(nested[9], nested[2]), (nested[4], nested[4].upper()), (nested[3], "new@corp.example")],
+        *[(nested[1], "Ann@Corp.Example"), (nested[7], "ann@corp.example"), (nested[5], None)],
+        *[("dee@corp.example", member) for member in (nested[12], "ÉVA@corp.example", "")],
+        *[("nobody@", None), ("corp.example", "nobody@"), ("corp.example", "corp.example")],
+    ]
+    return [{"group_email": group, "member_email": member} for group, member in pairs]

@@ -18,6 +18,7 @@ INPUT_TABLES = (
     schemas.PAGES,
     schemas.ACTIVITY_LOG,
     schemas.VERDICTS,
+    schemas.GROUP_MEMBERS,
 )
 
 MARCH = datetime(2024, 3, 1)
