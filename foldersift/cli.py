@@ -4,18 +4,31 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldersift import named
 from foldersift.activity.entries import ALL_USERS
+from foldersift.functions.files import SENSITIVE_WORDS
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.ingest.fields import ALL_FIELDS
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
-from foldersift.plans import activities, audit, catalog_sql, database, hierarchy, listing, refresh
+from foldersift.plans import (
+    activities,
+    audit,
+    catalog_sql,
+    crawling,
+    database,
+    hierarchy,
+    listing,
+    refresh,
+)
+from foldersift.plans.domain_listing import PLANNED_REQUESTS
 from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, PARENTS, Table
 from foldersift.session import build_session
 from foldersift.sources.database import Database
@@ -63,32 +76,41 @@ def crawl(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Follow users' page tokens and land the pages."""
     spark = catalog.spark
     if arguments.restart:
-        requests = listing.restart_requests(catalog, arguments.run_id)
+        stuck = crawling.restart_requests(catalog, arguments.run_id)
+        requests = crawling.stopped_requests(catalog).union(stuck)
+    elif arguments.planned:
+        catalog.require(PLANNED_REQUESTS)
+        requests = catalog.read(PLANNED_REQUESTS).withColumn("run_id", F.lit(arguments.run_id))
     else:
         tokens = dict(arguments.page_token)
-        requests = listing.requests_for(spark, arguments.run_id, arguments.users, tokens)
+        requests = crawling.requests_for(spark, arguments.run_id, arguments.users, tokens)
     if arguments.fetch:
         source = LiveService(resolve_name(arguments.fetch), arguments.connections)
     else:
         source = SavedResponses(Export(spark, arguments.saved).pages)
-    return listing.crawl_users(
+    return crawling.crawl_users(
         requests, source, _landed(catalog, arguments), catalog, arguments.fields, arguments.search
     )
 
 
 def list_files(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
-    """Add the new rows on landed pages to the catalog."""
-    touched = listing.list_files(
-        _landed(catalog, arguments),
-        catalog,
-        users=arguments.users,
-        fields=arguments.fields,
-        search=arguments.search,
-        page_tokens=dict(arguments.page_token),
-        strict=arguments.strict,
-    )
-    if arguments.update_hierarchy:
-        return hierarchy.update_hierarchy(catalog, touched, arguments.root_pattern)
+    """Add the new rows on landed pages to the catalog. A full load skips the files it has had."""
+    landing = _landed(catalog, arguments)
+    is_partial = arguments.users or arguments.search or arguments.page_token
+    is_full = arguments.fields == ALL_FIELDS and not is_partial
+    with listing.unloaded(landing, catalog) if is_full else nullcontext(landing) as chosen:
+        touched = listing.list_files(
+            chosen,
+            catalog,
+            users=arguments.users,
+            fields=arguments.fields,
+            search=arguments.search,
+            page_tokens=dict(arguments.page_token),
+            strict=arguments.strict,
+        )
+        if arguments.update_hierarchy:
+            pattern, limits = arguments.root_pattern, _limits(arguments)
+            return hierarchy.update_hierarchy(catalog, touched, pattern, limits)
     return None
 
 
@@ -100,16 +122,23 @@ def refresh_catalog(catalog: Warehouse, arguments: Arguments) -> DataFrame:
 def build_hierarchy(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
     """Rebuild the paths and labels."""
     catalog.require(FILES)
-    limits = PathLimits(arguments.max_depth, arguments.max_paths)
+    files, parents = catalog.read(FILES), catalog.read(PARENTS)
     changes = hierarchy.build_hierarchy(
-        catalog.read(FILES), catalog.read(PARENTS), catalog, arguments.root_pattern, limits
+        files, parents, catalog, arguments.root_pattern, _limits(arguments)
     )
     return changes if arguments.changes else None
 
 
 def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
     """Load, rebuild the hierarchy and publish the reports, carrying on after a stop."""
-    audit.run_audit(_landed(catalog, arguments), catalog, arguments.name, arguments.root_pattern)
+    audit.run_audit(
+        _landed(catalog, arguments),
+        catalog,
+        arguments.name,
+        arguments.root_pattern,
+        arguments.keywords,
+        _limits(arguments),
+    )
 
 
 def compact(catalog: Warehouse, _arguments: Arguments) -> None:
@@ -158,18 +187,19 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("import", import_export).add_argument
     add("export", help="folder of the export")
 
-    crawling = command("crawl", crawl, _landing, _listing, _result)
-    crawling.add_argument("--run-id", type=int, required=True, help="higher for later runs")
-    crawling.add_argument("--search", help="search in the service's own language")
-    crawling.add_argument("--connections", type=int, default=LiveService.connections)
-    add = crawling.add_mutually_exclusive_group(required=True).add_argument
+    crawler = command("crawl", crawl, _landing, _listing, _result)
+    crawler.add_argument("--run-id", type=int, required=True, help="higher for later runs")
+    crawler.add_argument("--search", help="search in the service's own language")
+    crawler.add_argument("--connections", type=int, default=LiveService.connections)
+    add = crawler.add_mutually_exclusive_group(required=True).add_argument
     add("--users", nargs="+", help="addresses to list")
-    add("--restart", action="store_true", help="take up the listings that got stuck last time")
-    add = crawling.add_mutually_exclusive_group(required=True).add_argument
+    add("--restart", action="store_true", help="take up the listings that were stopped or stuck")
+    add("--planned", action="store_true", help="list the accounts that plan_domain_listing wrote")
+    add = crawler.add_mutually_exclusive_group(required=True).add_argument
     add("--fetch", metavar="MODULE:FUNCTION", help="fetch(user, token, fields, search) -> body")
     add("--saved", metavar="EXPORT", help="answer from the pages of an export")
 
-    add = command("list", list_files, _landing, _listing, _roots, _result).add_argument
+    add = command("list", list_files, _landing, _listing, _hierarchy, _result).add_argument
     add("--users", nargs="+", help="addresses whose pages to load (default: all)")
     add("--search", help="Spark SQL condition on a record's columns")
     add("--strict", action="store_true", help="fail on any bad page or record, before any write")
@@ -181,13 +211,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("refresh", refresh_catalog, _landing, _result)
 
-    add = command("hierarchy", build_hierarchy, _roots, _result).add_argument
-    add("--max-depth", type=int, default=DEFAULT_LIMITS.max_depth, help="most levels of folders")
-    add("--max-paths", type=int, help="most paths to folders (default: grows with the graph)")
+    add = command("hierarchy", build_hierarchy, _hierarchy, _result).add_argument
     add("--changes", action="store_true", help="report the paths that differ from the last build")
 
-    add = command("audit", run_audit, _landing, _roots).add_argument
+    add = command("audit", run_audit, _landing, _hierarchy).add_argument
     add("--name", required=True, help="name of the run; give it again to carry on after a stop")
+    add("--keywords", nargs="+", default=SENSITIVE_WORDS, help="words that make a name sensitive")
 
     command("compact", compact)
 
@@ -249,8 +278,14 @@ def _listing(add: Callable) -> None:
     )
 
 
-def _roots(add: Callable) -> None:
+def _hierarchy(add: Callable) -> None:
     add("--root-pattern", default=ROOT_PATTERN, help="LIKE pattern of the ids of users' roots")
+    add("--max-depth", type=int, default=DEFAULT_LIMITS.max_depth, help="most nodes on a path")
+    add("--max-paths", type=int, help="most paths (default: grows with the graph)")
+
+
+def _limits(arguments: Arguments) -> PathLimits:
+    return PathLimits(arguments.max_depth, arguments.max_paths)
 
 
 def _result(add: Callable) -> None:

@@ -1,5 +1,6 @@
 """Following each user's page tokens to the end of a listing, and restarting from a saved token."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,21 +9,23 @@ from pyspark.sql import functions as F
 from foldersift.functions.aggregates import total
 from foldersift.ingest.decode import open_pages
 from foldersift.ingest.fields import ALL_FIELDS
-from foldersift.operators.dedup import first_wins
-from foldersift.operators.joins import skew_join
+from foldersift.operators.dedup import first_wins, without_copies
+from foldersift.operators.joins import broadcast_if_few, skew_join, stack
 from foldersift.operators.reach import distances
 from foldersift.schemas import LISTING
-from foldersift.sources.scratch import checkpoint
+from foldersift.sources.scratch import Save, checkpoint, measured, stage
 from foldersift.sources.service import PageSource
 
+RUNNING = "running"
+
 
 @dataclass(frozen=True)
 class Crawl:
-    """The pages that a crawl took, and one row per listing on how it ended.
+    """The pages that one step of a crawl took, and one row per listing on where that left it.
 
     ``status`` is ``complete``; ``failed`` if a token got only unreadable responses;
-    ``unanswered`` if it got none; or ``loop`` if it had been followed before. ``stop_token`` is
-    that token.
+    ``unanswered`` if it got none; ``loop`` if it had been followed before; or ``running`` if the
+    step ended before its turn. ``stop_token`` is that token.
     """
 
     pages: DataFrame
@@ -30,44 +33,71 @@ class Crawl:
 
 
 def crawl(
-    requests: DataFrame, source: PageSource, fields: str = ALL_FIELDS, search: str | None = None
+    requests: DataFrame,
+    source: PageSource,
+    fields: str = ALL_FIELDS,
+    search: str | None = None,
+    followed: DataFrame | None = None,
+    save: Save = stage,
 ) -> Crawl:
     """List each requested user from the request's resume token, or else from the first page.
 
+    To carry on after earlier steps, the requests bring their ``page_count`` and ``record_count``,
+    and ``followed`` has each listing's earlier values of ``page_token``.
+
     A token is answered by its readable response with the lowest fetch id. The tokens form a
     graph that is searched by doubling, so no task has to walk a long listing page by page.
     """
-    responses = source.responses(requests, fields, search)
-    answers = checkpoint(_answers(responses))
-    starts = requests.select(*LISTING, _node(F.expr("nullif(resume_token, '')")).alias("src"))
+    cursors = requests if "page_count" in requests.columns else with_no_pages(requests)
+    responses = source.responses(cursors, fields, search, save)
+    answers = checkpoint(_answers(responses, responses.limit(0) if followed is None else followed))
+    starts = cursors.select(*LISTING, _node(F.expr("nullif(resume_token, '')")).alias("src"))
     links = answers.where("next_token IS NOT NULL").select(
         *LISTING, F.col("node").alias("src"), _node(F.col("next_token")).alias("dst")
     )
-    asked = checkpoint(
+    last_turn = source.pages_per_step or sys.maxsize
+    asked, seen = measured(
         distances(links, starts, LISTING)
+        .where(f"distance <= {last_turn}")
         .selectExpr(*LISTING, "dst AS node", "distance")
         .join(answers, [*LISTING, "node"], "left")
+        .withColumn("is_taken", F.expr(f"is_readable AND distance < {last_turn}")),
+        taken="count_if(is_taken)",
     )
 
-    ending = """struct(
+    ending = f"""struct(
         CASE
+            WHEN was_followed THEN 'loop'
+            WHEN distance = {last_turn} THEN '{RUNNING}'
             WHEN is_readable IS NULL THEN 'unanswered'
             WHEN NOT is_readable THEN 'failed'
             WHEN next_token IS NULL THEN 'complete'
             ELSE 'loop'
         END AS status,
-        IF(is_readable, next_token, nullif(substring(node, 2), '')) AS stop_token
+        IF(is_taken, next_token, nullif(substring(node, 2), '')) AS stop_token
     )"""
     ends = asked.groupBy(*LISTING).agg(
-        F.count_if("is_readable").alias("page_count"),
-        total("record_count").alias("record_count"),
+        F.count_if("is_taken").alias("pages"),
+        total("record_count", "is_taken").alias("records"),
         F.expr(f"max_by({ending}, distance) AS ending"),
     )
-    outcomes = requests.join(ends, list(LISTING)).select(
-        *LISTING, "user_email", "page_count", "record_count", "ending.*"
+    outcomes = cursors.join(ends, list(LISTING)).selectExpr(
+        *LISTING,
+        "user_email",
+        "page_count + pages AS page_count",
+        "record_count + records AS record_count",
+        "ending.*",
+    )
+    taken = skew_join(asked.where("is_taken"), cursors, LISTING).select("fetch_id", "user_email")
+    pages = without_copies(responses.drop("user_email"), "fetch_id").join(
+        broadcast_if_few(taken, seen["taken"]), "fetch_id"
     )
-    taken = asked.where("is_readable").select("fetch_id")
-    return Crawl(responses.join(taken, "fetch_id", "left_semi").distinct(), outcomes)
+    return Crawl(pages.select(*responses.columns), outcomes)
+
+
+def with_no_pages(requests: DataFrame) -> DataFrame:
+    """The requests as listings that have taken nothing yet."""
+    return requests.selectExpr("*", "0L AS page_count", "0L AS record_count")
 
 
 def from_first_page(requests: DataFrame) -> DataFrame:
@@ -108,15 +138,17 @@ def _node(token: Column) -> Column:
     return F.coalesce(F.concat(F.lit(">"), token), F.lit(""))
 
 
-def _answers(responses: DataFrame) -> DataFrame:
-    """The best response to each token of each listing, without its body."""
+def _answers(responses: DataFrame, followed: DataFrame) -> DataFrame:
+    """The best response to each token of each listing, without its body, unless it was followed."""
+    node = _node(F.col("page_token")).alias("node")
     facts = open_pages(responses).select(
         *LISTING,
-        _node(F.col("page_token")).alias("node"),
+        node,
         "fetch_id",
         F.expr("fault IS NULL AS is_readable"),
         F.expr("IF(fault IS NULL, next_token, NULL) AS next_token"),
         F.array_size("records").alias("record_count"),
         F.expr("struct(fault IS NOT NULL, fetch_id) AS preference"),
     )
-    return first_wins(facts, [*LISTING, "node"], ["preference"])
+    spent = followed.select(*LISTING, node, F.lit(True).alias("was_followed"))
+    return first_wins(stack([facts, spent]), [*LISTING, "node"], ["preference"])

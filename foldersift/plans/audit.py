@@ -1,14 +1,17 @@
 """The whole audit as one restartable run: load, rebuild the hierarchy, publish the reports."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from foldersift.functions.files import SENSITIVE_WORDS
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.operators.joins import stack
+from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.plans.hierarchy import build_hierarchy, stored_tree
-from foldersift.plans.listing import list_files
+from foldersift.plans.listing import list_files, unloaded
 from foldersift.reports import standard
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
 from foldersift.session import run_together
@@ -20,19 +23,29 @@ logger = logging.getLogger(__name__)
 
 
 def run_audit(
-    landing: Landing, catalog: Warehouse, run_name: str, root_pattern: str = ROOT_PATTERN
+    landing: Landing,
+    catalog: Warehouse,
+    run_name: str,
+    root_pattern: str = ROOT_PATTERN,
+    keywords: Sequence[str] = SENSITIVE_WORDS,
+    limits: PathLimits = DEFAULT_LIMITS,
 ) -> list[str]:
     """Run the stages that the run ``run_name`` hasn't finished yet, and return their names.
 
     A stage that was cut short is simply done again: loading skips stored keys, and the other
     stages replace their tables whole.
     """
+
+    def load() -> None:
+        with unloaded(landing, catalog) as new_files:
+            list_files(new_files, catalog)
+
     stages = {
-        "load": partial(list_files, landing, catalog),
+        "load": load,
         "hierarchy": lambda: build_hierarchy(
-            catalog.read(FILES), catalog.read(PARENTS), catalog, root_pattern
+            catalog.read(FILES), catalog.read(PARENTS), catalog, root_pattern, limits
         ),
-        "reports": partial(publish_reports, catalog),
+        "reports": partial(publish_reports, catalog, keywords),
     }
     done = []
     for name, run_stage in stages.items():
@@ -45,13 +58,15 @@ def run_audit(
     return done
 
 
-def publish_reports(catalog: Warehouse) -> None:
+def publish_reports(catalog: Warehouse, keywords: Sequence[str] = SENSITIVE_WORDS) -> None:
     """Write each of the three standard reports to a table of its own."""
     tree, grants = stored_tree(catalog), catalog.read(PERMISSIONS)
     reports = {
         standard.FILES_BY_OWNER: partial(standard.files_by_owner, grants),
         standard.FOLDERS_BY_SIZE: partial(standard.folders_by_size, tree),
-        standard.PUBLIC_SENSITIVE_FILES: partial(standard.public_sensitive_files, tree, grants),
+        standard.PUBLIC_SENSITIVE_FILES: partial(
+            standard.public_sensitive_files, tree, grants, keywords
+        ),
     }
 
     def publish(table: Table) -> None:

@@ -1,70 +1,47 @@
-"""The listing command: fetch users' pages into a landing folder, and load them into the catalog."""
+"""The listing command: load landed pages into the catalog."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.functions.registry import register_functions
-from foldersift.ingest.crawl import crawl, resumed_pages, unmatched_tokens
-from foldersift.ingest.fields import ALL_FIELDS, chosen_keys
+from foldersift.ingest.crawl import resumed_pages, unmatched_tokens
+from foldersift.ingest.fields import ALL_FIELDS
 from foldersift.ingest.load import load_pages
-from foldersift.operators.ordered import number_rows
 from foldersift.schemas import LISTING, REQUESTS, Table
 from foldersift.sources.landing import Landing
-from foldersift.sources.service import PageSource
 from foldersift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-CRAWL_OUTCOMES = Table(
-    "crawl_outcomes",
-    {
-        "run_id": "bigint",
-        "user_ord": "bigint",
-        "user_email": "string",
-        "page_count": "bigint",
-        "record_count": "bigint",
-        "status": "string",
-        "stop_token": "string",
-    },
-    key=LISTING,
-)
-
 UNMATCHED_TOKENS = Table("unmatched_tokens", REQUESTS.columns, key=LISTING)
 
-
-def requests_for(
-    spark: SparkSession, run_id: int, users: Sequence[str], tokens: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The requests of one run, each starting at the user's token if there is one."""
-    rows = [(run_id, place, user, (tokens or {}).get(user)) for place, user in enumerate(users)]
-    return spark.createDataFrame(rows, REQUESTS.ddl)
+LOADED_FILES = Table("loaded_files", {"path": "string"}, key=("path",))
 
 
-def restart_requests(catalog: Warehouse, run_id: int) -> DataFrame:
-    """The requests of a new run that takes up the listings at which the last crawl got stuck."""
-    stuck = catalog.read(CRAWL_OUTCOMES).where("status IN ('failed', 'unanswered')")
-    placed = number_rows(stuck, LISTING, "place", start=0)
-    return placed.select(F.lit(run_id).cast("long"), "place", "user_email", "stop_token").toDF(
-        *REQUESTS.columns
-    )
+@contextmanager
+def unloaded(landing: Landing, catalog: Warehouse) -> Iterator[Landing]:
+    """The landed files that no full load has taken yet. They count as taken if the block ends well.
 
-
-def crawl_users(
-    requests: DataFrame,
-    source: PageSource,
-    landing: Landing,
-    catalog: Warehouse,
-    fields: str = ALL_FIELDS,
-    search: str | None = None,
-) -> DataFrame:
-    """Crawl the requested listings, land the pages taken, and save and return how each ended."""
-    chosen_keys(fields)
-    result = crawl(requests, source, fields, search)
-    landing.deliver(result.pages)
-    return catalog.replace(CRAWL_OUTCOMES, result.outcomes)
+    A daily load then costs what has landed since, not the folder's whole history.
+    """
+    paths = landing.read().inputFiles()
+    if catalog.folder(LOADED_FILES):
+        fresh = _path_rows(catalog, paths).join(catalog.read(LOADED_FILES), "path", "left_anti")
+        paths = [row.path for row in fresh.collect()]
+    logger.info("%d landed files are new", len(paths))
+    yield replace(landing, files=tuple(paths))
+    if paths:
+        catalog.append(LOADED_FILES, _path_rows(catalog, paths).coalesce(1))
+
+
+def _path_rows(catalog: Warehouse, paths: Sequence[str]) -> DataFrame:
+    return catalog.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
 def resume(requests: DataFrame, pages: DataFrame, catalog: Warehouse) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named queries that run a whole job on temporary copies of an export and return its outcome."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
@@ -7,19 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldersift.activity.entries import ALL_USERS
+from foldersift.functions.files import SENSITIVE_WORDS
 from foldersift.functions.paths import path_to_text
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.hierarchy.tree import FolderTree
 from foldersift.ingest.crawl import from_first_page
 from foldersift.ingest.decode import sightings
-from foldersift.ingest.load import file_summary, load_pages
+from foldersift.ingest.load import file_summary, load_pages, with_contributions
 from foldersift.ingest.merge import WATCHED_COLUMNS
 from foldersift.operators.joins import stack
-from foldersift.plans import activities, audit, catalog_sql, database, hierarchy, listing
+from foldersift.plans import (
+    activities,
+    audit,
+    catalog_sql,
+    crawling,
+    database,
+    domain_listing,
+    hierarchy,
+    link_removal,
+    listing,
+)
 from foldersift.plans.refresh import refresh_table
-from foldersift.schemas import ACTIVITY_LOG, FILES, PAGES, PARENTS, PERMISSIONS, Table
+from foldersift.schemas import ACTIVITY_LOG, FILES, LISTING, PAGES, PARENTS, PERMISSIONS, Table
 from foldersift.session import run_together
-from foldersift.settings import ACTIVITY_END, ACTIVITY_START
+from foldersift.settings import ACTIVITY_END, ACTIVITY_START, EXPORTED_AT, OWN_DOMAIN
 from foldersift.sources.database import Database
 from foldersift.sources.export import Export
 from foldersift.sources.landing import Landing
@@ -45,7 +57,7 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_user_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each listing ends when it is crawled from its first page, on the saved responses."""
     export = Export(spark, data_dir)
-    return listing.crawl_users(
+    return crawling.crawl_users(
         from_first_page(export.requests),
         SavedResponses(export.pages),
         Landing.temporary(spark, PAGES),
@@ -53,6 +65,52 @@ def crawl_user_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_to_catalog(spark: SparkSession, data_dir: str, *, stop_after: int = 2) -> DataFrame:
+    """What each listing adds to the catalog, in a crawl that is stopped and then restarted."""
+    export = Export(spark, data_dir)
+    landing, catalog = Landing.temporary(spark, PAGES), export.working_copy()
+    brief = SavedResponses(export.pages, pages_per_step=stop_after)
+    stopped = crawling.crawl_users(export.requests, brief, landing, catalog, max_steps=1)
+    unfinished = crawling.stopped_requests(catalog)
+    restarted = crawling.crawl_users(unfinished, SavedResponses(export.pages), landing, catalog)
+    listing.list_files(landing, catalog)
+
+    ends = restarted.selectExpr(*LISTING, "page_count AS final_count")
+    counts = stopped.join(ends, list(LISTING), "left").selectExpr(
+        *LISTING,
+        "user_email",
+        "coalesce(final_count, page_count) AS page_count",
+        "coalesce(final_count - page_count, 0) AS restart_count",
+    )
+    return with_contributions(counts, sightings(landing.read()), catalog, export.read)
+
+
+def plan_domain_listing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    domains: Sequence[str] = (OWN_DOMAIN,),
+    exported_at: str = EXPORTED_AT,
+    tables_to: str = "",
+) -> DataFrame:
+    """All accounts of the domains in listing order. Their requests go to ``tables_to``."""
+    export, plan = Export(spark, data_dir), Warehouse.at(spark, tables_to)
+    return domain_listing.plan_domain_listing(export, plan, domains, exported_at)
+
+
+def plan_link_removal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    own_domain: str = OWN_DOMAIN,
+    at: str = EXPORTED_AT,
+    tables_to: str = "",
+) -> DataFrame:
+    """Who would lose each widely shared file with its links. The plan goes to ``tables_to``."""
+    export, plan = Export(spark, data_dir), Warehouse.at(spark, tables_to)
+    return link_removal.plan_link_removal(export, plan, own_domain, at)
+
+
 def resume_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings from each listing's resume token on."""
     export = Export(spark, data_dir)
@@ -80,7 +138,7 @@ def build_path_names(
 ) -> DataFrame:
     """The label of every path, read back from its table."""
     export = Export(spark, data_dir)
-    paths = FolderTree.of(export.files, export.parents, root_pattern).paths()
+    paths = FolderTree.of(export.files, export.parents, root_pattern).checked().paths()
     return Warehouse.temporary(spark).replace(hierarchy.PATH_NAMES, paths)
 
 
@@ -102,16 +160,22 @@ def refresh_filetree(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             partial(hierarchy.build_hierarchy, export.files, export.parents, catalog),
-            partial(load_pages, export.pages, catalog),
+            partial(load_pages, export.pages, catalog, children=[PARENTS]),
         ],
     )
     return hierarchy.update_hierarchy(catalog, touched)
 
 
-def full_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_audit_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keywords: Sequence[str] = SENSITIVE_WORDS,
+    root_pattern: str = ROOT_PATTERN,
+) -> DataFrame:
     """The three standard reports, stacked, after a whole audit run."""
     landing, catalog = _landing_and_catalog(Export(spark, data_dir))
-    audit.run_audit(landing, catalog, run_name="audit")
+    audit.run_audit(landing, catalog, "audit", root_pattern, keywords)
     return audit.digest(catalog)
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +20,16 @@ FORMATS = tuple(_READ_OPTIONS)
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of JSON lines or Parquet in the shape of ``table``, read at once or as a stream."""
+    """A folder of JSON lines or Parquet in the shape of ``table``, read at once or as a stream.
+
+    ``files`` limits a reading at once to those URLs.
+    """
 
     spark: SparkSession
     folder: str
     table: Table
     file_format: str = "json"
+    files: tuple[str, ...] | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, table: Table, file_format: str = "parquet") -> Self:
@@ -36,9 +41,13 @@ class Landing:
         writer.save(self.folder, self.file_format, mode="append")
         return self
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.folder).exists()
+
     def read(self) -> DataFrame:
         reader = self.spark.read.options(**_READ_OPTIONS[self.file_format])
-        return reader.load(self.folder, self.file_format, self.table.ddl)
+        paths = self.folder if self.files is None else [unquote(url) for url in self.files]
+        return reader.load(paths, self.file_format, self.table.ddl)
 
     def stream(self) -> DataFrame:
         """The rows as they land. The stream may start before the first delivery."""

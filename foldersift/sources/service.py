@@ -11,24 +11,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldersift.schemas import LISTING, PAGES
-from foldersift.sources.scratch import stage
+from foldersift.sources.scratch import Save
 
 # fetch(user_email, page_token, fields, search) returns the body of one response.
 Fetch = Callable[[str, str | None, str, str | None], str]
 
-# A fetch id spells run, place in the run and request number in decimal digits.
+# A fetch id spells run, place in the run and page number in decimal digits.
 _USERS_PER_RUN = 10**6
-_REQUESTS_PER_LISTING = 10**7
+_PAGES_PER_LISTING = 10**7
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 _ARROW_PAGES = pa.schema({name: _ARROW_TYPES[kind] for name, kind in PAGES.columns.items()})
 
 
 class PageSource(Protocol):
-    def responses(self, requests: DataFrame, fields: str, search: str | None) -> DataFrame:
-        """Listing pages, good or bad, that answer the requests. They must not change on rereading.
+    """A crawl saves its progress after each step, and the source says how much a step may take."""
 
-        ``search`` is in the service's own language and is passed on unread.
+    listings_per_step: int | None
+    pages_per_step: int | None
+
+    def responses(
+        self, cursors: DataFrame, fields: str, search: str | None, save: Save
+    ) -> DataFrame:
+        """Listing pages, good or bad, that carry on the listings at ``cursors``.
+
+        Those are requests with the ``page_count`` taken so far. ``fields`` and ``search`` are in
+        the service's own language and are passed on unread. The pages must not change on
+        rereading; ``save`` keeps them for as long as they are needed.
         """
 
 
@@ -37,8 +46,12 @@ class SavedResponses:
     """Recorded pages standing in for the service, with the fields and search they were made by."""
 
     pages: DataFrame
+    listings_per_step: int | None = None
+    pages_per_step: int | None = None
 
-    def responses(self, requests: DataFrame, fields: str, search: str | None) -> DataFrame:
+    def responses(
+        self, cursors: DataFrame, fields: str, search: str | None, save: Save
+    ) -> DataFrame:
         return self.pages
 
 
@@ -48,53 +61,60 @@ class LiveService:
 
     The pages of one listing can only be fetched in turn, as each names the next. They leave the
     task one by one, so a long listing needs no more memory than a short one. A call that raises
-    is recorded as an error page; after ``attempts`` bad answers that listing alone is given up.
+    counts as an error page; after ``attempts`` bad answers that listing alone is given up.
     """
 
     fetch: Fetch
     connections: int = 16
     attempts: int = 3
     pause_seconds: float = 1.0
+    listings_per_step: int = 2000
+    pages_per_step: int = 25
 
-    def responses(self, requests: DataFrame, fields: str, search: str | None) -> DataFrame:
+    def responses(
+        self, cursors: DataFrame, fields: str, search: str | None, save: Save
+    ) -> DataFrame:
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for request in batch.to_pylist():
-                    for page in self._pages(request, fields, search):
+                for cursor in batch.to_pylist():
+                    for page in self._pages(cursor, fields, search):
                         yield pa.RecordBatch.from_pylist([page], _ARROW_PAGES)
 
-        spread = requests.repartition(self.connections, *LISTING)
-        return stage(spread.mapInArrow(fetch_all, PAGES.ddl))
+        spread = cursors.repartition(self.connections, *LISTING)
+        return save(spread.mapInArrow(fetch_all, PAGES.ddl))
 
-    def _pages(self, request: dict, fields: str, search: str | None) -> Iterator[dict]:
-        if not 0 <= request["user_ord"] < _USERS_PER_RUN:
+    def _pages(self, cursor: dict, fields: str, search: str | None) -> Iterator[dict]:
+        if not 0 <= cursor["user_ord"] < _USERS_PER_RUN:
             raise ValueError(f"A run can list at most {_USERS_PER_RUN:,} users")
-        listing_no = request["run_id"] * _USERS_PER_RUN + request["user_ord"]
-        first_id = listing_no * _REQUESTS_PER_LISTING
-        token, followed, failures = request["resume_token"] or None, set(), 0
-        for fetch_id in range(first_id, first_id + _REQUESTS_PER_LISTING):
-            try:
-                body = self.fetch(request["user_email"], token, fields, search)
-            except Exception as error:
-                body = json.dumps({"error": {"message": repr(error)}})
-            yield request | {
-                "fetch_id": fetch_id,
-                "page_no": len(followed),
+        listing_no = cursor["run_id"] * _USERS_PER_RUN + cursor["user_ord"]
+        token, followed = cursor["resume_token"] or None, set()
+        for page_no in range(cursor["page_count"], _PAGES_PER_LISTING)[: self.pages_per_step]:
+            body, next_token = self._answer(cursor["user_email"], token, fields, search)
+            yield cursor | {
+                "fetch_id": listing_no * _PAGES_PER_LISTING + page_no,
+                "page_no": page_no,
                 "page_token": token,
                 "landed_at": datetime.now(UTC).replace(tzinfo=None),
                 "body": body,
             }
+            followed.add(token)
+            token = next_token
+            if token is None or token in followed:
+                return
+
+    def _answer(self, *request: str | None) -> tuple[str | None, str | None]:
+        """The first readable response with the token that it names, or else the last response."""
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+            try:
+                body = self.fetch(*request)
+            except Exception as error:
+                body = json.dumps({"error": {"message": repr(error)}})
             readable, next_token = _peek(body)
             if readable:
-                followed.add(token)
-                token, failures = next_token, 0
-                if token is None or token in followed:
-                    return
-            else:
-                failures += 1
-                if failures >= self.attempts:
-                    return
-                time.sleep(self.pause_seconds * 2 ** (failures - 1))
+                break
+        return body, next_token
 
 
 def _peek(body: str | None) -> tuple[bool, str | None]:

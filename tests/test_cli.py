@@ -1,8 +1,10 @@
 import pytest
 
+from foldersift import named
 from foldersift.cli import main
-from foldersift.reports.standard import FILES_BY_OWNER
-from foldersift.schemas import ACTIVITY, ACTIVITY_LOG, FILES, PERMISSIONS
+from foldersift.operators.simple_paths import PathLimitError
+from foldersift.reports.standard import FILES_BY_OWNER, PUBLIC_SENSITIVE_FILES
+from foldersift.schemas import ACTIVITY, ACTIVITY_LOG, FILES, PERMISSIONS, USER_FILES
 from foldersift.sources.database import Database
 from foldersift.sources.landing import Landing
 from foldersift.streaming.activity import CURRENT_VISIBILITY
@@ -61,6 +63,29 @@ def test_auditing_and_querying_an_imported_catalog(run, warehouse, small_landing
     ]
 
 
+def test_an_audit_takes_keywords_and_limits(run, warehouse, small_landing):
+    options = ["--landing", small_landing.folder, "--name", "own", "--keywords", "WORDS.t"]
+    with pytest.raises(PathLimitError):
+        run("audit", *options, "--max-paths", "3")
+    run("audit", *options)
+    assert set(rows_of(warehouse.read(PUBLIC_SENSITIVE_FILES), "id")) == {("f1",)}
+
+
+def test_crawling_the_accounts_of_a_plan(spark, run, warehouse, tmp_path):
+    views = [{"id": "f", "user_email": user} for user in ("Ann@a.example", "eve@c.example")]
+    log = [entry(1, 0, actor="bob@B.example")]
+    export = write_export(tmp_path / "export", {USER_FILES: views, ACTIVITY_LOG: log})
+    parameters = {"domains": '["a.example", "b.example"]', "tables_to": warehouse.root}
+    named.run("plan_domain_listing", spark, export, parameters)
+
+    options = ["--landing", str(tmp_path / "pages"), "--fetch", "tests.test_crawl:healthy_service"]
+    outcomes = run("crawl", "--planned", "--run-id", "7", *options, result=True)
+    assert rows_of(outcomes, "run_id", "user_ord", "user_email", "status") == [
+        (7, 0, "bob@b.example", "complete"),
+        (7, 1, "ann@a.example", "complete"),
+    ]
+
+
 def test_loading_a_database(spark, run, small_landing):
     with Database.in_process(spark) as database:
         options = ["--landing", small_landing.folder, "--url", database.url]

@@ -1,8 +1,11 @@
 import json
+from functools import partial
+
+import pytest
 
 from foldersift.ingest.crawl import crawl
 from foldersift.ingest.decode import sightings
-from foldersift.plans.listing import crawl_users, requests_for, restart_requests
+from foldersift.plans.crawling import crawl_users, requests_for, restart_requests, stopped_requests
 from foldersift.schemas import PAGES, REQUESTS
 from foldersift.sources.landing import Landing
 from foldersift.sources.service import LiveService, SavedResponses
@@ -48,6 +51,50 @@ def test_failures_stop_only_their_own_listing_and_can_be_restarted(spark, wareho
     assert len(dict(landed)) == len({file_id for _, file_id in landed}) == len(landed) == 13
 
 
+def logged_service(log, user, token, fields, search):
+    with open(log, "a") as lines:
+        lines.write(f"{user}/{token}\n")
+    return healthy_service(user, token, fields, search)
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_crawl_stopped_within_a_step_fetches_no_landed_page_again(
+    spark, warehouse, tmp_path, stop_once_at, after_writing
+):
+    landing, log = Landing(spark, str(tmp_path / "landing"), PAGES), tmp_path / "fetched"
+    service = LiveService(partial(logged_service, log), 2, listings_per_step=2, pages_per_step=2)
+    stop_once_at("followed_tokens", after_writing)
+    with pytest.raises(InterruptedError):
+        crawl_users(requests_for(spark, 1, ["ann", "bob", "cy"]), service, landing, warehouse)
+    assert landing.read().count() == 4
+
+    outcomes = crawl_users(stopped_requests(warehouse), service, landing, warehouse)
+    assert rows_of(outcomes, "page_count", "record_count", "status") == [(3, 3, "complete")] * 3
+    landed = [file_id for (file_id,) in rows_of(sightings(landing.read()), "id")]
+    assert sorted(log.read_text().split()) == landed == sorted(set(landed))
+    assert rows_of(landing.read().where("user_email = 'ann'"), "page_no") == [(0,), (1,), (2,)]
+
+
+def test_a_loop_is_seen_across_steps(spark, warehouse):
+    landing = Landing.temporary(spark, PAGES)
+    service = LiveService(healthy_service, connections=1, pages_per_step=2)
+    outcomes = crawl_users(requests_for(spark, 1, ["loop"]), service, landing, warehouse)
+    assert rows_of(outcomes, "page_count", "status", "stop_token") == [(3, "loop", "t1")]
+    assert landing.read().count() == 3
+
+
+def test_a_stuck_token_outlives_a_crawl_of_others_with_a_nested_field_list(spark, warehouse):
+    landing, fields = Landing.temporary(spark, PAGES), "id,permissions(id,role)"
+    service = LiveService(failing_service, connections=1, pause_seconds=0)
+    crawl_users(requests_for(spark, 1, ["down"]), service, landing, warehouse)
+    with pytest.raises(ValueError, match="new run id"):
+        crawl_users(requests_for(spark, 1, ["bob"]), service, landing, warehouse)
+    crawl_users(requests_for(spark, 2, ["bob"]), service, landing, warehouse, fields)
+    assert rows_of(restart_requests(warehouse, 3)) == [(3, 0, "down", "t2")]
+    names = rows_of(sightings(landing.read().where("run_id = 2")), "name")
+    assert names == [(f"{fields} where None",)] * 3
+
+
 def test_a_long_listing_is_followed_by_its_tokens_up_to_a_lost_page(spark):
     pages = [
         page(n, [{"id": "a"}], next_token=f"t{n + 1}", page_token=f"t{n}" if n else None)

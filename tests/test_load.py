@@ -6,7 +6,7 @@ from foldersift.ingest.checks import check_foreign_keys
 from foldersift.ingest.decode import REJECTS, sightings
 from foldersift.ingest.load import MalformedListingError
 from foldersift.plans.activities import list_activities
-from foldersift.plans.listing import UNMATCHED_TOKENS, list_files
+from foldersift.plans.listing import UNMATCHED_TOKENS, list_files, unloaded
 from foldersift.plans.refresh import refresh_catalog, refresh_table
 from foldersift.schemas import (
     ACTIVITY,
@@ -55,6 +55,30 @@ def test_a_stopped_load_leaves_no_orphans_and_is_completed_by_the_next(
     assert row_counts(warehouse) == ROW_COUNTS
 
 
+def test_only_files_that_no_finished_load_has_had_are_read(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "100% new pages"), PAGES)
+
+    def fetches_of_a_load():
+        with unloaded(landing, warehouse) as new_files:
+            list_files(new_files, warehouse)
+            return rows_of(new_files.read(), "fetch_id")
+
+    landing.deliver(frame(spark, PAGES, [page(1, [{"id": "a"}])]))
+    with pytest.raises(InterruptedError), unloaded(landing, warehouse):
+        raise InterruptedError
+    assert fetches_of_a_load() == [(1,)]
+    landing.deliver(frame(spark, PAGES, [page(2, [{"id": "b"}])]))
+    assert fetches_of_a_load() == [(2,)]
+    assert fetches_of_a_load() == []
+
+
+def test_a_repeated_key_spoils_no_page_whatever_the_session(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    body = '{"files": [{"id": "a", "properties": {"k": 1, "k": 2}}, {"id": "b"}]}'
+    pages = frame(spark, PAGES, [page(1, [], body=body)])
+    assert rows_of(sightings(pages), "id") == [("a",), ("b",)]
+
+
 def test_a_strict_load_fails_before_any_write(spark, small_landing, warehouse):
     small_landing.deliver(frame(spark, PAGES, [page(9, [], body="{}")]))
     with pytest.raises(MalformedListingError, match="missing_files at position -1 of fetch 9"):
