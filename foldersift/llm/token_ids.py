@@ -1,26 +1,29 @@
-"""Token ids for a batch of texts, with each distinct word encoded only once."""
+"""Token ids for batches of texts, with each distinct word encoded only once."""
 
-import json
 from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from foldersift.llm.arrays import Ragged, bounds_of, concatenated
 
 # The first bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_STRING = 256
-_STRINGS_PER_CALL = 256
+
+# The words that are met first are remembered, as the frequent ones are among them.
+_REMEMBERED_WORDS = 400_000
+_WORDS_PER_STRING = 128
+_STRINGS_PER_CALL = 64
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges across the point before a space that leads a word. Texts
-    are cut there, and the far fewer distinct parts go through the tokenizer. Tokenizers of other
+    are cut there, and only the parts that are new go through the tokenizer. Tokenizers of other
     kinds get whole texts.
     """
 
@@ -28,17 +31,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
-        self._splits_at_spaces = _splits_at_spaces(settings)
+        self._splits_at_spaces = _splits_at_spaces(self._tokenizer)
         self._leads_word = np.arange(256) > ord(" ")
         self._leads_word[list(_WIDE_SPACE_LEADS)] = False
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token in settings["added_tokens"]:
-            content = token["content"].encode()
-            self._token_bytes[token["id"]] = len(content)
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            content = token.content.encode()
+            self._token_bytes[token_id] = len(content)
             self._leads_word[content[0]] = False
+        self._known = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._splits_at_spaces:
@@ -48,16 +51,24 @@ class Encoder:
         is_cut = self._word_starts(content)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = Ragged(content, cuts).to_binary().dictionary_encode()
-        ids = self._encode_words(words.dictionary).to_lists().take(words.indices)
+        ids = self._look_up(Ragged(content, cuts).to_binary())
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
     def _word_starts(self, content: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(content) + 1, bool)
-        starts[:-2] = (content[:-1] == ord(" ")) & self._leads_word[content[1:]]
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        starts[spaces] = self._leads_word[content[spaces + 1]]
         return starts
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        known, known_ids = self._known
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        new_ids = self._encode_words(coded.dictionary[len(known) :]).to_lists()
+        ids = pa.concat_arrays([known_ids, new_ids])
+        self._known = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return ids.take(coded.indices[len(known) :])
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Words are strung together where that is safe, and their ids are parted by byte counts."""
         data, bounds = concatenated(words)
@@ -79,18 +90,17 @@ class Encoder:
         return Ragged(np.concatenate(parts), bounds_of(sizes))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
-def _splits_at_spaces(settings: dict) -> bool:
-    wanted = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        settings["normalizer"] is None
-        and wanted.items() <= (settings["pre_tokenizer"] or {}).items()
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in settings["added_tokens"]
-        )
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
     )
