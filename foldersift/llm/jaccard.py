@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from foldersift.llm.signatures import CLASS_LIMITS, signed_sets
 from foldersift.operators.components import connected_components
-from foldersift.operators.joins import skew_join, stack
-from foldersift.sources.scratch import checkpoint, measured, stage
+from foldersift.operators.joins import prefilter, skew_join, stack
+from foldersift.sources.scratch import checkpoint, measured
 
 
 class JaccardJoin:
@@ -34,7 +34,7 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._sets = stage(signed_sets(docs, width, self._threshold, class_limits))
+        self._sets = signed_sets(docs, width, self._threshold, class_limits)
         self._nodes = checkpoint(
             self._sets.where("fingerprint IS NOT NULL")
             .groupBy("fingerprint", "size")
@@ -54,11 +54,10 @@ class JaccardJoin:
         grouped = others.join(groups, "node", "left").selectExpr(
             "signature", "node", "size", "reach", "coalesce(component, node) AS component"
         )
-        pairs, seen = measured(self._pairs_across(checkpoint(grouped)), count="count(*)")
+        candidates = self._pairs_across(checkpoint(grouped))
+        bridges, seen = measured(self._verified(candidates), count="count(*)")
         if seen["count"]:
-            bridges, seen = measured(self._verified(pairs), count="count(*)")
-            if seen["count"]:
-                groups = connected_components(stack([groups.toDF("src", "dst"), bridges]))
+            groups = connected_components(stack([groups.toDF("src", "dst"), bridges]))
         return self._named_by_lowest_id(groups).selectExpr(
             "doc_id", "size AS n_shingles", "lowest_id AS component_id"
         )
@@ -124,8 +123,11 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         sets = self._sets.where("fingerprint IS NOT NULL").select("row_id", "size", "shared")
+        candidates, seen = measured(pairs, count="count(*)")
+        pairs = candidates
         for end in ("src", "dst"):
-            pairs = skew_join(pairs, sets.toDF(end, f"{end}_size", f"{end}_shared"), end)
+            needed = prefilter(sets, "row_id", candidates.select(end), seen["count"])
+            pairs = skew_join(pairs, needed.toDF(end, f"{end}_size", f"{end}_shared"), end)
         overlap = F.size(F.array_intersect("src_shared", "dst_shared")).cast("long")
         return (
             pairs.withColumn("overlap", overlap)

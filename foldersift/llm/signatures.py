@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from foldersift.llm.arrays import CHUNK_BYTES, Ragged, chunks, run_bounds, shingle_sets
 from foldersift.llm.tasks import Batches, map_batches, texts_of
-from foldersift.sources.scratch import measured
+from foldersift.sources.scratch import measured, scoped_stage, stage
 
 # A shingle in more documents than the first limit is indexed in pairs, than the second in triples.
 CLASS_LIMITS = (32, 1024)
@@ -37,6 +38,7 @@ _MIN_RANGE_BITS = 8
 
 _BLOCKS = "block long, size long, payload binary"
 _TALLY = "block long, range long, keys binary, counts binary"
+_REPLY = "block long, range long, keys binary, octaves binary"
 _SIGNATURES = pa.list_(pa.struct([("signature", pa.int64()), ("reach", pa.int64())]))
 _SETS = """row_id long, doc_id long, size long, fingerprint binary, shared array<long>,
     signatures array<struct<signature: long, reach: long>>"""
@@ -49,30 +51,26 @@ def signed_sets(
     class_limits: Sequence[int] = CLASS_LIMITS,
     block_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """A row per document: a unique ``row_id``, ``doc_id`` and the ``size`` of its set.
+    """A saved row per document: a unique ``row_id``, ``doc_id`` and the ``size`` of its set.
 
     A document that shares enough shingles to have a partner also gets its set's ``fingerprint``,
     those ``shared`` shingles, and its ``signatures``.
     """
     rows = texts_of(docs.where("doc_id IS NOT NULL"), "monotonically_increasing_id() AS row_id")
-    blocks, seen = measured(
-        map_batches(rows, lambda batches: _pack(batches, block_bytes), _BLOCKS),
-        size="coalesce(sum(size), 0)",
-    )
-    shift = 32 - max((seen["size"] // _BYTES_PER_RANGE).bit_length(), _MIN_RANGE_BITS)
-    frequencies = (
-        map_batches(blocks, lambda batches: _tally(batches, width, shift), _TALLY)
-        .groupBy("range")
-        .applyInArrow(_total, _TALLY)
-    )
+    with scoped_stage(docs.sparkSession) as save:
+        packed = map_batches(rows, partial(_pack, block_bytes=block_bytes), _BLOCKS)
+        blocks, seen = measured(packed, save, size="coalesce(sum(size), 0)")
+        shift = 32 - max((seen["size"] // _BYTES_PER_RANGE).bit_length(), _MIN_RANGE_BITS)
+        tallies = map_batches(blocks, partial(_tally, width=width, shift=shift), _TALLY)
+        replies = tallies.groupBy("range").applyInArrow(_total, _REPLY).groupBy("block")
 
-    def sign(block: pa.Table, replies: pa.Table) -> pa.Table:
-        members = _unpack(block["payload"][0])
-        sets = shingle_sets(members["text"], width)
-        counts = _look_up(sets.values >> shift, replies)
-        return _sign(members, sets, counts, threshold, class_limits)
+        def sign(block: pa.Table, heard: pa.Table) -> pa.Table:
+            members = _unpack(block["payload"][0])
+            sets = shingle_sets(members["text"], width)
+            counts = _look_up(sets.values >> shift, heard)
+            return _sign(members, sets, counts, threshold, class_limits)
 
-    return blocks.groupBy("block").cogroup(frequencies.groupBy("block")).applyInArrow(sign, _SETS)
+        return stage(blocks.groupBy("block").cogroup(replies).applyInArrow(sign, _SETS))
 
 
 def prefix_signatures(
@@ -148,15 +146,16 @@ def _total(tallies: pa.Table) -> pa.Table:
     codes, _ = pd.factorize(keys.values)
     totals = np.bincount(codes, Ragged.from_binary(tallies["counts"], np.float32).values)[codes]
     repeated = keys.where(totals > 1)
-    counts = Ragged(totals[totals > 1].astype(np.float32), repeated.bounds)
+    octaves = Ragged(np.ceil(np.log2(totals[totals > 1])).astype(np.uint8), repeated.bounds)
     replies = tallies.select(["block", "range"]).append_column("keys", repeated.to_binary())
-    return replies.append_column("counts", counts.to_binary()).filter(repeated.sizes > 0)
+    return replies.append_column("octaves", octaves.to_binary()).filter(repeated.sizes > 0)
 
 
 def _look_up(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
+    """The number of documents with each key, rounded up to a power of two."""
     lower = Ragged.from_binary(replies["keys"], np.uint32)
     upper = np.repeat(replies["range"].to_numpy(), lower.sizes).astype(np.uint64)
-    counts = np.append(Ragged.from_binary(replies["counts"], np.float32).values, 1)
+    counts = 1 << np.append(Ragged.from_binary(replies["octaves"], np.uint8).values, 0)
     return counts[pd.Index(upper << 32 | lower.values).get_indexer(keys)]
 
 
