@@ -2,8 +2,8 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import count, groupby
 from operator import add, itemgetter
 
@@ -22,6 +22,9 @@ from foldersift.sources.scratch import measured, stage
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Pages whose common expression needs more nodes than this follow no common template.
+MAX_WRAPPER_NODES = 5000
+
 _HOST = r"lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)'))"
 
 # A host's partial wrappers are aligned in this many groups before they meet in one task.
@@ -50,12 +53,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_main_text(pages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """``(page_id, url, text)``: the blocks of each page's article, in order, one to a line.
 
     The wrappers are broadcast if they take at most ``max_broadcast_bytes``, and joined otherwise.
-    A page without a host, or of a layout in which its host's wrapper finds no article, is read
-    with a wrapper inferred from itself alone.
+    A page is read with a wrapper inferred from itself alone if it has no host, if its host has no
+    common template, or if the host's wrapper finds no article in it.
 
     Null or empty ``html``, or a page of furniture only, gives an empty text. Every row gets a
     result, also a repeated one or one with a null id or URL. Other columns are ignored, and an
@@ -93,7 +98,8 @@ def _rows(batches: Batches, *columns: str) -> Iterator[tuple]:
 
 def _small(batches: Batches) -> Batches:
     for batch in batches:
-        yield from (batch.slice(at, _ROWS_PER_BATCH) for at in range(0, len(batch), _ROWS_PER_BATCH))
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            yield batch.slice(start, _ROWS_PER_BATCH)
 
 
 @lru_cache(maxsize=256)
@@ -142,17 +148,39 @@ def _wrap_shapes(held: dict[tuple[str, Shape], list[Slot]]) -> pa.RecordBatch:
     by_host = defaultdict(list)
     for (host, shape), measures in held.items():
         by_host[host].append(_filled(shape, measures))
-    aligned = [json.dumps(reduce(wrappers.generalise, each)) for each in by_host.values()]
+    aligned = [_written(_common(expressions)) for expressions in by_host.values()]
     return pa.record_batch({"host": list(by_host), "wrapper": aligned})
 
 
+def _common(expressions: Iterable[Node | None]) -> Node | None:
+    """The expression that matches them all. ``None`` stands for pages without a common template."""
+    common = None
+    for expression in expressions:
+        if expression is None:
+            return None
+        common = wrappers.generalise(common, expression) if common else expression
+        if sum(1 for _ in common.walk()) > MAX_WRAPPER_NODES:
+            return None
+    return common
+
+
+def _written(wrapper: Node | None) -> str:
+    return json.dumps(wrapper) if wrapper else ""
+
+
+def _read(text: str) -> Node | None:
+    return wrappers.from_json(text).with_contents(Slot._make) if text else None
+
+
 def _align_by_host(batches: Batches, final: bool) -> Batches:
     done = []
     for host, rows in groupby(_rows(batches, "host", "wrapper"), key=itemgetter(0)):
-        parts = (wrappers.from_json(text).with_contents(Slot._make) for _, text in rows)
-        wrapper = reduce(wrappers.generalise, parts)
-        row = {"host": host, "wrapper": json.dumps(mark_article(wrapper) if final else wrapper)}
-        done.append(row | {"pattern": wrappers.pattern(wrapper)} if final else row)
+        wrapper = _common(_read(text) for _, text in rows)
+        if not final:
+            done.append({"host": host, "wrapper": _written(wrapper)})
+        elif wrapper:
+            marked = _written(mark_article(wrapper))
+            done.append({"host": host, "wrapper": marked, "pattern": wrappers.pattern(wrapper)})
         if len(done) == _ROWS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(done)
             done = []

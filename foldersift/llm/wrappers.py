@@ -7,8 +7,10 @@ a host can be folded together in any grouping.
 """
 
 import json
+import re
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import Any, NamedTuple
@@ -18,6 +20,8 @@ from foldersift.llm.html_tokens import FLOW_TAGS, TEXT, Shape, tag_of
 # So many siblings are a list, not a layout: like ones repeat even without a mismatch.
 _CROWD = 16
 
+_SUFFIXES = re.compile(r"[-_0-9]\S*")
+
 
 class Node(NamedTuple):
     """An element, or a text slot with its ``content``, which may be anything that can be added.
@@ -59,7 +63,7 @@ def expression_of(shape: Shape, numbers: Iterator[int]) -> Node:
 
 
 def generalise(ours: Node, theirs: Node) -> Node:
-    """An expression that matches whatever either does. The two have the same label."""
+    """An expression that matches whatever either does. It keeps the first one's label."""
     siblings = []
     for pair in _align(ours.children, theirs.children):
         node = generalise(*pair) if all(pair) else (pair[0] or pair[1])._replace(optional=True)
@@ -80,8 +84,8 @@ def match(wrapper: Node, page: Node) -> Iterator[tuple[Any, Any]]:
         yield wrapper.content, page.content
     for known, part in _align(wrapper.children, page.children):
         if part and not known:
-            namesakes = (child for child in wrapper.children if child.label == part.label)
-            known = max(namesakes, key=lambda n: (n.repeats, _kind(n) == _kind(part)), default=None)
+            namesakes = (each for each in wrapper.children if _stems(each) == _stems(part))
+            known = max(namesakes, key=partial(_likeness, part), default=None)
         if part and known:
             yield from match(known, part)
 
@@ -114,12 +118,21 @@ def _opening(node: Node) -> Hashable:
     return node.label, node.children and node.children[0].label
 
 
+def _stems(node: Node) -> Hashable:
+    """A label without what may change from page to page, as in ``post-first`` and ``post-next``."""
+    return node.tag, frozenset(_SUFFIXES.sub("", node.label).split()[1:])
+
+
+def _likeness(part: Node, known: Node) -> tuple[bool, ...]:
+    return known.label == part.label, known.repeats, _kind(known) == _kind(part)
+
+
 def _align(
     ours: Sequence[Node],
     theirs: Sequence[Node],
-    keys: Sequence[Callable[[Node], Hashable]] = (_kind, _opening, attrgetter("label")),
+    keys: Sequence[Callable[[Node], Hashable]] = (_kind, _opening, attrgetter("label"), _stems),
 ) -> Iterator[tuple[Node | None, Node | None]]:
-    """Pair siblings in order: by the strictest key first, and within the gaps by the looser ones."""
+    """Pair siblings in order: by the strictest key first, and in the gaps by the looser ones."""
     if not (ours and theirs and keys):
         yield from ((node, None) for node in ours)
         yield from ((None, node) for node in theirs)
@@ -131,7 +144,7 @@ def _align(
 
 
 def _with_loops(siblings: Sequence[tuple[Node, Sequence[Hashable]]]) -> tuple[Node, ...]:
-    """Fold each repeat into its first occurrence. Siblings come with the loops that they were in."""
+    """Fold each repeat into its first occurrence. Siblings come with their earlier loops."""
     nodes: list[Node] = []
     last_of_kind: dict[Hashable, int] = {}
     loop_starts: dict[Hashable, int] = {}
