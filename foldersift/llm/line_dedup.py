@@ -1,4 +1,4 @@
-"""Removing passages of several lines that the corpus holds more than once. No Python runs in tasks."""
+"""Removing passages of several lines that the corpus repeats, with built-in functions only."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +26,17 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("A window holds at least one line")
     keyed = docs.selectExpr("doc_id", "xxhash64(text) AS version", "struct(*) AS row")
     covered = _covered_lines(stage(_windows(docs, window)))
-    kept_lines = "transform(array_except(sequence(0, size(lines) - 1), covered), at -> lines[at])"
+    # The lambda names the lines, so they are split once even where Catalyst copies the expression.
+    remainder = r"""transform(array(split(row.text, '\n')), lines -> array_join(
+        transform(array_except(sequence(0, size(lines) - 1), covered), at -> lines[at]), '\n'
+    ))[0]"""
     rewritten = (
         F.col("row")
-        .withField("text", F.expr(rf"IF(covered IS NULL, row.text, array_join({kept_lines}, '\n'))"))
+        .withField("text", F.expr(f"IF(covered IS NULL, row.text, {remainder})"))
         .withField("removed_lines", F.expr("coalesce(covered, array())"))
     )
-    return (
-        keyed.join(covered, ["doc_id", "version"], "left")
-        .withColumn("lines", F.expr(r"IF(covered IS NULL, NULL, split(row.text, '\n'))"))
-        .select(rewritten.alias("row"))
-        .select("row.*")
-    )
+    joined = keyed.join(covered, ["doc_id", "version"], "left")
+    return joined.select(rewritten.alias("row")).select("row.*")
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
@@ -48,7 +47,9 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     return (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
         .selectExpr(
-            "doc_id", "xxhash64(text) AS version", f"filter({numbered}, x -> x.line != '') AS filled"
+            "doc_id",
+            "xxhash64(text) AS version",
+            f"filter({numbered}, x -> x.line != '') AS filled",
         )
         .selectExpr(
             "doc_id",
