@@ -12,10 +12,10 @@ from foldersift.llm.wrappers import Node
 # Tags, and words in class names, ids and roles, that announce a page's furniture.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright disqus footer header hidden masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply search
-    share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer header hidden masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    search share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
 # A text belongs to the template once it was the same on this many different pages.
@@ -76,11 +76,12 @@ def _core_of(node: Node) -> int | None:
     prose = sum(weight for child, weight in pairs if child.tag in _PROSE_TAGS - HEADING_TAGS)
     if node.tag == "article" or not any(weights):
         return None
-    declared = [at for at, (child, weight) in enumerate(pairs) if _is_declared(child, weight, weights)]
+    declared = [at for at, pair in enumerate(pairs) if _is_declared(*pair, weights)]
     core = max(declared or range(len(weights)), key=weights.__getitem__)
     dominant = weights[core] > sum(weights) / 2 and prose < sum(weights) / 10
     child = node.children[core]
-    return core if (declared or dominant) and not child.repeats and child.tag not in FLOW_TAGS else None
+    is_container = not child.repeats and child.tag not in FLOW_TAGS
+    return core if is_container and (declared or dominant) else None
 
 
 def _is_declared(node: Node, weight: float, among: Sequence[float]) -> bool:
@@ -130,7 +131,7 @@ def _slots(node: Node) -> list[Slot]:
 def _mark_region(node: Node, keep_fixed: bool) -> Node:
     if node.label == TEXT:
         return node._replace(content=keep_fixed or not node.content.is_fixed)
-    paragraphs = [at for at, child in enumerate(node.children) if child.tag == "p" and child.repeats]
+    paragraphs = [at for at, each in enumerate(node.children) if each.tag == "p" and each.repeats]
     children = []
     for at, child in enumerate(node.children):
         trails = bool(paragraphs) and at > paragraphs[-1] and _is_thread(child)

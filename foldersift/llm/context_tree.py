@@ -118,7 +118,7 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
 
 
 def _decisions(shard: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Nodes]]:
-    """For each of the eight bits: the grams' order in its trees, the bits, and the leaves' input."""
+    """For each of the eight bits: the grams' order in its trees, their bits and their counts."""
     grams, counts = shard["key"].to_numpy(), shard["trained"].to_numpy()
     byte, context = np.divmod(grams, 1 << 8 * depth)
     for later_bits in range(8):
@@ -133,7 +133,7 @@ def _roots(shard: pa.Table, depth: int) -> pa.Table:
     levels = depth + 1 - _TOP_LEVELS
     roots = (_weigh(leaves, levels)[2] for _, _, leaves in _decisions(shard, depth))
     keys, counts, weighted = map(np.concatenate, zip(*roots, strict=True))
-    return pa.table({"key": keys, "zeros": counts[:, 0], "ones": counts[:, 1], "weighted": weighted})
+    return pa.table([keys, *counts.T, weighted], ["key", "zeros", "ones", "weighted"])
 
 
 def _scores(

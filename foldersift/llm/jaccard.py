@@ -65,7 +65,8 @@ class JaccardJoin:
     def copies(self) -> DataFrame:
         """``(doc_id, representative_id)``: the lowest id among the documents with the same set."""
         alone = self._nodes.selectExpr("node", "node AS component")
-        return self._named_by_lowest_id(alone).selectExpr("doc_id", "lowest_id AS representative_id")
+        named = self._named_by_lowest_id(alone)
+        return named.selectExpr("doc_id", "lowest_id AS representative_id")
 
     def links(self) -> DataFrame:
         """``(first_id, second_id, similarity)`` for every link between two representatives.
@@ -77,7 +78,9 @@ class JaccardJoin:
         for end in ("src", "dst"):
             links = skew_join(links, names.toDF(end, f"{end}_id"), end)
         return links.selectExpr(
-            "least(src_id, dst_id) AS first_id", "greatest(src_id, dst_id) AS second_id", "similarity"
+            "least(src_id, dst_id) AS first_id",
+            "greatest(src_id, dst_id) AS second_id",
+            "similarity",
         )
 
     def _suffices(self, overlap: str, sizes: str) -> Column:
@@ -102,12 +105,13 @@ class JaccardJoin:
         return pairs.selectExpr("node AS src", "pivot.node AS dst").distinct()
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """Candidates in different components. A signature's largest one isn't paired with itself."""
+        """Candidates in different components. A signature's largest isn't paired with itself."""
+        largest = F.expr("max(struct(count, component)).component AS largest")
         mixed = (
             postings.groupBy("signature", "component")
             .count()
             .groupBy("signature")
-            .agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n"))
+            .agg(largest, F.count("*").alias("n"))
             .where("n > 1")
         )
         undecided = skew_join(postings, mixed, "signature").selectExpr(

@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens and where its pieces start."""
+    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens and its pieces' starts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -169,7 +169,9 @@ RECOGNISERS = (
     ),
     Recogniser(
         "local_phone",
-        regex.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}\b"),
+        regex.compile(
+            r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}\b"
+        ),
         confirms=_is_phone,
         score=0.3,
         context_words="call fax mobile phone tel telefon teléfono téléphone",

@@ -99,7 +99,8 @@ def with_priors(judged: DataFrame, corpus_rate: float) -> DataFrame:
     path_prior = path_good / (F.col("n") - 1 + path_strength)
     bounded = F.least(F.greatest(path_prior, F.lit(1e-9)), F.lit(1 - 1e-9))
     joined = skew_join(judged, paths, ["host", "path"])
-    return joined.select(*judged.columns, host_prior.alias("host_prior"), bounded.alias("path_prior"))
+    priors = host_prior.alias("host_prior"), bounded.alias("path_prior")
+    return joined.select(*judged.columns, *priors)
 
 
 def _strength(groups: DataFrame) -> float:

@@ -59,7 +59,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the three-line passages that occur earlier in the corpus."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents")["doc_id", "text"])
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 
 

@@ -105,4 +105,4 @@ def _is_harmless(match: re.Match) -> bool:
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("secret_scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(ranks_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})

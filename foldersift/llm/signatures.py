@@ -177,7 +177,8 @@ def _sign(
         if fingerprint not in seen:
             order = np.argsort(frequencies[row], kind="stable")
             tokens = shared[row][order].tolist(), frequencies[row][order].tolist()
-            seen[fingerprint] = [*prefix_signatures(len(sets[row]), *tokens, threshold, class_limits)]
+            size = len(sets[row])
+            seen[fingerprint] = list(prefix_signatures(size, *tokens, threshold, class_limits))
         signatures[row] = seen[fingerprint]
     return pa.table(
         {

@@ -23,7 +23,7 @@ class _Tokens:
         self.tokens = tokens
         self.marks = bytearray(len(tokens)) + b"\1"
         self._prefixes = list(
-            accumulate(tokens, lambda hashed, token: (hashed * _RADIX + token) % _MODULUS, initial=0)
+            accumulate(tokens, lambda past, token: (past * _RADIX + token) % _MODULUS, initial=0)
         )
 
     def windows(self, length: int) -> Iterator[tuple[int, int]]:
