@@ -80,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before wrote to the shared folder."""
+    """Apply all stages to ``documents``. Each reads what the last wrote to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for _, apply in filters:
@@ -89,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carrying_rows(docs: DataFrame) -> DataFrame:
-    """What the operators read, with the whole row beside it where no result can replace a column."""
+    """What the operators read, with the whole row beside it, where no result can clash with it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
