@@ -69,6 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def import_export(catalog: Warehouse, arguments: Arguments) -> None:
     """Start a catalog from the four stored tables of an export."""
+    listing.forget_loads(catalog)
     Export(catalog.spark, arguments.export).copy_to(catalog)
 
 

@@ -28,7 +28,8 @@ LOADED_FILES = Table("loaded_files", {"path": "string"}, key=("path",))
 def unloaded(landing: Landing, catalog: Warehouse) -> Iterator[Landing]:
     """The landed files that no full load has taken yet. They count as taken if the block ends well.
 
-    A daily load then costs what has landed since, not the folder's whole history.
+    A daily load then costs what has landed since, not the folder's whole history. As with a
+    stream, a file must not change once it has landed.
     """
     paths = landing.read().inputFiles()
     if catalog.folder(LOADED_FILES):
@@ -40,6 +41,12 @@ def unloaded(landing: Landing, catalog: Warehouse) -> Iterator[Landing]:
         catalog.append(LOADED_FILES, _path_rows(catalog, paths).coalesce(1))
 
 
+def forget_loads(catalog: Warehouse) -> None:
+    """Count all landed files as new again, for a catalog that is about to be replaced."""
+    if catalog.folder(LOADED_FILES):
+        catalog.replace(LOADED_FILES, _path_rows(catalog, []))
+
+
 def _path_rows(catalog: Warehouse, paths: Sequence[str]) -> DataFrame:
     return catalog.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 

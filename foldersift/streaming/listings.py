@@ -98,10 +98,12 @@ def sensitive_alerts(
     key = list(SENSITIVE_ALERTS.key)
 
     def alert(hits: DataFrame, _batch_id: int) -> None:
-        first, seen = measured(first_wins(hits, key, ["landed", "place"]), hits="count(*)")
-        rivals = prefilter(known, "file_id", first.select("file_id"), seen["hits"])
-        unknown = first.join(rivals.selectExpr("file_id", "id AS grant_id"), key, "left_anti")
-        warehouse.insert_absent(SENSITIVE_ALERTS, unknown)
+        with scoped_stage(warehouse.spark) as save:
+            earliest = first_wins(hits, key, ["landed", "place"])
+            first, seen = measured(earliest, save, hits="count(*)")
+            rivals = prefilter(known, "file_id", first.select("file_id"), seen["hits"])
+            unknown = first.join(rivals.selectExpr("file_id", "id AS grant_id"), key, "left_anti")
+            warehouse.insert_absent(SENSITIVE_ALERTS, unknown)
 
     writer = broad_grants(grants).writeStream.foreachBatch(alert)
     return start(writer, warehouse, SENSITIVE_ALERTS.name, options)
@@ -114,16 +116,17 @@ def crawl_progress(
     progress = UpsertTable(warehouse, CRAWL_PROGRESS)
 
     def update(delivery: DataFrame, batch_id: int) -> None:
-        fresh, runs = measured(delivery.distinct(), first="min(run_id)", last="max(run_id)")
-        same_runs = F.col("run_id").between(runs["first"], runs["last"])
-        warehouse.insert_absent(FETCHES, fresh, warehouse.read(FETCHES).where(same_runs))
-        touched = skew_join(
-            warehouse.read(FETCHES).where(same_runs),
-            fresh.select(*LISTING).distinct(),
-            LISTING,
-            "left_semi",
-        )
-        progress.upsert(listing_progress(touched), batch_id)
+        with scoped_stage(warehouse.spark) as save:
+            fresh, runs = measured(delivery.distinct(), save, low="min(run_id)", high="max(run_id)")
+            same_runs = F.col("run_id").between(runs["low"], runs["high"])
+            warehouse.insert_absent(FETCHES, fresh, warehouse.read(FETCHES).where(same_runs))
+            touched = skew_join(
+                warehouse.read(FETCHES).where(same_runs),
+                fresh.select(*LISTING).distinct(),
+                LISTING,
+                "left_semi",
+            )
+            progress.upsert(listing_progress(touched), batch_id)
 
     fetches = decode.open_pages(pages).withColumn("is_readable", F.col("fault").isNull())
     writer = fetches.select(*FETCHES.columns).writeStream.foreachBatch(update)

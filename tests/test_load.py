@@ -6,7 +6,7 @@ from foldersift.ingest.checks import check_foreign_keys
 from foldersift.ingest.decode import REJECTS, sightings
 from foldersift.ingest.load import MalformedListingError
 from foldersift.plans.activities import list_activities
-from foldersift.plans.listing import UNMATCHED_TOKENS, list_files, unloaded
+from foldersift.plans.listing import UNMATCHED_TOKENS, forget_loads, list_files, unloaded
 from foldersift.plans.refresh import refresh_catalog, refresh_table
 from foldersift.schemas import (
     ACTIVITY,
@@ -70,6 +70,8 @@ def test_only_files_that_no_finished_load_has_had_are_read(spark, warehouse, tmp
     landing.deliver(frame(spark, PAGES, [page(2, [{"id": "b"}])]))
     assert fetches_of_a_load() == [(2,)]
     assert fetches_of_a_load() == []
+    forget_loads(warehouse)
+    assert fetches_of_a_load() == [(1,), (2,)]
 
 
 def test_a_repeated_key_spoils_no_page_whatever_the_session(spark, configure):
