@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # The base of the polynomial hashes: the odd 64-bit integer nearest to 2^64 over the golden ratio.
 BASE = np.uint64(0x9E3779B97F4A7C15)
