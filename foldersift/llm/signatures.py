@@ -23,7 +23,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from foldersift.llm.arrays import CHUNK_BYTES, Ragged, chunks, run_bounds, shingle_sets
 from foldersift.llm.tasks import Batches, map_batches, texts_of
@@ -36,9 +37,9 @@ CLASS_LIMITS = (32, 1024)
 _BYTES_PER_RANGE = 8 << 20
 _MIN_RANGE_BITS = 8
 
-_BLOCKS = "block long, size long, payload binary"
-_TALLY = "block long, range long, keys binary, counts binary"
-_REPLY = "block long, range long, keys binary, octaves binary"
+_BLOCKS = "turn long, size long, payload binary"
+_TALLY = "block int, range int, keys binary, counts binary"
+_REPLY = "block int, range int, keys binary, octaves binary"
 _SIGNATURES = pa.list_(pa.struct([("signature", pa.int64()), ("reach", pa.int64())]))
 _SETS = """row_id long, doc_id long, size long, fingerprint binary, shared array<long>,
     signatures array<struct<signature: long, reach: long>>"""
@@ -59,10 +60,16 @@ def signed_sets(
     rows = texts_of(docs.where("doc_id IS NOT NULL"), "monotonically_increasing_id() AS row_id")
     with scoped_stage(docs.sparkSession) as save:
         packed = map_batches(rows, partial(_pack, block_bytes=block_bytes), _BLOCKS)
-        blocks, seen = measured(packed, save, size="coalesce(sum(size), 0)")
+        blocks, seen = measured(
+            packed.withColumn("task", F.spark_partition_id()),
+            save,
+            size="coalesce(sum(size), 0)",
+            tasks="coalesce(max(task), 0) + 1",
+        )
+        blocks = blocks.selectExpr(f"int(turn * {seen['tasks']} + task) AS block", "payload")
         shift = 32 - max((seen["size"] // _BYTES_PER_RANGE).bit_length(), _MIN_RANGE_BITS)
         tallies = map_batches(blocks, partial(_tally, width=width, shift=shift), _TALLY)
-        replies = tallies.groupBy("range").applyInArrow(_total, _REPLY).groupBy("block")
+        replies = _dealt_by(tallies, "range").applyInArrow(_total, _REPLY)
 
         def sign(block: pa.Table, heard: pa.Table) -> pa.Table:
             members = _unpack(block["payload"][0])
@@ -70,7 +77,8 @@ def signed_sets(
             counts = _look_up(sets.values >> shift, heard)
             return _sign(members, sets, counts, threshold, class_limits)
 
-        return stage(blocks.groupBy("block").cogroup(replies).applyInArrow(sign, _SETS))
+        answered = _dealt_by(blocks, "block").cogroup(_dealt_by(replies, "block"))
+        return stage(answered.applyInArrow(sign, _SETS))
 
 
 def prefix_signatures(
@@ -107,16 +115,20 @@ def prefix_signatures(
             group.append(token)
 
 
+def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
+    """Groups dealt to the tasks in turn. They are few and large, so hashing would be uneven."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def _pack(batches: Batches, block_bytes: int) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for chunk in chunks(batches, block_bytes):
+    for turn, chunk in enumerate(chunks(batches, block_bytes)):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
             writer.write_batch(chunk)
         payload = sink.getvalue().to_pybytes()
-        yield pa.record_batch(
-            {"block": chunk["row_id"][:1], "size": [chunk.nbytes], "payload": [payload]}
-        )
+        yield pa.record_batch({"turn": [turn], "size": [chunk.nbytes], "payload": [payload]})
 
 
 def _unpack(payload: pa.Scalar) -> pa.RecordBatch:
@@ -129,7 +141,7 @@ def _tally(batches: Batches, width: int, shift: int) -> Batches:
         for block, payload in zip(batch["block"], batch["payload"], strict=True):
             shingles = shingle_sets(_unpack(payload)["text"], width).values
             keys, counts = np.unique(shingles >> shift, return_counts=True)
-            ranges = (keys >> 32).astype(np.int64)
+            ranges = (keys >> 32).astype(np.int32)
             bounds = run_bounds(ranges)
             yield pa.record_batch(
                 {
