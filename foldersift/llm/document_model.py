@@ -152,20 +152,26 @@ def _g_statistic(sides: Sequence[str], totals: dict[str, float]) -> Column:
 
 def _fit(inputs: np.ndarray, targets: np.ndarray, default: float) -> tuple[np.ndarray, float]:
     """Ridge-penalised logistic weights by damped Newton steps, and the sample's log odds."""
-    known = ~np.isnan(targets)
-    inputs, targets = inputs[known].astype(float), targets[known]
-    rate = (targets.sum() + default) / (len(targets) + 1)
+    known, targets = ~np.isnan(targets), np.nan_to_num(targets)
+    rate = (targets.sum() + default) / (known.sum() + 1)
     base = np.log(rate / (1 - rate))
 
+    def log_odds(weights: np.ndarray) -> np.ndarray:
+        return base + np.einsum("ij,j->i", inputs, weights)
+
     def loss(weights: np.ndarray) -> float:
-        odds = base + inputs @ weights
-        return np.logaddexp(0, odds).sum() - targets @ odds + _PENALTY / 2 * weights @ weights
+        odds = log_odds(weights)
+        return known @ np.logaddexp(0, odds) - targets @ odds + _PENALTY / 2 * weights @ weights
 
+    # The inputs stay in single precision, and are widened only a few rows at a time.
+    parts = [slice(start, start + 1000) for start in range(0, len(inputs), 1000)]
     weights = np.zeros(inputs.shape[1])
     while True:
-        predicted = 0.5 + 0.5 * np.tanh((base + inputs @ weights) / 2)
-        slope = inputs.T @ (predicted - targets) + _PENALTY * weights
-        curve = (inputs.T * predicted * (1 - predicted)) @ inputs + _PENALTY * np.eye(len(weights))
+        predicted = known * (0.5 + 0.5 * np.tanh(log_odds(weights) / 2))
+        slope = np.einsum("ij,i->j", inputs, predicted - targets) + _PENALTY * weights
+        spread = predicted * (1 - predicted)
+        curve = _PENALTY * np.eye(len(weights))
+        curve += sum((inputs[part].T * spread[part]) @ inputs[part] for part in parts)
         step = np.linalg.solve(curve, slope)
         if not slope @ step > _TOLERANCE * (1 + len(targets)):
             weights[0] += base
