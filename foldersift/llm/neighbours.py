@@ -2,7 +2,7 @@
 
 Each tree is a sorted array of 64-bit strings of random hyperplane signs. A query descends to its
 longest matching prefix. All trees then ascend together, one bit at a time, and every row that
-comes into range is scored exactly.
+comes into range is compared with it.
 
 The rows are dealt by id into shards of bounded size, so copies of one vector spread evenly. Each
 shard has a forest of its own, past which the queries stream in blocks.
@@ -91,6 +91,7 @@ class Forest:
         self.compared = 0
         self._ids, self._vectors, self._search = ids, vectors, search
         self._norms = np.linalg.norm(vectors, axis=1)
+        self._directions = vectors.astype(np.float32) / self._norms.astype(np.float32)[:, None]
         shape = search.trees, vectors.shape[1], HASH_BITS
         self._planes = np.random.default_rng(search.seed).standard_normal(shape, np.float32)
         self._strings = self._hash(vectors)
@@ -128,20 +129,31 @@ class Forest:
                 reached[self._rows[stretches(firsts[depth], ends[depth] - firsts[depth])]] = True
                 rows = np.flatnonzero(reached & unseen)
                 unseen[rows] = False
-                best = self._improved(best, query, rows)
+                self.compared += len(rows)
+                best = self._improved(best, query, self._contenders(best, query, rows))
             if len(best) == self._search.k and self._is_settled(min(best.values()), depth):
                 break
         return best
 
+    def _contenders(
+        self, best: dict[int, float], query: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """The rows that may beat the k-th best, by a quick look in single precision."""
+        if len(best) < self._search.k:
+            return rows
+        direction = (query / math.sqrt(query @ query)).astype(np.float32)
+        rounding = (len(query) + 8) * 2.0**-23
+        return rows[self._directions.take(rows, 0) @ direction >= min(best.values()) - rounding]
+
     def _improved(
         self, best: dict[int, float], query: np.ndarray, rows: np.ndarray
     ) -> dict[int, float]:
-        self.compared += len(rows)
+        if not len(rows):
+            return best
         products = np.einsum("ij,j->i", self._vectors[rows], query)
         scores = products / (self._norms[rows] * np.linalg.norm(query))
-        good = scores >= (min(best.values()) if len(best) == self._search.k else -np.inf)
-        ids = np.append(self._ids[rows[good]], np.fromiter(best, np.int64))
-        scores = np.append(scores[good], list(best.values()))
+        ids = np.append(self._ids[rows], np.fromiter(best, np.int64))
+        scores = np.append(scores, list(best.values()))
         improved: dict[int, float] = {}
         for at in np.lexsort((ids, -scores)):
             improved.setdefault(int(ids[at]), float(scores[at]))
@@ -176,7 +188,8 @@ def _blocks(batches: Batches) -> Iterator[tuple[int, bool, np.ndarray, np.ndarra
         for first, end in pairwise(run_bounds(2 * forests + roles).tolist()):
             for start in range(first, end, _QUERY_BLOCK):
                 block = batch[start : min(start + _QUERY_BLOCK, end)]
-                vectors = block["embedding"].flatten().to_numpy().astype(float).reshape(len(block), -1)
+                components = block["embedding"].flatten().to_numpy()
+                vectors = components.astype(float).reshape(len(block), -1)
                 _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
                 scaled = np.ldexp(vectors, -exponents)
                 yield forests[start], roles[start], block["id"].to_numpy().copy(), scaled
