@@ -21,8 +21,7 @@ KeysOf = Callable[[pa.Array], Ragged]
 MAX_BROADCAST_KEYS = 1_000_000
 
 # A task merges its counts whenever it holds this many, and hands them on if half of them remain.
-_HELD_COUNTS = 2_000_000
-_CHUNK_BYTES = 2 << 20
+_HELD_COUNTS = 1_000_000
 
 _TEXT_KEY = ["doc_id", "version", "training"]
 
@@ -30,11 +29,14 @@ _TEXT_KEY = ["doc_id", "version", "training"]
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """``(key, seen, trained)``: each key's count in all texts, and in those marked ``training``."""
     tally = partial(_tally, keys_of=keys_of)
-    counts = map_batches(texts.select("text", "training"), tally, "key long, seen long, trained long")
+    rows = texts.select("text", "training")
+    counts = map_batches(rows, tally, "key long, seen long, trained long")
     return counts.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
 
 
-def sum_scores(texts: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcast: int) -> DataFrame:
+def sum_scores(
+    texts: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcast: int
+) -> DataFrame:
     """``(doc_id, version, training, n_keys, n_known, score)`` for each distinct row of ``texts``.
 
     ``table`` has ``(key, seen, trained, score)`` for every key of the texts. At most
@@ -45,7 +47,8 @@ def sum_scores(texts: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcas
     head = table.where(frequent).select("key", F.col("trained") > 0, "score").toArrow()
     keys, known, scores = (column.to_numpy() for column in head.columns)
     lookup = pd.Index(keys), np.append(known, False), np.append(scores, 0.0)
-    settle = partial(_settle, keys_of=keys_of, head=texts.sparkSession.sparkContext.broadcast(lookup))
+    shared = texts.sparkSession.sparkContext.broadcast(lookup)
+    settle = partial(_settle, keys_of=keys_of, head=shared)
     schema = """doc_id long, training boolean, version long, n_keys long, n_known long,
         score double, rare array<long>"""
     rows = texts.select("doc_id", "training", F.xxhash64("text").alias("version"), "text")
@@ -86,12 +89,12 @@ def _tally(batches: Batches, keys_of: KeysOf) -> Batches:
 def _merged(counts: list[pa.Table]) -> pa.Table:
     groups = pa.concat_tables(counts).group_by("key", use_threads=False)
     sums = groups.aggregate([("seen", "sum"), ("trained", "sum")])
-    return sums.select(["key", "seen_sum", "trained_sum"]).rename_columns(["key", "seen", "trained"])
+    return sums.select(["key", "seen_sum", "trained_sum"]).rename_columns(counts[0].column_names)
 
 
 def _settle(batches: Batches, keys_of: KeysOf, head: Broadcast) -> Batches:
     index, known, scores = head.value
-    for chunk in chunks(batches, _CHUNK_BYTES):
+    for chunk in chunks(batches):
         keys = keys_of(chunk["text"])
         found = index.get_indexer(keys.values)
         yield pa.record_batch(
