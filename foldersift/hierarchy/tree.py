@@ -89,6 +89,9 @@ class FolderTree:
         ends = self.trunk.groupBy(F.col("id").alias("parent_id")).agg(
             F.count("*").alias("paths"), F.max(F.size("ids")).alias("depth")
         )
+        extremes = ends.agg(*(F.zeroifnull(F.max(name)) for name in ("depth", "paths")))
+        if limits.allow_one_more_step(*extremes.first()):
+            return self
         childless = self.nodes.select("id").join(distinct_parents(self.parents), "id", "left_anti")
         steps = with_parent_ids(childless, self.parents).groupBy("parent_id").count()
         beyond = steps.join(ends, "parent_id", "left").selectExpr(

@@ -42,6 +42,11 @@ class PathLimits:
             return _PATHS_ALWAYS_ALLOWED + _PATHS_ALLOWED_PER_EDGE * step_count
         return self.max_paths
 
+    def allow_one_more_step(self, depth: int, fan_in: int) -> bool:
+        """Whether paths, at most ``fan_in`` to a node, can surely be extended along any edges."""
+        few = self.max_paths is None and fan_in <= _PATHS_ALLOWED_PER_EDGE
+        return few and depth < self.max_depth
+
     def check(self, depth: int, path_count: float, step_count: int) -> None:
         """Fail if a limit is passed, in a graph of ``step_count`` edges and top nodes."""
         if depth > self.max_depth:
