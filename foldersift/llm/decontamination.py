@@ -2,30 +2,30 @@
 
 Documents are joined to items on seeds, the hashes of a few consecutive words. Tiles can only lie
 where seeds do, so a pair is tiled only if its seeds cover enough of the item, and only on the
-seeded stretches of the document. The benchmark goes to the corpus, in shards of bounded size. If
-one shard holds it all, as is usual, the corpus is read once and not shuffled.
+seeded stretches of the document. A benchmark of the usual size is broadcast, so that the corpus is
+read once and not shuffled. A larger one stays distributed and meets the corpus in a shuffle.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.llm import arrays
 from foldersift.llm.arrays import Ragged
-from foldersift.llm.tasks import share_library
+from foldersift.llm.seeds import seed_starts, seeded_pairs, words_of
+from foldersift.llm.tasks import Batches, map_batches, share_library
 from foldersift.llm.tiling import Tile, tile
-from foldersift.operators.joins import skew_join, stack
+from foldersift.operators.joins import skew_join
 from foldersift.operators.ordered import running
-from foldersift.sources.scratch import measured
+from foldersift.sources.scratch import measured, stage
 
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 _LEAKS = f"array<struct<item_id: long, coverage: double, tiles: {_TILES}>>"
@@ -34,9 +34,7 @@ _LEAK_TYPE = pa.struct(
     [("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(_TILE_TYPE))]
 )
 
-_AT_PUNCTUATION = arrays.folding(string.whitespace + string.punctuation)
-# The Latin-1, general and CJK blocks of punctuation and spaces.
-_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
 
 def find_leaks(
@@ -50,8 +48,8 @@ def find_leaks(
 
     Each leak has the ``item_id``, the covered share of the item's words, and the tiles, in word
     positions. A tile has at least ``min_match`` words; case and punctuation are ignored.
-    ``benchmark`` has ``item_id`` and ``text``. It is indexed in shards of ``shard_bytes`` plus one
-    item, of which a task holds one at a time.
+    ``benchmark`` has ``item_id`` and ``text``. No process holds more of it than a shard, which is
+    ``shard_bytes`` plus one item. That size changes the plan, and never the result.
 
     Null and empty texts leak nothing, and items shorter than one tile match nothing. Every row
     stands alone, so repeated rows and null ids stay as they are; a repeated item counts once. A
@@ -60,27 +58,15 @@ def find_leaks(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     share_library(docs.sparkSession)
-    first, *others = (
-        _scan(shard, min_coverage) for shard in _broadcast_shards(benchmark, min_match, shard_bytes)
-    )
-    if not others:
-        return docs.withColumn("leaks", F.sort_array(first))
-
-    digest = F.md5("text").alias("digest")
-    further = (
-        stack(docs.select(digest, F.explode(leaks).alias("leak")) for leaks in others)
-        .groupBy("digest")
-        .agg(F.collect_set("leak").alias("further"))
-    )
-    scanned = docs.select(F.struct("*").alias("row"), digest, first.alias("leaks"))
-    leaks = F.expr("sort_array(concat(leaks, coalesce(further, array())))")
-    joined = skew_join(scanned, further, "digest", "left")
-    return joined.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
-
+    items, n_shards = _in_shards(benchmark, shard_bytes)
+    if n_shards == 1:
+        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex.of(items.toArrow(), min_match))
+        return docs.withColumn("leaks", F.sort_array(_scan(index, min_coverage)))
 
-def words_of(texts: pa.Array) -> Ragged:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    return arrays.word_hashes(plain, _AT_PUNCTUATION)
+    keyed = docs.selectExpr(f"sha2({_TEXT}, 256) AS digest", f"{_TEXT} AS text", "struct(*) AS row")
+    found = _leaks_by_join(keyed.drop("row"), items, min_match, min_coverage)
+    row = F.col("row").withField("leaks", F.expr("sort_array(coalesce(leaks, array()))"))
+    return skew_join(keyed, found, "digest", "left").select(row.alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -96,7 +82,7 @@ class _SeedIndex:
     @classmethod
     def of(cls, items: pa.Table, width: int) -> "_SeedIndex":
         words = words_of(items["text"])
-        starts = arrays.stretches(words.bounds[:-1], np.maximum(words.sizes - width + 1, 0))
+        starts = seed_starts(words, width).values
         hashes = arrays.window_hashes(words.values, width)[starts]
         order = np.argsort(hashes)
         bounds = arrays.run_bounds(hashes[order])
@@ -139,28 +125,53 @@ class _SeedIndex:
         return sorted(each._replace(doc_start=int(kept[each.doc_start])) for each in tiles)
 
 
-def _broadcast_shards(benchmark: DataFrame, width: int, shard_bytes: int) -> Iterator[Broadcast]:
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
+def _in_shards(benchmark: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct items with their ``shard``, keyed by the bytes of text up to their end."""
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{_TEXT} AS text")
     size = F.octet_length("text")
-    filled = running(items.where(size > 0).distinct(), [], ["item_id", "text"], {"filled": size})
+    keyed = running(items.where(size > 0).distinct(), [], ["item_id", "text"], {"item_key": size})
     items, seen = measured(
-        filled.withColumn("shard", F.floor((F.col("filled") - size) / shard_bytes)),
+        keyed.withColumn("shard", F.floor((F.col("item_key") - size) / shard_bytes)),
         shards="coalesce(max(shard), 0) + 1",
     )
-    for shard in range(seen["shards"]):
-        index = _SeedIndex.of(items.where(F.col("shard") == shard).toArrow(), width)
-        yield benchmark.sparkSession.sparkContext.broadcast(index)
+    return items, seen["shards"]
+
+
+def _leaks_by_join(docs: DataFrame, items: DataFrame, width: int, min_coverage: float) -> DataFrame:
+    """``(digest, leaks)``. Copies count as one text, which meets its items a shard at a time."""
+    distinct = docs.dropDuplicates(["digest"])
+    texts = stage(distinct.withColumn("text_key", F.monotonically_increasing_id()))
+    suspected = (
+        skew_join(seeded_pairs(texts, items, width, min_coverage), items, "item_key")
+        .groupBy("text_key", "shard")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+    cases = skew_join(suspected, texts, "text_key").select("digest", "text", "items")
+    tile_cases = partial(_tile_cases, width=width, min_coverage=min_coverage)
+    tiled = map_batches(cases, tile_cases, f"digest string, leaks {_LEAKS}")
+    return tiled.groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+
+
+def _tile_cases(batches: Batches, width: int, min_coverage: float) -> Batches:
+    for chunk in arrays.chunks(batches):
+        found = []
+        for row, items in enumerate(chunk["items"]):
+            index = _SeedIndex.of(pa.Table.from_struct_array(items.values), width)
+            words = words_of(chunk["text"].slice(row, 1))
+            found.append([leak for _, leak in index.leaks(words, min_coverage)])
+        leaks = pa.array(found, pa.list_(_LEAK_TYPE))
+        yield pa.record_batch({"digest": chunk["digest"], "leaks": leaks})
 
 
-def _scan(shard: Broadcast, min_coverage: float) -> Column:
+def _scan(index: Broadcast, min_coverage: float) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
         found = []
         for chunk in arrays.chunks([pa.record_batch({"text": texts})]):
             by_row = [[] for _ in range(len(chunk))]
-            for row, leak in shard.value.leaks(words_of(chunk["text"]), min_coverage):
+            for row, leak in index.value.leaks(words_of(chunk["text"]), min_coverage):
                 by_row[row].append(leak)
             found += by_row
         return pa.array(found, pa.list_(_LEAK_TYPE))
 
-    return leaks(F.expr("make_valid_utf8(coalesce(string(text), ''))"))
+    return leaks(F.expr(_TEXT))

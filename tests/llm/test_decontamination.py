@@ -5,6 +5,7 @@ import pytest
 
 from foldersift.llm.decontamination import find_leaks
 from foldersift.llm.queries import benchmark_leaks
+from foldersift.llm.seeds import seeded_pairs, telling_seeds
 from foldersift.llm.tiling import tile
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, table_rows
 from tests.support.tables import rows_of, tuples
@@ -56,7 +57,8 @@ def test_leaks_equal_those_of_tiling_every_pair(spark, shard_bytes):
     assert rows_of(found.selectExpr("doc_id", "inline(leaks)")) == wanted
 
 
-def test_reordered_and_restyled_passages_are_caught_among_odd_rows(spark):
+@pytest.mark.parametrize("shard_bytes", [5, 1 << 20])
+def test_reordered_and_restyled_passages_are_caught_among_odd_rows(spark, shard_bytes):
     first, second, third = (f"é{prose(n, 8)}" for n in range(3))
     rows = [
         (1, f"{third}. {LONG_TEXT}\n“{first.upper()}”, and then {second}!"),
@@ -64,12 +66,34 @@ def test_reordered_and_restyled_passages_are_caught_among_odd_rows(spark):
     ]
     items = [(5, f"{first} {second} {third}")] * 2 + [(6, None), (7, ""), (None, "twice over")]
     docs = documents(spark, [*ODD_ROWS, *rows])
-    found = find_leaks(docs.selectExpr("*", "7 AS leaks"), tuples(spark, ITEMS, items))
+    benchmark = tuples(spark, ITEMS, items)
+    found = find_leaks(docs.selectExpr("*", "7 AS leaks"), benchmark, shard_bytes=shard_bytes)
     assert rows_of(found.drop("leaks")) == rows_of(docs)
     leaks = rows_of(found.selectExpr("doc_id", "inline(leaks)"))
     assert leaks == [(1, 5, 1.0, [(0, 60_008, 8), (8, 60_018, 8), (16, 0, 8)])]
 
 
+def test_a_benchmark_of_several_shards_is_never_collected(spark, monkeypatch):
+    items = tuples(spark, ITEMS, [(n, prose(n, 20)) for n in range(30)])
+    docs = documents(spark, [(1, " ".join(prose(n, 20) for n in range(30))), (2, prose(7, 20))])
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: pytest.fail("collected"))
+    found = find_leaks(docs, items, shard_bytes=500)
+    assert rows_of(found.select("doc_id", "leaks.item_id")) == [(1, [*range(30)]), (2, [7])]
+    assert find_leaks(documents(spark, []), items, shard_bytes=500).collect() == []
+
+
+def test_an_instruction_that_all_items_share_joins_nothing_and_still_counts(spark):
+    instruction = prose("instruction", 12)
+    rows = [(n, f"{instruction} q{n} {prose(n, 19)}") for n in range(50)]
+    items = tuples(spark, "item_key bigint, text string", rows)
+    per_seed = telling_seeds(items, 5, 0.5).groupBy("seed", "granted").count()
+    assert set(rows_of(per_seed, "granted", "count")) == {(12, 1)}
+
+    rows = [(1, instruction), (2, f"{prose(7, 5)} and {instruction}")]
+    texts = tuples(spark, "text_key bigint, text string", rows)
+    assert rows_of(seeded_pairs(texts, items, 5, 0.5)) == [(2, 7)]
+
+
 def test_either_table_may_be_empty(spark):
     found = find_leaks(documents(spark, [(1, "a b c d e")]), tuples(spark, ITEMS, []))
     assert rows_of(found, "leaks") == [([],)]
