@@ -1,29 +1,21 @@
 """Choosing the text slots of a wrapper that hold the article."""
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import xxhash
 
-from foldersift.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, TEXT, Block
+from foldersift.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, TEXT, Block, names_furniture
 from foldersift.llm.wrappers import Node
 
-# Tags, and words in class names, ids and roles, that announce a page's furniture.
+# Tags that announce a page's furniture.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright footer header hidden masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    search share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
 
 # A text belongs to the template once it was the same on this many different pages.
 WITNESSES = 4
 
 _PROSE_TAGS = HEADING_TAGS | {TEXT, "p", "pre", "blockquote"}
 _HEADLINE = ("article", "h1")
-_STATE_CLASS = re.compile(r" (?:has|with|no|is|category|tag)-\S+")
 
 
 class Slot(NamedTuple):
@@ -33,6 +25,7 @@ class Slot(NamedTuple):
     link_chars: int
     literal: int | None
     pages: Sequence[int]
+    n_pages: int = 1
 
     @classmethod
     def of(cls, blocks: Sequence[Block], page: int) -> "Slot":
@@ -43,7 +36,8 @@ class Slot(NamedTuple):
     def __add__(self, other: "Slot") -> "Slot":
         literal = self.literal if self.literal == other.literal else None
         pages = [] if literal is None else sorted({*self.pages, *other.pages})[:WITNESSES]
-        return Slot(self.chars + other.chars, self.link_chars + other.link_chars, literal, pages)
+        sizes = self.chars + other.chars, self.link_chars + other.link_chars
+        return Slot(*sizes, literal, pages, self.n_pages + other.n_pages)
 
     @property
     def is_fixed(self) -> bool:
@@ -56,14 +50,15 @@ def mark_article(wrapper: Node) -> Node:
     From the top, follow the container with most of the text that varies between pages, down to an
     ``article`` or to where that text spreads out. All below counts, but for furniture, lists of
     links, texts of the template and threads after the last paragraph; so do headlines that were
-    passed on the way.
+    passed on the way, and the lead and further parts of the body that follow one.
     """
     core = _core_of(wrapper)
     if core is None:
         varies = any(not slot.is_fixed for slot in _slots(wrapper))
         return _mark_region(wrapper, keep_fixed=not varies)
+    parts = {core, *_further_parts(wrapper.children, core)}
     children = (
-        mark_article(child) if at == core else _mark_headlines(child, at < core)
+        mark_article(child) if at in parts else _mark_headlines(child, at < core)
         for at, child in enumerate(wrapper.children)
     )
     return wrapper._replace(children=tuple(children))
@@ -77,13 +72,37 @@ def _core_of(node: Node) -> int | None:
     if node.tag == "article" or not any(weights):
         return None
     declared = [at for at, pair in enumerate(pairs) if _is_declared(*pair, weights)]
-    core = max(declared or range(len(weights)), key=weights.__getitem__)
+    headed = [at for at in declared if _has_headline(node.children[at])]
+    core = max(headed or declared or range(len(weights)), key=weights.__getitem__)
     dominant = weights[core] > sum(weights) / 2 and prose < sum(weights) / 10
     child = node.children[core]
     is_container = not child.repeats and child.tag not in FLOW_TAGS
     return core if is_container and (declared or dominant) else None
 
 
+def _further_parts(siblings: Sequence[Node], core: int) -> list[int]:
+    """Below a headline: a lead before the body, and the body's continuations in like containers."""
+    body = siblings[core]
+    headlines = [at for at in range(core) if siblings[at].tag == "h1"]
+    if not headlines or not _has_headline(siblings[headlines[-1]]) or _has_headline(body):
+        return []
+    is_named = " " in body.label or body.tag == "section"
+
+    def belongs(at: int) -> bool:
+        tags = {child.tag for child in siblings[at].children}
+        if not tags <= FLOW_TAGS or not (weight := _weight(siblings[at])):
+            return False
+        is_lead = at < core and "p" in tags and weight > _weight(body) / 10
+        return is_lead or (is_named and siblings[at].label == body.label)
+
+    return list(filter(belongs, range(headlines[-1] + 1, len(siblings))))
+
+
+def _has_headline(node: Node) -> bool:
+    headings = (each for each in node.walk() if each.tag == "h1")
+    return any(not slot.is_fixed for heading in headings for slot in _slots(heading))
+
+
 def _is_declared(node: Node, weight: float, among: Sequence[float]) -> bool:
     """Whether markup calls this the article, and it holds a fair part of the text."""
     tags = {each.tag for each in node.walk()}
@@ -104,8 +123,7 @@ def _weight(node: Node) -> float:
 
 def _is_furniture(node: Node) -> bool:
     """A class name or a form may also wrap the whole page, and then it says nothing."""
-    names = re.findall("[a-z]+", _STATE_CLASS.sub("", node.label))[1:]
-    if node.tag not in FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(names):
+    if node.tag not in FURNITURE_TAGS and not names_furniture(node.label):
         return False
     tags = {each.tag for each in node.walk()}
     runs_on = any(each.tag == "p" and each.repeats for each in node.walk())
@@ -132,6 +150,7 @@ def _mark_region(node: Node, keep_fixed: bool) -> Node:
     if node.label == TEXT:
         return node._replace(content=keep_fixed or not node.content.is_fixed)
     paragraphs = [at for at, each in enumerate(node.children) if each.tag == "p" and each.repeats]
+    n_pages = max((slot.n_pages for slot in _slots(node)), default=0)
     children = []
     for at, child in enumerate(node.children):
         trails = bool(paragraphs) and at > paragraphs[-1] and _is_thread(child)
@@ -141,7 +160,10 @@ def _mark_region(node: Node, keep_fixed: bool) -> Node:
             inside = node.tag != "html" and "header" in child.label
             children.append(_mark_headlines(child, inside, even_in_furniture=True))
         else:
-            children.append(_mark_region(child, keep_fixed or (node.tag, child.tag) == _HEADLINE))
+            # Plain running text that few pages have is fixed only because they are copies.
+            copied = child.label in FLOW_TAGS and all(2 * slot.n_pages < n_pages for slot in slots)
+            is_headline = (node.tag, child.tag) == _HEADLINE
+            children.append(_mark_region(child, keep_fixed or copied or is_headline))
     return node._replace(children=tuple(children))
 
 

@@ -19,6 +19,17 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that running text is made of, in any number and order.
 FLOW_TAGS = HEADING_TAGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
 
+# Words in class names, ids and roles that announce a page's furniture.
+FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer header hidden masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    search share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+)
+
+# Inline elements that may also stand between blocks, as furniture.
+_BOX_TAGS = frozenset("a ins label small span".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -46,6 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _SERIAL = re.compile(r"[-_]\d+|\d{3,}")
+_STATE_CLASS = re.compile(r" (?:has|with|no|is|category|tag)-\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -77,6 +89,11 @@ def tag_of(label: str) -> str:
     return label.partition(" ")[0]
 
 
+@lru_cache(maxsize=4096)
+def names_furniture(label: str) -> bool:
+    return not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _STATE_CLASS.sub("", label))[1:])
+
+
 def read_page(source: str) -> Page:
     """Character references are decoded, white space is collapsed and empty elements are dropped."""
     reader = _Reader()
@@ -124,7 +141,7 @@ class _Reader:
             self._link_chars += len(self._pieces[-1].strip())
 
     def tag(self, tag: str, attributes: str, closing: bool) -> None:
-        if tag in INLINE_TAGS:
+        if tag in INLINE_TAGS and not (tag in _BOX_TAGS and self._is_box(tag, attributes, closing)):
             if tag == "a":
                 self._in_link = not closing and "href" in attributes.lower()
             return
@@ -144,6 +161,14 @@ class _Reader:
         root = self._open[0]
         return Page(Shape(root.label, tuple(root.children)), root.slots)
 
+    def _is_box(self, tag: str, attributes: str, closing: bool) -> bool:
+        """Whether an inline tag opens or closes furniture that stands outside any running text."""
+        if closing:
+            return self._open[-1].tag == tag
+        if self._open[-1].tag in FLOW_TAGS or not names_furniture(_label(tag, attributes)):
+            return False
+        return not any(piece.strip() for piece in reversed(self._pieces))
+
     def _close(self, tag: str) -> None:
         self._in_link = False
         for depth in range(len(self._open) - 1, 0, -1):

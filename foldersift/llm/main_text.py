@@ -1,4 +1,4 @@
-"""Extracting the main text of web pages with one wrapper per host, inferred from all its pages."""
+"""Extracting the main text of web pages with wrappers, one for each template of each host."""
 
 import json
 from collections import defaultdict
@@ -9,12 +9,13 @@ from operator import add, itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.llm import wrappers
 from foldersift.llm.article_slots import Slot, mark_article
-from foldersift.llm.html_tokens import Shape, read_page
+from foldersift.llm.html_tokens import Page, Shape, read_page
 from foldersift.llm.tasks import Batches, map_batches
 from foldersift.llm.wrappers import Node
 from foldersift.operators.joins import skew_join
@@ -27,29 +28,34 @@ MAX_WRAPPER_NODES = 5000
 
 _HOST = r"lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)'))"
 
-# A host's partial wrappers are aligned in this many groups before they meet in one task.
+# A template's partial wrappers are aligned in this many groups before they meet in one task.
 _FAN_IN = 64
 _HELD_SHAPES = 2000
 _ROWS_PER_BATCH = 500
 
+_TEMPLATE = ["host", "template"]
+_WRAPPERS = "host string, template string, wrapper string"
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper, pattern)``: each host's expression with its article marked, and as text.
+    """``(host, template, wrapper, pattern)``: each expression with its article marked, and as text.
 
-    Every task folds its own pages first, so a hot host sends one wrapper per task.
+    A union-free expression can't choose between layouts, so a host's pages are first parted by
+    where their headline lies. Every task folds its own pages, so a hot host sends one wrapper per
+    template and task.
     """
     hosted = _with_hosts(pages).where("host != ''").select("host", "html")
-    partial_wrappers = map_batches(hosted, _wrap_pages, "host string, wrapper string")
-    salted = partial_wrappers.repartition("host", F.pmod(F.hash("wrapper"), F.lit(_FAN_IN)))
+    salt = F.pmod(F.hash("wrapper"), F.lit(_FAN_IN))
+    salted = map_batches(hosted, _wrap_pages, _WRAPPERS).repartition(*_TEMPLATE, salt)
     fewer = map_batches(
-        salted.sortWithinPartitions("host", "wrapper"),
-        partial(_align_by_host, final=False),
-        "host string, wrapper string",
+        salted.sortWithinPartitions(*_TEMPLATE, "wrapper"),
+        partial(_align_by_template, final=False),
+        _WRAPPERS,
     )
     return map_batches(
-        fewer.repartition("host").sortWithinPartitions("host", "wrapper"),
-        partial(_align_by_host, final=True),
-        "host string, wrapper string, pattern string",
+        fewer.repartition(*_TEMPLATE).sortWithinPartitions(*_TEMPLATE, "wrapper"),
+        partial(_align_by_template, final=True),
+        f"{_WRAPPERS}, pattern string",
     )
 
 
@@ -59,8 +65,8 @@ def extract_main_text(
     """``(page_id, url, text)``: the blocks of each page's article, in order, one to a line.
 
     The wrappers are broadcast if they take at most ``max_broadcast_bytes``, and joined otherwise.
-    A page is read with a wrapper inferred from itself alone if it has no host, if its host has no
-    common template, or if the host's wrapper finds no article in it.
+    A page is read with a wrapper inferred from itself alone if it has no host, if the pages like
+    it have no common template, or if their wrapper finds no article in it.
 
     Null or empty ``html``, or a page of furniture only, gives an empty text. Every row gets a
     result, also a repeated one or one with a null id or URL. Other columns are ignored, and an
@@ -69,17 +75,26 @@ def extract_main_text(
     known, seen = measured(
         infer_wrappers(pages).drop("pattern"),
         stage,
-        size="coalesce(sum(octet_length(host) + octet_length(wrapper)), 0)",
+        size="coalesce(sum(octet_length(concat(host, template, wrapper))), 0)",
     )
+    hosted, sent = _with_hosts(pages), {}
     if seen["size"] <= max_broadcast_bytes:
-        known = F.broadcast(known)
-    wrapped = skew_join(_with_hosts(pages), known, "host", "left")
-    result = wrapped.selectExpr("page_id", "url", "html AS text").schema
-    return map_batches(wrapped.drop("host"), _extract, result.toDDL())
+        sent = {(host, template): wrapper for host, template, wrapper in known.collect()}
+        rows = hosted.withColumn("wrapper", F.lit(""))
+    else:
+        rows = skew_join(hosted.withColumn("template", _templates()), known, _TEMPLATE, "left")
+    extract = partial(_extract, sent=pages.sparkSession.sparkContext.broadcast(sent))
+    result = hosted.selectExpr("page_id", "url", "html AS text").schema
+    return map_batches(rows, extract, result.toDDL())
 
 
 def article_text(html: str, wrapper: str | None = None) -> str:
-    shape, slots = read_page(html)
+    """The article of one page, by the given wrapper or else by one of its own."""
+    return _article(read_page(html), wrapper)
+
+
+def _article(page: Page, wrapper: str | None) -> str:
+    shape, slots = page
     numbers = wrapper and _article_numbers(wrapper, shape)
     if not numbers:
         numbers = _marked(mark_article(_filled(shape, _measure(shape, slots, 0))), shape)
@@ -109,6 +124,19 @@ def _expression(shape: Shape) -> tuple[Node, list[tuple[int, ...]]]:
     return expression, [node.content for node in expression.walk() if node.content]
 
 
+@lru_cache(maxsize=256)
+def _template(shape: Shape) -> str:
+    return wrappers.template_of(_expression(shape)[0])
+
+
+def _templates() -> Column:
+    @F.arrow_udf("string")
+    def templates(sources: pa.Array) -> pa.Array:
+        return pa.array([_template(read_page(html.as_py()).shape) for html in sources], pa.string())
+
+    return templates("html")
+
+
 def _measure(shape: Shape, slots: list, page: int) -> list[Slot]:
     groups = _expression(shape)[1]
     return [Slot.of([block for n in numbers for block in slots[n]], page) for numbers in groups]
@@ -145,11 +173,15 @@ def _wrap_pages(batches: Batches) -> Batches:
 
 
 def _wrap_shapes(held: dict[tuple[str, Shape], list[Slot]]) -> pa.RecordBatch:
-    by_host = defaultdict(list)
+    alike = defaultdict(list)
     for (host, shape), measures in held.items():
-        by_host[host].append(_filled(shape, measures))
-    aligned = [_written(_common(expressions)) for expressions in by_host.values()]
-    return pa.record_batch({"host": list(by_host), "wrapper": aligned})
+        alike[host, _template(shape)].append(_filled(shape, measures))
+    return pa.RecordBatch.from_pylist(
+        [
+            {"host": host, "template": template, "wrapper": _written(_common(expressions))}
+            for (host, template), expressions in alike.items()
+        ]
+    )
 
 
 def _common(expressions: Iterable[Node | None]) -> Node | None:
@@ -172,15 +204,16 @@ def _read(text: str) -> Node | None:
     return wrappers.from_json(text).with_contents(Slot._make) if text else None
 
 
-def _align_by_host(batches: Batches, final: bool) -> Batches:
+def _align_by_template(batches: Batches, final: bool) -> Batches:
     done = []
-    for host, rows in groupby(_rows(batches, "host", "wrapper"), key=itemgetter(0)):
-        wrapper = _common(_read(text) for _, text in rows)
+    for (host, template), rows in groupby(_rows(batches, *_TEMPLATE, "wrapper"), itemgetter(0, 1)):
+        key = {"host": host, "template": template}
+        wrapper = _common(_read(text) for *_, text in rows)
         if not final:
-            done.append({"host": host, "wrapper": _written(wrapper)})
+            done.append(key | {"wrapper": _written(wrapper)})
         elif wrapper:
             marked = _written(mark_article(wrapper))
-            done.append({"host": host, "wrapper": marked, "pattern": wrappers.pattern(wrapper)})
+            done.append(key | {"wrapper": marked, "pattern": wrappers.pattern(wrapper)})
         if len(done) == _ROWS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(done)
             done = []
@@ -188,7 +221,11 @@ def _align_by_host(batches: Batches, final: bool) -> Batches:
         yield pa.RecordBatch.from_pylist(done)
 
 
-def _extract(batches: Batches) -> Batches:
+def _extract(batches: Batches, sent: Broadcast) -> Batches:
+    """A page's wrapper comes in its row, or else among those ``sent`` to every task."""
     for batch in _small(batches):
-        texts = [article_text(*row) for row in _rows([batch], "html", "wrapper")]
+        texts = []
+        for host, html, joined in _rows([batch], "host", "html", "wrapper"):
+            page = read_page(html)
+            texts.append(_article(page, joined or sent.value.get((host, _template(page.shape)))))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -8,6 +8,7 @@ a host can be folded together in any grouping.
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
@@ -15,12 +16,13 @@ from itertools import groupby
 from operator import attrgetter
 from typing import Any, NamedTuple
 
-from foldersift.llm.html_tokens import FLOW_TAGS, TEXT, Shape, tag_of
+from foldersift.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, TEXT, Shape, tag_of
 
 # So many siblings are a list, not a layout: like ones repeat even without a mismatch.
 _CROWD = 16
 
 _SUFFIXES = re.compile(r"[-_0-9]\S*")
+_SLUGS = re.compile(r"[-_]\S*")
 
 
 class Node(NamedTuple):
@@ -90,6 +92,17 @@ def match(wrapper: Node, page: Node) -> Iterator[tuple[Any, Any]]:
             yield from match(known, part)
 
 
+def template_of(page: Node) -> str:
+    """What tells the templates of a host apart: the way down to the page's headline.
+
+    That is its last ``h1``, or else its first heading of the highest rank.
+    """
+    ways = list(_ways_to_headings(page))
+    tag = min((tag for tag, _ in ways), default=None)
+    highest = [way for each, way in ways if each == tag] or [""]
+    return highest[-1 if tag == "h1" else 0]
+
+
 def pattern(node: Node) -> str:
     """The expression written out, such as ``<ul>(<li>#text</li>)+</ul>``."""
     parts = []
@@ -107,6 +120,17 @@ def from_json(text: str) -> Node:
     return build(*json.loads(text))
 
 
+def _ways_to_headings(node: Node, way: str = "") -> Iterator[tuple[str, str]]:
+    namesakes = Counter()
+    for child in node.children:
+        if child.tag in HEADING_TAGS:
+            yield child.tag, way
+        elif child.children:
+            name = ".".join(dict.fromkeys(_SLUGS.sub("", child.label).split()))
+            namesakes[name] += 1
+            yield from _ways_to_headings(child, f"{way}/{name}[{namesakes[name]}]")
+
+
 def _kind(node: Node, depth: int = 2) -> Hashable:
     """What like nodes share: their label and, for containers, the kinds of their children."""
     if not depth or node.tag in FLOW_TAGS:

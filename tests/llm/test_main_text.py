@@ -38,6 +38,12 @@ LAYOUTS = {
         </div><div class="y2">{menu}</div></div>""",
     "tabular": """<table><tr><td>The Site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}
         <tr><td>All rights are reserved by the site.</table>""",
+    "split": """<div id="top">{menu}</div><div id="c"><h1>{title}</h1><div class="t">{first}</div>
+        <div class="ad">{other}</div><div class="t">{rest}</div></div><div>{other}</div>""",
+    "led": """<nav>{menu}</nav><div class="piece"><h1>{title}</h1><div class="v1">{first}</div>
+        <div class="v2">{rest}</div></div><footer>{other}</footer>""",
+    "boxed": """<nav>{menu}</nav><article><h1>{title}</h1>{first}<span class="ad">{other}</span>
+        <a class="share" href="/">Share <b>{other}</b></a>{rest}</article>""",
 }
 
 
@@ -50,9 +56,12 @@ def made_up_page(layout, number):
     title, blocks = text(5), [text(dice.randint(15, 60)) for _ in range(dice.randint(2, 7))]
     forms = ["<p>{}</p>", "<p>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
     comment = '<div class="k"><div class="w">{}</div><p>{}</p></div>'
+    first, rest = f"<p>{blocks[0]}</p>", "".join(dice.choice(forms).format(b) for b in blocks[1:])
     page = LAYOUTS[layout].format(
         title=title,
-        body=f"<p>{blocks[0]}</p>" + "".join(dice.choice(forms).format(b) for b in blocks[1:]),
+        first=first,
+        rest=rest,
+        body=first + rest,
         menu="<ul>" + f'<li><a href="/">{text(2)}</a>' * dice.randint(2, 6) + "</ul>",
         notice=dice.choice(["", "<div><p>We keep a record of your visits.</p></div>"]),
         comments="".join(comment.format(text(2), text(50)) for _ in range(dice.randrange(7))),
@@ -99,6 +108,24 @@ def test_articles_are_found_in_layouts_with_and_without_telling_names(spark, max
     assert rows_of(found, "page_id", "text") == [(n, text) for n, (*_, text) in enumerate(made)]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+def test_a_host_with_several_templates_gets_a_wrapper_for_each(spark, max_broadcast_bytes):
+    made = [made_up_page(name, n) for name in LAYOUTS for n in range(25)]
+    rows = [(n, f"https://one.example/{n}", page) for n, (page, _) in enumerate(made)]
+    found = extract_main_text(tuples(spark, PAGES, rows).repartition(4), max_broadcast_bytes)
+    assert rows_of(found, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(made)]
+
+
+def test_a_block_that_only_copies_of_one_article_have_is_no_part_of_the_template(spark):
+    page, text = made_up_page("crowded", 99)
+    page, text = page.replace("</h1>", "</h1><pre>code</pre>"), text.replace("\n", "\ncode\n", 1)
+    made = [made_up_page("crowded", n) for n in range(15)]
+    made += [(f"<!--{n}-->{page}", text) for n in range(6)]
+    rows = [(n, "//a.example", page) for n, (page, _) in enumerate(made)]
+    found = rows_of(extract_main_text(tuples(spark, PAGES, rows)), "page_id", "text")
+    assert found == [(n, text) for n, (_, text) in enumerate(made)]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -107,6 +134,7 @@ def test_articles_are_found_in_layouts_with_and_without_telling_names(spark, max
         ("<title>no</title><style>p{}</style>bare text", "bare text"),
         ("<p>seen<p hidden>no<p style='display: none'>no", "seen"),
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
+        ('<pre><span class="comment"># kept</span> too</pre><a class="ad">no</a>', "# kept too"),
         ("<form><h1>title</h1><p>text</p></form>", "title\ntext"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>x</div>" * 5000, "\n".join("x" * 5000)),
