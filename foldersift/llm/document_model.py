@@ -1,6 +1,7 @@
 """A logistic classifier of documents by their shape and by their telling words and stems."""
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -33,6 +34,8 @@ STEM_BYTES = 4
 
 # The G statistic that one in a million words reaches by chance.
 _SIGNIFICANT = 24.0
+# A word speaks against a text only beyond this multiple of its rate in ordinary texts.
+_CHANCE_MARGIN = 10
 _PENALTY = 0.1
 _TOLERANCE = 1e-8
 
@@ -41,7 +44,7 @@ _TOLERANCE = 1e-8
 class DocumentModel:
     """``weights`` has a column per label. ``base_log_odds`` are those of the training sample."""
 
-    words: np.ndarray
+    words: pd.Series
     weights: np.ndarray
     base_log_odds: np.ndarray
 
@@ -69,7 +72,10 @@ def fit_model(
     labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("digest", F.md5("text"))
     one_text_each = first_wins(labelled, ["doc_id"], ["digest"]).selectExpr("*", "doc_id AS turn")
     sample, seen = measured(
-        first_wins(one_text_each, ["text"], ["turn"]), stage, **_label_totals(len(names))
+        first_wins(one_text_each, ["text"], ["turn"]),
+        stage,
+        mean_bytes="coalesce(avg(octet_length(text)), 0)",
+        **_label_totals(len(names)),
     )
     words = _telling_words(sample, len(names), seen)
     describe = partial(_describe, words=words)
@@ -82,8 +88,12 @@ def fit_model(
     return DocumentModel(words, *(np.array(part).T for part in zip(*fits, strict=True)))
 
 
-def features(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """A row per text: a constant, its shape, and which words of the vocabulary it holds."""
+def features(texts: pa.Array, vocabulary: pd.Series) -> np.ndarray:
+    """A row per text: a constant, its shape, and which words of the vocabulary it holds.
+
+    ``vocabulary`` gives each word's occurrences per byte that are put down to chance. Without that
+    allowance a very long text, which holds nearly every word, would have every fault.
+    """
     data, bounds = concatenated(texts)
     content = np.frombuffer(data, np.uint8)
     by_byte = np.array([np.bincount(content[a:b], minlength=256) for a, b in pairwise(bounds)])
@@ -103,9 +113,10 @@ def features(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
 
     held = np.zeros((len(texts), len(vocabulary)))
     terms = _with_stems(texts, words)
-    column = pd.Index(vocabulary).get_indexer(terms.values)
+    column = vocabulary.index.get_indexer(terms.values)
     found = np.flatnonzero(column >= 0)
-    held[terms.rows_at(found), column[found]] = 1
+    np.add.at(held, (terms.rows_at(found), column[found]), 1)
+    held = np.clip(held - np.outer(n_bytes, vocabulary), 0, 1)
     return np.column_stack([np.ones(len(texts)), 4 * shares, 4 * np.sqrt(shares), *lengths, held])
 
 
@@ -123,21 +134,27 @@ def _label_totals(n_labels: int) -> dict[str, str]:
     }
 
 
-def _telling_words(sample: DataFrame, n_labels: int, totals: dict[str, float]) -> np.ndarray:
-    """For each label, the words whose presence depends on it most, by the G-test."""
+def _telling_words(sample: DataFrame, n_labels: int, totals: dict[str, float]) -> pd.Series:
+    """For each label, the words whose presence depends on it most, by the G-test.
+
+    Those that point to the label's rarer value get an allowance for chance, and the others none.
+    """
     held = map_batches(sample, _distinct_words, "targets array<double>, words array<long>")
     counts = stage(
         held.select("targets", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*(F.expr(sql).alias(name) for name, sql in _label_totals(n_labels).items()))
     )
-    words = set()
+    allowances = defaultdict(float)
     for label in range(n_labels):
-        sides = [f"yes_{label}", f"no_{label}"]
-        rated = counts.select("word", _g_statistic(sides, totals).alias("g"))
+        rare, usual = sides = sorted([f"yes_{label}", f"no_{label}"], key=totals.get)
+        rated = counts.withColumn("g", _g_statistic(sides, totals))
         best = rated.where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "word")
-        words.update(row.word for row in best.take(WORDS_PER_LABEL))
-    return np.array(sorted(words), np.int64)
+        for row in best.take(WORDS_PER_LABEL):
+            accuses = row[rare] / totals[rare] > row[usual] / totals[usual]
+            rate = (row[usual] + 0.5) / (totals[usual] * totals["mean_bytes"])
+            allowances[row.word] = max(allowances[row.word], accuses * _CHANCE_MARGIN * rate)
+    return pd.Series(allowances, pd.Index(sorted(allowances), np.int64), float)
 
 
 def _g_statistic(sides: Sequence[str], totals: dict[str, float]) -> Column:
@@ -188,7 +205,7 @@ def _distinct_words(batches: Batches) -> Batches:
         yield pa.record_batch({"targets": chunk["targets"], "words": terms.distinct().to_lists()})
 
 
-def _describe(batches: Batches, words: np.ndarray) -> Batches:
+def _describe(batches: Batches, words: pd.Series) -> Batches:
     for chunk in chunks(batches):
         rows = features(chunk["text"], words).astype(np.float32)
         packed = pa.array([row.tobytes() for row in rows], pa.binary())

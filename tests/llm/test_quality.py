@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
 import pytest
 
+from foldersift.llm.document_model import fit_model
 from foldersift.llm.quality import score_quality, with_priors
 from foldersift.llm.queries import quality_verdicts, read_table
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -32,6 +34,17 @@ def test_held_out_documents_are_judged_as_they_were_labelled(spark, data_root):
     assert accuracy >= 0.99 and caught >= 0.8 and kept >= 0.99
 
 
+def test_length_alone_makes_no_text_toxic_and_hides_no_toxic_one(spark, data_root):
+    docs, labels = (read_table(spark, data_root / "sf0.1", n) for n in ("documents", "labels"))
+    model = fit_model(docs["doc_id", "text"], labels, {"toxic": 0.1}, 20_000)
+    texts = rows_of(docs.join(labels.where("quality = 1"), "doc_id"), "text", "toxic")
+    dice = random.Random(0)
+    for toxic in (0, 1):
+        chapters = [text for text, label in texts if label == toxic]
+        books = pa.array(["\n".join(dice.choices(chapters, k=400)) for _ in range(5)])
+        assert (model.log_odds(books)[:, 0] > 0).tolist() == [bool(toxic)] * 5
+
+
 def test_sparse_sites_shrink_toward_the_corpus_and_paths_toward_their_host(spark):
     sites = [(1, 0, 20, 180), (1, 1, 1, 0), (1, 2, 30, 10), (2, 0, 0, 3), (3, 0, 0, 1)]
     sites += [(host, 0, 90 + host % 10, 10 - host % 10) for host in range(10, 30)]
