@@ -5,6 +5,7 @@ import re
 import pytest
 
 from foldersift.ingest.decode import sightings
+from foldersift.ingest.load import of_new_files
 from foldersift.ingest.normalize import first_offers
 from foldersift.named import QUERIES
 from foldersift.operators.joins import prefilter, skew_join
@@ -55,6 +56,13 @@ def test_a_prefilter_shuffles_nothing_and_broadcasts_only_few_values(spark, plan
     assert prefilter(stored, "id", spark.range(10**9), 10**9) is stored
 
 
+def test_sightings_of_stored_files_go_before_any_shuffle(spark, plan_of):
+    seen = spark.range(2000).selectExpr("string(id % 1000) AS id", "id AS turn")
+    kept = of_new_files(seen, spark.range(1, 1000).selectExpr("string(id) AS id"))
+    assert rows_of(kept) == [("0", 0), ("0", 1000)]
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 @pytest.mark.parametrize("table", CATALOG, ids=lambda table: table.name)
 def test_a_load_parses_each_page_once_and_inside_the_jvm(spark, odd_export, plan_of, table):
     plan = plan_of(first_offers(sightings(Export(spark, odd_export).pages), table))
