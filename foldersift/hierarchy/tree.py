@@ -64,16 +64,19 @@ class FolderTree:
 
     @classmethod
     def numbered(
-        cls, nodes: DataFrame, parents: DataFrame, limits: PathLimits = DEFAULT_LIMITS
+        cls,
+        nodes: DataFrame,
+        parents: DataFrame,
+        limits: PathLimits = DEFAULT_LIMITS,
+        inner: DataFrame | None = None,
     ) -> Self:
-        """The tree over nodes that all have a ``db_id``, with paths that carry those numbers."""
-        inner = nodes.join(distinct_parents(parents), "id", "left_semi")
-        return cls(nodes, parents, _trunk(inner, parents, ["label", "path"], limits))
+        """The tree over nodes that all have a ``db_id``, with paths that carry those numbers.
 
-    @classmethod
-    def restore(cls, nodes: DataFrame, parents: DataFrame, paths: DataFrame) -> Self:
-        """The tree whose ``paths`` are already known."""
-        return cls(nodes, parents, skew_join(paths, distinct_parents(parents), "id", "left_semi"))
+        ``inner`` holds the nodes that have children, if those are known already.
+        """
+        if inner is None:
+            inner = nodes.join(distinct_parents(parents), "id", "left_semi")
+        return cls(nodes, parents, _trunk(inner, parents, ["label", "path"], limits))
 
     def paths(self, nodes: DataFrame | None = None) -> DataFrame:
         """One row per path of the given nodes, or of all.

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.hierarchy.listings import path_changes
-from foldersift.hierarchy.nodes import ROOT_PATTERN, assign_db_id, with_placeholders
+from foldersift.hierarchy.nodes import (
+    ROOT_PATTERN,
+    assign_db_id,
+    distinct_parents,
+    with_placeholders,
+)
 from foldersift.hierarchy.tree import FolderTree
 from foldersift.operators.joins import skew_join, stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
@@ -12,15 +17,20 @@ from foldersift.schemas import FILES, PARENTS, Table
 from foldersift.sources.scratch import checkpoint, stage
 from foldersift.sources.warehouse import Warehouse
 
-NODES = Table(
-    "nodes",
-    {"id": "string", "name": "string", "db_id": "bigint", "is_placeholder": "boolean"},
-    key=("id",),
-)
+_NODE_COLUMNS = {"id": "string", "name": "string", "db_id": "bigint", "is_placeholder": "boolean"}
+
+NODES = Table("nodes", _NODE_COLUMNS | {"in_trunk": "boolean"}, key=("id",))
 
+# The trunk lies in files of its own, so a filter on ``in_trunk`` skips all other paths unread.
 FILETREE = Table(
     "filetree",
-    {"file_id": "string", "path": "array<bigint>", "ids": "array<string>", "label": "string"},
+    {
+        "file_id": "string",
+        "path": "array<bigint>",
+        "ids": "array<string>",
+        "label": "string",
+        "in_trunk": "boolean",
+    },
     key=("path",),
 )
 
@@ -40,7 +50,7 @@ def build_filetree(
     and the previous ``filetree`` stays.
     """
     tree = _numbered_tree(files, parents, warehouse, root_pattern, limits)
-    return warehouse.replace(FILETREE, tree.paths().withColumnRenamed("id", "file_id"))
+    return _store_paths(warehouse, tree.trunk, tree.paths(tree.nodes.where("NOT in_trunk")))
 
 
 def build_hierarchy(
@@ -77,50 +87,66 @@ def update_hierarchy(
     if not catalog.folder(FILETREE):
         return build_hierarchy(files, parents, catalog, root_pattern, limits)
 
-    old = _stored_paths(catalog)
+    old, old_trunk = _stored_paths(catalog), _stored_trunk(catalog)
     tree = _numbered_tree(files, parents, catalog, root_pattern, limits)
-    old_trunk = FolderTree.restore(tree.nodes, parents, old).trunk
     moved = stage(path_changes(old_trunk, tree.trunk).selectExpr("file_id AS parent_id").distinct())
     below_moved = skew_join(parents, moved, "parent_id").select("file_id")
-    vanished = skew_join(old.select("id"), tree.nodes, "id", "left_anti")
-    affected = stage(touched.union(moved).union(below_moved).union(vanished).distinct())
+    affected = stage(touched.union(moved).union(below_moved).distinct())
 
-    fresh = checkpoint(tree.paths(tree.nodes.join(affected, "id")).select(*old.columns))
-    paths = skew_join(old, affected, "id", "left_anti").unionByName(fresh)
-    catalog.replace(FILETREE, paths.withColumnRenamed("id", "file_id"))
+    fresh = checkpoint(tree.paths(tree.nodes.where("NOT in_trunk").join(affected, "id")))
+    carried = skew_join(old.where("NOT in_trunk"), affected, "id", "left_anti")
+    _store_paths(catalog, tree.trunk, stack([carried, fresh]))
     catalog.replace(PATH_NAMES, _stored_paths(catalog))
-    return path_changes(skew_join(old, affected, "id"), fresh)
+    new = stack([skew_join(tree.trunk, affected, "id"), fresh])
+    return path_changes(skew_join(old, affected, "id"), new)
 
 
 def stored_tree(catalog: Warehouse) -> FolderTree:
     """The tree of a catalog whose hierarchy was built after its last load."""
     catalog.require(FILETREE)
     files = catalog.read(FILES).withColumn("is_placeholder", F.lit(False))
-    nodes = stack([files, catalog.read(NODES).where("is_placeholder")])
-    return FolderTree.restore(nodes, catalog.read(PARENTS), _stored_paths(catalog).drop("path"))
+    nodes = stack([files, _placeholders(catalog.read(NODES))])
+    return FolderTree(nodes, catalog.read(PARENTS), _stored_trunk(catalog))
 
 
 def numbered_files(files: DataFrame, nodes: DataFrame) -> DataFrame:
     """The files and placeholders with their ``db_id``; null for a file newer than the build."""
     numbers = nodes.select("id", "db_id")
     renumbered = files.where("db_id IS NULL").drop("db_id").join(numbers, "id", "left")
-    parts = [files.where("db_id IS NOT NULL"), renumbered, nodes.where("is_placeholder")]
+    parts = [files.where("db_id IS NOT NULL"), renumbered, _placeholders(nodes)]
     return stack(parts).fillna(False, "is_placeholder")
 
 
+def _placeholders(nodes: DataFrame) -> DataFrame:
+    return nodes.where("is_placeholder").select(*_NODE_COLUMNS)
+
+
 def _stored_paths(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FILETREE).withColumnRenamed("file_id", "id")
 
 
+def _stored_trunk(warehouse: Warehouse) -> DataFrame:
+    unmarked = F.raise_error("This filetree doesn't mark its trunk; build the hierarchy again")
+    paths = _stored_paths(warehouse).where("in_trunk OR in_trunk IS NULL")
+    return paths.where(F.coalesce("in_trunk", unmarked)).select("id", "ids", "label")
+
+
+def _store_paths(warehouse: Warehouse, trunk: DataFrame, others: DataFrame) -> DataFrame:
+    paths = stack([trunk.withColumn("in_trunk", F.lit(True)), others]).fillna(False, "in_trunk")
+    return warehouse.replace(FILETREE, paths.withColumnRenamed("id", "file_id"))
+
+
 def _numbered_tree(
     files: DataFrame, parents: DataFrame, warehouse: Warehouse, pattern: str, limits: PathLimits
 ) -> FolderTree:
     """Replace the ``nodes`` table and expand the trunk over it."""
-    nodes = with_placeholders(files, parents, pattern).select(*NODES.columns)
+    nodes = with_placeholders(files, parents, pattern).select(*_NODE_COLUMNS)
     if warehouse.folder(NODES):
         nodes = checkpoint(_with_previous_numbers(nodes, warehouse.read(NODES)))
-    nodes = warehouse.replace(NODES, assign_db_id(nodes, order=["is_placeholder", "id"]))
-    return FolderTree.numbered(nodes, parents, limits).checked(limits)
+    inner = distinct_parents(parents).withColumn("in_trunk", F.lit(True))
+    nodes = assign_db_id(nodes, order=["is_placeholder", "id"]).join(inner, "id", "left")
+    nodes = warehouse.replace(NODES, nodes.fillna(False, "in_trunk"))
+    return FolderTree.numbered(nodes, parents, limits, nodes.where("in_trunk")).checked(limits)
 
 
 def _with_previous_numbers(nodes: DataFrame, previous: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from foldersift.functions.files import FOLDER_TYPE
@@ -98,6 +99,29 @@ def test_an_updated_hierarchy_equals_a_rebuilt_one(spark, odd_export):
     assert [rows_of(catalog.read(table)) for table in (FILETREE, PATH_NAMES)] == updated
 
 
+def test_an_update_follows_nodes_that_gain_or_lose_their_children(spark, warehouse):
+    warehouse.replace(FILES, frame(spark, FILES, [{"id": name, "name": name} for name in "abf"]))
+    homes = [("top", "a"), ("top", "b")]
+    build_hierarchy(warehouse.read(FILES), edges(spark, [*homes, ("a", "f")]), warehouse)
+
+    warehouse.replace(PARENTS, edges(spark, [*homes, ("b", "f")]))
+    changes = update_hierarchy(warehouse, tuples(spark, "id string", [("f",)]))
+    assert rows_of(changes, "id_path", "change") == [("top.a.f", "removed"), ("top.b.f", "added")]
+    marked = rows_of(warehouse.read(FILETREE), "file_id", "in_trunk")
+    assert marked == [("a", False), ("b", True), ("f", False), ("top", True)]
+
+
+def test_a_stored_trunk_is_read_without_a_join_and_never_guessed(spark, warehouse, capsys):
+    unmarked = spark.sql("SELECT 'a', array(1), array('a'), 'a', NULL").toDF(*FILETREE.columns)
+    warehouse.replace(FILETREE, unmarked)
+    trunk = stored_tree(warehouse).trunk
+    trunk.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(in_trunk,true)" in plan and "Join" not in plan
+    with pytest.raises(SparkRuntimeException, match="build the hierarchy again"):
+        trunk.collect()
+
+
 def test_a_build_beyond_the_depth_limit_fails_and_keeps_the_previous_paths(spark, warehouse):
     files = frame(spark, FILES, [{"id": "n9"}])
     chain = edges(spark, pairwise(f"n{n}" for n in range(10)))
