@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .withField("text", F.expr(f"IF(covered IS NULL, row.text, {remainder})"))
         .withField("removed_lines", F.expr("coalesce(covered, array())"))
     )
-    joined = keyed.join(covered, ["doc_id", "version"], "left")
+    joined = skew_join(keyed, covered, ["doc_id", "version"], "left")
     return joined.select(rewritten.alias("row")).select("row.*")
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import duckdb
 import pytest
@@ -56,6 +57,25 @@ def test_a_document_of_very_many_lines_yields_to_its_own_first_half(spark):
     assert cleaned.first().text == f"{half}\nend"
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_tasks(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    docs = spark.range(30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 3, id) AS doc_id", r"'a\nb\nc' AS text", "sha2(string(id), 256) AS fetch"
+    )
+    cleaned = remove_repeated_lines(docs)
+    rows = cleaned.collect()
+    assert len(rows) == 30_000 and [row.doc_id for row in rows if row.text] == [1]
+    cleaned.explain()
+    assert re.search(r"Join\(skew=true\) \[doc_id", capsys.readouterr().out)
+
+
 def test_the_sample_corpus_is_cleaned_without_python(spark, sample_export, capsys):
     cleaned = deduplicated_lines(spark, sample_export)
     wanted = list(in_one_pass(table_rows(sample_export, "documents", "doc_id", "text")))
