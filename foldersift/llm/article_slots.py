@@ -5,12 +5,9 @@ from typing import NamedTuple
 
 import xxhash
 
-from foldersift.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, TEXT, Block, names_furniture
+from foldersift.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, TEXT, Block, announces_furniture
 from foldersift.llm.wrappers import Node
 
-# Tags that announce a page's furniture.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-
 # A text belongs to the template once it was the same on this many different pages.
 WITNESSES = 4
 
@@ -123,7 +120,7 @@ def _weight(node: Node) -> float:
 
 def _is_furniture(node: Node) -> bool:
     """A class name or a form may also wrap the whole page, and then it says nothing."""
-    if node.tag not in FURNITURE_TAGS and not names_furniture(node.label):
+    if not announces_furniture(node.label):
         return False
     tags = {each.tag for each in node.walk()}
     runs_on = any(each.tag == "p" and each.repeats for each in node.walk())

@@ -19,6 +19,9 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that running text is made of, in any number and order.
 FLOW_TAGS = HEADING_TAGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
 
+# Tags that announce a page's furniture.
+FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+
 # Words in class names, ids and roles that announce a page's furniture.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
@@ -94,8 +97,15 @@ def names_furniture(label: str) -> bool:
     return not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _STATE_CLASS.sub("", label))[1:])
 
 
+def announces_furniture(label: str) -> bool:
+    return tag_of(label) in FURNITURE_TAGS or names_furniture(label)
+
+
 def read_page(source: str) -> Page:
-    """Character references are decoded, white space is collapsed and empty elements are dropped."""
+    """Character references are decoded, white space is collapsed and empty elements are dropped.
+
+    Furniture without an ``h1`` or a ``main`` holds nothing of the article, so it is one slot.
+    """
     reader = _Reader()
     parts = _MARKUP.split(source)
     for at in range(0, len(parts) - 1, 5):
@@ -115,6 +125,7 @@ class _Element:
         self.tag, self.label = tag, label
         self.children: list[Shape] = []
         self.slots: list[list[Block]] = []
+        self.may_hold_article = tag in ("h1", "main")
 
     def add(self, shape: Shape, slots: list[list[Block]]) -> None:
         again = self.children and self.children[-1][:2] == shape[:2]
@@ -186,8 +197,15 @@ class _Reader:
 
     def _end_element(self) -> None:
         element = self._open.pop()
-        if element.children:
-            self._open[-1].add(Shape(element.label, tuple(element.children)), element.slots)
+        if not element.children:
+            return
+        parent = self._open[-1]
+        parent.may_hold_article |= element.may_hold_article
+        if announces_furniture(element.label) and not element.may_hold_article:
+            blocks = sorted(block for slot in element.slots for block in slot)
+            parent.add(Shape(element.label, (_TEXT_SHAPE,)), [blocks])
+        else:
+            parent.add(Shape(element.label, tuple(element.children)), element.slots)
 
 
 def _shortened(reference: re.Match) -> str:

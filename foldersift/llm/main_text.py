@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import count, groupby
 from operator import add, itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -23,8 +24,10 @@ from foldersift.sources.scratch import measured, stage
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Pages whose common expression needs more nodes than this follow no common template.
+# A template whose common expression needs more nodes than this is split into parts.
 MAX_WRAPPER_NODES = 5000
+# Parts average at least this many shapes, however large, so that each shows which texts are fixed.
+_SHAPES_PER_PART = 64
 
 _HOST = r"lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)'))"
 
@@ -34,29 +37,36 @@ _HELD_SHAPES = 2000
 _ROWS_PER_BATCH = 500
 
 _TEMPLATE = ["host", "template"]
-_WRAPPERS = "host string, template string, wrapper string"
+_PART = [*_TEMPLATE, "n_parts", "part"]
+_WRAPPERS = "host string, template string, n_parts long, part long, wrapper string, overflows long"
+
+
+class _Fold(NamedTuple):
+    """An expression, and how often it outgrew the bound and was begun anew."""
+
+    wrapper: Node | None
+    overflows: int = 0
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, template, wrapper, pattern)``: each expression with its article marked, and as text.
+    """``(host, template, n_parts, part, wrapper, pattern)``: each marked expression, and as text.
 
     A union-free expression can't choose between layouts, so a host's pages are first parted by
     where their headline lies. Every task folds its own pages, so a hot host sends one wrapper per
-    template and task.
+    template and task. The pages of a template that outgrows ``MAX_WRAPPER_NODES`` are read again
+    and dealt into parts by their shape. So every page with a host goes into exactly one wrapper.
     """
     hosted = _with_hosts(pages).where("host != ''").select("host", "html")
-    salt = F.pmod(F.hash("wrapper"), F.lit(_FAN_IN))
-    salted = map_batches(hosted, _wrap_pages, _WRAPPERS).repartition(*_TEMPLATE, salt)
-    fewer = map_batches(
-        salted.sortWithinPartitions(*_TEMPLATE, "wrapper"),
-        partial(_align_by_template, final=False),
-        _WRAPPERS,
-    )
-    return map_batches(
-        fewer.repartition(*_TEMPLATE).sortWithinPartitions(*_TEMPLATE, "wrapper"),
-        partial(_align_by_template, final=True),
-        f"{_WRAPPERS}, pattern string",
+    found, seen = measured(
+        _fold_pages(hosted.withColumn("n_parts", F.lit(1)), bounded=True),
+        stage,
+        outgrown="count_if(overflows > 0)",
     )
+    if seen["outgrown"]:
+        outgrown = found.where("overflows > 0").select(*_TEMPLATE, "overflows")
+        parts = _fold_pages(_pages_to_split(hosted, outgrown), bounded=False)
+        found = found.where("overflows = 0").unionByName(parts)
+    return found.drop("overflows")
 
 
 def extract_main_text(
@@ -65,8 +75,8 @@ def extract_main_text(
     """``(page_id, url, text)``: the blocks of each page's article, in order, one to a line.
 
     The wrappers are broadcast if they take at most ``max_broadcast_bytes``, and joined otherwise.
-    A page is read with a wrapper inferred from itself alone if it has no host, if the pages like
-    it have no common template, or if their wrapper finds no article in it.
+    A page is read with a wrapper inferred from itself alone if it has no host, or if the wrapper
+    of the pages like it finds no article in it.
 
     Null or empty ``html``, or a page of furniture only, gives an empty text. Every row gets a
     result, also a repeated one or one with a null id or URL. Other columns are ignored, and an
@@ -76,13 +86,21 @@ def extract_main_text(
         infer_wrappers(pages).drop("pattern"),
         stage,
         size="coalesce(sum(octet_length(concat(host, template, wrapper))), 0)",
+        split="count_if(n_parts > 1)",
     )
     hosted, sent = _with_hosts(pages), {}
     if seen["size"] <= max_broadcast_bytes:
-        sent = {(host, template): wrapper for host, template, wrapper in known.collect()}
+        for host, template, n_parts, part, wrapper in known.collect():
+            sent.setdefault((host, template), [""] * n_parts)[part] = wrapper
         rows = hosted.withColumn("wrapper", F.lit(""))
     else:
-        rows = skew_join(hosted.withColumn("template", _templates()), known, _TEMPLATE, "left")
+        splits = known.where("n_parts > 1").select(*_TEMPLATE, "n_parts").distinct()
+        rows = _with_templates(hosted)
+        if seen["split"]:
+            rows = skew_join(rows, splits, _TEMPLATE, "left").fillna(1, "n_parts")
+        else:
+            rows = rows.withColumn("n_parts", F.lit(1).cast("long"))
+        rows = skew_join(rows.withColumn("part", F.expr("digest % n_parts")), known, _PART, "left")
     extract = partial(_extract, sent=pages.sparkSession.sparkContext.broadcast(sent))
     result = hosted.selectExpr("page_id", "url", "html AS text").schema
     return map_batches(rows, extract, result.toDDL())
@@ -106,6 +124,32 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("page_id", "url", f"coalesce({_HOST}, '') AS host", html)
 
 
+def _fold_pages(pages: DataFrame, bounded: bool) -> DataFrame:
+    """A row for each part of each template, from ``host``, ``html`` and ``n_parts``."""
+    salt = F.pmod(F.hash("wrapper"), F.lit(_FAN_IN))
+    folded = map_batches(pages, partial(_wrap_pages, bounded=bounded), _WRAPPERS)
+    fewer = map_batches(
+        folded.repartition(*_PART, salt).sortWithinPartitions(*_PART, "wrapper"),
+        partial(_align_by_part, bounded=bounded, final=False),
+        _WRAPPERS,
+    )
+    return map_batches(
+        fewer.repartition(*_PART).sortWithinPartitions(*_PART, "wrapper"),
+        partial(_align_by_part, bounded=bounded, final=True),
+        f"{_WRAPPERS}, pattern string",
+    )
+
+
+def _pages_to_split(hosted: DataFrame, outgrown: DataFrame) -> DataFrame:
+    """``(host, html, n_parts)`` for the pages of outgrown templates: a part more per overflow."""
+    nearby = skew_join(hosted, outgrown.select("host"), "host", "left_semi")
+    pages = stage(_with_templates(nearby))
+    shapes = pages.groupBy(*_TEMPLATE).agg(F.count_distinct("digest").alias("n_shapes"))
+    n_parts = f"greatest(least(overflows + 1, n_shapes DIV {_SHAPES_PER_PART}), 1) AS n_parts"
+    splits = outgrown.join(shapes, _TEMPLATE).selectExpr(*_TEMPLATE, n_parts)
+    return skew_join(pages, stage(splits), _TEMPLATE).select("host", "html", "n_parts")
+
+
 def _rows(batches: Batches, *columns: str) -> Iterator[tuple]:
     for batch in _small(batches):
         yield from zip(*(batch[name].to_pylist() for name in columns), strict=True)
@@ -129,12 +173,25 @@ def _template(shape: Shape) -> str:
     return wrappers.template_of(_expression(shape)[0])
 
 
-def _templates() -> Column:
-    @F.arrow_udf("string")
-    def templates(sources: pa.Array) -> pa.Array:
-        return pa.array([_template(read_page(html.as_py()).shape) for html in sources], pa.string())
+@lru_cache(maxsize=256)
+def _digest(shape: Shape) -> int:
+    return xxhash.xxh32_intdigest(json.dumps(shape).encode())
+
+
+def _part(shape: Shape, n_parts: int) -> int:
+    return _digest(shape) % n_parts if n_parts > 1 else 0
+
+
+def _with_templates(pages: DataFrame) -> DataFrame:
+    """Add each page's ``template``, and the ``digest`` of its shape."""
 
-    return templates("html")
+    @F.arrow_udf("template string, digest long")
+    def keys(sources: pa.Array) -> pa.Array:
+        shapes = (read_page(html.as_py()).shape for html in sources)
+        fields = pa.struct({"template": pa.string(), "digest": pa.int64()})
+        return pa.array([(_template(shape), _digest(shape)) for shape in shapes], fields)
+
+    return pages.withColumn("keys", keys("html")).select(*pages.columns, "keys.*")
 
 
 def _measure(shape: Shape, slots: list, page: int) -> list[Slot]:
@@ -157,43 +214,46 @@ def _article_numbers(wrapper: str, shape: Shape) -> list[int]:
     return _marked(wrappers.from_json(wrapper), shape)
 
 
-def _wrap_pages(batches: Batches) -> Batches:
+def _wrap_pages(batches: Batches, bounded: bool) -> Batches:
     """Pages of one shape need no alignment, so only their slots' measures are added up."""
-    held: dict[tuple[str, Shape], list[Slot]] = {}
-    for host, html in _rows(batches, "host", "html"):
+    held: dict[tuple[str, int, Shape], list[Slot]] = {}
+    for host, html, n_parts in _rows(batches, "host", "html", "n_parts"):
         shape, slots = read_page(html)
         measures = _measure(shape, slots, xxhash.xxh32_intdigest(html.encode()))
-        before = held.get((host, shape))
-        held[host, shape] = list(map(add, before, measures)) if before else measures
+        before = held.get((host, n_parts, shape))
+        held[host, n_parts, shape] = list(map(add, before, measures)) if before else measures
         if len(held) >= _HELD_SHAPES:
-            yield _wrap_shapes(held)
+            yield _wrap_shapes(held, bounded)
             held = {}
     if held:
-        yield _wrap_shapes(held)
+        yield _wrap_shapes(held, bounded)
 
 
-def _wrap_shapes(held: dict[tuple[str, Shape], list[Slot]]) -> pa.RecordBatch:
+def _wrap_shapes(held: dict[tuple[str, int, Shape], list[Slot]], bounded: bool) -> pa.RecordBatch:
     alike = defaultdict(list)
-    for (host, shape), measures in held.items():
-        alike[host, _template(shape)].append(_filled(shape, measures))
+    for (host, n_parts, shape), measures in held.items():
+        key = host, _template(shape), n_parts, _part(shape, n_parts)
+        alike[key].append(_Fold(_filled(shape, measures)))
     return pa.RecordBatch.from_pylist(
-        [
-            {"host": host, "template": template, "wrapper": _written(_common(expressions))}
-            for (host, template), expressions in alike.items()
-        ]
+        [_row(key, _common(folds, bounded)) for key, folds in alike.items()]
     )
 
 
-def _common(expressions: Iterable[Node | None]) -> Node | None:
-    """The expression that matches them all. ``None`` stands for pages without a common template."""
-    common = None
-    for expression in expressions:
-        if expression is None:
-            return None
-        common = wrappers.generalise(common, expression) if common else expression
-        if sum(1 for _ in common.walk()) > MAX_WRAPPER_NODES:
-            return None
-    return common
+def _common(folds: Iterable[_Fold], bounded: bool) -> _Fold:
+    """The expression that matches them all. After an overflow it serves only to count more."""
+    common, overflows = None, 0
+    for expression, earlier in folds:
+        overflows += earlier
+        if expression:
+            common = wrappers.generalise(common, expression) if common else expression
+            if bounded and sum(1 for _ in common.walk()) > MAX_WRAPPER_NODES:
+                common, overflows = None, overflows + 1
+    return _Fold(common, overflows)
+
+
+def _row(key: tuple, fold: _Fold) -> dict:
+    written = {"wrapper": _written(fold.wrapper), "overflows": fold.overflows}
+    return dict(zip(_PART, key, strict=True)) | written
 
 
 def _written(wrapper: Node | None) -> str:
@@ -204,16 +264,17 @@ def _read(text: str) -> Node | None:
     return wrappers.from_json(text).with_contents(Slot._make) if text else None
 
 
-def _align_by_template(batches: Batches, final: bool) -> Batches:
+def _align_by_part(batches: Batches, bounded: bool, final: bool) -> Batches:
     done = []
-    for (host, template), rows in groupby(_rows(batches, *_TEMPLATE, "wrapper"), itemgetter(0, 1)):
-        key = {"host": host, "template": template}
-        wrapper = _common(_read(text) for *_, text in rows)
+    for key, rows in groupby(_rows(batches, *_PART, "wrapper", "overflows"), itemgetter(slice(-2))):
+        fold = _common((_Fold(_read(text), overflows) for *_, text, overflows in rows), bounded)
         if not final:
-            done.append(key | {"wrapper": _written(wrapper)})
-        elif wrapper:
-            marked = _written(mark_article(wrapper))
-            done.append(key | {"wrapper": marked, "pattern": wrappers.pattern(wrapper)})
+            done.append(_row(key, fold))
+        elif fold.overflows:
+            done.append(_row(key, fold._replace(wrapper=None)) | {"pattern": ""})
+        else:
+            marked = _Fold(mark_article(fold.wrapper))
+            done.append(_row(key, marked) | {"pattern": wrappers.pattern(fold.wrapper)})
         if len(done) == _ROWS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(done)
             done = []
@@ -227,5 +288,6 @@ def _extract(batches: Batches, sent: Broadcast) -> Batches:
         texts = []
         for host, html, joined in _rows([batch], "host", "html", "wrapper"):
             page = read_page(html)
-            texts.append(_article(page, joined or sent.value.get((host, _template(page.shape)))))
+            parts = sent.value.get((host, _template(page.shape)), [joined])
+            texts.append(_article(page, parts[_part(page.shape, len(parts))]))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

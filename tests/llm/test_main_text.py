@@ -172,17 +172,43 @@ def test_odd_pages_each_get_a_result(spark):
     assert extract_main_text(tuples(spark, PAGES, [])).collect() == []
 
 
-def test_a_host_without_a_template_gets_no_wrapper_and_loses_no_text(spark):
+def test_markup_that_varies_within_furniture_adds_nothing_to_the_wrapper(spark):
     def page(n):
         boxes = "".join(f'<div class="{prose(f"{n} {k}", 3)}"><p>menu</div>' for k in range(40))
         return f"<nav>{boxes}</nav><p>text {n}"
 
     pages = tuples(spark, PAGES, [(n, f"//wild.example/{n}", page(n)) for n in range(60)])
-    assert infer_wrappers(pages).collect() == []
+    patterns = rows_of(infer_wrappers(pages), "pattern")
+    assert patterns == [("<html><nav>#text</nav><p>#text</p></html>",)]
     found = rows_of(extract_main_text(pages), "page_id", "text")
     assert found == [(n, f"text {n}") for n in range(60)]
 
 
+def page_with_own_boxes(number, n_boxes):
+    """An article with an unnamed fixed notice, and links in boxes that no other page has."""
+    names = (prose(f"{number} {k}", 5).replace(" ", "") for k in range(n_boxes))
+    boxes = "".join(f'<div class="{name}"><a href="/">more</a></div>' for name in names)
+    title, body = prose(f"title {number}", 5), prose(number, 40)
+    story = f"<h1>{title}</h1><p>{body}</p><div>Thank you for reading.</div>"
+    return f"<article>{story}</article><section>{boxes}</section>", f"{title}\n{body}"
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 24])
+@pytest.mark.parametrize(
+    ("boxes", "n_parts"), [([30] * 200, 3), ([3000] + [1] * 9, 1)], ids=["varied", "outsized"]
+)
+def test_a_fixed_notice_goes_from_a_template_that_outgrows_one_wrapper(
+    spark, boxes, n_parts, max_broadcast_bytes
+):
+    made = [("wild", *page_with_own_boxes(n, n_boxes)) for n, n_boxes in enumerate(boxes)]
+    made += [(host, *made_up_page("nameless", n)) for host in ("wild", "tame") for n in range(25)]
+    rows = [(n, f"//{host}.example/{n}", page) for n, (host, page, _) in enumerate(made)]
+    pages = tuples(spark, PAGES, rows).repartition(4)
+    found = rows_of(extract_main_text(pages, max_broadcast_bytes), "page_id", "text")
+    assert found == [(n, text) for n, (*_, text) in enumerate(made)]
+    assert infer_wrappers(pages).where("template = '/article[1]'").count() == n_parts
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_export):
     wanted = []
     for page_id, url, page in table_rows(sample_export, "pages", "page_id", "url", "html"):
