@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -44,8 +45,11 @@ _ENDS = {
     "option": {"option"},
 }
 
-# Elements below this depth still part blocks, but belong to their ancestor.
+# A container with so many levels both above and below it is the middle of a long chain. Unless it
+# announces something new, its children go to its parent, which keeps every shape shallow.
 _MAX_DEPTH = 60
+_MAX_HEIGHT = 30
+_TELLING_TAGS = FURNITURE_TAGS | {"article", "h1", "main"}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -94,7 +98,7 @@ def tag_of(label: str) -> str:
 
 @lru_cache(maxsize=4096)
 def names_furniture(label: str) -> bool:
-    return not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _STATE_CLASS.sub("", label))[1:])
+    return bool(_furniture_words(label))
 
 
 def announces_furniture(label: str) -> bool:
@@ -119,13 +123,22 @@ def read_page(source: str) -> Page:
 
 
 class _Element:
-    """An element being read. A child just like the one before is noted as a repeat of it."""
+    """An element as it was read. ``height`` counts the levels of elements that it holds."""
 
     def __init__(self, tag: str, label: str):
         self.tag, self.label = tag, label
+        self.parts: list[_Element | Block] = []
+        self.height = 0
+        self.may_hold_article = tag in ("h1", "main")
+        self.is_one_slot = False
+
+
+class _Siblings:
+    """The children of a shape. A child just like the one before is noted as a repeat of it."""
+
+    def __init__(self):
         self.children: list[Shape] = []
         self.slots: list[list[Block]] = []
-        self.may_hold_article = tag in ("h1", "main")
 
     def add(self, shape: Shape, slots: list[list[Block]]) -> None:
         again = self.children and self.children[-1][:2] == shape[:2]
@@ -142,6 +155,7 @@ class _Element:
 class _Reader:
     def __init__(self):
         self._open = [_Element("", "html")]
+        self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._n_blocks = 0
         self._in_link = False
@@ -162,15 +176,15 @@ class _Reader:
         elif tag not in BREAK_TAGS:
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._end_element()
-            if len(self._open) < _MAX_DEPTH and not attributes.endswith("/"):
+            if not attributes.endswith("/"):
+                self._n_open[tag] += 1
                 self._open.append(_Element(tag, _label(tag, attributes) if attributes else tag))
 
     def page(self) -> Page:
         self._end_block()
         while len(self._open) > 1:
             self._end_element()
-        root = self._open[0]
-        return Page(Shape(root.label, tuple(root.children)), root.slots)
+        return _shaped(self._open[0])
 
     def _is_box(self, tag: str, attributes: str, closing: bool) -> bool:
         """Whether an inline tag opens or closes furniture that stands outside any running text."""
@@ -182,30 +196,54 @@ class _Reader:
 
     def _close(self, tag: str) -> None:
         self._in_link = False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                while len(self._open) > depth:
-                    self._end_element()
-                return
+        if n_open := self._n_open[tag]:
+            while self._n_open[tag] == n_open:
+                self._end_element()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             block = Block(self._n_blocks, text, min(self._link_chars, len(text)))
-            self._open[-1].add(_TEXT_SHAPE, [[block]])
+            self._open[-1].parts.append(block)
             self._n_blocks += 1
         self._pieces, self._link_chars = [], 0
 
     def _end_element(self) -> None:
         element = self._open.pop()
-        if not element.children:
-            return
-        parent = self._open[-1]
-        parent.may_hold_article |= element.may_hold_article
-        if announces_furniture(element.label) and not element.may_hold_article:
-            blocks = sorted(block for slot in element.slots for block in slot)
-            parent.add(Shape(element.label, (_TEXT_SHAPE,)), [blocks])
+        self._n_open[element.tag] -= 1
+        if element.parts:
+            parent = self._open[-1]
+            if announces_furniture(element.label) and not element.may_hold_article:
+                element.is_one_slot, element.height = True, 0
+            parent.parts.append(element)
+            parent.height = max(parent.height, element.height + 1)
+            parent.may_hold_article |= element.may_hold_article
+
+
+def _shaped(element: _Element, depth: int = 1, announced: frozenset[str] = frozenset()) -> Page:
+    """``announced`` holds the signs of the containers above that stayed within a long chain."""
+    siblings, pending = _Siblings(), element.parts[::-1]
+    while pending:
+        part = pending.pop()
+        if isinstance(part, Block):
+            siblings.add(_TEXT_SHAPE, [[part]])
+        elif element.is_one_slot:
+            pending += reversed(part.parts)
+        elif depth < _MAX_DEPTH or part.height < _MAX_HEIGHT:
+            siblings.add(*_shaped(part, depth + 1, announced))
+        elif signs := _signs(part) - announced:
+            siblings.add(*_shaped(part, depth + 1, announced | signs))
         else:
-            parent.add(Shape(element.label, tuple(element.children)), element.slots)
+            pending += reversed(part.parts)
+    return Page(Shape(element.label, tuple(siblings.children)), siblings.slots)
+
+
+def _signs(element: _Element) -> set[str]:
+    """The tag and names by which an element announces an article or furniture."""
+    return {f".{word}" for word in _furniture_words(element.label)} | {element.tag} & _TELLING_TAGS
+
+
+def _furniture_words(label: str) -> frozenset[str]:
+    return FURNITURE_WORDS.intersection(re.findall("[a-z]+", _STATE_CLASS.sub("", label))[1:])
 
 
 def _shortened(reference: re.Match) -> str:

@@ -146,6 +146,22 @@ def test_a_page_on_its_own(page, text):
     assert article_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [60, 100, 5000])
+@pytest.mark.parametrize("layout", ["semantic", "led", "boxed"])
+def test_menus_and_footers_go_however_deep_a_page_is_nested(layout, depth):
+    page, text = made_up_page(layout, 1)
+    assert article_text("<div>" * depth + page) == text
+
+
+def test_furniture_and_end_tags_hold_in_the_middle_of_a_long_chain():
+    down, up = "<div>" * 200, "</div>" * 200
+    menu = f'<div class="menu">{down}menu{up}more menu</div>'
+    footer = f"<footer>{down}<h1>The Site</h1>small print{up}</footer>"
+    comments = '<div class="comment">reply' * 5000
+    page = f"{down}{menu}<article>{down}<h1>title</h1><p>text{up}</article>{footer}{comments}"
+    assert article_text(page) == "title\ntext"
+
+
 _PIECES = [*"<>/\"'=& x", "<a href>", *"<p> </p> <div </div> <li> <!-- <svg <h1>".split()]
 
 
@@ -179,7 +195,7 @@ def test_markup_that_varies_within_furniture_adds_nothing_to_the_wrapper(spark):
 
     pages = tuples(spark, PAGES, [(n, f"//wild.example/{n}", page(n)) for n in range(60)])
     patterns = rows_of(infer_wrappers(pages), "pattern")
-    assert patterns == [("<html><nav>#text</nav><p>#text</p></html>",)]
+    assert patterns == [("<html><nav>(#text)+</nav><p>#text</p></html>",)]
     found = rows_of(extract_main_text(pages), "page_id", "text")
     assert found == [(n, f"text {n}") for n in range(60)]
 
