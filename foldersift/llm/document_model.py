@@ -1,4 +1,4 @@
-"""A logistic classifier of documents by their shape and by their telling words and stems."""
+"""A logistic classifier of documents by their shape and by all their words and stems."""
 
 import string
 from collections import defaultdict
@@ -29,7 +29,9 @@ _BYTE_CLASSES = (
 )
 _IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)])
 
+# The most telling words have a feature each, and all others share the hashed ones.
 WORDS_PER_LABEL = 128
+HASHED_FEATURES = 512
 STEM_BYTES = 4
 
 # The G statistic that one in a million words reaches by chance.
@@ -89,7 +91,7 @@ def fit_model(
 
 
 def features(texts: pa.Array, vocabulary: pd.Series) -> np.ndarray:
-    """A row per text: a constant, its shape, and which words of the vocabulary it holds.
+    """A row per text: a constant, its shape, which words of the vocabulary it holds, and the rest.
 
     ``vocabulary`` gives each word's occurrences per byte that are put down to chance. Without that
     allowance a very long text, which holds nearly every word, would have every fault.
@@ -117,7 +119,17 @@ def features(texts: pa.Array, vocabulary: pd.Series) -> np.ndarray:
     found = np.flatnonzero(column >= 0)
     np.add.at(held, (terms.rows_at(found), column[found]), 1)
     held = np.clip(held - np.outer(n_bytes, vocabulary), 0, 1)
-    return np.column_stack([np.ones(len(texts)), 4 * shares, 4 * np.sqrt(shares), *lengths, held])
+    shape = [np.ones(len(texts)), 4 * shares, 4 * np.sqrt(shares), *lengths]
+    return np.column_stack([*shape, held, _hashed(terms.where(column < 0).distinct())])
+
+
+def _hashed(terms: Ragged) -> np.ndarray:
+    """Each term adds 1 or -1 to a column, by its hash. Rows are scaled so that length adds none."""
+    rows = np.arange(len(terms)).repeat(terms.sizes)
+    cells = rows * HASHED_FEATURES + terms.values % HASHED_FEATURES
+    sums = np.bincount(cells, np.where(terms.values < 0, -1.0, 1.0), len(terms) * HASHED_FEATURES)
+    sums = sums.reshape(-1, HASHED_FEATURES)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
 
 def _with_stems(texts: pa.Array, words: Ragged) -> Ragged:

@@ -1,4 +1,5 @@
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,18 @@ def test_length_alone_makes_no_text_toxic_and_hides_no_toxic_one(spark, data_roo
         assert (model.log_odds(books)[:, 0] > 0).tolist() == [bool(toxic)] * 5
 
 
+def test_words_too_rare_to_tell_alone_still_count_together(spark):
+    # The words are made up for the test, and of one length so that shape tells nothing.
+    dice = random.Random(0)
+    words = ["".join(dice.choices(string.ascii_lowercase, k=6)) for _ in range(80)]
+    texts = [" ".join(dice.sample(words[n % 2 :: 2], 4)) for n in range(160)]
+    docs = tuples(spark, "doc_id bigint, text string", list(enumerate(texts[:120])))
+    labels = tuples(spark, "doc_id bigint, toxic int", [(n, n % 2) for n in range(120)])
+    model = fit_model(docs, labels, {"toxic": 0.1}, 20_000)
+    assert model.words.empty
+    assert (model.log_odds(pa.array(texts[120:]))[:, 0] > 0).tolist() == [False, True] * 20
+
+
 def test_sparse_sites_shrink_toward_the_corpus_and_paths_toward_their_host(spark):
     sites = [(1, 0, 20, 180), (1, 1, 1, 0), (1, 2, 30, 10), (2, 0, 0, 3), (3, 0, 0, 1)]
     sites += [(host, 0, 90 + host % 10, 10 - host % 10) for host in range(10, 30)]
