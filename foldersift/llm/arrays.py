@@ -84,6 +84,12 @@ class Ragged:
         data = pa.py_buffer(np.ascontiguousarray(self.values))
         return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets, data])
 
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray, field: str | None = None) -> "Ragged":
+        """From lists of numbers, or from that ``field`` of lists of structs."""
+        values = lists.flatten().field(field) if field else lists.flatten()
+        return cls(values.to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+
     @classmethod
     def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype: type | str) -> "Ragged":
         data, bounds = concatenated(column)

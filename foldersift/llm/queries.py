@@ -1,6 +1,7 @@
 """The corpus operators over a folder of tables, with their production parameters.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` and
+``conversations`` as Parquet.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldersift.llm import packing, personal_data, secret_scan
+from foldersift.llm.conversation_repair import ConversationRepair
 from foldersift.llm.decontamination import find_leaks
+from foldersift.llm.hard_negatives import mine_hard_negatives
 from foldersift.llm.jaccard import JaccardJoin
 from foldersift.llm.language_model import score_texts
+from foldersift.llm.license_scan import scan_licenses
 from foldersift.llm.line_dedup import remove_repeated_lines
 from foldersift.llm.main_text import extract_main_text
 from foldersift.llm.neighbours import Search, nearest_neighbours
@@ -38,6 +42,10 @@ def token_pieces(docs: DataFrame) -> DataFrame:
     return packing.cut_pieces(docs, vocabulary_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
+def triplets_of(vectors: DataFrame) -> DataFrame:
+    return mine_hard_negatives(vectors, anchors=vectors.where("vec_id % 50 = 0"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of quality, whether it is toxic, and whether to keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -108,6 +116,39 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits after which its roles alternate."""
+    return ConversationRepair(read_table(spark, data_dir, "conversations")).report()
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after those edits."""
+    return ConversationRepair(read_table(spark, data_dir, "conversations")).turns()
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for five positives of each embedding whose id is divisible by 50."""
+    return triplets_of(read_table(spark, data_dir, "embeddings"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, all its licences, and its best match with a notice."""
+
+    def listing(labels: str) -> str:
+        return f"array_join(array_sort(array_distinct({labels})), ',')"
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.word) AS first_word",
+        "array_max(mentions.word) AS last_word",
+        f"{listing('mentions.label')} AS base_labels",
+        f"{listing('concat(mentions.label, matches.label)')} AS labels",
+        "coalesce(array_max(matches.containment), 0) AS score",
+    )
+
+
 def _span_report(
     found: DataFrame,
     kinds: Sequence[str],
