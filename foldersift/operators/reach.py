@@ -1,18 +1,20 @@
 """What can be reached along directed edges ``(src, dst)``, and in how many steps.
 
-Each pass doubles the length of the steps it takes, so a chain of n edges needs about log2(n)
+Each pass doubles the length of the leaps it takes, so a chain of n edges needs about log2(n)
 passes. ``scope`` names columns that split the rows into separate graphs, such as one per user;
 they are part of every join key, so a large graph still spreads over all tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.operators.joins import skew_join
+from foldersift.operators.joins import skew_join, stack
 from foldersift.sources.scratch import Passes, checkpoint
 
+_IS_FOUND = "kind NOT IN ('step', 'leap')"
+
 
 def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Shortest distances ``(src, dst, distance)`` among the nodes that have outgoing edges.
@@ -20,38 +22,45 @@ def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (
     ``src`` ranges over ``seeds`` (column ``src``) and reaches itself at distance 0. Leaves are
     most of a file store and never need iterating: callers aggregate first and take the last step
     with one join.
+
+    Each pass takes one step from whatever the last one found, which alone would give exact results.
+    To be quick on chains and trees, each node also has one *leap* that ends at it. Leaps double in
+    length while they find anything, and then start short again. So the state is what the seeds
+    reach and a row per node, never the walks between all nodes.
     """
     inner = edges.select(*scope, "src").distinct()
     seeds = seeds.join(inner, [*scope, "src"], "left_semi")
     steps = skew_join(edges, inner.withColumnRenamed("src", "dst"), [*scope, "dst"], "left_semi")
-
-    # The state holds the distances found from seeds, and all walks of exactly `stride` edges.
-    state = seeds.selectExpr(*scope, "true AS found", "src", "src AS dst", "0L AS distance").union(
-        steps.selectExpr(*scope, "false AS found", "src", "dst", "1L AS distance")
-    )
+    steps = steps.where("src != dst")
+    lowest_steps = steps.groupBy(*scope, "dst").agg(F.min("src").alias("src"))
+    parts = {
+        "new": seeds.selectExpr(*scope, "src", "src AS dst", "0L AS distance"),
+        "step": steps.selectExpr(*scope, "src", "dst", "1L AS distance"),
+        "leap": lowest_steps.selectExpr(*scope, "src", "dst", "1L AS distance"),
+    }
     passes = Passes()
-    stride = 1
-    while True:
-        state, seen = passes.save(
-            state.where("found OR src != dst"),
-            walks="count_if(NOT found)",
-            farthest="max(IF(found, distance, NULL))",
-        )
-        if not seen["walks"] or seen["farthest"] != stride - 1:
-            return state.where("found").drop("found")
-        walks = state.where("NOT found").selectExpr(
-            *scope, "src AS dst", "dst AS beyond", "distance AS extra"
+    state, seen = passes.save(_marked(parts), new="count_if(kind = 'step')", leapt="count(*)")
+    steps, first_leaps = state.where("kind = 'step'"), state.where("kind = 'leap'")
+    while seen["new"]:
+        leaps = state.where("kind = 'leap'") if seen["leapt"] else first_leaps
+        leaps, known = _chained(leaps, leaps, scope), state.where(_IS_FOUND)
+        offers = {
+            "known": known,
+            "new": _chained(known.where("kind != 'known'"), steps, scope),
+            "new by a leap": _chained(known, leaps, scope),
+        }
+        best = (
+            _marked(offers)
+            .groupBy(*scope, "src", "dst")
+            .agg(F.min(F.struct("distance", "kind")).alias("best"))
+            .select(*scope, "src", "dst", "best.*")
         )
-        longer = state.join(walks, [*scope, "dst"]).selectExpr(
-            *scope, "found", "src", "beyond AS dst", "distance + extra AS distance"
-        )
-        state = (
-            state.where("found")
-            .unionByName(longer)
-            .groupBy(*scope, "found", "src", "dst")
-            .agg(F.expr("min(distance) AS distance"))
+        state, seen = passes.save(
+            best.unionByName(_marked({"leap": leaps.where("src != dst")})),
+            new="count_if(kind LIKE 'new%')",
+            leapt="count_if(kind = 'new by a leap')",
         )
-        stride *= 2
+    return state.where(_IS_FOUND).drop("kind")
 
 
 def distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -102,3 +111,15 @@ def chain_ends(pointers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         if not seen["arrived"] or not seen["remaining"]:
             looping = unsettled.select(*edge)
             return settled.drop("settled").unionByName(looping, allowMissingColumns=True)
+
+
+def _chained(walks: DataFrame, onward: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each of the ``walks``, continued by each of the ``onward`` ones that starts where it ends."""
+    onward = onward.selectExpr(*scope, "src AS dst", "dst AS beyond", "distance AS extra")
+    return walks.join(onward, [*scope, "dst"]).selectExpr(
+        *scope, "src", "beyond AS dst", "distance + extra AS distance"
+    )
+
+
+def _marked(parts: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items())
