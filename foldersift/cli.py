@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from foldersift import named
 from foldersift.activity.entries import ALL_USERS
 from foldersift.functions.files import SENSITIVE_WORDS
+from foldersift.functions.paths import path_to_text
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.ingest.fields import ALL_FIELDS
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
@@ -29,7 +30,9 @@ from foldersift.plans import (
     refresh,
 )
 from foldersift.plans.domain_listing import PLANNED_REQUESTS
-from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, PARENTS, Table
+from foldersift.plans.hierarchy_update import update_hierarchy
+from foldersift.plans.subtrees import paths_below
+from foldersift.schemas import ACTIVITY_LOG, CATALOG, FILES, PAGES, Table
 from foldersift.session import build_session
 from foldersift.sources.database import Database
 from foldersift.sources.export import Export
@@ -100,7 +103,7 @@ def list_files(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
     is_partial = arguments.users or arguments.search or arguments.page_token
     is_full = arguments.fields == ALL_FIELDS and not is_partial
     with listing.unloaded(landing, catalog) if is_full else nullcontext(landing) as chosen:
-        touched = listing.list_files(
+        listing.list_files(
             chosen,
             catalog,
             users=arguments.users,
@@ -109,9 +112,8 @@ def list_files(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
             page_tokens=dict(arguments.page_token),
             strict=arguments.strict,
         )
-        if arguments.update_hierarchy:
-            pattern, limits = arguments.root_pattern, _limits(arguments)
-            return hierarchy.update_hierarchy(catalog, touched, pattern, limits)
+    if arguments.update_hierarchy:
+        return update_hierarchy(catalog, arguments.root_pattern, _limits(arguments))
     return None
 
 
@@ -121,15 +123,20 @@ def refresh_catalog(catalog: Warehouse, arguments: Arguments) -> DataFrame:
 
 
 def build_hierarchy(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
-    """Rebuild the paths and labels."""
+    """Rebuild the paths and labels, or update those that have changed."""
     catalog.require(FILES)
-    files, parents = catalog.read(FILES), catalog.read(PARENTS)
-    changes = hierarchy.build_hierarchy(
-        files, parents, catalog, arguments.root_pattern, _limits(arguments)
-    )
+    rebuild = partial(hierarchy.rebuild_hierarchy, indexed=arguments.index)
+    build = update_hierarchy if arguments.update else rebuild
+    changes = build(catalog, arguments.root_pattern, _limits(arguments))
     return changes if arguments.changes else None
 
 
+def list_subtree(catalog: Warehouse, arguments: Arguments) -> DataFrame:
+    """List every path at or below a folder, from an indexed hierarchy."""
+    paths = paths_below(catalog.snapshot(), arguments.folder_id).orderBy("range_start")
+    return paths.select("file_id", path_to_text("ids").alias("id_path"), "label", "path_count")
+
+
 def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
     """Load, rebuild the hierarchy and publish the reports, carrying on after a stop."""
     audit.run_audit(
@@ -143,7 +150,7 @@ def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
 
 
 def compact(catalog: Warehouse, _arguments: Arguments) -> None:
-    """Rewrite the catalog in files of even size, while no load is running."""
+    """Rewrite the catalog in files of even size. Loads may go on meanwhile."""
     catalog.require(FILES)
     for table in CATALOG:
         catalog.compact(table)
@@ -152,7 +159,8 @@ def compact(catalog: Warehouse, _arguments: Arguments) -> None:
 def run_sql(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Run Spark SQL over the catalog and its hierarchy."""
     catalog.require(FILES)
-    return catalog_sql.run_sql(arguments.statement, catalog, catalog)
+    tables = catalog.snapshot()
+    return catalog_sql.run_sql(arguments.statement, tables, tables, dict(arguments.subtree))
 
 
 def run_query(catalog: Warehouse, arguments: Arguments) -> DataFrame:
@@ -207,13 +215,20 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "--update-hierarchy",
         action="store_true",
-        help="keep an up-to-date hierarchy so, and report the paths that this load changes",
+        help="bring the hierarchy up to date afterwards, and report the paths that change",
     )
 
     command("refresh", refresh_catalog, _landing, _result)
 
-    add = command("hierarchy", build_hierarchy, _hierarchy, _result).add_argument
+    builder = command("hierarchy", build_hierarchy, _hierarchy, _result)
+    add = builder.add_argument
     add("--changes", action="store_true", help="report the paths that differ from the last build")
+    add = builder.add_mutually_exclusive_group().add_argument
+    add("--index", action="store_true", help="add the subtree index, which is kept from then on")
+    add("--update", action="store_true", help="redo only the paths below what has changed")
+
+    add = command("subtree", list_subtree, _result).add_argument
+    add("folder_id")
 
     add = command("audit", run_audit, _landing, _hierarchy).add_argument
     add("--name", required=True, help="name of the run; give it again to carry on after a stop")
@@ -223,6 +238,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("sql", run_sql, _result).add_argument
     add("statement")
+    add(
+        "--subtree",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="VIEW=FOLDER_ID",
+        help="define a view of the paths at or below a folder",
+    )
 
     add = command("query", run_query, _result, epilog=named.describe()).add_argument
     add("name", choices=named.QUERIES, metavar="NAME", help="one of the queries below")

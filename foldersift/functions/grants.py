@@ -37,8 +37,8 @@ def role_rank(role: Column) -> Column:
 
 
 def role_name(rank: Column) -> Column:
-    """The role of a rank from 1 up."""
-    return F.element_at(F.lit(list(ROLES)), rank)
+    """The role of a rank from 1 up; null for rank 0."""
+    return F.get(F.lit(list(ROLES)), rank - 1)
 
 
 def inherited_role() -> Column:

@@ -23,6 +23,11 @@ def path_leaf(path: str) -> Column:
     return F.try_element_at(path, F.lit(-1))
 
 
+def path_key(ids: str) -> Column:
+    """A 128-bit key for the path that an SQL expression gives."""
+    return F.expr(f"named_struct('high', xxhash64({ids}), 'low', xxhash64(1, {ids}))")
+
+
 def join_labels(upper: Column, lower: Column) -> Column:
     """The labels of two stretches as one. A null label is skipped along with its separator."""
     return F.coalesce(F.concat(upper, F.lit(LABEL_SEPARATOR), lower), upper, lower)

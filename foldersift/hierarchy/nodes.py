@@ -34,7 +34,7 @@ def placeholders(
     files: DataFrame, parents: DataFrame, root_pattern: str = ROOT_PATTERN
 ) -> DataFrame:
     """``(id, name)`` per dangling parent: ``root`` if its id fits the pattern, else ``missing``."""
-    return dangling_parents(files, parents).withColumn("name", _placeholder_name(root_pattern))
+    return dangling_parents(files, parents).withColumn("name", placeholder_name(root_pattern))
 
 
 def inner_nodes(
@@ -42,7 +42,7 @@ def inner_nodes(
 ) -> DataFrame:
     """``(id, name, is_placeholder)`` per node with children. That includes all placeholders."""
     stored = files.selectExpr("id", "name", "true AS is_stored")
-    name = F.when(F.col("is_stored"), F.col("name")).otherwise(_placeholder_name(root_pattern))
+    name = F.when(F.col("is_stored"), F.col("name")).otherwise(placeholder_name(root_pattern))
     return (
         distinct_parents(parents)
         .join(stored, "id", "left")
@@ -140,5 +140,6 @@ def placeholder_parents(
     )
 
 
-def _placeholder_name(root_pattern: str) -> Column:
+def placeholder_name(root_pattern: str) -> Column:
+    """The name of the placeholder for ``id``."""
     return F.when(F.col("id").like(root_pattern), ROOT_NAME).otherwise(MISSING_NAME)

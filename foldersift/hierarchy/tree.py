@@ -6,7 +6,7 @@ names of its nodes.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, takewhile
 from typing import Self
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foldersift.functions.aggregates import total
 from foldersift.functions.files import is_folder
-from foldersift.functions.paths import LABEL_SEPARATOR, join_labels
+from foldersift.functions.paths import LABEL_SEPARATOR, join_labels, path_key
 from foldersift.hierarchy.nodes import (
     ROOT_PATTERN,
     distinct_parents,
@@ -25,7 +25,7 @@ from foldersift.hierarchy.nodes import (
     with_parent_ids,
 )
 from foldersift.operators.joins import skew_join, stack
-from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits, simple_paths
+from foldersift.operators.simple_paths import DEFAULT_LIMITS, Expansion, PathLimits, simple_paths
 from foldersift.sources.scratch import checkpoint
 
 # For each column of a path: its value on a path of one node, and how two stretches combine.
@@ -41,12 +41,14 @@ class FolderTree:
     """The paths of a folder graph.
 
     Only the ``trunk``, the paths to nodes that have children, is found by iteration. All other
-    paths are one join away from it, and a report that needs few files joins only those.
+    paths are one join away from it, and a report that needs few files joins only those. No path
+    of the trunk is longer than ``depth``, if that is known.
     """
 
     nodes: DataFrame
     parents: DataFrame
     trunk: DataFrame
+    depth: int | None = None
 
     @classmethod
     def of(
@@ -60,7 +62,7 @@ class FolderTree:
         inner = checkpoint(inner_nodes(files, parents, root_pattern))
         stored = files.withColumn("is_placeholder", F.lit(False))
         nodes = stack([stored, inner.where("is_placeholder")])
-        return cls(nodes, parents, _trunk(inner, parents, ["label"], limits))
+        return cls(nodes, parents, *_trunk(inner, parents, ["label"], limits))
 
     @classmethod
     def numbered(
@@ -76,7 +78,7 @@ class FolderTree:
         """
         if inner is None:
             inner = nodes.join(distinct_parents(parents), "id", "left_semi")
-        return cls(nodes, parents, _trunk(inner, parents, ["label", "path"], limits))
+        return cls(nodes, parents, *_trunk(inner, parents, ["label", "path"], limits))
 
     def paths(self, nodes: DataFrame | None = None) -> DataFrame:
         """One row per path of the given nodes, or of all.
@@ -87,6 +89,18 @@ class FolderTree:
         tops = _as_paths(parentless(nodes, self.parents), _carried_by(self.trunk))
         return tops.unionByName(join_children(self.trunk, self.parents, nodes))
 
+    def grown(self, inner: DataFrame, limits: PathLimits = DEFAULT_LIMITS) -> Self:
+        """This tree with the paths to more ``inner`` nodes in its trunk. None is on a path yet."""
+        columns = _carried_by(self.trunk)
+        edges = self.parents.withColumnRenamed("file_id", "id")
+        edges = skew_join(edges, inner.selectExpr("id AS parent_id"), "parent_id", "left_semi")
+        within = _as_paths(skew_join(edges, inner, "id"), columns)
+        steps = stack([self.paths(inner), within]).withColumnRenamed("ids", "lineage")
+        merges = {"lineage" if name == "ids" else name: _MERGES[name] for name in columns}
+        found = simple_paths(steps, merges, limits).paths.withColumn("ids", F.col("lineage"))
+        trunk = self.trunk.unionByName(found.select(*self.trunk.columns))
+        return replace(self, trunk=trunk, depth=None)
+
     def checked(self, limits: PathLimits = DEFAULT_LIMITS) -> Self:
         """This tree, if all its paths keep to the limits. They are counted, not made."""
         ends = self.trunk.groupBy(F.col("id").alias("parent_id")).agg(
@@ -112,8 +126,7 @@ class FolderTree:
         """The paths of all folders with ``children_count``: the paths that equal or extend each.
 
         So an empty folder scores 1, and a file reached in two ways counts twice. Childless nodes
-        are counted per parent first. Each trunk path then hands its count to its nearest prefixes,
-        by keys of fixed width; in a deeper tree, those sums go on in ever longer strides.
+        are counted per parent first, so only the trunk's paths are summed over their prefixes.
         """
         leaves = (
             node_edges(self.nodes.where("NOT is_placeholder"), self.parents)
@@ -121,24 +134,34 @@ class FolderTree:
             .groupBy(F.col("parent_id").alias("id"))
             .agg(F.count("*").alias("leaves"))
         )
-        own_key = F.expr(_key_sql("ids"))
-        sums = skew_join(self.trunk, leaves, "id", "left").selectExpr(
-            "ids", "1 + coalesce(leaves, 0) AS children_count"
+        amounts = skew_join(self.trunk, leaves, "id", "left").selectExpr(
+            "ids", "1 + coalesce(leaves, 0) AS amount"
         )
-        depth = self.trunk.selectExpr("coalesce(max(size(ids)), 1)").first()[0]
-        for stride in takewhile(lambda length: length <= depth, (_PREFIXES**n for n in count())):
-            shortest = f"greatest(size(ids) - {stride * (_PREFIXES - 1)}, 1)"
-            counts = (
-                sums.withColumn("n", F.expr(f"explode(sequence(size(ids), {shortest}, -{stride}))"))
-                .groupBy(F.expr(_key_sql("slice(ids, 1, n)")).alias("path_key"))
-                .agg(F.sum("children_count").alias("children_count"))
-            )
-            sums = self.trunk.select("ids", own_key.alias("path_key")).join(counts, "path_key")
-        locations = self.paths(self.nodes.where(is_folder())).withColumn("path_key", own_key)
-        counted = locations.join(counts, "path_key", "left")
+        counts = prefix_sums(amounts, self.trunk, self.depth).toDF("path_key", "children_count")
+        folders = self.paths(self.nodes.where(is_folder()))
+        counted = folders.withColumn("path_key", path_key("ids")).join(counts, "path_key", "left")
         return counted.drop("path_key").fillna(1, "children_count")
 
 
+def prefix_sums(amounts: DataFrame, trunk: DataFrame, depth: int | None = None) -> DataFrame:
+    """``(path_key, amount)``: for each path of the trunk, the total of the amounts at or below it.
+
+    Each of ``amounts``, ``(ids, amount)``, is handed to its nearest prefixes by keys of fixed
+    width. If the trunk's ``depth`` is greater, those sums go on in ever longer strides.
+    """
+    if depth is None:
+        depth = trunk.selectExpr("max(size(ids))").first()[0]
+    for stride in takewhile(lambda length: length <= (depth or 1), (_PREFIXES**n for n in count())):
+        shortest = f"greatest(size(ids) - {stride * (_PREFIXES - 1)}, 1)"
+        totals = (
+            amounts.withColumn("n", F.expr(f"explode(sequence(size(ids), {shortest}, -{stride}))"))
+            .groupBy(path_key("slice(ids, 1, n)").alias("path_key"))
+            .agg(F.sum("amount").alias("amount"))
+        )
+        amounts = trunk.select("ids", path_key("ids").alias("path_key")).join(totals, "path_key")
+    return totals
+
+
 def join_children(frontier: DataFrame, parents: DataFrame, nodes: DataFrame) -> DataFrame:
     """Extend the paths in ``frontier`` by one edge, to those ``nodes`` that aren't on them yet."""
     columns = _carried_by(frontier)
@@ -179,16 +202,11 @@ def path_labels(
 
 def _trunk(
     inner: DataFrame, parents: DataFrame, carried: Sequence[str], limits: PathLimits
-) -> DataFrame:
+) -> Expansion:
     steps = _as_paths(with_parent_ids(inner, parents), carried)
     return simple_paths(steps, {name: _MERGES[name] for name in carried}, limits)
 
 
-def _key_sql(ids: str) -> str:
-    """A 128-bit key of a path."""
-    return f"named_struct('high', xxhash64({ids}), 'low', xxhash64(1, {ids}))"
-
-
 def _as_paths(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each node as a path of one node."""
     return nodes.withColumns({name: F.expr(_ONE_NODE[name]) for name in columns})

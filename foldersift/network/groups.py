@@ -4,13 +4,18 @@ A *group* is an address that occurs as ``group_email``. Its *people* are the add
 group and are reached from it through memberships. All addresses compare in lower case.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.functions.grants import ROLES, is_in_force, role_name, role_rank
 from foldersift.operators.joins import skew_join, stack
 from foldersift.operators.reach import distances
-from foldersift.sources.scratch import checkpoint
+from foldersift.session import run_together
+from foldersift.sources.scratch import checkpoint, stage
+
+_PAIR = ["file_id", "person"]
 
 
 def all_people(group_members: DataFrame) -> DataFrame:
@@ -33,16 +38,7 @@ def effective_access(permissions: DataFrame, group_members: DataFrame, at: str)
     address itself as a ``group``. Of equally strong grants the one with the fewest ``hops`` is
     named, then the one with the lowest id. ``grant_count`` counts all that reach the principal.
     """
-    address = """lower(CASE perm_type
-        WHEN 'anyone' THEN 'anyone' WHEN 'domain' THEN domain
-        WHEN 'user' THEN email_address WHEN 'group' THEN email_address
-    END) AS address"""
-    grants = (
-        permissions.where(F.col("role").isin(*ROLES) & is_in_force(at))
-        .withColumn("rank", role_rank(F.col("role")))
-        .selectExpr("file_id", "id AS grant_id", "rank", "perm_type AS kind", address)
-        .where("address IS NOT NULL")
-    )
+    grants = _grants_in_force(permissions, at)
     to_groups = grants.where("kind = 'group'")
     expanded = skew_join(to_groups, people(group_members, to_groups), "address", "left")
     reached = stack([grants.where("kind != 'group'"), expanded]).selectExpr(
@@ -59,6 +55,108 @@ def effective_access(permissions: DataFrame, group_members: DataFrame, at: str)
     )
 
 
+def access_changes(
+    permissions: DataFrame, old_members: DataFrame, new_members: DataFrame, at: str
+) -> DataFrame:
+    """Each person whose strongest role on a file differs between two exports of the groups.
+
+    ``via_group`` is the lowest group that gives the stronger of the two roles, and ``is_open`` says
+    whether a public or domain grant admits the person anyway. An address that is a group in either
+    export is no person.
+
+    Only the people who joined or left a group are paired with its files. All other grants are just
+    looked up for those pairs, so a huge group that swaps one member costs two rows per file.
+    """
+    grants = _grants_in_force(permissions, at)
+    to_groups = stage(grants.where("kind = 'group'").select("file_id", "address", "rank"))
+    standing = _standing(old_members, new_members, to_groups)
+
+    def strongest(side: str) -> Column:
+        return F.expr(f"min(IF(in_{side}, struct(-rank AS weakness, address), NULL)) AS {side}")
+
+    suspects = stage(
+        skew_join(to_groups, standing.where("in_old != in_new"), "address")
+        .groupBy(*_PAIR)
+        .agg(strongest("old"), strongest("new"))
+    )
+    to_users = grants.where("kind = 'user'").selectExpr("file_id", "address AS person", "rank")
+    steady = [
+        to_users.join(suspects, _PAIR, "left_semi"),
+        _through_groups(suspects.select(*_PAIR), to_groups, standing.where("in_old AND in_new")),
+    ]
+    floors = stack(steady).groupBy(*_PAIR).agg(F.max("rank").alias("floor"))
+    ranks = {f"{s}_rank": F.expr(f"greatest(-{s}.weakness, floor, 0)") for s in ("old", "new")}
+    changed = suspects.join(floors, _PAIR, "left").withColumns(ranks).where("old_rank != new_rank")
+    change = """CASE
+        WHEN old_rank = 0 THEN 'gained' WHEN new_rank = 0 THEN 'lost'
+        WHEN new_rank > old_rank THEN 'raised' ELSE 'lowered'
+    END AS change"""
+    return _with_openness(changed, grants).select(
+        *_PAIR,
+        F.expr(change),
+        role_name(F.col("old_rank")).alias("old_role"),
+        role_name(F.col("new_rank")).alias("new_role"),
+        F.expr("IF(new_rank > old_rank, new.address, old.address) AS via_group"),
+        "is_open",
+    )
+
+
+def _grants_in_force(permissions: DataFrame, at: str) -> DataFrame:
+    address = """lower(CASE perm_type
+        WHEN 'anyone' THEN 'anyone' WHEN 'domain' THEN domain
+        WHEN 'user' THEN email_address WHEN 'group' THEN email_address
+    END) AS address"""
+    return (
+        permissions.where(F.col("role").isin(*ROLES) & is_in_force(at))
+        .withColumn("rank", role_rank(F.col("role")))
+        .selectExpr("file_id", "id AS grant_id", "rank", "perm_type AS kind", address)
+        .where("address IS NOT NULL")
+    )
+
+
+def _standing(old_members: DataFrame, new_members: DataFrame, addresses: DataFrame) -> DataFrame:
+    """``(address, person, in_old, in_new)`` for the people of the addresses in either export."""
+    searches = [partial(people, members, addresses) for members in (old_members, new_members)]
+    old, new = run_together(addresses.sparkSession, searches)
+    both = stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+    standing = both.groupBy("address", "person").agg(
+        F.expr("any(NOT is_new) AS in_old"), F.expr("any(is_new) AS in_new")
+    )
+    return stage(_but_groups(standing, old_members.unionByName(new_members)))
+
+
+def _through_groups(pairs: DataFrame, to_groups: DataFrame, members: DataFrame) -> DataFrame:
+    """``(file_id, person, rank)`` for each group grant that links one of the given pairs.
+
+    A pair is followed from whichever of its two ends has fewer groups, and checked at the other.
+    """
+    for end, links in (("file_id", to_groups), ("person", members)):
+        pairs = skew_join(pairs, links.groupBy(end).agg(F.count("*").alias(f"at_{end}")), end)
+    pairs = stage(pairs.selectExpr(*_PAIR, "at_file_id <= at_person AS from_file"))
+    members = members.select("address", "person")
+    from_files = skew_join(pairs.where("from_file"), to_groups, "file_id")
+    from_people = skew_join(pairs.where("NOT from_file"), members, "person")
+    linked = [
+        skew_join(from_files, members, ["address", "person"], "left_semi"),
+        skew_join(from_people, to_groups, ["file_id", "address"]),
+    ]
+    return stack(linked).select(*_PAIR, "rank")
+
+
+def _with_openness(pairs: DataFrame, grants: DataFrame) -> DataFrame:
+    """Domains meet addresses on the text after their last ``@``, and are then compared in full."""
+    public = grants.where("kind = 'anyone'").selectExpr("file_id", "true AS is_public").distinct()
+    domains = (
+        grants.where("kind = 'domain'")
+        .groupBy("file_id", F.substring_index("address", "@", -1).alias("ending"))
+        .agg(F.collect_set(F.expr("concat('@', address)")).alias("domains"))
+    )
+    endings = pairs.withColumn("ending", F.substring_index("person", "@", -1))
+    joined = skew_join(endings, public, "file_id", "left")
+    is_open = F.expr("(is_public OR exists(domains, each -> endswith(person, each))) IS TRUE")
+    return skew_join(joined, domains, ["file_id", "ending"], "left").withColumn("is_open", is_open)
+
+
 def _memberships(group_members: DataFrame) -> DataFrame:
     named = group_members.where("member_email IS NOT NULL")
     return named.selectExpr("lower(group_email) AS src", "lower(member_email) AS dst")

@@ -40,3 +40,12 @@ def effective_group_access(
     """Who can really open each file, and with which role, once groups are expanded."""
     export = Export(spark, data_dir)
     return groups.effective_access(export.permissions, export.group_members, at)
+
+
+def group_membership_changes(
+    spark: SparkSession, data_dir: str, *, at: str = EXPORTED_AT
+) -> DataFrame:
+    """Who gains or loses which files, or changes role, between two exports of the groups."""
+    export = Export(spark, data_dir)
+    old, new = export.group_members, export.later_group_members
+    return groups.access_changes(export.permissions, old, new, at)

@@ -17,9 +17,19 @@ from foldersift.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+_ONE_SLICE_ROWS = 100_000
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows consecutively from ``start``. They come back sorted across partitions."""
+
+def number_rows(
+    rows: DataFrame, order: Order, name: str, start: int = 1, row_count: int | None = None
+) -> DataFrame:
+    """Number all rows consecutively from ``start``. They come back sorted across partitions.
+
+    ``row_count`` may bound their number. Few rows make a single slice, which saves several jobs.
+    """
+    if row_count is not None and row_count <= _ONE_SLICE_ROWS:
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     sliced = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -6,6 +6,7 @@ about log2(d) passes. Each path is produced exactly once, so no pass needs to de
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,16 @@ class PathLimits:
 DEFAULT_LIMITS = PathLimits()
 
 
+class Expansion(NamedTuple):
+    """All paths, and the number of nodes on the longest."""
+
+    paths: DataFrame
+    depth: int
+
+
 def simple_paths(
     steps: DataFrame, merges: Merges, limits: PathLimits = DEFAULT_LIMITS
-) -> DataFrame:
+) -> Expansion:
     """Expand ``steps`` into paths ``(id, ids, ...)``: the last node, and all nodes top first.
 
     ``steps`` has one row ``(parent_id, id, ...)`` per edge, and one with a null parent per top
@@ -74,7 +82,7 @@ def simple_paths(
             "parent_id", "id", "array(id) AS ids", *merges
         ),
     )
-    path_count, segment_count = seen["paths"], seen["segments"]
+    path_count, segment_count, depth = seen["paths"], seen["segments"], seen["depth"]
     step_count = path_count + segment_count
     allowed = limits.allowed_paths(step_count)
 
@@ -94,13 +102,13 @@ def simple_paths(
         uppers = frontier.unionByName(segments) if doubling else frontier
         found, longer, seen = _save(passes, _extend(uppers, segments, merges))
         paths = paths.unionByName(found)
-        path_count += seen["paths"]
-        limits.check(seen["depth"], path_count, step_count)
+        path_count, depth = path_count + seen["paths"], max(depth, seen["depth"])
+        limits.check(depth, path_count, step_count)
         covered += stride
         if doubling:
             segments, segment_count, stride = longer, seen["segments"], covered
         fan_in = min(fan_in**2 + fan_in, path_count + segment_count)
-    return paths.drop("parent_id")
+    return Expansion(paths.drop("parent_id"), depth)
 
 
 def _save(passes: Passes, rows: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:

@@ -10,13 +10,14 @@ from foldersift.functions.files import SENSITIVE_WORDS
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.operators.joins import stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
-from foldersift.plans.hierarchy import build_hierarchy, stored_tree
+from foldersift.plans.hierarchy import rebuild_hierarchy, stored_tree
 from foldersift.plans.listing import list_files, unloaded
 from foldersift.reports import standard
-from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
+from foldersift.schemas import PERMISSIONS, Table
 from foldersift.session import run_together
 from foldersift.sources.filesystem import Location
 from foldersift.sources.landing import Landing
+from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,9 +43,7 @@ def run_audit(
 
     stages = {
         "load": load,
-        "hierarchy": lambda: build_hierarchy(
-            catalog.read(FILES), catalog.read(PARENTS), catalog, root_pattern, limits
-        ),
+        "hierarchy": partial(rebuild_hierarchy, catalog, root_pattern, limits),
         "reports": partial(publish_reports, catalog, keywords),
     }
     done = []
@@ -59,8 +58,9 @@ def run_audit(
 
 
 def publish_reports(catalog: Warehouse, keywords: Sequence[str] = SENSITIVE_WORDS) -> None:
-    """Write each of the three standard reports to a table of its own."""
-    tree, grants = stored_tree(catalog), catalog.read(PERMISSIONS)
+    """Write each of the three standard reports to a table of its own, all in one commit."""
+    stored = catalog.snapshot()
+    tree, grants = stored_tree(stored), stored.read(PERMISSIONS)
     reports = {
         standard.FILES_BY_OWNER: partial(standard.files_by_owner, grants),
         standard.FOLDERS_BY_SIZE: partial(standard.folders_by_size, tree),
@@ -69,10 +69,13 @@ def publish_reports(catalog: Warehouse, keywords: Sequence[str] = SENSITIVE_WORD
         ),
     }
 
-    def publish(table: Table) -> None:
-        catalog.replace(table, reports[table]())
+    def write(transaction: Transaction, table: Table) -> None:
+        transaction.replace(table, reports[table]())
+
+    def write_all(transaction: Transaction) -> None:
+        run_together(catalog.spark, [partial(write, transaction, table) for table in reports])
 
-    run_together(catalog.spark, [partial(publish, table) for table in reports])
+    catalog.transact(write_all)
 
 
 def digest(catalog: Warehouse) -> DataFrame:

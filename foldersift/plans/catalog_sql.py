@@ -1,12 +1,15 @@
 """Opening the catalog and its hierarchy to an auditor's own SQL."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from foldersift.functions.registry import register_functions
-from foldersift.plans.hierarchy import FILETREE, NODES, PATH_NAMES, numbered_files
-from foldersift.schemas import CHILD_TABLES, FILES
+from foldersift.plans.hierarchy import numbered_files
+from foldersift.plans.subtrees import PATH_RANGES, SUBTREES, paths_below
+from foldersift.schemas import CHILD_TABLES, FILES, FILETREE, NODES, PATH_NAMES
 from foldersift.sources.export import Export
-from foldersift.sources.warehouse import Warehouse
+from foldersift.sources.snapshot import Snapshot
 
 # A sample statement: what lies below each top node, who lists it and how much of it is public.
 TOP_NODE_SUMMARY = """
@@ -35,15 +38,26 @@ JOIN path_names USING (id)
 """
 
 
-def run_sql(statement: str, catalog: Warehouse | Export, hierarchy: Warehouse) -> DataFrame:
-    """Run Spark SQL over six temporary views, with the library's functions defined.
+def run_sql(
+    statement: str,
+    catalog: Snapshot | Export,
+    hierarchy: Snapshot,
+    subtrees: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run Spark SQL over temporary views of the tables, with the library's functions defined.
 
     ``files``, ``user_files``, ``permissions`` and ``parents`` are the catalog's. The placeholders
     in ``files``, and ``filetree`` and ``path_names``, are as of the last hierarchy build.
+
+    An indexed hierarchy adds ``path_ranges`` and ``subtrees``, where comparing ``range_start``
+    with numbers skips all other pages. The argument ``subtrees`` maps further view names to folder
+    ids; each has the paths at or below its folder, and doesn't even open the other files.
     """
+    indexes = [table for table in (SUBTREES, PATH_RANGES) if hierarchy.has(table)]
     views = {table.name: catalog.read(table) for table in CHILD_TABLES}
-    views |= {table.name: hierarchy.read(table) for table in (FILETREE, PATH_NAMES)}
+    views |= {table.name: hierarchy.read(table) for table in (FILETREE, PATH_NAMES, *indexes)}
     views[FILES.name] = numbered_files(catalog.read(FILES), hierarchy.read(NODES))
+    views |= {name: paths_below(hierarchy, folder) for name, folder in (subtrees or {}).items()}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     register_functions(hierarchy.spark)

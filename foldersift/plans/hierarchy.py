@@ -1,4 +1,11 @@
-"""Building and updating the stored hierarchy: ``nodes``, ``filetree`` and ``path_names``."""
+"""Building the stored hierarchy: ``nodes``, ``filetree``, ``path_names`` and the subtree index.
+
+All of them are published by one commit, so readers see all old or all new, also after a stop.
+"""
+
+from collections.abc import Collection
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +18,29 @@ from foldersift.hierarchy.nodes import (
     with_placeholders,
 )
 from foldersift.hierarchy.tree import FolderTree
-from foldersift.operators.joins import skew_join, stack
+from foldersift.operators.joins import stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
-from foldersift.schemas import FILES, PARENTS, Table
-from foldersift.sources.scratch import checkpoint, stage
+from foldersift.plans.subtrees import SUBTREES, build_index
+from foldersift.schemas import CHILDREN, FILES, FILETREE, NODES, PARENTS, PATH_NAMES, Table
+from foldersift.session import run_together
+from foldersift.sources.scratch import checkpoint
+from foldersift.sources.snapshot import Snapshot
+from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
-_NODE_COLUMNS = {"id": "string", "name": "string", "db_id": "bigint", "is_placeholder": "boolean"}
-
-NODES = Table("nodes", _NODE_COLUMNS | {"in_trunk": "boolean"}, key=("id",))
-
-# The trunk lies in files of its own, so a filter on ``in_trunk`` skips all other paths unread.
-FILETREE = Table(
-    "filetree",
-    {
-        "file_id": "string",
-        "path": "array<bigint>",
-        "ids": "array<string>",
-        "label": "string",
-        "in_trunk": "boolean",
-    },
-    key=("path",),
-)
+ORIGIN_NOTE = "hierarchy.origin"
+DEPTH_NOTE = "hierarchy.trunk_depth"
+
+_NODE_COLUMNS = ("id", "name", "db_id", "is_placeholder")
+
 
-PATH_NAMES = Table("path_names", {"id": "string", "label": "string"})
+class Origin(NamedTuple):
+    """What an update has to know: above all, the ``commit`` that the hierarchy reflects."""
+
+    commit: int
+    root_pattern: str
+    highest_db_id: int
+    path_count: int
 
 
 def build_filetree(
@@ -46,11 +52,11 @@ def build_filetree(
 ) -> DataFrame:
     """Replace ``nodes`` and ``filetree``, and return the latter. The inputs aren't changed.
 
-    A node keeps its ``db_id`` from one build to the next. If a limit is passed, the build fails
-    and the previous ``filetree`` stays.
+    A node keeps its ``db_id`` from one build to the next, and any ``path_names`` or index that the
+    warehouse has are replaced too. If a limit is passed, the build fails and all tables stay.
     """
-    tree = _numbered_tree(files, parents, warehouse, root_pattern, limits)
-    return _store_paths(warehouse, tree.trunk, tree.paths(tree.nodes.where("NOT in_trunk")))
+    warehouse.transact(lambda change: _build(change, files, parents, root_pattern, limits))
+    return warehouse.read(FILETREE)
 
 
 def build_hierarchy(
@@ -59,54 +65,55 @@ def build_hierarchy(
     warehouse: Warehouse,
     root_pattern: str = ROOT_PATTERN,
     limits: PathLimits = DEFAULT_LIMITS,
+    indexed: bool = False,
 ) -> DataFrame:
-    """Replace all three tables in full, and return the paths that differ from the last build.
+    """Like :func:`build_filetree`, with ``path_names`` and, if ``indexed``, the subtree index.
 
-    Those are worked out only if the result is read.
+    Returns the paths that differ from the last build, which are worked out only if they are read.
     """
-    old = _stored_paths(warehouse)
-    build_filetree(files, parents, warehouse, root_pattern, limits)
-    new = _stored_paths(warehouse)
-    warehouse.replace(PATH_NAMES, new)
-    return path_changes(old, new)
+    wanted = [PATH_NAMES, SUBTREES] if indexed else [PATH_NAMES]
+    return warehouse.transact(
+        lambda change: _build(change, files, parents, root_pattern, limits, wanted)
+    )
 
 
-def update_hierarchy(
+def rebuild_hierarchy(
     catalog: Warehouse,
-    touched: DataFrame,
     root_pattern: str = ROOT_PATTERN,
     limits: PathLimits = DEFAULT_LIMITS,
+    indexed: bool = False,
 ) -> DataFrame:
-    """Give the result of :func:`build_hierarchy` after a load, without redoing every path.
-
-    ``touched`` holds the ``id`` of every file whose row or edges may have changed since the last
-    build. The trunk is expanded again. Of all other paths, only those of the touched files and of
-    the children of changed trunk paths are worked out and compared; the rest are carried over.
-    """
-    files, parents = catalog.read(FILES), catalog.read(PARENTS)
-    if not catalog.folder(FILETREE):
-        return build_hierarchy(files, parents, catalog, root_pattern, limits)
-
-    old, old_trunk = _stored_paths(catalog), _stored_trunk(catalog)
-    tree = _numbered_tree(files, parents, catalog, root_pattern, limits)
-    moved = stage(path_changes(old_trunk, tree.trunk).selectExpr("file_id AS parent_id").distinct())
-    below_moved = skew_join(parents, moved, "parent_id").select("file_id")
-    affected = stage(touched.union(moved).union(below_moved).distinct())
+    """:func:`build_hierarchy` from a catalog's own files and edges, so that updates can follow."""
+    return catalog.transact(lambda change: rebuild(change, root_pattern, limits, indexed))
 
-    fresh = checkpoint(tree.paths(tree.nodes.where("NOT in_trunk").join(affected, "id")))
-    carried = skew_join(old.where("NOT in_trunk"), affected, "id", "left_anti")
-    _store_paths(catalog, tree.trunk, stack([carried, fresh]))
-    catalog.replace(PATH_NAMES, _stored_paths(catalog))
-    new = stack([skew_join(tree.trunk, affected, "id"), fresh])
-    return path_changes(skew_join(old, affected, "id"), new)
 
-
-def stored_tree(catalog: Warehouse) -> FolderTree:
+def rebuild(
+    transaction: Transaction, root_pattern: str, limits: PathLimits, indexed: bool = False
+) -> DataFrame:
+    """The writes of :func:`rebuild_hierarchy`, within a given transaction."""
+    stored, wanted = transaction.base, [PATH_NAMES, SUBTREES] if indexed else [PATH_NAMES]
+    files, parents = stored.read(FILES), stored.read(PARENTS)
+    changes, _ = run_together(
+        stored.spark,
+        [
+            partial(_build, transaction, files, parents, root_pattern, limits, wanted),
+            partial(transaction.replace, CHILDREN, parents, stored.row_count(PARENTS)),
+        ],
+    )
+    highest = transaction.view.read(NODES).selectExpr("coalesce(max(db_id), 0)").first()[0]
+    origin = Origin(stored.number, root_pattern, highest, transaction.view.row_count(FILETREE))
+    transaction.note(ORIGIN_NOTE, origin._asdict())
+    return changes
+
+
+def stored_tree(catalog: Snapshot) -> FolderTree:
     """The tree of a catalog whose hierarchy was built after its last load."""
-    catalog.require(FILETREE)
+    if not catalog.has(FILETREE):
+        raise FileNotFoundError(f"There is no {FILETREE.name} table in {catalog.root}")
     files = catalog.read(FILES).withColumn("is_placeholder", F.lit(False))
     nodes = stack([files, _placeholders(catalog.read(NODES))])
-    return FolderTree(nodes, catalog.read(PARENTS), _stored_trunk(catalog))
+    depth = catalog.notes.get(DEPTH_NOTE)
+    return FolderTree(nodes, catalog.read(PARENTS), _stored_trunk(catalog), depth)
 
 
 def numbered_files(files: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -117,35 +124,58 @@ def numbered_files(files: DataFrame, nodes: DataFrame) -> DataFrame:
     return stack(parts).fillna(False, "is_placeholder")
 
 
+def _build(
+    transaction: Transaction,
+    files: DataFrame,
+    parents: DataFrame,
+    root_pattern: str,
+    limits: PathLimits,
+    wanted: Collection[Table] = (),
+) -> DataFrame:
+    transaction.guard(NODES, FILETREE, SUBTREES)
+    tree = _numbered_tree(transaction, files, parents, root_pattern, limits)
+    trunk = tree.trunk.withColumn("in_trunk", F.lit(True))
+    paths = stack([trunk, tree.paths(tree.nodes.where("NOT in_trunk"))])
+    size = transaction.view.row_count(NODES)
+    transaction.replace(FILETREE, paths.withColumnRenamed("id", "file_id"), size)
+
+    new = _stored_paths(transaction.view)
+    further = {
+        PATH_NAMES: partial(transaction.replace, PATH_NAMES, new, size),
+        SUBTREES: partial(build_index, transaction, tree.depth),
+    }
+    writes = [write for t, write in further.items() if t in wanted or transaction.base.has(t)]
+    run_together(files.sparkSession, writes)
+    transaction.note(DEPTH_NOTE, tree.depth)
+    transaction.note(ORIGIN_NOTE, None)
+    return path_changes(_stored_paths(transaction.base), new)
+
+
 def _placeholders(nodes: DataFrame) -> DataFrame:
     return nodes.where("is_placeholder").select(*_NODE_COLUMNS)
 
 
-def _stored_paths(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(FILETREE).withColumnRenamed("file_id", "id")
+def _stored_paths(tables: Snapshot) -> DataFrame:
+    return tables.read(FILETREE).withColumnRenamed("file_id", "id")
 
 
-def _stored_trunk(warehouse: Warehouse) -> DataFrame:
+def _stored_trunk(tables: Snapshot) -> DataFrame:
     unmarked = F.raise_error("This filetree doesn't mark its trunk; build the hierarchy again")
-    paths = _stored_paths(warehouse).where("in_trunk OR in_trunk IS NULL")
+    paths = _stored_paths(tables).where("in_trunk OR in_trunk IS NULL")
     return paths.where(F.coalesce("in_trunk", unmarked)).select("id", "ids", "label")
 
 
-def _store_paths(warehouse: Warehouse, trunk: DataFrame, others: DataFrame) -> DataFrame:
-    paths = stack([trunk.withColumn("in_trunk", F.lit(True)), others]).fillna(False, "in_trunk")
-    return warehouse.replace(FILETREE, paths.withColumnRenamed("id", "file_id"))
-
-
 def _numbered_tree(
-    files: DataFrame, parents: DataFrame, warehouse: Warehouse, pattern: str, limits: PathLimits
+    transaction: Transaction, files: DataFrame, parents: DataFrame, pattern: str, limits: PathLimits
 ) -> FolderTree:
     """Replace the ``nodes`` table and expand the trunk over it."""
+    stored = transaction.base
     nodes = with_placeholders(files, parents, pattern).select(*_NODE_COLUMNS)
-    if warehouse.folder(NODES):
-        nodes = checkpoint(_with_previous_numbers(nodes, warehouse.read(NODES)))
+    if stored.has(NODES):
+        nodes = checkpoint(_with_previous_numbers(nodes, stored.read(NODES)))
     inner = distinct_parents(parents).withColumn("in_trunk", F.lit(True))
     nodes = assign_db_id(nodes, order=["is_placeholder", "id"]).join(inner, "id", "left")
-    nodes = warehouse.replace(NODES, nodes.fillna(False, "in_trunk"))
+    nodes = transaction.replace(NODES, nodes.fillna(False, "in_trunk"), stored.row_count(FILES))
     return FolderTree.numbered(nodes, parents, limits, nodes.where("in_trunk")).checked(limits)
 
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from foldersift.functions.registry import register_functions
 from foldersift.ingest.crawl import resumed_pages, unmatched_tokens
 from foldersift.ingest.fields import ALL_FIELDS
-from foldersift.ingest.load import load_pages
-from foldersift.schemas import LISTING, REQUESTS, Table
+from foldersift.ingest.load import load_pages, prepare_load
+from foldersift.operators.joins import stack
+from foldersift.schemas import FILES, LISTING, PARENTS, PERMISSIONS, REQUESTS, USER_FILES, Table
+from foldersift.session import run_together
 from foldersift.sources.landing import Landing
+from foldersift.sources.snapshot import Snapshot
 from foldersift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,6 +27,14 @@ UNMATCHED_TOKENS = Table("unmatched_tokens", REQUESTS.columns, key=LISTING)
 
 LOADED_FILES = Table("loaded_files", {"path": "string"}, key=("path",))
 
+# In a report of added rows: each table's second key column, and the value that is shown.
+_SHOWN = {
+    FILES: ("NULL", "name"),
+    USER_FILES: ("user_email", "viewed_by_me_time"),
+    PERMISSIONS: ("id", "role"),
+    PARENTS: ("parent_id", "NULL"),
+}
+
 
 @contextmanager
 def unloaded(landing: Landing, catalog: Warehouse) -> Iterator[Landing]:
@@ -38,7 +50,7 @@ def unloaded(landing: Landing, catalog: Warehouse) -> Iterator[Landing]:
     logger.info("%d landed files are new", len(paths))
     yield replace(landing, files=tuple(paths))
     if paths:
-        catalog.append(LOADED_FILES, _path_rows(catalog, paths).coalesce(1))
+        catalog.insert_absent(LOADED_FILES, _path_rows(catalog, paths).coalesce(1))
 
 
 def forget_loads(catalog: Warehouse) -> None:
@@ -70,11 +82,11 @@ def list_files(
     search: Column | str | None = None,
     page_tokens: Mapping[str, str] | None = None,
     strict: bool = False,
-) -> DataFrame:
+) -> None:
     """Load the landed pages of ``users``, by default everyone's, into the catalog.
 
     ``search`` may call the library's SQL functions. ``page_tokens`` maps users to the page token
-    from which their listings are taken. Returns the ``id`` of each file sighted.
+    from which their listings are taken. Other loads of the same catalog may overlap this one.
     """
     pages = landing.read()
     if isinstance(search, str):
@@ -86,4 +98,45 @@ def list_files(
         listings = pages.groupBy(*LISTING).agg(F.min("user_email").alias("user_email"))
         requests = listings.withColumn("resume_token", F.try_element_at(tokens, "user_email"))
         pages = resume(requests, pages, catalog)
-    return load_pages(pages, catalog, fields=fields, search=search, strict=strict)
+    load_pages(pages, catalog, fields=fields, search=search, strict=strict)
+
+
+def load_together(pages: Mapping[str, DataFrame], catalog: Warehouse) -> DataFrame:
+    """Run the named loads side by side, commit them in the given order, and list the added rows.
+
+    Each row has its key, the load that it was ``stored_by``, whether it ``is_contested`` because
+    several loads offered that key, and a ``detail`` that tells their offers apart.
+    """
+    transactions = {name: catalog.begin() for name in pages}
+
+    def offer(name: str) -> DataFrame:
+        prepare_load(pages[name])(transactions[name])
+        return _keyed_rows(transactions[name].view.without(transactions[name].base))
+
+    offers, added = run_together(catalog.spark, [partial(offer, name) for name in pages]), []
+    for name, transaction in transactions.items():
+        after = transaction.commit()
+        own = after.without(transaction.commits.numbered(after.number - 1))
+        added.append(_keyed_rows(own).withColumn("stored_by", F.lit(name)))
+    return (
+        stack([*added, *(rows.drop("detail") for rows in offers)])
+        .groupBy("table_name", "file_id", "sub_key")
+        .agg(
+            F.max("stored_by").alias("stored_by"),
+            F.expr("count_if(stored_by IS NULL) > 1 AS is_contested"),
+            F.max("detail").alias("detail"),
+        )
+        .where("stored_by IS NOT NULL")
+    )
+
+
+def _keyed_rows(tables: Snapshot) -> DataFrame:
+    return stack(
+        tables.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.key[0]} AS file_id",
+            f"string({sub_key}) AS sub_key",
+            f"string({detail}) AS detail",
+        )
+        for table, (sub_key, detail) in _SHOWN.items()
+    )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from foldersift.activity.entries import ALL_USERS
 from foldersift.functions.files import SENSITIVE_WORDS
 from foldersift.functions.paths import path_to_text
+from foldersift.hierarchy import migration
 from foldersift.hierarchy.nodes import ROOT_PATTERN
 from foldersift.hierarchy.tree import FolderTree
 from foldersift.ingest.crawl import from_first_page
 from foldersift.ingest.decode import sightings
-from foldersift.ingest.load import file_summary, load_pages, with_contributions
+from foldersift.ingest.load import file_summary, prepare_load, with_contributions
 from foldersift.ingest.merge import WATCHED_COLUMNS
 from foldersift.operators.joins import stack
 from foldersift.plans import (
@@ -27,9 +28,22 @@ from foldersift.plans import (
     hierarchy,
     link_removal,
     listing,
+    subtrees,
 )
+from foldersift.plans.hierarchy_update import update_hierarchy
 from foldersift.plans.refresh import refresh_table
-from foldersift.schemas import ACTIVITY_LOG, FILES, LISTING, PAGES, PARENTS, PERMISSIONS, Table
+from foldersift.schemas import (
+    ACTIVITY_LOG,
+    FILES,
+    FILETREE,
+    LISTING,
+    NODES,
+    PAGES,
+    PARENTS,
+    PATH_NAMES,
+    PERMISSIONS,
+    Table,
+)
 from foldersift.session import run_together
 from foldersift.settings import ACTIVITY_END, ACTIVITY_START, EXPORTED_AT, OWN_DOMAIN
 from foldersift.sources.database import Database
@@ -37,6 +51,8 @@ from foldersift.sources.export import Export
 from foldersift.sources.landing import Landing
 from foldersift.sources.scratch import checkpoint
 from foldersift.sources.service import SavedResponses
+from foldersift.sources.snapshot import Snapshot
+from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
 
@@ -54,6 +70,14 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def concurrent_listing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that two overlapping loads add, one of the odd listings and one of the even."""
+    landing, catalog = _landing_and_catalog(Export(spark, data_dir))
+    pages, is_even = landing.read(), F.col("user_ord") % 2 == 0
+    halves = {"odd": pages.where(~is_even), "even": pages.where(is_even)}
+    return listing.load_together(halves, catalog)
+
+
 def crawl_user_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each listing ends when it is crawled from its first page, on the saved responses."""
     export = Export(spark, data_dir)
@@ -139,7 +163,7 @@ def build_path_names(
     """The label of every path, read back from its table."""
     export = Export(spark, data_dir)
     paths = FolderTree.of(export.files, export.parents, root_pattern).checked().paths()
-    return Warehouse.temporary(spark).replace(hierarchy.PATH_NAMES, paths)
+    return Warehouse.temporary(spark).replace(PATH_NAMES, paths)
 
 
 def sink_rebuild_derived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +172,7 @@ def sink_rebuild_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     hierarchy.build_hierarchy(export.files, export.parents, warehouse)
     return stack(
         warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
-        for table in (hierarchy.NODES, hierarchy.FILETREE, hierarchy.PATH_NAMES)
+        for table in (NODES, FILETREE, PATH_NAMES)
     )
 
 
@@ -156,14 +180,47 @@ def refresh_filetree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that appear, vanish or change their label when the pages are loaded."""
     export = Export(spark, data_dir)
     catalog = export.working_copy(FILES, PARENTS)
-    _, touched = run_together(
+    load = catalog.begin()
+    run_together(
         spark,
         [
-            partial(hierarchy.build_hierarchy, export.files, export.parents, catalog),
-            partial(load_pages, export.pages, catalog, children=[PARENTS]),
+            partial(hierarchy.rebuild_hierarchy, catalog),
+            lambda: prepare_load(export.pages, children=[PARENTS])(load),
         ],
     )
-    return hierarchy.update_hierarchy(catalog, touched)
+    load.commit()
+    return update_hierarchy(catalog)
+
+
+def index_subtrees(
+    spark: SparkSession, data_dir: str, *, root_pattern: str = ROOT_PATTERN, tables_to: str = ""
+) -> DataFrame:
+    """Every path with the range of numbers that holds all paths at or below it, read back."""
+    return _spelled(_indexed(spark, data_dir, root_pattern, tables_to).read(subtrees.SUBTREES))
+
+
+def folder_subtree(spark: SparkSession, data_dir: str, *, folder_id: str = "") -> DataFrame:
+    """Every path at or below a folder, found through the index; by default the largest subtree."""
+    indexed = _indexed(spark, data_dir)
+    if not folder_id:
+        largest = "coalesce(min_by(file_id, (-path_count, file_id)), '')"
+        folder_id = indexed.read(subtrees.SUBTREES).selectExpr(largest).first()[0]
+    return _spelled(subtrees.paths_below(indexed, folder_id)).drop("range_start", "range_end")
+
+
+def plan_tree_migration(
+    spark: SparkSession, data_dir: str, *, root_pattern: str = ROOT_PATTERN, tables_to: str = ""
+) -> DataFrame:
+    """Each node's place in an ordinary file tree. The plan and shortcuts go to ``tables_to``."""
+    export = Export(spark, data_dir)
+    planned = migration.planned_tree(export.files, export.parents, root_pattern)
+
+    def write(plan: Transaction) -> DataFrame:
+        tree = plan.replace(migration.PLANNED_TREE, planned)
+        plan.replace(migration.PLANNED_SHORTCUTS, migration.planned_shortcuts(tree, export.parents))
+        return tree
+
+    return Warehouse.at(spark, tables_to).transact(write)
 
 
 def full_audit_run(
@@ -185,7 +242,7 @@ def sql_over_catalog(
     """Any SQL over the catalog and its hierarchy; by default a summary of each top node."""
     export, warehouse = Export(spark, data_dir), Warehouse.temporary(spark)
     hierarchy.build_hierarchy(export.files, export.parents, warehouse)
-    return catalog_sql.run_sql(statement, export, warehouse)
+    return catalog_sql.run_sql(statement, export, warehouse.snapshot())
 
 
 def export_to_database(spark: SparkSession, data_dir: str, *, url: str = "") -> DataFrame:
@@ -244,6 +301,19 @@ def _refreshed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return refresh_table(export.working_copy(table), table, sightings(export.pages))
 
 
+def _indexed(
+    spark: SparkSession, data_dir: str, root_pattern: str = ROOT_PATTERN, tables_to: str = ""
+) -> Snapshot:
+    export, warehouse = Export(spark, data_dir), Warehouse.at(spark, tables_to)
+    hierarchy.build_hierarchy(export.files, export.parents, warehouse, root_pattern, indexed=True)
+    return warehouse.snapshot()
+
+
+def _spelled(paths: DataFrame) -> DataFrame:
+    id_path = path_to_text("ids").alias("id_path")
+    return paths.select("file_id", id_path, "label", "path_count", "range_start", "range_end")
+
+
 def _landing_and_catalog(export: Export) -> tuple[Landing, Warehouse]:
     landing, catalog = Landing.temporary(export.spark, PAGES), Warehouse.temporary(export.spark)
     jobs = [partial(landing.deliver, export.pages), partial(export.copy_to, catalog)]

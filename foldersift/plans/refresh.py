@@ -9,26 +9,37 @@ from foldersift.ingest.merge import changes, merge_files, merge_parents, merge_p
 from foldersift.operators.joins import stack
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
 from foldersift.sources.scratch import stage
+from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
-# Files come first, so that a stop never leaves a new child row without its file.
 _MERGES = {FILES: merge_files, PERMISSIONS: merge_permissions, PARENTS: merge_parents}
 
 
 def refresh_table(catalog: Warehouse, table: Table, sightings: DataFrame) -> DataFrame:
     """Merge ``sightings`` into one table, and return every old and new row with its ``action``."""
-    before = catalog.read(table)
-    after = catalog.replace(table, _MERGES[table](before, sightings))
-    return changes(before, after, table)
+    return catalog.transact(lambda transaction: _refresh(transaction, table, sightings))
 
 
 def refresh_catalog(pages: DataFrame, catalog: Warehouse) -> DataFrame:
-    """Refresh files, grants and edges from ``pages``, and count the rows per table and action."""
+    """Refresh files, grants and edges in one commit, and count the rows per table and action.
+
+    If a load commits meanwhile, the refresh starts over, so that none of its rows is lost.
+    """
     records = stage(decode.decode(pages))
-    quarantine(records, catalog)
-    return stack(
-        refresh_table(catalog, table, decode.accepted(records))
-        .groupBy(F.lit(table.name).alias("table_name"), "action")
-        .count()
-        for table in _MERGES
-    )
+
+    def refresh_all(transaction: Transaction) -> DataFrame:
+        quarantine(records, transaction)
+        return stack(
+            _refresh(transaction, table, decode.accepted(records))
+            .groupBy(F.lit(table.name).alias("table_name"), "action")
+            .count()
+            for table in _MERGES
+        )
+
+    return catalog.transact(refresh_all)
+
+
+def _refresh(transaction: Transaction, table: Table, sightings: DataFrame) -> DataFrame:
+    transaction.guard(table)
+    before = transaction.base.read(table)
+    return changes(before, transaction.replace(table, _MERGES[table](before, sightings)), table)

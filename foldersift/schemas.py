@@ -4,14 +4,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class Index:
+    """The column by which a stored table's rows are found without a scan.
+
+    Rows are dealt out by its hash or, if it is ``ordered``, by its value: a number from 0 below
+    2 ** 62. Each file is sorted by any ``sections`` first, and then by the column.
+    """
+
+    column: str
+    ordered: bool = False
+    sections: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, its key and its folder partitioning."""
+    """A table's name, its columns with their SQL types, its key, and its partitioning or index."""
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    index: Index | None = None
 
     @property
     def ddl(self) -> str:
@@ -85,6 +99,7 @@ FILES = Table(
         "db_id": "bigint",
     },
     key=("id",),
+    index=Index("id"),
 )
 
 USER_FILES = Table(
@@ -101,6 +116,7 @@ USER_FILES = Table(
         "capabilities": "string",
     },
     key=("id", "user_email"),
+    index=Index("id"),
 )
 
 PERMISSIONS = Table(
@@ -118,16 +134,53 @@ PERMISSIONS = Table(
         "expiration_time": "string",
     },
     key=("file_id", "id"),
+    index=Index("file_id"),
 )
 
 PARENTS = Table(
-    "parents", {"file_id": "string", "parent_id": "string"}, key=("file_id", "parent_id")
+    "parents",
+    {"file_id": "string", "parent_id": "string"},
+    key=("file_id", "parent_id"),
+    index=Index("file_id"),
 )
 
 # In each of the four catalog tables the first key column names the file.
 CHILD_TABLES = (USER_FILES, PERMISSIONS, PARENTS)
 CATALOG = (FILES, *CHILD_TABLES)
 
+# The stored hierarchy. Its *trunk* is the nodes that have children, and their paths.
+NODES = Table(
+    "nodes",
+    {
+        "id": "string",
+        "name": "string",
+        "db_id": "bigint",
+        "is_placeholder": "boolean",
+        "in_trunk": "boolean",
+    },
+    key=("id",),
+    index=Index("id"),
+)
+
+# The trunk lies in pages of its own, so a filter on ``in_trunk`` skips all other paths unread.
+FILETREE = Table(
+    "filetree",
+    {
+        "file_id": "string",
+        "path": "array<bigint>",
+        "ids": "array<string>",
+        "label": "string",
+        "in_trunk": "boolean",
+    },
+    key=("path",),
+    index=Index("file_id", sections=("in_trunk",)),
+)
+
+PATH_NAMES = Table("path_names", {"id": "string", "label": "string"}, index=Index("id"))
+
+# The edges again, for walking downward.
+CHILDREN = Table("children", PARENTS.columns, PARENTS.key[::-1], index=Index("parent_id"))
+
 ACTIVITY_LOG = Table(
     "activity_log",
     {
@@ -169,6 +222,7 @@ VERDICTS = Table(
 )
 
 GROUP_MEMBERS = Table("group_members", {"group_email": "string", "member_email": "string"})
+LATER_GROUP_MEMBERS = Table("later_group_members", GROUP_MEMBERS.columns)
 
 NEW_ACCESSES = Table(
     "new_accesses",

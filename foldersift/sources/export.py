@@ -10,6 +10,7 @@ from foldersift.operators.dedup import without_copies, without_repeats
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.filesystem import Location
+from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
@@ -19,24 +20,25 @@ class Export:
     """The tables of an export. Those of the catalog are named ``stored_<table>.parquet``.
 
     The root of a :class:`Warehouse` serves as well, so that queries can run on a live catalog.
+    They then see all its tables as of one commit.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._live = Warehouse(spark, folder)
+        self._live = Warehouse(spark, folder).snapshot()
         allow_repeated_keys(spark)
 
     def path(self, table: Table) -> str:
         prefix = "stored_" if table in schemas.CATALOG else ""
-        exported = f"{self.folder}/{prefix}{table.name}.parquet"
-        return self._live.folder(table) or exported
+        return f"{self.folder}/{prefix}{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        if self._live.has(table):
+            return self._live.read(table)
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         # A repeated edge would double every path below it. A catalog never stores one.
-        may_repeat = table is schemas.PARENTS and not self._live.folder(table)
-        return without_repeats(rows) if may_repeat else rows
+        return without_repeats(rows) if table is schemas.PARENTS else rows
 
     @cached_property
     def files(self) -> DataFrame:
@@ -60,7 +62,7 @@ class Export:
 
     @cached_property
     def log(self) -> DataFrame:
-        if self._live.folder(schemas.ACTIVITY):
+        if self._live.has(schemas.ACTIVITY):
             dated = self._live.read(schemas.ACTIVITY).select(*schemas.ACTIVITY_LOG.columns)
             return dated.union(self._live.read(schemas.UNTIMED_ACTIVITY))
         return self.read(schemas.ACTIVITY_LOG)
@@ -73,6 +75,10 @@ class Export:
     def group_members(self) -> DataFrame:
         return self.read(schemas.GROUP_MEMBERS)
 
+    @cached_property
+    def later_group_members(self) -> DataFrame:
+        return self.read(schemas.LATER_GROUP_MEMBERS)
+
     @cached_property
     def pages(self) -> DataFrame:
         """The listing pages.
@@ -81,10 +87,8 @@ class Export:
         Such a file is spread over the cores; a larger table is read without a shuffle.
         """
         pages = self.read(schemas.PAGES)
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Location(self.spark, self.path(schemas.PAGES)).size()
-        if size < cores * _SMALL_BYTES_PER_CORE:
-            return pages.repartition(cores, "fetch_id")
+        if self._is_small(schemas.PAGES):
+            return pages.repartition(self.spark.sparkContext.defaultParallelism, "fetch_id")
         return pages
 
     @cached_property
@@ -93,14 +97,23 @@ class Export:
         return without_copies(self.pages, "fetch_id")
 
     def copy_to(self, warehouse: Warehouse, *tables: Table) -> Warehouse:
-        """Copy the given tables, by default the whole catalog, into ``warehouse``."""
+        """Copy the given tables, by default the whole catalog, into ``warehouse`` in one commit."""
 
-        def copy(table: Table) -> None:
-            warehouse.replace(table, self.read(table))
+        def copy(transaction: Transaction, table: Table) -> None:
+            rows = self.parents if table is schemas.PARENTS else self.read(table)
+            transaction.replace(table, rows, 0 if self._is_small(table) else rows.count())
 
-        run_together(self.spark, [partial(copy, table) for table in tables or schemas.CATALOG])
+        def copy_all(transaction: Transaction) -> None:
+            chosen = tables or schemas.CATALOG
+            run_together(self.spark, [partial(copy, transaction, table) for table in chosen])
+
+        warehouse.transact(copy_all)
         return warehouse
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A temporary warehouse with copies of the given tables, for jobs that change them."""
         return self.copy_to(Warehouse.temporary(self.spark), *tables)
+
+    def _is_small(self, table: Table) -> bool:
+        limit = self.spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+        return not self._live.has(table) and Location(self.spark, self.path(table)).size() < limit

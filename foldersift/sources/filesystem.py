@@ -1,5 +1,9 @@
 """The few folder operations that Spark's readers and writers don't offer."""
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +49,48 @@ class Location:
     def touch(self) -> None:
         """Create an empty file, unless the path exists."""
         self._system.createNewFile(self._path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_exclusively(self, text: str) -> bool:
+        """Create this file with all its text in one step, unless it exists. Say whether it was.
+
+        Of several processes that try at once exactly one succeeds, on a mounted folder and on file
+        systems whose renaming is atomic and never overwrites, as that of HDFS is.
+        """
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        if self.is_mounted():
+            paths = (self._system.makeQualified(each).toUri() for each in (draft, self._path))
+            return _link_new(text, *(Path(each.getPath()) for each in paths))
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self.exists() and self._system.rename(draft, self._path):
+            return True
+        self._system.delete(draft, False)
+        if not self.exists():
+            raise OSError(f"Could not create {self._path.toString()}")
+        return False
+
+
+def _link_new(text: str, draft: Path, target: Path) -> bool:
+    """The operating system's renaming overwrites, but its linking doesn't."""
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    with draft.open("x", encoding="utf-8") as stream:
+        stream.write(text)
+        stream.flush()
+        os.fsync(stream.fileno())
+    try:
+        target.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True

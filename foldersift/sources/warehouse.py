@@ -1,29 +1,43 @@
-"""A folder of Parquet tables, with the two writes that the jobs need: add and replace."""
+"""A folder of Parquet tables that several jobs can read and write at the same time."""
 
-import re
-import secrets
-from typing import Self
+import logging
+from collections import defaultdict
+from collections.abc import Callable
+from contextlib import suppress
+from itertools import count
+from typing import Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from foldersift.schemas import Table
-from foldersift.sources.filesystem import Location
+from foldersift.sources.commits import Commits
+from foldersift.sources.layout import BUCKET_ROWS
 from foldersift.sources.scratch import new_folder
+from foldersift.sources.snapshot import Keys, Snapshot
+from foldersift.sources.transaction import ConflictError, Transaction
 
-_VERSION = re.compile(r"v(\d+)")
+logger = logging.getLogger(__name__)
+
+T = TypeVar("T")
+
+_ATTEMPTS = 5
+
+# This many segments of like size are merged, so their number grows with the logarithm of the rows.
+SEGMENTS_PER_TIER = 16
 
 
 class Warehouse:
-    """Tables stored as ``<root>/<table>/v<number>/``, for one writer per table at a time.
+    """Tables stored as ``<root>/<table>/segment=<name>/``, and commits that say which ones count.
 
-    Replacing a table writes its next version, and readers take the highest version that was
-    finished. A job can therefore replace a table that it is reading, and a failed write leaves
-    the previous contents in place. Nothing is ever deleted.
+    Files never change and are never deleted. A job can therefore replace a table that it is
+    reading, and a write that fails or is killed leaves every table as it was.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.bucket_rows = bucket_rows
+        self._commits = Commits(spark, self.root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -35,13 +49,32 @@ class Warehouse:
         """The warehouse at ``root``, or a temporary one if that is empty."""
         return cls(spark, root) if root else cls.temporary(spark)
 
+    def snapshot(self) -> Snapshot:
+        """All tables as they are now. Take one to read several tables that must fit together."""
+        return self._commits.latest()
+
+    def begin(self) -> Transaction:
+        return Transaction(self._commits, self.bucket_rows)
+
+    def transact(self, work: Callable[[Transaction], T]) -> T:
+        """Commit what ``work`` writes, and return its result. After a conflict it is done anew."""
+        for attempt in count(1):
+            transaction = self.begin()
+            result = work(transaction)
+            try:
+                transaction.commit()
+                break
+            except ConflictError as conflict:
+                if attempt == _ATTEMPTS:
+                    raise
+                logger.warning("%s; starting over", conflict)
+        for table in transaction.written:
+            self._merge_crowded_tier(table)
+        return result
+
     def folder(self, table: Table) -> str | None:
-        """The folder with the table's current contents; ``None`` if it was never written."""
-        for version in sorted(self._versions(table), reverse=True):
-            folder = self._version_folder(table, version)
-            if Location(self.spark, f"{folder}/_SUCCESS").exists():
-                return folder
-        return None
+        """The folder with the table's segments; ``None`` if it was never written."""
+        return f"{self.root}/{table.name}" if self.snapshot().has(table) else None
 
     def require(self, table: Table) -> None:
         """Fail unless the table exists, so that a mistyped root doesn't pass for an empty store."""
@@ -50,50 +83,30 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes don't show. A table never written is empty."""
-        reader = self.spark.read.schema(table.ddl)
-        folder = self.folder(table)
-        return reader.parquet(folder) if folder else reader.parquet().limit(0)
+        return self.snapshot().read(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them read back."""
-        self._write(table, rows, self._next_folder(table))
-        return self.read(table)
+        return self.transact(lambda transaction: transaction.replace(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, self.folder(table) or self._next_folder(table))
-
-    def insert_absent(self, table: Table, rows: DataFrame, rivals: DataFrame | None = None) -> None:
-        """Append those of ``rows``, one per key, whose key is new. Repeating it adds nothing.
+        self.transact(lambda transaction: transaction.append(table, rows))
 
-        ``rivals`` is the part of the table that could hold those keys; by default all of it.
-        """
-        stored = self.read(table) if rivals is None else rivals
-        self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"))
+    def insert_absent(
+        self, table: Table, rows: DataFrame, among: Keys | Column | None = None
+    ) -> None:
+        """:meth:`Transaction.insert_absent` as a commit of its own. Repeating it adds nothing."""
+        self.transact(lambda transaction: transaction.insert_absent(table, rows, among))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have made, in files of even size."""
-        self.replace(table, self.read(table).hint("rebalance"))
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-        )
-        if table.partition_by:
-            # Few files per partition, with large partitions still split over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        options = {
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-            # Under a shared attempt id, a write would also commit what a killed one left behind.
-            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
-        }
-        rows.write.options(**options).parquet(folder, "append", list(table.partition_by))
-
-    def _versions(self, table: Table) -> list[int]:
-        names = Location(self.spark, f"{self.root}/{table.name}").children()
-        return [int(match[1]) for name in names if (match := _VERSION.fullmatch(name))]
-
-    def _next_folder(self, table: Table) -> str:
-        return self._version_folder(table, max(self._versions(table), default=0) + 1)
-
-    def _version_folder(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.name}/v{version:06d}"
+        """Rewrite a table as one segment. Loads may go on meanwhile."""
+        self.transact(lambda change: change.merge(table, change.base.segments_of(table)))
+
+    def _merge_crowded_tier(self, table: Table) -> None:
+        transaction, tiers = self.begin(), defaultdict(list)
+        for segment in transaction.base.segments_of(table):
+            tiers[segment.rows.bit_length() // 4].append(segment)
+        if len(crowded := max(tiers.values(), key=len, default=[])) >= SEGMENTS_PER_TIER:
+            transaction.merge(table, crowded)
+            with suppress(ConflictError):
+                transaction.commit()

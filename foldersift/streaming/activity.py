@@ -156,8 +156,7 @@ def share_then_download(
             dated = pairs.withColumn("day", utc_date("downloaded_at"))
             dated, seen = measured(dated, save, first="min(day)", last="max(day)")
             same_days = F.col("day").between(seen["first"], seen["last"])
-            rivals = warehouse.read(DOWNLOAD_ALERTS).where(same_days)
-            warehouse.insert_absent(DOWNLOAD_ALERTS, dated, rivals)
+            warehouse.insert_absent(DOWNLOAD_ALERTS, dated, same_days)
 
     writer = openings.join(downloads, follows).writeStream.foreachBatch(alert)
     return start(writer, warehouse, DOWNLOAD_ALERTS.name, options)

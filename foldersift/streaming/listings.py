@@ -119,7 +119,7 @@ def crawl_progress(
         with scoped_stage(warehouse.spark) as save:
             fresh, runs = measured(delivery.distinct(), save, low="min(run_id)", high="max(run_id)")
             same_runs = F.col("run_id").between(runs["low"], runs["high"])
-            warehouse.insert_absent(FETCHES, fresh, warehouse.read(FETCHES).where(same_runs))
+            warehouse.insert_absent(FETCHES, fresh, same_runs)
             touched = skew_join(
                 warehouse.read(FETCHES).where(same_runs),
                 fresh.select(*LISTING).distinct(),

@@ -6,6 +6,7 @@ import pytest
 from foldersift.schemas import PAGES
 from foldersift.session import build_session
 from foldersift.sources.landing import Landing
+from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 from tests.support.odd_export import write_odd_export
 from tests.support.small_store import SMALL_PAGES
@@ -65,17 +66,24 @@ def stop_once_at(monkeypatch):
 
     def arrange(table_name, after_writing=False):
         pending = [table_name]
-        write = Warehouse._write
+        write, commit = Transaction._write, Transaction.commit
 
-        def interrupted(self, table, rows, folder):
-            if table.name not in pending:
-                return write(self, table, rows, folder)
-            pending.clear()
-            if after_writing:
-                write(self, table, rows, folder)
-            raise InterruptedError("stopped on purpose")
+        def stop_if_among(tables):
+            if any(table.name in pending for table in tables):
+                pending.clear()
+                raise InterruptedError("stopped on purpose")
 
-        monkeypatch.setattr(Warehouse, "_write", interrupted)
+        def stopped_write(self, table, *rest):
+            stop_if_among([table])
+            return write(self, table, *rest)
+
+        def stopped_commit(self):
+            published = commit(self)
+            stop_if_among(self.written)
+            return published
+
+        stopped = ("commit", stopped_commit) if after_writing else ("_write", stopped_write)
+        monkeypatch.setattr(Transaction, *stopped)
 
     return arrange
 
@@ -95,6 +103,25 @@ def saved_rows(spark, monkeypatch):
     return counts
 
 
+@pytest.fixture
+def traffic(spark):
+    """Run a function, and return the bytes that Spark read from and wrote to files meanwhile."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+
+    def totals():
+        return [statistics.get("file").getLong(name) for name in ("bytesRead", "bytesWritten")]
+
+    def measure(work):
+        # Vectored reads bypass the counters.
+        spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+        before = totals()
+        work()
+        return [after - earlier for after, earlier in zip(totals(), before, strict=True)]
+
+    yield measure
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

@@ -88,6 +88,7 @@ def write_odd_export(folder, seed=1):
             schemas.ACTIVITY_LOG: _with_repeats(dice, _entries(dice)),
             schemas.VERDICTS: _with_repeats(dice, _verdicts(dice)),
             schemas.GROUP_MEMBERS: _with_repeats(dice, _memberships()),
+            schemas.LATER_GROUP_MEMBERS: _with_repeats(dice, _later_memberships()),
         },
     )
 
@@ -337,3 +338,20 @@ def _memberships():
         *[("nobody@", None), ("corp.example", "nobody@"), ("corp.example", "corp.example")],
     ]
     return [{"group_email": group, "member_email": member} for group, member in pairs]
+
+
+def _later_memberships():
+    """A nesting is cut, a group is gone but still named, a person has become a group, and so on."""
+    kept = [
+        row
+        for row in _memberships()
+        if row["group_email"] not in ("nobody@", "group13@corp.example")
+        and row["member_email"] not in ("Ann@Corp.Example", "group3@corp.example")
+    ]
+    pairs = [
+        *[("Dee@corp.example", "ANN@corp.example"), ("dee@corp.example", "a@b@other.example")],
+        *[("corp.example", "bob@corp.example"), ("corp.example", "ann@corp.example")],
+        *[("new@corp.example", "max@mail.corp.example"), ("cy@corp.example", "éva@corp.example")],
+        ("bob@corp.example ", "new@corp.example"),
+    ]
+    return kept + [{"group_email": group, "member_email": member} for group, member in pairs]

@@ -19,6 +19,7 @@ INPUT_TABLES = (
     schemas.ACTIVITY_LOG,
     schemas.VERDICTS,
     schemas.GROUP_MEMBERS,
+    schemas.LATER_GROUP_MEMBERS,
 )
 
 MARCH = datetime(2024, 3, 1)

@@ -9,7 +9,7 @@ from foldersift.sources.database import Database
 from foldersift.sources.landing import Landing
 from foldersift.streaming.activity import CURRENT_VISIBILITY
 from foldersift.streaming.upserts import UpsertTable
-from tests.support.small_store import ANN, BOB, ROW_COUNTS
+from tests.support.small_store import ANN, BOB, LABELS, ROW_COUNTS
 from tests.support.tables import entry, frame, rows_of, write_export
 
 
@@ -112,3 +112,19 @@ def test_a_folder_without_a_catalog_does_not_pass_for_an_empty_one(run):
 def test_an_unknown_query_parameter_is_refused(run):
     with pytest.raises(ValueError, match="takes \\['limit'\\]"):
         run("query", "top_folders", "--set", "size=1")
+
+
+def test_looking_below_a_folder_by_command_and_in_sql(run, small_landing):
+    landing = ["--landing", small_landing.folder]
+    run("list", *landing, "--users", ANN)
+    run("hierarchy")
+    with pytest.raises(FileNotFoundError, match="without its index"):
+        run("subtree", "B")
+    run("hierarchy", "--index")
+    run("list", *landing)
+    run("hierarchy", "--update")
+
+    below = rows_of(run("subtree", "C", result=True), "file_id", "label")
+    assert below == [row for row in LABELS if "Shared" in (row[1] or "")]
+    in_view = run("sql", "SELECT file_id, label FROM shared", "--subtree", "shared=C", result=True)
+    assert rows_of(in_view) == below

@@ -18,18 +18,16 @@ from foldersift.ingest.decode import sightings
 from foldersift.operators.simple_paths import PathLimitError, PathLimits
 from foldersift.plans import audit
 from foldersift.plans.hierarchy import (
-    FILETREE,
-    NODES,
-    PATH_NAMES,
     build_filetree,
     build_hierarchy,
+    rebuild_hierarchy,
     stored_tree,
-    update_hierarchy,
 )
+from foldersift.plans.hierarchy_update import update_hierarchy
 from foldersift.plans.refresh import refresh_table
 from foldersift.reports import standard
 from foldersift.reports.queries import folders_by_size
-from foldersift.schemas import FILES, PARENTS
+from foldersift.schemas import FILES, FILETREE, NODES, PARENTS, PATH_NAMES
 from foldersift.sources.export import Export
 from tests.support.small_store import ANN, BOB, LABELS, ROW_COUNTS
 from tests.support.tables import frame, rows_of, tuples, write_export
@@ -58,7 +56,7 @@ def test_an_audit_carries_on_after_a_stop_and_publishes_the_known_reports(
     assert sizes == [("A", 6), ("B", 3), *[("C", 2)] * 4, ("N", 2)]
     exposed = rows_of(warehouse.read(standard.PUBLIC_SENSITIVE_FILES), "id", "owner")
     assert exposed == [*[("f1", ANN)] * 6, ("f2", None)]
-    per_path = standard.folders_by_size(stored_tree(warehouse), per_path=True)
+    per_path = standard.folders_by_size(stored_tree(warehouse.snapshot()), per_path=True)
     assert rows_of(per_path, "id", "file_path") == [row for row in LABELS if row[0] in "ABCN"]
 
 
@@ -85,12 +83,12 @@ def test_an_updated_hierarchy_equals_a_rebuilt_one(spark, odd_export):
     export = Export(spark, odd_export)
     catalog = export.working_copy(FILES, PARENTS)
     catalog.append(PARENTS, edges(spark, [("about to vanish", "new1")]))
-    build_hierarchy(catalog.read(FILES), catalog.read(PARENTS), catalog)
+    rebuild_hierarchy(catalog)
 
     seen = sightings(export.pages)
     for table in (FILES, PARENTS):
         refresh_table(catalog, table, seen)
-    changes = update_hierarchy(catalog, seen.select("id"))
+    changes = update_hierarchy(catalog)
     assert set(rows_of(changes, "change")) == {("added",), ("removed",), ("relabelled",)}
     assert ("about to vanish", "removed") in rows_of(changes, "file_id", "change")
 
@@ -102,10 +100,11 @@ def test_an_updated_hierarchy_equals_a_rebuilt_one(spark, odd_export):
 def test_an_update_follows_nodes_that_gain_or_lose_their_children(spark, warehouse):
     warehouse.replace(FILES, frame(spark, FILES, [{"id": name, "name": name} for name in "abf"]))
     homes = [("top", "a"), ("top", "b")]
-    build_hierarchy(warehouse.read(FILES), edges(spark, [*homes, ("a", "f")]), warehouse)
+    warehouse.replace(PARENTS, edges(spark, [*homes, ("a", "f")]))
+    rebuild_hierarchy(warehouse)
 
     warehouse.replace(PARENTS, edges(spark, [*homes, ("b", "f")]))
-    changes = update_hierarchy(warehouse, tuples(spark, "id string", [("f",)]))
+    changes = update_hierarchy(warehouse)
     assert rows_of(changes, "id_path", "change") == [("top.a.f", "removed"), ("top.b.f", "added")]
     marked = rows_of(warehouse.read(FILETREE), "file_id", "in_trunk")
     assert marked == [("a", False), ("b", True), ("f", False), ("top", True)]
@@ -114,7 +113,7 @@ def test_an_update_follows_nodes_that_gain_or_lose_their_children(spark, warehou
 def test_a_stored_trunk_is_read_without_a_join_and_never_guessed(spark, warehouse, capsys):
     unmarked = spark.sql("SELECT 'a', array(1), array('a'), 'a', NULL").toDF(*FILETREE.columns)
     warehouse.replace(FILETREE, unmarked)
-    trunk = stored_tree(warehouse).trunk
+    trunk = stored_tree(warehouse.snapshot()).trunk
     trunk.explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(in_trunk,true)" in plan and "Join" not in plan

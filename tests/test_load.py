@@ -135,6 +135,6 @@ def test_activities_are_stored_by_day_and_only_once(spark, warehouse, tmp_path):
     first = list_activities(landing, warehouse, [ANN.upper()], end="2024-03-03T00:00:00Z")
     assert rows_of(first, "entry_id") == [(1,), (3,)]
     assert rows_of(list_activities(landing, warehouse), "entry_id") == [(1,), (2,), (3,), (4,)]
-    days = sorted(path.name for path in Path(warehouse.folder(ACTIVITY)).glob("day=*"))
+    days = sorted({path.name for path in Path(warehouse.folder(ACTIVITY)).glob("*/day=*")})
     assert days == ["day=2024-03-01", "day=2024-03-02", "day=2024-03-03"]
     assert rows_of(warehouse.read(UNTIMED_ACTIVITY), "entry_id", "time") == [(5, "unknown")]

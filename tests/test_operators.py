@@ -106,7 +106,7 @@ def test_simple_paths_equal_a_walk(spark, edges):
     tops = set(nodes_of(edges)) - {dst for _, dst in edges}
     steps = tuples(spark, "parent_id string, id string", [*edges, *((None, top) for top in tops)])
     wanted = [path for top in tops for path in graphs.all_simple_paths(edges, [top])]
-    found = simple_paths(steps.withColumn("text", F.col("id")), {"text": F.concat})
+    found = simple_paths(steps.withColumn("text", F.col("id")), {"text": F.concat}).paths
     assert rows_of(found, "ids", "text") == sorted((path, "".join(path)) for path in wanted)
 
 
