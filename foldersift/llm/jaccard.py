@@ -6,10 +6,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldersift.llm.set_tiles import TILE_TOKENS, tiled_links
 from foldersift.llm.signatures import CLASS_LIMITS, signed_sets
 from foldersift.operators.components import connected_components
 from foldersift.operators.joins import prefilter, skew_join, stack
-from foldersift.sources.scratch import checkpoint, measured
+from foldersift.sources.scratch import checkpoint, measured, stage
+
+_MAX_PAIRS_PER_POSTING = 16
 
 
 class JaccardJoin:
@@ -17,11 +20,13 @@ class JaccardJoin:
 
     Words are parted by ASCII white space, with A-Z lower-cased, and shingles are compared by
     64-bit hashes. Documents with equal sets form one node. Nodes that share a prefix signature
-    are candidates, and each candidate is verified on its sets.
+    are candidates, and each candidate is verified on its sets. Where a signature has very many,
+    that is done in tiles of about ``tile_tokens``, which never changes the result.
 
-    A text of fewer words is one shingle. A null, empty or blank text has none and links with
-    nothing. Rows without an id are left out, repeated rows count once, and an id with different
-    texts is reported for each. Other columns are ignored, and the table may be empty.
+    A text of fewer words is one shingle, and a very long one is hashed in slices and compared
+    whole. A null, empty or blank text has no shingle and links with nothing. Rows without an id are
+    left out, repeated rows count once, and an id with different texts is reported for each. Other
+    columns are ignored, and the table may be empty.
     """
 
     def __init__(
@@ -30,10 +35,12 @@ class JaccardJoin:
         width: int = 5,
         threshold: float = 0.8,
         class_limits: Sequence[int] = CLASS_LIMITS,
+        tile_tokens: int = TILE_TOKENS,
     ):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self._tile_tokens = tile_tokens
         self._sets = signed_sets(docs, width, self._threshold, class_limits)
         self._nodes = checkpoint(
             self._sets.where("fingerprint IS NOT NULL")
@@ -54,8 +61,8 @@ class JaccardJoin:
         grouped = others.join(groups, "node", "left").selectExpr(
             "signature", "node", "size", "reach", "coalesce(component, node) AS component"
         )
-        candidates = self._pairs_across(checkpoint(grouped))
-        bridges, seen = measured(self._verified(candidates), count="count(*)")
+        bridges = self._links_across(checkpoint(grouped), spanning=True)
+        bridges, seen = measured(bridges, count="count(*)")
         if seen["count"]:
             groups = connected_components(stack([groups.toDF("src", "dst"), bridges]))
         return self._named_by_lowest_id(groups).selectExpr(
@@ -73,7 +80,7 @@ class JaccardJoin:
 
         A group of different near copies has quadratically many; :meth:`components` avoids them.
         """
-        links = self._verified(self._pairs_across(self._postings.selectExpr("*", "node component")))
+        links = self._links_across(self._postings.selectExpr("*", "node component"), spanning=False)
         names = self._members().groupBy("node").agg(F.min("doc_id"))
         for end in ("src", "dst"):
             links = skew_join(links, names.toDF(end, f"{end}_id"), end)
@@ -81,7 +88,7 @@ class JaccardJoin:
             "least(src_id, dst_id) AS first_id",
             "greatest(src_id, dst_id) AS second_id",
             "similarity",
-        )
+        ).distinct()
 
     def _suffices(self, overlap: str, sizes: str) -> Column:
         """Whether an overlap is enough for two sets whose sizes have the given sum."""
@@ -104,21 +111,43 @@ class JaccardJoin:
         pairs = self._postings.where("node != pivot.node").where(possible)
         return pairs.selectExpr("node AS src", "pivot.node AS dst").distinct()
 
-    def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """Candidates in different components. A signature's largest isn't paired with itself."""
-        largest = F.expr("max(struct(count, component)).component AS largest")
+    def _links_across(self, postings: DataFrame, spanning: bool) -> DataFrame:
+        """The links between different components; if ``spanning``, at least enough to join them.
+
+        A signature's largest component isn't compared with itself. Where few nodes lie outside it,
+        the pairs are listed. All other signatures are verified in tiles, and so are those of their
+        nodes, which travel there anyway.
+        """
         mixed = (
             postings.groupBy("signature", "component")
             .count()
             .groupBy("signature")
-            .agg(largest, F.count("*").alias("n"))
-            .where("n > 1")
+            .agg(
+                F.expr("max(struct(count, component)).component AS largest"),
+                F.expr("sum(count) - max(count) AS n_minor"),
+            )
+            .where("n_minor > 0")
         )
+        flags = "component = largest AS major", f"n_minor > {_MAX_PAIRS_PER_POSTING} AS is_crowded"
         undecided = skew_join(postings, mixed, "signature").selectExpr(
-            "signature", "struct(component = largest AS major, component, node, size, reach) AS a"
+            "signature", "component", "node", "size", "reach", *flags
+        )
+        undecided, seen = measured(undecided, stage, crowded="count_if(is_crowded)")
+        if not seen["crowded"]:
+            return self._verified(self._pairs(undecided))
+        travelling = undecided.where("is_crowded").select("node").distinct()
+        in_tiles = stage(undecided.join(travelling, "node").select("signature").distinct())
+        crowded, sparse = (
+            skew_join(undecided, in_tiles, "signature", how) for how in ("left_semi", "left_anti")
         )
+        sets = self._sets.selectExpr("row_id AS node", "size", "shared").where("size(shared) > 0")
+        tiled = tiled_links(crowded, sets, self._threshold, spanning, self._tile_tokens)
+        return self._verified(self._pairs(sparse)).union(tiled)
+
+    def _pairs(self, postings: DataFrame) -> DataFrame:
+        sides = postings.selectExpr("signature", "struct(major, component, node, size, reach) AS a")
         return (
-            skew_join(undecided.toDF("signature", "b"), undecided.where("NOT a.major"), "signature")
+            skew_join(sides.toDF("signature", "b"), sides.where("NOT a.major"), "signature")
             .where("b.major OR a.component < b.component")
             .where(self._suffices("least(a.reach, b.reach)", "a.size + b.size"))
             .selectExpr("greatest(a.node, b.node) AS src", "least(a.node, b.node) AS dst")

@@ -118,3 +118,29 @@ def test_the_sample_corpus_is_grouped_as_by_all_pairs(spark, sample_export):
     rows = table_rows(sample_export, "documents", "doc_id", "text")
     wanted = plain_components(rows, 4, Fraction("0.85"))
     assert rows_of(near_duplicate_groups(spark, sample_export)) == wanted
+
+
+def thinned_copies(count, removed):
+    dice, base = random.Random(3), prose(0, 200).split()
+    gaps = (dice.sample(range(200), dice.choice(removed)) for _ in range(count))
+    texts = (" ".join(word for at, word in enumerate(base) if at not in gap) for gap in gaps)
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("count", "removed"), [(2000, [5]), (400, [2, 3, 3, 4])])
+def test_a_loosely_linked_family_is_verified_in_tiles(spark, monkeypatch, count, removed):
+    listed, pairs = [], JaccardJoin._pairs
+
+    def noted(self, postings):
+        listed.append(pairs(self, postings))
+        return listed[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_pairs", noted)
+    rows = thinned_copies(count, removed)
+    join = JaccardJoin(documents(spark, rows), 4, 0.85, tile_tokens=60 * count)
+    assert rows_of(join.components()) == plain_components(rows, 4, Fraction("0.85"))
+    assert listed[0].count() < count
+    if count < 1000:
+        sets = {frozenset(shingles(text, 4)): doc_id for doc_id, text in reversed(rows)}
+        wanted = list(all_links({doc_id: held for held, doc_id in sets.items()}, Fraction("0.85")))
+        assert_same_rows(rows_of(join.links()), wanted)
