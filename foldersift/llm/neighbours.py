@@ -4,13 +4,14 @@ Each tree is a sorted array of 64-bit strings of random hyperplane signs. A quer
 longest matching prefix. All trees then ascend together, one bit at a time, and every row that
 comes into range is compared with it.
 
-The rows are dealt by id into shards of bounded size, so copies of one vector spread evenly. Each
-shard has a forest of its own, past which the queries stream in blocks.
+The rows are dealt into shards of bounded size. Each shard has a forest of its own, past which its
+queries stream in blocks. While the shards are few, each query visits all. Beyond that they are the
+ranges of a few more trees, in which a query descends and ascends likewise to choose among them.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldersift.llm.arrays import run_bounds, stretches
-from foldersift.llm.tasks import Batches, map_batches
-
-HASH_BITS = 64
+from foldersift.llm.routing import FREE_BITS, HASH_BITS, Router, miss_chance
+from foldersift.llm.tasks import Batches, map_batches, share_library
+from foldersift.operators.joins import skew_join, stack
+from foldersift.sources.scratch import measured, stage
 
 _QUERY_BLOCK = 128
 _MIN_SHARDS = 8
@@ -31,9 +33,6 @@ _FOUND = "query_id long, vec_id long, score double"
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"""
 
-# For each prefix length, the bits that follow the prefix.
-_FREE_BITS = np.array([(1 << HASH_BITS - depth) - 1 for depth in range(HASH_BITS + 1)], np.uint64)
-
 
 @dataclass(frozen=True)
 class Search:
@@ -46,6 +45,7 @@ class Search:
     trees: int = 64
     miss_chance: float = 0.05
     seed: int = 0
+    routing_trees: int = 8
 
 
 def nearest_neighbours(
@@ -61,26 +61,63 @@ def nearest_neighbours(
     non-finite component. Only vectors of equal length are compared. A repeated id counts once,
     with its best score. Other columns are ignored, and either table may be empty.
     """
-    n_shards = max(math.ceil(vectors.count() / shard_rows), _MIN_SHARDS)
-
-    def dealt(rows: DataFrame, shard: str, is_query: bool) -> DataFrame:
-        placed = rows.where(_USABLE).selectExpr("vec_id", "embedding", f"{shard} AS shard")
-        forest = f"shard + {n_shards}L * size(embedding) AS forest"
-        return placed.selectExpr(forest, f"{is_query} is_query", "bigint(vec_id) id", "embedding")
-
+    row_count = vectors.count()
+    n_shards = max(math.ceil(row_count / shard_rows), _MIN_SHARDS)
+    rows, asked = (
+        table.where(_USABLE).selectExpr("bigint(vec_id) AS id", "embedding")
+        for table in (vectors, queries)
+    )
+    if n_shards <= 2 * search.routing_trees:
+        dealt = rows.selectExpr("*", f"pmod(xxhash64(id), {n_shards}) AS shard")
+        visits = asked.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
+        return _best(_searched(dealt, visits, n_shards, search), search.k)
+
+    # Copies of a query ask once, for one row more, as each will drop itself.
+    share_library(vectors.sparkSession)
+    router = Router.of(rows, row_count, n_shards, search.routing_trees, search.seed)
+    keyed = asked.selectExpr("id AS query_id", "xxhash64(embedding) AS id", "embedding")
+    shared = replace(search, k=search.k + 1, miss_chance=search.miss_chance / 2)
+    found = _routed(rows, stage(keyed.drop("query_id").dropDuplicates(["id"])), router, shared)
+    answers = skew_join(keyed.drop("embedding"), found.withColumnRenamed("query_id", "id"), "id")
+    return _best(answers.where("vec_id != query_id"), search.k)
+
+
+def _routed(rows: DataFrame, asked: DataFrame, router: Router, search: Search) -> DataFrame:
+    """Search each query's own ranges, then the wider ones that its k-th best row leaves open."""
+    n_tasks = router.n_shards
+    dealt = rows.withColumn("shard", F.explode(router.homes()))
+    visits = asked.withColumn("shard", F.explode(router.descent()))
+    nearby = stage(_best(_searched(dealt, visits, n_tasks, search), search.k))
+
+    floors = nearby.where(F.col("rank") == search.k).selectExpr("query_id AS id", "score AS floor")
+    bounded = asked.join(floors, "id", "left").fillna(-1.0, "floor")
+    visits = bounded.withColumn("shard", F.explode(router.ascent(search.miss_chance)))
+    visits, seen = measured(visits, stage, count="count(*)")
+    if not seen["count"]:
+        return nearby
+    visited = dealt.join(visits.select("shard").distinct(), "shard", "left_semi")
+    return _best(nearby.drop("rank").union(_searched(visited, visits, n_tasks, search)), search.k)
+
+
+def _searched(rows: DataFrame, visits: DataFrame, n_tasks: int, search: Search) -> DataFrame:
+    """What each query finds in each ``shard`` that it visits, above any ``floor`` that it has."""
     stream = (
-        dealt(vectors, f"pmod(xxhash64(vec_id), {n_shards})", False)
-        .union(dealt(queries, f"explode(sequence(0, {n_shards - 1}))", True))
-        .repartitionById(n_shards, (F.col("forest") % n_shards).cast("int"))
+        stack([rows.selectExpr("*", "false is_query", "-1D floor"), visits])
+        .fillna({"is_query": True, "floor": -1.0})
+        .withColumn("forest", F.expr("shard + shiftleft(bigint(size(embedding)), 31)"))
+        .repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
         .sortWithinPartitions("forest", "is_query", "id")
     )
-    found = map_batches(stream, partial(_serve, search=search), _FOUND)
+    return map_batches(stream, partial(_serve, search=search), _FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= search.k)
+        .where(F.col("rank") <= k)
     )
 
 
@@ -98,12 +135,15 @@ class Forest:
         self._rows = np.array([np.argsort(tree).astype(np.int32) for tree in self._strings]).ravel()
         self._strings.sort(axis=1)
 
-    def find(self, ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``(query id, id, score)`` for the best rows of each query."""
+    def find(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray | float = -1.0
+    ) -> Iterator[tuple[int, int, float]]:
+        """``(query id, id, score)`` for each query's best rows. None below its floor is sought."""
+        floors = np.broadcast_to(floors, len(ids))
         strings = self._hash(queries)[:, :, None]
-        firsts = self._positions(strings & ~_FREE_BITS, "left")
-        ends = self._positions(strings | _FREE_BITS, "right")
-        for query_id, *query in zip(ids.tolist(), queries, firsts, ends, strict=True):
+        firsts = self._positions(strings & ~FREE_BITS, "left")
+        ends = self._positions(strings | FREE_BITS, "right")
+        for query_id, *query in zip(ids.tolist(), queries, floors, firsts, ends, strict=True):
             for found_id, score in self._ascend(query_id, *query).items():
                 yield query_id, found_id, score
 
@@ -118,7 +158,7 @@ class Forest:
         return np.stack([*found], axis=-1) + np.arange(len(strings)) * len(self._ids)
 
     def _ascend(
-        self, query_id: int, query: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+        self, query_id: int, query: np.ndarray, floor: float, firsts: np.ndarray, ends: np.ndarray
     ) -> dict[int, float]:
         in_range = (ends - firsts).sum(axis=1).tolist() + [0]
         unseen = self._ids != query_id
@@ -131,7 +171,9 @@ class Forest:
                 unseen[rows] = False
                 self.compared += len(rows)
                 best = self._improved(best, query, self._contenders(best, query, rows))
-            if len(best) == self._search.k and self._is_settled(min(best.values()), depth):
+            if len(best) == self._search.k:
+                floor = max(floor, min(best.values()))
+            if miss_chance(floor, depth, self._search.trees) <= self._search.miss_chance:
                 break
         return best
 
@@ -161,26 +203,22 @@ class Forest:
                 break
         return improved
 
-    def _is_settled(self, cosine: float, depth: int) -> bool:
-        same_bit = 1 - math.acos(max(min(cosine, 1), -1)) / math.pi
-        return (1 - same_bit**depth) ** self._search.trees <= self._search.miss_chance
-
 
 def _serve(batches: Batches, search: Search) -> Batches:
     """Build each forest from its rows, then answer the queries that follow them."""
     for _, parts in groupby(_blocks(batches), key=itemgetter(0)):
         rows, forest = [], None
-        for _, is_query, ids, vectors in parts:
+        for _, is_query, ids, vectors, floors in parts:
             if not is_query:
                 rows.append((ids, vectors))
                 continue
             if rows:
                 forest, rows = Forest(*map(np.concatenate, zip(*rows, strict=True)), search), []
-            if found := forest and list(forest.find(ids, vectors)):
+            if found := forest and list(forest.find(ids, vectors, floors)):
                 yield pa.record_batch([*map(list, zip(*found))], ["query_id", "vec_id", "score"])
 
 
-def _blocks(batches: Batches) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+def _blocks(batches: Batches) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray, np.ndarray]]:
     """Small blocks of one forest and role. Vectors are scaled by powers of two, which is exact."""
     for batch in batches:
         forests = batch["forest"].to_numpy()
@@ -192,4 +230,5 @@ def _blocks(batches: Batches) -> Iterator[tuple[int, bool, np.ndarray, np.ndarra
                 vectors = components.astype(float).reshape(len(block), -1)
                 _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
                 scaled = np.ldexp(vectors, -exponents)
-                yield forests[start], roles[start], block["id"].to_numpy().copy(), scaled
+                ids, floors = block["id"].to_numpy().copy(), block["floor"].to_numpy()
+                yield forests[start], roles[start], ids, scaled, floors

@@ -1,9 +1,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from foldersift.llm import neighbours
 from foldersift.llm.neighbours import Forest, Search, nearest_neighbours
 from foldersift.llm.queries import nearest_vectors
+from foldersift.llm.routing import Router
 from tests.llm.support import table_rows
 from tests.support.tables import rows_of
 
@@ -66,3 +69,29 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     ]
     assert nearest_neighbours(vectors(spark, []), rows).collect() == []
     assert nearest_neighbours(rows, vectors(spark, [])).collect() == []
+
+
+def test_clustered_queries_visit_few_shards_however_many_there_are(spark, monkeypatch):
+    visit_counts, searched = [], neighbours._searched
+
+    def counted(rows, visits, _n_tasks, search):
+        visit_counts.append(visits.count())
+        return searched(rows, visits, 8, search)
+
+    monkeypatch.setattr(neighbours, "_searched", counted)
+    dice = np.random.default_rng(1)
+    points = dice.normal(size=(1280, 32)).repeat(10, axis=0) + dice.normal(0, 0.1, (12_800, 32))
+    points[::640] = dice.normal(size=(20, 32))
+    rows, queries = vectors(spark, list(enumerate(points))), [0, *range(1, 12_800, 128)]
+    asked = rows.where(rows.vec_id.isin(queries))
+    found = nearest_neighbours(rows, asked, Search(trees=8), shard_rows=50)
+    assert recall(set(rows_of(found, "query_id", "vec_id")), points, queries) >= 0.9
+    # The first query has no cluster, and so has to visit all 256 shards of one tree.
+    assert 256 < sum(visit_counts) < 256 + 12 * len(queries)
+
+
+def test_a_very_common_vector_is_spread_over_many_shards(spark):
+    rows = vectors(spark, [(n, [1, 2, 3] if n % 3 == 0 else [1, n, -n]) for n in range(3000)])
+    rows = rows.selectExpr("vec_id AS id", "embedding")
+    loads = rows.select(F.explode(Router.of(rows, 3000, 30, 2, 0).homes())).groupBy("col").count()
+    assert max(rows_of(loads, "count"))[0] < 200
