@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldersift.llm import arrays
 from foldersift.llm.arrays import Ragged
-from foldersift.llm.seeds import seed_starts, seeded_pairs, words_of
+from foldersift.llm.seeds import COMMON_PLACES, seed_starts, seeded_pairs, words_of
 from foldersift.llm.tasks import Batches, map_batches, share_library
 from foldersift.llm.tiling import Tile, tile
 from foldersift.operators.joins import skew_join
@@ -51,17 +51,19 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. No process holds more of it than a shard, which is
     ``shard_bytes`` plus one item. That size changes the plan, and never the result.
 
-    Null and empty texts leak nothing, and items shorter than one tile match nothing. Every row
-    stands alone, so repeated rows and null ids stay as they are; a repeated item counts once. A
-    column named ``leaks`` is replaced and all others are kept. Either table may be empty.
+    Null and empty texts leak nothing, and items shorter than one tile match nothing. A very long
+    text is hashed in slices and searched whole. Every row stands alone, so repeated rows and null
+    ids stay as they are; a repeated item counts once. A column named ``leaks`` is replaced and all
+    others are kept. Either table may be empty.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     share_library(docs.sparkSession)
     items, n_shards = _in_shards(benchmark, shard_bytes)
     if n_shards == 1:
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex.of(items.toArrow(), min_match))
-        return docs.withColumn("leaks", F.sort_array(_scan(index, min_coverage)))
+        index = _SeedIndex.of(items.toArrow(), min_match, min_coverage)
+        leaks = _scan(docs.sparkSession.sparkContext.broadcast(index))
+        return docs.withColumn("leaks", F.sort_array(leaks))
 
     keyed = docs.selectExpr(f"sha2({_TEXT}, 256) AS digest", f"{_TEXT} AS text", "struct(*) AS row")
     found = _leaks_by_join(keyed.drop("row"), items, min_match, min_coverage)
@@ -71,25 +73,42 @@ def find_leaks(
 
 @dataclass(frozen=True)
 class _SeedIndex:
-    """For each distinct seed of some items, its ``places`` among all their words."""
+    """For each distinct seed of some items, its ``places`` among all their words.
+
+    As in the join, common seeds have no place in an item for as long as they cover less than
+    ``share`` of it, and their words are ``granted``. ``item_seeds`` has all seeds of each item.
+    """
 
     item_ids: list[int | None]
     words: Ragged
     width: int
+    share: float
     seeds: pd.Index
+    item_seeds: Ragged
     places: Ragged
+    granted: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, width: int) -> "_SeedIndex":
+    def of(cls, items: pa.Table, width: int, share: float) -> "_SeedIndex":
         words = words_of(items["text"])
-        starts = seed_starts(words, width).values
-        hashes = arrays.window_hashes(words.values, width)[starts]
-        order = np.argsort(hashes)
-        bounds = arrays.run_bounds(hashes[order])
-        seeds = pd.Index(hashes[order][bounds[:-1]])
-        return cls(items["item_id"].to_pylist(), words, width, seeds, Ragged(starts[order], bounds))
-
-    def leaks(self, docs: Ragged, min_coverage: float) -> Iterator[tuple[int, tuple]]:
+        starts = seed_starts(words, width)
+        numbers, seeds = pd.factorize(arrays.window_hashes(words.values, width)[starts.values])
+        is_spared = np.bincount(numbers)[numbers] > COMMON_PLACES
+        common = starts.where(is_spared)
+        new_words = np.minimum(np.diff(common.values, prepend=-width), width)
+        totals = arrays.bounds_of(new_words)
+        covered = totals[1:] - totals[common.bounds[:-1]].repeat(common.sizes)
+        affordable = covered / words.sizes.repeat(common.sizes) < share
+        is_spared[np.flatnonzero(is_spared)] = affordable
+
+        telling = numbers[~is_spared]
+        counts = np.bincount(telling, minlength=len(seeds))
+        places = Ragged(starts.values[~is_spared][np.argsort(telling)], arrays.bounds_of(counts))
+        lookups = pd.Index(seeds), Ragged(numbers, starts.bounds), places
+        granted = common.sums(new_words * affordable)
+        return cls(items["item_id"].to_pylist(), words, width, share, *lookups, granted)
+
+    def leaks(self, docs: Ragged) -> Iterator[tuple[int, tuple]]:
         """The leaks of several documents, each with its document's row."""
         seed_at = self.seeds.get_indexer(arrays.window_hashes(docs.values, self.width))
         starts = np.flatnonzero(seed_at >= 0)
@@ -97,24 +116,23 @@ class _SeedIndex:
         rows = docs.rows_at(starts)
         for first, last in pairwise(arrays.run_bounds(rows)):
             row, hits = rows[first], starts[first:last]
-            for item, shared in self._seeded_items(np.unique(seed_at[hits]), min_coverage):
-                own_hits = hits[np.isin(seed_at[hits], shared)] - docs.bounds[row]
+            for item in self._seeded_items(np.unique(seed_at[hits])):
+                own_hits = hits[np.isin(seed_at[hits], self.item_seeds[item])] - docs.bounds[row]
                 tiles = self._tiles(item, docs[row], own_hits)
                 coverage = sum(each.length for each in tiles) / len(self.words[item])
-                if coverage >= min_coverage:
+                if coverage >= self.share:
                     yield row, (self.item_ids[item], coverage, tiles)
 
-    def _seeded_items(self, seeds: np.ndarray, share: float) -> Iterator[tuple[int, np.ndarray]]:
-        """The items of which ``seeds`` cover that share, each with the seeds that lie in it."""
+    def _seeded_items(self, seeds: np.ndarray) -> np.ndarray:
+        """The items of which ``seeds`` may cover enough."""
         counts = self.places.bounds[seeds + 1] - self.places.bounds[seeds]
-        places = self.places.values[arrays.stretches(self.places.bounds[seeds], counts)]
-        order = np.argsort(places)
-        places, items = places[order], self.words.rows_at(places[order])
-        by_item = Ragged(np.repeat(seeds, counts)[order], arrays.run_bounds(items))
+        places = np.sort(self.places.values[arrays.stretches(self.places.bounds[seeds], counts)])
+        items = self.words.rows_at(places)
+        by_item = Ragged(places, arrays.run_bounds(items))
         items = items[by_item.bounds[:-1]]
         covered = by_item.sums(np.minimum(np.diff(places, prepend=-self.width), self.width))
         sizes = self.words.bounds[items + 1] - self.words.bounds[items]
-        return ((items[at], by_item[at]) for at in np.flatnonzero(covered / sizes >= share))
+        return items[(covered + self.granted[items]) / sizes >= self.share]
 
     def _tiles(self, item: int, doc: np.ndarray, hits: np.ndarray) -> list[Tile]:
         """Tile only the seeded stretches of a document, parted by a token that no item has."""
@@ -156,20 +174,20 @@ def _tile_cases(batches: Batches, width: int, min_coverage: float) -> Batches:
     for chunk in arrays.chunks(batches):
         found = []
         for row, items in enumerate(chunk["items"]):
-            index = _SeedIndex.of(pa.Table.from_struct_array(items.values), width)
+            index = _SeedIndex.of(pa.Table.from_struct_array(items.values), width, min_coverage)
             words = words_of(chunk["text"].slice(row, 1))
-            found.append([leak for _, leak in index.leaks(words, min_coverage)])
+            found.append([leak for _, leak in index.leaks(words)])
         leaks = pa.array(found, pa.list_(_LEAK_TYPE))
         yield pa.record_batch({"digest": chunk["digest"], "leaks": leaks})
 
 
-def _scan(index: Broadcast, min_coverage: float) -> Column:
+def _scan(index: Broadcast) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
         found = []
         for chunk in arrays.chunks([pa.record_batch({"text": texts})]):
             by_row = [[] for _ in range(len(chunk))]
-            for row, leak in index.value.leaks(words_of(chunk["text"]), min_coverage):
+            for row, leak in index.value.leaks(words_of(chunk["text"])):
                 by_row[row].append(leak)
             found += by_row
         return pa.array(found, pa.list_(_LEAK_TYPE))

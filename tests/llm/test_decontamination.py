@@ -1,11 +1,12 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from foldersift.llm.decontamination import find_leaks
+from foldersift.llm.decontamination import _SeedIndex, find_leaks
 from foldersift.llm.queries import benchmark_leaks
-from foldersift.llm.seeds import seeded_pairs, telling_seeds
+from foldersift.llm.seeds import seeded_pairs, telling_seeds, words_of
 from foldersift.llm.tiling import tile
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, table_rows
 from tests.support.tables import rows_of, tuples
@@ -94,6 +95,15 @@ def test_an_instruction_that_all_items_share_joins_nothing_and_still_counts(spar
     assert rows_of(seeded_pairs(texts, items, 5, 0.5)) == [(2, 7)]
 
 
+def test_a_shared_instruction_has_no_places_in_the_index_and_still_counts():
+    instruction = prose("instruction", 12)
+    texts = [f"{instruction} q{n} {prose(n, 19)}" for n in range(5000)]
+    index = _SeedIndex.of(pa.table({"item_id": range(5000), "text": texts}), 5, 0.5)
+    assert index.places.sizes.max() == 1
+    docs = words_of(pa.array([instruction, f"{prose(7, 5)} and {instruction}"]))
+    assert [(row, *leak[:2]) for row, leak in index.leaks(docs)] == [(1, 7, 17 / 32)]
+
+
 def test_either_table_may_be_empty(spark):
     found = find_leaks(documents(spark, [(1, "a b c d e")]), tuples(spark, ITEMS, []))
     assert rows_of(found, "leaks") == [([],)]
