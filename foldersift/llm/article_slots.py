@@ -1,5 +1,6 @@
 """Choosing the text slots of a wrapper that hold the article."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from foldersift.llm.wrappers import Node
 WITNESSES = 4
 
 _PROSE_TAGS = HEADING_TAGS | {TEXT, "p", "pre", "blockquote"}
-_HEADLINE = ("article", "h1")
+_CREDITS = re.compile("author|byline|credit|date|meta")
 
 
 class Slot(NamedTuple):
@@ -40,6 +41,10 @@ class Slot(NamedTuple):
     def is_fixed(self) -> bool:
         return len(self.pages) >= WITNESSES
 
+    def as_fixed(self) -> "Slot":
+        """This slot, for a text that has enough witnesses elsewhere."""
+        return self._replace(pages=range(WITNESSES))
+
 
 def mark_article(wrapper: Node) -> Node:
     """The wrapper with each slot's content replaced by whether it is part of the article.
@@ -143,27 +148,63 @@ def _slots(node: Node) -> list[Slot]:
     return [slot for child in node.children if not _is_furniture(child) for slot in _slots(child)]
 
 
-def _mark_region(node: Node, keep_fixed: bool) -> Node:
+def _mark_region(node: Node, keep_fixed: bool, in_body: bool = False) -> Node:
+    """In the body of a declared article, headings and plain running text count even if fixed."""
     if node.label == TEXT:
         return node._replace(content=keep_fixed or not node.content.is_fixed)
-    paragraphs = [at for at, each in enumerate(node.children) if each.tag == "p" and each.repeats]
-    n_pages = max((slot.n_pages for slot in _slots(node)), default=0)
+    in_body, own_slots, asides = in_body or node.tag == "article", _slots(node), _asides(node)
+    n_pages = max((slot.n_pages for slot in own_slots), default=0)
+    n_chars = sum(slot.chars for slot in own_slots)
     children = []
     for at, child in enumerate(node.children):
-        trails = bool(paragraphs) and at > paragraphs[-1] and _is_thread(child)
-        slots = _slots(child)
-        linked = sum(slot.link_chars for slot in slots) > 0.6 * sum(slot.chars for slot in slots)
-        if _is_furniture(child) or trails or (linked and child.tag not in _PROSE_TAGS):
-            inside = node.tag != "html" and "header" in child.label
-            children.append(_mark_headlines(child, inside, even_in_furniture=True))
+        slots, is_header = _slots(child), node.tag != "html" and "header" in child.label
+        if asides[at] and is_header and in_body:
+            children.append(_mark_own_header(child))
+        elif asides[at]:
+            children.append(_mark_headlines(child, is_header, even_in_furniture=True))
         else:
+            leads_on = child.tag == "h1" or child.loop is not None or not all(asides[at + 1 :])
+            is_plain = child.label in FLOW_TAGS and child.label != TEXT
+            is_running = leads_on if child.tag in HEADING_TAGS else is_plain
             # Plain running text that few pages have is fixed only because they are copies.
             copied = child.label in FLOW_TAGS and all(2 * slot.n_pages < n_pages for slot in slots)
-            is_headline = (node.tag, child.tag) == _HEADLINE
-            children.append(_mark_region(child, keep_fixed or copied or is_headline))
+            varies = not all(slot.is_fixed for slot in slots)
+            holds_body = in_body and (varies or 2 * sum(slot.chars for slot in slots) > n_chars)
+            keeps = keep_fixed or copied or (in_body and is_running)
+            children.append(_mark_region(child, keeps, holds_body))
     return node._replace(children=tuple(children))
 
 
+def _asides(node: Node) -> list[bool]:
+    """For each child, whether it is furniture, a list of links, or a thread after the text."""
+    paragraphs = [at for at, each in enumerate(node.children) if each.tag == "p" and each.repeats]
+    return [
+        _is_furniture(child)
+        or (bool(paragraphs) and at > paragraphs[-1] and _is_thread(child))
+        or (child.tag not in _PROSE_TAGS and _is_linked(_slots(child)))
+        for at, child in enumerate(node.children)
+    ]
+
+
+def _is_linked(slots: Sequence[Slot]) -> bool:
+    return sum(slot.link_chars for slot in slots) > 0.6 * sum(slot.chars for slot in slots)
+
+
+def _mark_own_header(header: Node) -> Node:
+    """An article's own header gives its titles, linked or not, and its lead, but no credits."""
+
+    def mark(node: Node) -> Node:
+        if node.label == TEXT or _is_furniture(node) or _CREDITS.search(node.label):
+            return node.with_contents(lambda slot: False)
+        if node.tag in HEADING_TAGS or node.tag == "p":
+            return node.with_contents(
+                lambda slot: node.tag == "h1" or not (slot.is_fixed or _is_linked([slot]))
+            )
+        return _mark_own_header(node)
+
+    return header._replace(children=tuple(map(mark, header.children)))
+
+
 def _mark_headlines(node: Node, wanted: bool, even_in_furniture: bool = False) -> Node:
     if not wanted or node.label == TEXT or (_is_furniture(node) and not even_in_furniture):
         return node.with_contents(lambda slot: False)

@@ -16,6 +16,13 @@ INLINE_TAGS = frozenset(
 )
 # Elements that end a block and hold nothing, or that hold the whole page.
 BREAK_TAGS = frozenset("area base body br col embed head hr html param track".split())
+# Elements that always end a block. An unlisted one does so only outside running text.
+BLOCK_TAGS = BREAK_TAGS | frozenset(
+    """address article aside audio blockquote button canvas caption center dd details dialog dir div
+    dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu
+    nav object ol optgroup option p pre search section select summary table tbody td tfoot th thead
+    tr ul video""".split()
+)
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that running text is made of, in any number and order.
 FLOW_TAGS = HEADING_TAGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
@@ -31,6 +38,16 @@ FURNITURE_WORDS = frozenset(
     search share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Those of them that may as well name the topic of a section, and those that mark an advert.
+_TOPICAL_WORDS = frozenset(
+    "alert copyright header menu modal navigation related search share social widget".split()
+)
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+
+# Inline elements that hold nothing, and those whose content is shown as it is.
+_EMPTY_TAGS = frozenset("img input link meta source wbr".split())
+_CODE_TAGS = frozenset("code kbd samp".split())
+
 # Inline elements that may also stand between blocks, as furniture.
 _BOX_TAGS = frozenset("a ins label small span".split())
 
@@ -65,6 +82,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _SERIAL = re.compile(r"[-_]\d+|\d{3,}")
 _STATE_CLASS = re.compile(r" (?:has|with|no|is|category|tag)-\S+")
+_BYLINE = re.compile(r"(?i)(?:by|von|par|por|written|posted|published|updated)\b.{0,99}(?<![.!?])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -158,17 +176,19 @@ class _Reader:
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._n_blocks = 0
-        self._in_link = False
+        self._in_link = self._in_code = False
+        self._muting: list[str] = []
 
     def text(self, text: str) -> None:
+        if self._muting:
+            return
         self._pieces.append(html.unescape(_LONG_REFERENCE.sub(_shortened, text)))
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip())
 
     def tag(self, tag: str, attributes: str, closing: bool) -> None:
-        if tag in INLINE_TAGS and not (tag in _BOX_TAGS and self._is_box(tag, attributes, closing)):
-            if tag == "a":
-                self._in_link = not closing and "href" in attributes.lower()
+        if tag not in BLOCK_TAGS and self._runs_on(tag, attributes, closing):
+            self._inline_tag(tag, attributes, closing)
             return
         self._end_block()
         if closing:
@@ -186,13 +206,40 @@ class _Reader:
             self._end_element()
         return _shaped(self._open[0])
 
+    def _runs_on(self, tag: str, attributes: str, closing: bool) -> bool:
+        if tag in INLINE_TAGS:
+            return not (tag in _BOX_TAGS and self._is_box(tag, attributes, closing))
+        if closing:
+            return not self._n_open[tag]
+        return self._open[-1].tag in FLOW_TAGS or self._has_text()
+
+    def _inline_tag(self, tag: str, attributes: str, closing: bool) -> None:
+        """Follow links, and mute adverts and hidden stretches up to their end or the block's."""
+        if self._muting:
+            if tag == self._muting[0]:
+                self._muting = self._muting[1:] if closing else [*self._muting, tag]
+        elif attributes and not closing and self._intrudes(tag, attributes):
+            self._muting = [tag]
+        elif tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+        elif tag in _CODE_TAGS:
+            self._in_code = not closing
+
+    def _intrudes(self, tag: str, attributes: str) -> bool:
+        if tag in _EMPTY_TAGS or attributes.endswith("/") or self._in_code or self._n_open["pre"]:
+            return False
+        return _is_advert_or_hidden(_label(tag, attributes))
+
+    def _has_text(self) -> bool:
+        return any(piece.strip() for piece in reversed(self._pieces))
+
     def _is_box(self, tag: str, attributes: str, closing: bool) -> bool:
         """Whether an inline tag opens or closes furniture that stands outside any running text."""
         if closing:
-            return self._open[-1].tag == tag
+            return self._open[-1].tag == tag and not self._muting
         if self._open[-1].tag in FLOW_TAGS or not names_furniture(_label(tag, attributes)):
             return False
-        return not any(piece.strip() for piece in reversed(self._pieces))
+        return not self._has_text()
 
     def _close(self, tag: str) -> None:
         self._in_link = False
@@ -205,13 +252,15 @@ class _Reader:
             block = Block(self._n_blocks, text, min(self._link_chars, len(text)))
             self._open[-1].parts.append(block)
             self._n_blocks += 1
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._muting = [], 0, []
 
     def _end_element(self) -> None:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
         if element.parts:
             parent = self._open[-1]
+            if self._n_open["article"]:
+                element.label = _label_in_article(element, parent)
             if announces_furniture(element.label) and not element.may_hold_article:
                 element.is_one_slot, element.height = True, 0
             parent.parts.append(element)
@@ -237,6 +286,40 @@ def _shaped(element: _Element, depth: int = 1, announced: frozenset[str] = froze
     return Page(Shape(element.label, tuple(siblings.children)), siblings.slots)
 
 
+def _label_in_article(element: _Element, parent: _Element) -> str:
+    """A byline in the header is named as one. A name that only states a topic is dropped."""
+    first = element.parts[0]
+    if "header" in parent.label and isinstance(first, Block) and element.tag not in HEADING_TAGS:
+        return element.label + " byline" * bool(_BYLINE.fullmatch(first.text))
+    if not names_furniture(element.label) or _furniture_words(element.label) - _TOPICAL_WORDS:
+        return element.label
+    if element.tag in FURNITURE_TAGS or not _reads_as_section(element):
+        return element.label
+    names = (name for name in element.label.split()[1:] if not names_furniture(f"div {name}"))
+    return " ".join([element.tag, *names])
+
+
+def _reads_as_section(element: _Element) -> bool:
+    """Whether this is a heading, or a lower one with paragraphs, and no block is just a link."""
+    tags = [part.tag if isinstance(part, _Element) else TEXT for part in element.parts]
+    has_body = "p" in tags or (len(tags) == 1 and "header" in element.label)
+    if element.tag not in HEADING_TAGS and not (tags[0] in HEADING_TAGS - {"h1"} and has_body):
+        return False
+    pending = element.parts[1:]
+    while pending:
+        part = pending.pop()
+        if isinstance(part, _Element):
+            pending += part.parts
+        elif part.link_chars > 0.8 * len(part.text):
+            return False
+    return True
+
+
+@lru_cache(maxsize=4096)
+def _is_advert_or_hidden(label: str) -> bool:
+    return "hidden" in label.split() or not _ADVERT_WORDS.isdisjoint(_furniture_words(label))
+
+
 def _signs(element: _Element) -> set[str]:
     """The tag and names by which an element announces an article or furniture."""
     return {f".{word}" for word in _furniture_words(element.label)} | {element.tag} & _TELLING_TAGS

@@ -1,13 +1,15 @@
 """Extracting the main text of web pages with wrappers, one for each template of each host."""
 
 import json
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import count, groupby
+from itertools import count, groupby, islice
 from operator import add, itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.llm import wrappers
-from foldersift.llm.article_slots import Slot, mark_article
+from foldersift.llm.article_slots import WITNESSES, Slot, mark_article
 from foldersift.llm.html_tokens import Page, Shape, read_page
 from foldersift.llm.tasks import Batches, map_batches
 from foldersift.llm.wrappers import Node
@@ -24,7 +26,7 @@ from foldersift.sources.scratch import measured, stage
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# A template whose common expression needs more nodes than this is split into parts.
+# A template whose pages have more different nodes than this is split into parts.
 MAX_WRAPPER_NODES = 5000
 # Parts average at least this many shapes, however large, so that each shows which texts are fixed.
 _SHAPES_PER_PART = 64
@@ -38,39 +40,44 @@ _ROWS_PER_BATCH = 500
 
 _TEMPLATE = ["host", "template"]
 _PART = [*_TEMPLATE, "n_parts", "part"]
-_WRAPPERS = "host string, template string, n_parts long, part long, wrapper string, overflows long"
+_KEYS = "host string, template string, n_parts long, part long"
+_FOLDS = f"{_KEYS}, wrapper string, ways array<long>"
 
 
 class _Fold(NamedTuple):
-    """An expression, and how often it outgrew the bound and was begun anew."""
+    """An expression with the ways to its nodes; neither once those have outgrown the bound."""
 
     wrapper: Node | None
-    overflows: int = 0
+    ways: Collection[int] = ()
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
+def infer_wrappers(pages: DataFrame, max_nodes: int = MAX_WRAPPER_NODES) -> DataFrame:
     """``(host, template, n_parts, part, wrapper, pattern)``: each marked expression, and as text.
 
     A union-free expression can't choose between layouts, so a host's pages are first parted by
     where their headline lies. Every task folds its own pages, so a hot host sends one wrapper per
-    template and task. The pages of a template that outgrows ``MAX_WRAPPER_NODES`` are read again
-    and dealt into parts by their shape. So every page with a host goes into exactly one wrapper.
+    template and task. If a template's pages have more than ``max_nodes`` different nodes, they are
+    read again and dealt into parts by their shape. Which texts are fixed is still counted over the
+    whole template, and the parts follow from the pages alone, however those are partitioned.
     """
     hosted = _with_hosts(pages).where("host != ''").select("host", "html")
     found, seen = measured(
-        _fold_pages(hosted.withColumn("n_parts", F.lit(1)), bounded=True),
+        _fold_pages(hosted.withColumn("n_parts", F.lit(1)), max_nodes),
         stage,
-        outgrown="count_if(overflows > 0)",
+        outgrown="count_if(wrapper = '')",
     )
+    unmarked = found.where("wrapper != ''").withColumn("fixed", F.lit(None).cast("array<long>"))
     if seen["outgrown"]:
-        outgrown = found.where("overflows > 0").select(*_TEMPLATE, "overflows")
-        parts = _fold_pages(_pages_to_split(hosted, outgrown), bounded=False)
-        found = found.where("overflows = 0").unionByName(parts)
-    return found.drop("overflows")
+        outgrown = found.where("wrapper = ''").select(*_TEMPLATE)
+        parts = stage(_fold_pages(_pages_to_split(hosted, outgrown, max_nodes), math.inf))
+        unmarked = unmarked.unionByName(parts.join(_fixed_texts(parts), _PART, "left"))
+    return map_batches(unmarked, _mark_wrappers, f"{_KEYS}, wrapper string, pattern string")
 
 
 def extract_main_text(
-    pages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    pages: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_nodes: int = MAX_WRAPPER_NODES,
 ) -> DataFrame:
     """``(page_id, url, text)``: the blocks of each page's article, in order, one to a line.
 
@@ -78,12 +85,12 @@ def extract_main_text(
     A page is read with a wrapper inferred from itself alone if it has no host, or if the wrapper
     of the pages like it finds no article in it.
 
-    Null or empty ``html``, or a page of furniture only, gives an empty text. Every row gets a
-    result, also a repeated one or one with a null id or URL. Other columns are ignored, and an
-    empty table gives an empty result.
+    Null or empty ``html``, or a page of furniture only, gives an empty text. A very long page is
+    read whole, in one pass. Every row gets a result, also a repeated one or one with a null id or
+    URL. Other columns are ignored, and an empty table gives an empty result.
     """
     known, seen = measured(
-        infer_wrappers(pages).drop("pattern"),
+        infer_wrappers(pages, max_nodes).drop("pattern"),
         stage,
         size="coalesce(sum(octet_length(concat(host, template, wrapper))), 0)",
         split="count_if(n_parts > 1)",
@@ -95,7 +102,7 @@ def extract_main_text(
         rows = hosted.withColumn("wrapper", F.lit(""))
     else:
         splits = known.where("n_parts > 1").select(*_TEMPLATE, "n_parts").distinct()
-        rows = _with_templates(hosted)
+        rows = _with_templates(hosted).drop("ways")
         if seen["split"]:
             rows = skew_join(rows, splits, _TEMPLATE, "left").fillna(1, "n_parts")
         else:
@@ -124,32 +131,44 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("page_id", "url", f"coalesce({_HOST}, '') AS host", html)
 
 
-def _fold_pages(pages: DataFrame, bounded: bool) -> DataFrame:
+def _fold_pages(pages: DataFrame, max_nodes: float) -> DataFrame:
     """A row for each part of each template, from ``host``, ``html`` and ``n_parts``."""
-    salt = F.pmod(F.hash("wrapper"), F.lit(_FAN_IN))
-    folded = map_batches(pages, partial(_wrap_pages, bounded=bounded), _WRAPPERS)
-    fewer = map_batches(
-        folded.repartition(*_PART, salt).sortWithinPartitions(*_PART, "wrapper"),
-        partial(_align_by_part, bounded=bounded, final=False),
-        _WRAPPERS,
-    )
-    return map_batches(
-        fewer.repartition(*_PART).sortWithinPartitions(*_PART, "wrapper"),
-        partial(_align_by_part, bounded=bounded, final=True),
-        f"{_WRAPPERS}, pattern string",
-    )
+    folded = map_batches(pages, partial(_wrap_pages, max_nodes=max_nodes), _FOLDS)
+    for salts in ([F.pmod(F.hash("wrapper"), F.lit(_FAN_IN))], []):
+        gathered = folded.repartition(*_PART, *salts).sortWithinPartitions(*_PART, "wrapper")
+        folded = map_batches(gathered, partial(_align_by_part, max_nodes=max_nodes), _FOLDS)
+    return folded.drop("ways")
 
 
-def _pages_to_split(hosted: DataFrame, outgrown: DataFrame) -> DataFrame:
-    """``(host, html, n_parts)`` for the pages of outgrown templates: a part more per overflow."""
+def _pages_to_split(hosted: DataFrame, outgrown: DataFrame, max_nodes: int) -> DataFrame:
+    """``(host, html, n_parts)`` for the pages of outgrown templates."""
     nearby = skew_join(hosted, outgrown.select("host"), "host", "left_semi")
-    pages = stage(_with_templates(nearby))
-    shapes = pages.groupBy(*_TEMPLATE).agg(F.count_distinct("digest").alias("n_shapes"))
-    n_parts = f"greatest(least(overflows + 1, n_shapes DIV {_SHAPES_PER_PART}), 1) AS n_parts"
-    splits = outgrown.join(shapes, _TEMPLATE).selectExpr(*_TEMPLATE, n_parts)
+    pages = stage(skew_join(_with_templates(nearby), outgrown, _TEMPLATE, "left_semi"))
+    shapes = stage(pages.select(*_TEMPLATE, "digest", "ways").distinct())
+    nodes = shapes.select(*_TEMPLATE, F.explode("ways")).distinct()
+    splits = (
+        nodes.groupBy(*_TEMPLATE)
+        .agg(F.ceil(F.count("*") / max_nodes).alias("needed"))
+        .join(shapes.groupBy(*_TEMPLATE).count(), _TEMPLATE)
+        .selectExpr(*_TEMPLATE, f"greatest(least(needed, count DIV {_SHAPES_PER_PART}), 1) n_parts")
+    )
     return skew_join(pages, stage(splits), _TEMPLATE).select("host", "html", "n_parts")
 
 
+def _fixed_texts(parts: DataFrame) -> DataFrame:
+    """For each part, those of its texts that are ``fixed`` by the witnesses in all parts."""
+    seen = stage(map_batches(parts, _list_witnesses, f"{_KEYS}, text long, pages array<long>"))
+    fixed = (
+        seen.select(*_TEMPLATE, "text", F.explode("pages"))
+        .distinct()
+        .groupBy(*_TEMPLATE, "text")
+        .count()
+        .where(F.col("count") >= WITNESSES)
+    )
+    held = skew_join(seen, fixed, [*_TEMPLATE, "text"], "left_semi")
+    return held.groupBy(*_PART).agg(F.collect_list("text").alias("fixed"))
+
+
 def _rows(batches: Batches, *columns: str) -> Iterator[tuple]:
     for batch in _small(batches):
         yield from zip(*(batch[name].to_pylist() for name in columns), strict=True)
@@ -182,16 +201,23 @@ def _part(shape: Shape, n_parts: int) -> int:
     return _digest(shape) % n_parts if n_parts > 1 else 0
 
 
+@lru_cache(maxsize=256)
+def _ways(shape: Shape) -> list[int]:
+    return sorted({way for way, _ in wrappers.ways(_expression(shape)[0])})
+
+
 def _with_templates(pages: DataFrame) -> DataFrame:
-    """Add each page's ``template``, and the ``digest`` of its shape."""
+    """Add each page's ``template``, the ``digest`` of its shape and the ``ways`` to its nodes."""
 
-    @F.arrow_udf("template string, digest long")
+    @F.arrow_udf("template string, digest long, ways array<long>")
     def keys(sources: pa.Array) -> pa.Array:
         shapes = (read_page(html.as_py()).shape for html in sources)
-        fields = pa.struct({"template": pa.string(), "digest": pa.int64()})
-        return pa.array([(_template(shape), _digest(shape)) for shape in shapes], fields)
+        fields = {"template": pa.string(), "digest": pa.int64(), "ways": pa.list_(pa.int64())}
+        found = [(_template(shape), _digest(shape), _ways(shape)) for shape in shapes]
+        return pa.array(found, pa.struct(fields))
 
-    return pages.withColumn("keys", keys("html")).select(*pages.columns, "keys.*")
+    keyed = pages.withColumn("keys", keys.asNondeterministic()("html"))
+    return keyed.select(*pages.columns, "keys.*")
 
 
 def _measure(shape: Shape, slots: list, page: int) -> list[Slot]:
@@ -214,7 +240,7 @@ def _article_numbers(wrapper: str, shape: Shape) -> list[int]:
     return _marked(wrappers.from_json(wrapper), shape)
 
 
-def _wrap_pages(batches: Batches, bounded: bool) -> Batches:
+def _wrap_pages(batches: Batches, max_nodes: float) -> Batches:
     """Pages of one shape need no alignment, so only their slots' measures are added up."""
     held: dict[tuple[str, int, Shape], list[Slot]] = {}
     for host, html, n_parts in _rows(batches, "host", "html", "n_parts"):
@@ -223,63 +249,89 @@ def _wrap_pages(batches: Batches, bounded: bool) -> Batches:
         before = held.get((host, n_parts, shape))
         held[host, n_parts, shape] = list(map(add, before, measures)) if before else measures
         if len(held) >= _HELD_SHAPES:
-            yield _wrap_shapes(held, bounded)
+            yield from _wrap_shapes(held, max_nodes)
             held = {}
-    if held:
-        yield _wrap_shapes(held, bounded)
+    yield from _wrap_shapes(held, max_nodes)
 
 
-def _wrap_shapes(held: dict[tuple[str, int, Shape], list[Slot]], bounded: bool) -> pa.RecordBatch:
+def _wrap_shapes(held: dict[tuple[str, int, Shape], list[Slot]], max_nodes: float) -> Batches:
     alike = defaultdict(list)
     for (host, n_parts, shape), measures in held.items():
         key = host, _template(shape), n_parts, _part(shape, n_parts)
-        alike[key].append(_Fold(_filled(shape, measures)))
-    return pa.RecordBatch.from_pylist(
-        [_row(key, _common(folds, bounded)) for key, folds in alike.items()]
-    )
+        alike[key].append(_Fold(_filled(shape, measures), _ways(shape)))
+    return _batched(_row(key, _common(folds, max_nodes)) for key, folds in alike.items())
 
 
-def _common(folds: Iterable[_Fold], bounded: bool) -> _Fold:
-    """The expression that matches them all. After an overflow it serves only to count more."""
-    common, overflows = None, 0
-    for expression, earlier in folds:
-        overflows += earlier
-        if expression:
-            common = wrappers.generalise(common, expression) if common else expression
-            if bounded and sum(1 for _ in common.walk()) > MAX_WRAPPER_NODES:
-                common, overflows = None, overflows + 1
-    return _Fold(common, overflows)
+def _common(folds: Iterable[_Fold], max_nodes: float) -> _Fold:
+    """The expression that matches them all. Whether it is outgrown depends on no order."""
+    common, ways = None, set()
+    for fold in folds:
+        ways.update(fold.ways)
+        if not fold.wrapper or len(ways) > max_nodes:
+            return _Fold(None)
+        common = wrappers.generalise(common, fold.wrapper) if common else fold.wrapper
+    return _Fold(common, ways)
 
 
-def _row(key: tuple, fold: _Fold) -> dict:
-    written = {"wrapper": _written(fold.wrapper), "overflows": fold.overflows}
-    return dict(zip(_PART, key, strict=True)) | written
+def _row(key: Sequence, fold: _Fold) -> dict:
+    wrapper = json.dumps(fold.wrapper) if fold.wrapper else ""
+    return _keyed(key, wrapper=wrapper, ways=np.fromiter(fold.ways, np.int64))
 
 
-def _written(wrapper: Node | None) -> str:
-    return json.dumps(wrapper) if wrapper else ""
+def _keyed(key: Sequence, **values: object) -> dict:
+    return dict(zip(_PART, key, strict=True)) | values
+
+
+def _batched(rows: Iterator[dict]) -> Batches:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _read(text: str) -> Node | None:
     return wrappers.from_json(text).with_contents(Slot._make) if text else None
 
 
-def _align_by_part(batches: Batches, bounded: bool, final: bool) -> Batches:
-    done = []
-    for key, rows in groupby(_rows(batches, *_PART, "wrapper", "overflows"), itemgetter(slice(-2))):
-        fold = _common((_Fold(_read(text), overflows) for *_, text, overflows in rows), bounded)
-        if not final:
-            done.append(_row(key, fold))
-        elif fold.overflows:
-            done.append(_row(key, fold._replace(wrapper=None)) | {"pattern": ""})
-        else:
-            marked = _Fold(mark_article(fold.wrapper))
-            done.append(_row(key, marked) | {"pattern": wrappers.pattern(fold.wrapper)})
-        if len(done) == _ROWS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(done)
-            done = []
-    if done:
-        yield pa.RecordBatch.from_pylist(done)
+def _align_by_part(batches: Batches, max_nodes: float) -> Batches:
+    parts = groupby(_rows(batches, *_PART, "wrapper", "ways"), itemgetter(slice(-2)))
+    return _batched(
+        _row(key, _common((_Fold(_read(text), ways) for *_, text, ways in rows), max_nodes))
+        for key, rows in parts
+    )
+
+
+def _texts(wrapper: Node) -> list[tuple[int | None, Slot]]:
+    """Each slot in order, after a key of its place and text; ``None`` if its text varies."""
+    slots = ((way, node.content) for way, node in wrappers.ways(wrapper) if node.content)
+    return [(slot.literal and way ^ (slot.literal >> 1), slot) for way, slot in slots]
+
+
+def _witnesses(wrapper: Node) -> dict[int, set[int]]:
+    pages = defaultdict(set)
+    for text, slot in _texts(wrapper):
+        if text is not None:
+            pages[text].update(slot.pages)
+    return pages
+
+
+def _list_witnesses(batches: Batches) -> Batches:
+    return _batched(
+        _keyed(key, text=text, pages=list(pages))
+        for *key, wrapper in _rows(batches, *_PART, "wrapper")
+        for text, pages in _witnesses(_read(wrapper)).items()
+    )
+
+
+def _mark_wrappers(batches: Batches) -> Batches:
+    def marked(wrapper: Node, fixed: set[int]) -> dict[str, str]:
+        fixed |= {text for text, pages in _witnesses(wrapper).items() if len(pages) >= WITNESSES}
+        slots = (slot.as_fixed() if text in fixed else slot for text, slot in _texts(wrapper))
+        article = mark_article(wrapper.with_contents(lambda _: next(slots)))
+        return {"wrapper": json.dumps(article), "pattern": wrappers.pattern(wrapper)}
+
+    return _batched(
+        _keyed(key, **marked(_read(wrapper), set(fixed or ())))
+        for *key, wrapper, fixed in _rows(batches, *_PART, "wrapper", "fixed")
+    )
 
 
 def _extract(batches: Batches, sent: Broadcast) -> Batches:

@@ -16,6 +16,8 @@ from itertools import groupby
 from operator import attrgetter
 from typing import Any, NamedTuple
 
+import xxhash
+
 from foldersift.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, TEXT, Shape, tag_of
 
 # So many siblings are a list, not a layout: like ones repeat even without a mismatch.
@@ -103,6 +105,15 @@ def template_of(page: Node) -> str:
     return highest[-1 if tag == "h1" else 0]
 
 
+def ways(node: Node, above: int = 0) -> Iterator[tuple[int, Node]]:
+    """Each node in order, after a hash of the way to it that is the same in any wrapper."""
+    tag, names = _stems(node)
+    way = xxhash.xxh3_64_intdigest(" ".join([tag, *sorted(names)]).encode(), above) >> 1
+    yield way, node
+    for child in node.children:
+        yield from ways(child, way)
+
+
 def pattern(node: Node) -> str:
     """The expression written out, such as ``<ul>(<li>#text</li>)+</ul>``."""
     parts = []

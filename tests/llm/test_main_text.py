@@ -136,6 +136,10 @@ def test_a_block_that_only_copies_of_one_article_have_is_no_part_of_the_template
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         ('<pre><span class="comment"># kept</span> too</pre><a class="ad">no</a>', "# kept too"),
         ("<form><h1>title</h1><p>text</p></form>", "title\ntext"),
+        ('<p>a <span class="ad">BUY <span>now</span></span>b<i hidden>no</i> c', "a b c"),
+        ('<p>a<img class="ad"> b <code><span class="hidden">c</span></code>', "a b c"),
+        ("<p>so <math><mi>x</mi></math> and <my-note>y</my-note> go on", "so x and y go on"),
+        ('<article><header><h1><a href="/">t</a></h1><p>lead</header><p>body', "t\nlead\nbody"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>x</div>" * 5000, "\n".join("x" * 5000)),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
@@ -225,6 +229,47 @@ def test_a_fixed_notice_goes_from_a_template_that_outgrows_one_wrapper(
     assert infer_wrappers(pages).where("template = '/article[1]'").count() == n_parts
 
 
+@pytest.mark.parametrize(
+    ("max_nodes", "n_partitions"), [(5000, 8), (100, 1), (100, 8), (100, 211)], ids=str
+)
+def test_a_rare_notice_goes_whatever_the_bound_and_the_partitioning(spark, max_nodes, n_partitions):
+    made = [page_with_own_boxes(n, 1) for n in range(640)]
+    notice = '<div class="z">Some of our links earn us money.</div></article>'
+    rows = [
+        (n, "//wild.example", page if n % 80 else page.replace("</article>", notice))
+        for n, (page, _) in enumerate(made)
+    ]
+    pages = tuples(spark, PAGES, rows).repartition(n_partitions)
+    found = rows_of(extract_main_text(pages, max_nodes=max_nodes), "page_id", "text")
+    assert found == [(n, text) for n, (_, text) in enumerate(made)]
+
+
+def test_headings_and_a_body_that_repeat_across_articles_stay(spark):
+    def recipe(n):
+        page = f"""<article><h1>Dish {n}</h1><h2>Ingredients</h2><ul><li>{n} eggs</ul>
+            <h3>Method</h3><p>Stir {n} times.<h4>More</h4><ol><li><a href="/">Dish {n}a</a></ol>"""
+        return page, f"Dish {n}\nIngredients\n{n} eggs\nMethod\nStir {n} times."
+
+    def reprint(n):
+        body = "<div><p>The same story.<p>In the same words.</div><div>Thanks.</div>"
+        return f"<article><h1>{n}</h1>{body}", f"{n}\nThe same story.\nIn the same words."
+
+    made = [(kind.__name__, *kind(n)) for kind in (recipe, reprint) for n in range(6)]
+    rows = [(n, f"//{host}.example", page) for n, (host, page, _) in enumerate(made)]
+    found = rows_of(extract_main_text(tuples(spark, PAGES, rows)), "page_id", "text")
+    assert found == [(n, text) for n, (*_, text) in enumerate(made)]
+
+
+def test_a_section_named_after_its_topic_is_no_furniture():
+    page = """<article><h1>Title</h1><h2 class="section-header">Start</h2><p>One.</p>
+        <section id="related-work"><h2>Related work</h2><p>See <a href="/">this</a> too.</section>
+        <section id="binary-search"><h2>Binary search</h2><p>Halve it.</section>
+        <section id="related-posts"><h2>More</h2><p><a href="/">Other</a><p>A teaser.</section>
+        <section class="comments-area"><h2>Replies</h2><p>First!</section></article>"""
+    sections = ["Related work", "See this too.", "Binary search", "Halve it."]
+    assert article_text(page).split("\n") == ["Title", "Start", "One.", *sections]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_export):
     wanted = []
     for page_id, url, page in table_rows(sample_export, "pages", "page_id", "url", "html"):
