@@ -17,6 +17,7 @@ from foldersift.llm.decontamination import find_leaks
 from foldersift.llm.jaccard import JaccardJoin
 from foldersift.llm.line_dedup import remove_repeated_lines
 from foldersift.llm.queries import SEQUENCE_TOKENS, quality_verdicts, read_table, token_pieces
+from foldersift.operators.ordered import number_rows
 from foldersift.session import build_session
 from foldersift.sources.scratch import stage
 
@@ -33,14 +34,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut three-line passages that came earlier, and drop the documents that this leaves blank.
 
-    ``n_chars`` follows a changed text. Null and short texts, and rows without an id, are unchanged;
-    repeated rows stay repeated.
+    Any ``n_chars`` follows a changed text. Null and short texts, and rows without an id, are
+    unchanged; repeated rows stay repeated.
     """
     cleaned = remove_repeated_lines(_carrying_rows(docs)).withColumn(
         "changed", F.size("removed_lines") > 0
     )
     row = F.col("row").withField("text", F.col("text"))
-    row = row.withField("n_chars", F.expr("IF(changed, length(text), row.n_chars)"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("changed"), length).otherwise(row.n_chars))
     kept = cleaned.where(r"NOT changed OR text RLIKE '\\S'")
     return kept.select(row.alias("row")).select("row.*")
 
@@ -49,14 +52,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the lowest id of each group linked by 80% similarity in five-word shingles.
 
     Texts without words are groups of their own, and rows without an id go. Of the rows that share
-    an id, the one with the lowest text stays.
+    an id, each different text is judged as a document of its own, and repeated ones count once.
     """
-    groups = JaccardJoin(docs, width=5, threshold=0.8).components()
-    kept = _without(docs, groups.where("doc_id != component_id"))
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    lowest = F.min_by("row", F.struct("text", F.to_json("row"))).alias("row")
-    return _carrying_rows(kept).groupBy("doc_id").agg(lowest).select("row.*")
+    named = docs.where("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        groups = JaccardJoin(named, width=5, threshold=0.8).components()
+        return _without(named, groups.where("doc_id != component_id"))
+    versions = (
+        _carrying_rows(named)
+        .groupBy("doc_id", F.sha2("text", 256).alias("digest"))
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+    )
+    numbered = number_rows(versions, ["doc_id", "digest"], "number")
+    renamed = numbered.selectExpr("number AS doc_id", "row.text", "row")
+    return drop_near_duplicates(spark, renamed, sf_dir).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +75,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces with their token ids and places. A null text is the end id alone."""
+    """Every row's pieces with their token ids and places.
+
+    A null or empty text is the end id alone. Pieces of equal length are placed by ``doc_id``, and
+    repeated rows and rows without an id get places of their own. Other columns are dropped.
+    """
     return packing.pack(token_pieces(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -20,7 +20,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     Every row stays, even if no line does. Null and empty texts, texts of fewer lines and rows
     without an id are unchanged. Repeated rows are one occurrence and get one result; different
     texts under one id are ordered by their hash. A column named ``removed_lines`` is replaced,
-    all others are kept, and an empty table gives an empty result.
+    all others are kept, and an empty table gives an empty result. A very long text is handled
+    whole, in time that grows with its length.
     """
     if window < 1:
         raise ValueError("A window holds at least one line")

@@ -75,3 +75,23 @@ def test_a_document_of_very_many_lines_is_cut_in_linear_time(spark, folder):
     half = "\n".join(map(str, range(100_000)))
     docs = documents(spark, [(1, f"{half}\n{half}")])
     assert corpus_pipeline.drop_repeated_lines(spark, docs, folder).first().text == half
+
+
+def test_lines_are_cut_in_a_table_without_lengths(spark, folder):
+    docs = tuples(spark, "doc_id bigint, text string", [(1, PASSAGE), (2, f"{PASSAGE}\nmore")])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert rows_of(kept) == [(1, PASSAGE), (2, "more")]
+
+
+def test_a_unique_text_stays_when_another_under_its_id_is_a_copy(spark, folder):
+    rows = [(1, ITEM), (2, ITEM), (2, PASSAGE), (3, "a"), (3, "b")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), folder)
+    assert rows_of(kept, "doc_id", "text") == [rows[0], *rows[2:]]
+
+
+def test_packing_gives_every_odd_row_a_place_of_its_own(spark, folder):
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), folder)
+    places = rows_of(packed, "sequence_id", "offset")
+    firsts = rows_of(packed.where("piece = 0"), "doc_id")
+    assert firsts == rows_of(documents(spark, ODD_ROWS), "doc_id")
+    assert len(set(places)) == len(places)

@@ -1,5 +1,7 @@
+import math
 import random
 import string
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -101,3 +103,45 @@ def test_odd_rows_are_all_scored_and_only_blank_ones_go(spark, labels):
 def test_an_empty_table_has_no_verdicts(spark):
     labels = tuples(spark, LABELS, [(1, 1)])
     assert score_quality(documents(spark, []), labels, "source", "lang").collect() == []
+
+
+def test_priors_and_probabilities_equal_a_plain_version(spark):
+    dice = random.Random(5)
+    sites = [(dice.randrange(8), dice.randrange(3)) for _ in range(240)] + [(99, 0)]
+    rates = {site: dice.betavariate(1 + site[0] % 8, 3) for site in sites}
+    good = [dice.random() < rates[site] for site in sites]
+    texts = [prose(n, 12) + " $$$" * dice.randrange(5 - 3 * each) for n, each in enumerate(good)]
+    urls = [f"https://h{host}.example/p{path}/x" for host, path in sites]
+    docs = documents(spark, enumerate(texts), url=urls)
+    labels = tuples(spark, LABELS, [(n, int(each)) for n, each in enumerate(good)])
+    model = fit_model(docs["doc_id", "text"], labels, {"quality": 0.9}, 20_000)
+    odds = [math.exp(each) for each in model.log_odds(pa.array(texts))[:, 0]]
+    own = [each / (1 + each) for each in odds]
+    rate = (sum(own) + 0.5) / (len(own) + 1)
+
+    def members(prefix, but=None):
+        return [own[n] for n, at in enumerate(sites) if at[: len(prefix)] == prefix and n != but]
+
+    def shrunk(values, centre, weight):
+        return (sum(values) + weight * centre) / (len(values) + weight)
+
+    def strength(centres):
+        groups = [(members(prefix), centre) for prefix, centre in centres.items()]
+        covariance = sum(
+            (a - centre) * (b - centre) / (len(values) - 1)
+            for values, centre in groups
+            for a, b in permutations(values, 2)
+        )
+        spread = sum(len(v) * centre * (1 - centre) for v, centre in groups if len(v) > 1)
+        return max(spread / covariance - 1, 1)
+
+    of_hosts = strength({site[:1]: rate for site in sites})
+    of_paths = strength({site: shrunk(members(site[:1]), rate, of_hosts) for site in sites})
+    verdicts = score_quality(docs, labels)
+    found = rows_of(verdicts, "doc_id", "host_prior", "path_prior", "probability")
+    for n, site in enumerate(sites):
+        host_prior = shrunk(members(site[:1], but=n), rate, of_hosts)
+        path_prior = shrunk(members(site, but=n), host_prior, of_paths)
+        ratio = odds[n] / math.exp(model.base_log_odds[0])
+        probability = ratio * path_prior / (ratio * path_prior + 1 - path_prior)
+        assert found[n] == pytest.approx((n, host_prior, path_prior, probability), rel=1e-6)
