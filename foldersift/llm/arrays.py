@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 << 20
+_SLICE_BYTES = 256 << 10
 
 # The base of the polynomial hashes: the odd 64-bit integer nearest to 2^64 over the golden ratio.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -114,10 +115,15 @@ def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
-def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``limit`` bytes of ``text``. No text is cut."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, row_bytes: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``limit`` bytes: ``text``, and ``row_bytes`` for each row.
+
+    No text is cut.
+    """
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy() + row_bytes)[:-1]
         for start, end in pairwise(run_bounds(starts // limit).tolist()):
             yield batch.slice(start, end - start)
 
@@ -146,10 +152,23 @@ def mix(values: np.ndarray) -> np.ndarray:
 def word_hashes(texts: pa.Array, fold: bytes = AT_WHITE_SPACE, stem_bytes: int = 0) -> Ragged:
     """A 64-bit hash of every word of every text. Words are what ``fold`` leaves between spaces.
 
-    With ``stem_bytes``, each word is reduced to a stem of that length.
+    With ``stem_bytes``, each word is reduced to a stem of that length. The bytes are worked through
+    in slices, so a very long text needs little memory beyond itself and its hashes.
     """
     data, bounds = concatenated(texts, b" ")
     data = data.translate(fold)
+    parts, word_bounds, start = [np.empty(0, np.uint64)], np.zeros(len(bounds), np.int64), 0
+    while start < len(data):
+        end = data.find(b" ", start + _SLICE_BYTES) + 1 or len(data)
+        hashes, starts = _hashed_words(data[start:end], stem_bytes)
+        parts.append(hashes)
+        word_bounds += np.searchsorted(starts, bounds - start)
+        start = end
+    return Ragged(np.concatenate(parts), word_bounds)
+
+
+def _hashed_words(data: bytes, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start of each word in bytes that end with a space."""
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "), prepend=False))
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
     if stem_bytes:
@@ -164,7 +183,7 @@ def word_hashes(texts: pa.Array, fold: bytes = AT_WHITE_SPACE, stem_bytes: int =
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])
-    return Ragged(hashes, np.searchsorted(starts, bounds))
+    return hashes, starts
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
@@ -181,7 +200,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Each text's distinct ``width``-word shingles. Fewer words make one, and no words none."""
     words = word_hashes(texts)
     missing = np.where(words.sizes > 0, np.maximum(width - words.sizes, 0), 0)
-    padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)
-    counts = np.maximum(words.sizes + missing - width + 1, 0)
-    starts = stretches(bounds_of(words.sizes + missing)[:-1], counts)
-    return Ragged(window_hashes(padded, width)[starts], bounds_of(counts)).distinct()
+    sizes = words.sizes + missing
+    words = Ragged(np.insert(words.values, words.bounds[1:].repeat(missing), 0), bounds_of(sizes))
+    counts = np.maximum(sizes - width + 1, 0)
+    across_texts = stretches(words.bounds[:-1] + counts, sizes - counts)
+    hashes = window_hashes(words.values, width)
+    hashes = np.delete(hashes, across_texts[across_texts < len(hashes)])
+    return Ragged(hashes, bounds_of(counts)).distinct()

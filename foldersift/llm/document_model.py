@@ -2,18 +2,18 @@
 
 import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.llm.arrays import Ragged, chunks, concatenated, window_hashes, word_hashes
+from foldersift.llm.arrays import Ragged, bounds_of, chunks, stretches, window_hashes, word_hashes
 from foldersift.llm.tasks import Batches, map_batches
 from foldersift.operators.dedup import first_wins
 from foldersift.sources.scratch import measured, stage
@@ -34,6 +34,10 @@ WORDS_PER_LABEL = 128
 HASHED_FEATURES = 512
 STEM_BYTES = 4
 
+# What a row's features weigh against text when a batch is cut, however short the row.
+ROW_BYTES = 2048
+_SLICE = 1 << 18
+
 # The G statistic that one in a million words reaches by chance.
 _SIGNIFICANT = 24.0
 # A word speaks against a text only beyond this multiple of its rate in ordinary texts.
@@ -96,40 +100,59 @@ def features(texts: pa.Array, vocabulary: pd.Series) -> np.ndarray:
     ``vocabulary`` gives each word's occurrences per byte that are put down to chance. Without that
     allowance a very long text, which holds nearly every word, would have every fault.
     """
-    data, bounds = concatenated(texts)
-    content = np.frombuffer(data, np.uint8)
-    by_byte = np.array([np.bincount(content[a:b], minlength=256) for a, b in pairwise(bounds)])
-    n_bytes = np.maximum(np.diff(bounds), 1)
+    n_bytes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+    held = np.zeros((len(texts), len(vocabulary)))
+    hashed = np.zeros((len(texts), HASHED_FEATURES))
     words = word_hashes(texts)
-    distinct = words.distinct()
-    triples = Ragged(window_hashes(np.pad(words.values, (0, 2)), 3), words.bounds)
-    triples = triples.where(np.arange(words.bounds[-1]) + 2 < words.bounds[1:].repeat(words.sizes))
+    shape = _shape(texts, n_bytes, words)
+    _count_terms(Ragged(words.values.view(np.int64), words.bounds), vocabulary, held, hashed)
+    words = word_hashes(texts, stem_bytes=STEM_BYTES)
+    _count_terms(Ragged(~words.values.view(np.int64), words.bounds), vocabulary, held, hashed)
+    held = np.clip(held - np.outer(n_bytes, vocabulary), 0, 1)
+    # Scaled so that length adds nothing.
+    hashed /= np.maximum(np.linalg.norm(hashed, axis=1, keepdims=True), 1)
+    return np.column_stack([*shape, held, hashed])
+
+
+def _class_counts(texts: pa.Array) -> np.ndarray:
+    by_byte = np.zeros((len(texts), 256), np.int64)
+    content = Ragged.from_binary(texts, np.uint8)
+    for row in range(len(texts)):
+        for start in range(0, len(content[row]), _SLICE):
+            by_byte[row] += np.bincount(content[row][start : start + _SLICE], minlength=256)
+    return by_byte @ _IN_CLASS
+
+
+def _shape(texts: pa.Array, n_bytes: np.ndarray, words: Ragged) -> list[np.ndarray]:
+    n_triples = np.maximum(words.sizes - 2, 0)
+    across_texts = stretches(words.bounds[:-1] + n_triples, words.sizes - n_triples)
+    triples = np.delete(window_hashes(np.pad(words.values, (0, 2)), 3), across_texts)
     counts = [
-        words.sizes - distinct.sizes,
+        words.sizes - words.distinct().sizes,
         words.sizes - words.without_runs().sizes,
-        triples.sizes - triples.distinct().sizes,
+        n_triples - Ragged(triples, bounds_of(n_triples)).distinct().sizes,
     ]
     n_words = np.maximum(words.sizes, 1)
-    shares = np.hstack([by_byte @ _IN_CLASS / n_bytes[:, None], (counts / n_words).T])
+    shares = np.hstack([_class_counts(texts) / n_bytes[:, None], (counts / n_words).T])
     lengths = [np.log(n_words) / 5, n_words**-0.5, np.log(n_bytes / n_words)]
+    return [np.ones(len(texts)), 4 * shares, 4 * np.sqrt(shares), *lengths]
 
-    held = np.zeros((len(texts), len(vocabulary)))
-    terms = _with_stems(texts, words)
-    column = vocabulary.index.get_indexer(terms.values)
-    found = np.flatnonzero(column >= 0)
-    np.add.at(held, (terms.rows_at(found), column[found]), 1)
-    held = np.clip(held - np.outer(n_bytes, vocabulary), 0, 1)
-    shape = [np.ones(len(texts)), 4 * shares, 4 * np.sqrt(shares), *lengths]
-    return np.column_stack([*shape, held, _hashed(terms.where(column < 0).distinct())])
 
+def _count_terms(terms: Ragged, known: pd.Series, held: np.ndarray, hashed: np.ndarray) -> None:
+    """Count the ``known`` terms. Each distinct other one adds 1 or -1 to a column, by its hash."""
 
-def _hashed(terms: Ragged) -> np.ndarray:
-    """Each term adds 1 or -1 to a column, by its hash. Rows are scaled so that length adds none."""
-    rows = np.arange(len(terms)).repeat(terms.sizes)
-    cells = rows * HASHED_FEATURES + terms.values % HASHED_FEATURES
-    sums = np.bincount(cells, np.where(terms.values < 0, -1.0, 1.0), len(terms) * HASHED_FEATURES)
-    sums = sums.reshape(-1, HASHED_FEATURES)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    def in_slices(some: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, len(some.values), _SLICE):
+            values = some.values[start : start + _SLICE]
+            rows = np.arange(len(some)).repeat(np.diff(some.bounds.clip(start, start + _SLICE)))
+            yield rows, values, known.index.get_indexer(values)
+
+    for rows, _, columns in in_slices(terms):
+        np.add.at(held, (rows[columns >= 0], columns[columns >= 0]), 1)
+    for rows, values, columns in in_slices(terms.distinct()):
+        signs = np.where(values < 0, -1.0, 1.0) * (columns < 0)
+        cells = rows * HASHED_FEATURES + values % HASHED_FEATURES
+        hashed += np.bincount(cells, signs, hashed.size).reshape(hashed.shape)
 
 
 def _with_stems(texts: pa.Array, words: Ragged) -> Ragged:
@@ -218,7 +241,7 @@ def _distinct_words(batches: Batches) -> Batches:
 
 
 def _describe(batches: Batches, words: pd.Series) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, row_bytes=ROW_BYTES):
         rows = features(chunk["text"], words).astype(np.float32)
         packed = pa.array([row.tobytes() for row in rows], pa.binary())
         yield chunk.select(["doc_id", "targets"]).append_column("features", packed)

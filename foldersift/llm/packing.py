@@ -43,8 +43,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     Only a document above ``capacity`` is cut, and only its first piece can be short. ``ids`` holds
     little-endian unsigned 32-bit numbers. Every executor must be able to open ``tokenizer_file``.
 
-    A null or empty text is the end id alone. Every row is tokenized, also a repeated one or one
-    without an id. Other columns are ignored, and an empty table gives an empty result.
+    A null or empty text is the end id alone, and a very long one is encoded in slices. Every row is
+    tokenized, also a repeated one or one without an id. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     cut = partial(_cut, tokenizer_file=tokenizer_file, capacity=capacity, end_id=end_id)
     return map_batches(texts_of(docs), cut, _PIECES)
@@ -171,3 +172,4 @@ def _cut(batches: Batches, tokenizer_file: str, capacity: int, end_id: int) -> B
                 "ids": Ragged(ids, bounds_of(end - start)).to_binary(),
             }
         )
+    encoder(tokenizer_file).forget_words()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.llm.arrays import chunks
-from foldersift.llm.document_model import DocumentModel, fit_model
+from foldersift.llm.document_model import ROW_BYTES, DocumentModel, fit_model
 from foldersift.llm.tasks import Batches, map_batches, texts_of
 from foldersift.operators.joins import skew_join
 from foldersift.sources.scratch import measured, stage
@@ -44,9 +44,10 @@ def score_quality(
     document's without itself. A document is kept if its ``probability`` of quality reaches
     ``threshold`` and it has no fault.
 
-    A null, empty or blank text has probability 0, and without labels all others are kept. Null
-    hosts and paths are groups like any other. Repeated rows and rows without an id are scored
-    and counted each. Other columns are ignored, and an empty table gives an empty result.
+    A null, empty or blank text has probability 0, and without labels all others are kept. A very
+    long text is counted in slices and judged whole. Null hosts and paths are groups like any other.
+    Repeated rows and rows without an id are scored and counted each. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     texts = texts_of(docs, f"xxhash64({host}) AS host", f"xxhash64({path}) AS path")
     defaults = {"quality": 0.9} | dict.fromkeys(faults, 0.1)
@@ -120,7 +121,7 @@ def _probability(log_odds: Column) -> Column:
 
 
 def _judge(batches: Batches, model: DocumentModel) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, row_bytes=ROW_BYTES):
         blank = pc.equal(pc.ascii_trim_whitespace(chunk["text"]), "")
         log_odds = pa.array(model.log_odds(chunk["text"]).tolist(), pa.list_(pa.float64()))
         rows = chunk.drop_columns("text").append_column("blank", blank)

@@ -19,6 +19,8 @@ def share_library(spark: SparkSession) -> None:
     on the executors or passed with ``--py-files``.
     """
     environment = spark.sparkContext.environment
+    # Arrow's own allocator holds on to several times what a task ever uses at once.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _LIBRARY_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _LIBRARY_ROOT])
@@ -26,7 +28,18 @@ def share_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     share_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(tidily, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would each keep the most they ever took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:

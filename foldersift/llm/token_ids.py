@@ -5,6 +5,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,7 +15,8 @@ from foldersift.llm.arrays import Ragged, bounds_of, concatenated
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 # The words that are met first are remembered, as the frequent ones are among them.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 2 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 64
 
@@ -41,6 +43,9 @@ class Encoder:
             content = token.content.encode()
             self._token_bytes[token_id] = len(content)
             self._leads_word[content[0]] = False
+        self.forget_words()
+
+    def forget_words(self) -> None:
         self._known = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -51,7 +56,10 @@ class Encoder:
         is_cut = self._word_starts(content)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(Ragged(content, cuts).to_binary())
+        words = Ragged(content, cuts).to_binary()
+        step = len(words) // max(len(content) // _SLICE_BYTES, 1) + 1
+        slices = (words[start : start + step] for start in range(0, len(words) or 1, step))
+        ids = pa.concat_arrays([*map(self._look_up, slices)])
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
@@ -66,7 +74,9 @@ class Encoder:
         coded = pa.concat_arrays([known, words]).dictionary_encode()
         new_ids = self._encode_words(coded.dictionary[len(known) :]).to_lists()
         ids = pa.concat_arrays([known_ids, new_ids])
-        self._known = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        ends = np.cumsum(pc.binary_length(coded.dictionary).to_numpy())
+        remembered = np.searchsorted(ends, _REMEMBERED_BYTES)
+        self._known = coded.dictionary[:remembered], ids[:remembered]
         return ids.take(coded.indices[len(known) :])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
