@@ -1,5 +1,6 @@
 """Token ids for batches of texts, with each distinct word encoded only once."""
 
+import os
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -81,7 +82,8 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Words are strung together where that is safe, and their ids are parted by byte counts."""
-        data, bounds = concatenated(words)
+        data = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
+        bounds = bounds_of(pc.binary_length(words).to_numpy())
         may_follow = self._word_starts(np.frombuffer(data, np.uint8))[bounds]
         may_follow[:-1] &= np.diff(bounds) > 1
         may_follow[::_WORDS_PER_STRING] = False
@@ -102,6 +104,8 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Encoder:
+    # A task has one core, on which the tokenizer's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(tokenizer_file)
 
 
