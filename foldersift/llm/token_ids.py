@@ -1,6 +1,7 @@
 """Token ids for batches of texts, with each distinct word encoded only once."""
 
 import os
+import string
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from foldersift.llm.arrays import Ragged, bounds_of, concatenated
@@ -15,6 +17,18 @@ from foldersift.llm.arrays import Ragged, bounds_of, concatenated
 # The first bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Latin letters after at most a space, which a byte-level tokenizer doesn't split.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_MARKS = ".,;:!?"
+_IS_LETTER, _IS_MARK = (
+    np.isin(np.arange(256), [*members.encode()]) for members in (string.ascii_letters, _MARKS)
+)
+
+# In a byte-level vocabulary a visible byte stands for itself, and the others count on from 256.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_SYMBOLS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+_NULL_SYMBOL = chr(_BYTE_SYMBOLS[0])
+
 # The words that are met first are remembered, as the frequent ones are among them.
 _REMEMBERED_BYTES = 2 << 20
 _SLICE_BYTES = 2 << 20
@@ -25,15 +39,16 @@ _STRINGS_PER_CALL = 64
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the point before a space that leads a word. Texts
-    are cut there, and only the parts that are new go through the tokenizer. Tokenizers of other
-    kinds get whole texts.
+    A byte-level tokenizer never merges across the point before a space that leads a word, between
+    a letter and a punctuation mark, or before a letter that starts a line. Texts are cut there, and
+    only the parts that are new go through the tokenizer. Tokenizers of other kinds get whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merges = Tokenizer(self._tokenizer.model)
         self._splits_at_spaces = _splits_at_spaces(self._tokenizer)
         self._leads_word = np.arange(256) > ord(" ")
         self._leads_word[list(_WIDE_SPACE_LEADS)] = False
@@ -51,10 +66,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._splits_at_spaces:
-            return self._encode_strings(texts.to_pylist())
+            return _encode_strings(self._tokenizer, texts.to_pylist())
         data, text_bounds = concatenated(texts)
         content = np.frombuffer(data, np.uint8)
         is_cut = self._word_starts(content)
+        inner = 1 + np.flatnonzero((content[1:-1] < ord("A")) & (content[1:-1] != ord(" ")))
+        before, own, after = (content[inner + step] for step in (-1, 0, 1))
+        is_cut[inner[_IS_LETTER[before] & _IS_MARK[own]]] = True
+        is_cut[1 + inner[_IS_MARK[before] & (own == ord("\n")) & _IS_LETTER[after]]] = True
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(content, cuts).to_binary()
@@ -73,34 +92,40 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         known, known_ids = self._known
         coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[len(known) :]).to_lists()
+        new_ids = self._encode_words(coded.dictionary[len(known) :])
         ids = pa.concat_arrays([known_ids, new_ids])
         ends = np.cumsum(pc.binary_length(coded.dictionary).to_numpy())
         remembered = np.searchsorted(ends, _REMEMBERED_BYTES)
         self._known = coded.dictionary[:remembered], ids[:remembered]
         return ids.take(coded.indices[len(known) :])
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        matches = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+        is_mixed = ~matches.to_numpy(zero_copy_only=False)
+        plain = self._encode_plain(words.filter(~is_mixed)).to_lists()
+        mixed = self._encode_mixed(words.filter(is_mixed)).to_lists()
+        places = np.where(is_mixed, len(plain) + is_mixed.cumsum(), (~is_mixed).cumsum()) - 1
+        return pa.concat_arrays([plain, mixed]).take(places)
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """Words that need no splitting go straight to the merges, parted by a byte with none."""
+        data, bounds = _joined(words, b"\0")
+        spelled = _BYTE_SYMBOLS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        cuts = [*bounds[:-1:_WORDS_PER_STRING].tolist(), len(data)]
+        ids = _encode_strings(self._merges, [spelled[a:b] for a, b in pairwise(cuts)]).values
+        is_token = ids != self._merges.token_to_id(_NULL_SYMBOL)
+        return Ragged(ids, np.append(0, np.flatnonzero(~is_token))).where(is_token)
+
+    def _encode_mixed(self, words: pa.Array) -> Ragged:
         """Words are strung together where that is safe, and their ids are parted by byte counts."""
-        data = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
-        bounds = bounds_of(pc.binary_length(words).to_numpy())
+        data, bounds = _joined(words, b"")
         may_follow = self._word_starts(np.frombuffer(data, np.uint8))[bounds]
         may_follow[:-1] &= np.diff(bounds) > 1
         may_follow[::_WORDS_PER_STRING] = False
         strings = [data[start:end].decode() for start, end in pairwise(bounds[~may_follow])]
-        ids = self._encode_strings(strings).values
+        ids = _encode_strings(self._tokenizer, strings).values
         return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
-    def _encode_strings(self, strings: list[str]) -> Ragged:
-        sizes, parts = [], [np.empty(0, "<u4")]
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
-            )
-            sizes += map(len, encodings)
-            parts.append(np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4"))
-        return Ragged(np.concatenate(parts), bounds_of(sizes))
-
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Encoder:
@@ -109,12 +134,34 @@ def encoder(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
+def _encode_strings(tokenizer: Tokenizer, strings: list[str]) -> Ragged:
+    sizes, parts = [], [np.empty(0, "<u4")]
+    for start in range(0, len(strings), _STRINGS_PER_CALL):
+        encodings = tokenizer.encode_batch_fast(
+            strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
+        )
+        sizes += map(len, encodings)
+        parts.append(np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4"))
+    return Ragged(np.concatenate(parts), bounds_of(sizes))
+
+
+def _joined(words: pa.Array, end: bytes) -> tuple[bytes, np.ndarray]:
+    """Like :func:`concatenated`, but quick for very many short texts."""
+    data = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), end)[0].as_py()
+    return data + end * bool(len(words)), bounds_of(pc.binary_length(words).to_numpy() + len(end))
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    model = tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and isinstance(model, BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and [token for token in tokenizer.get_vocab() if _NULL_SYMBOL in token] == [_NULL_SYMBOL]
+        and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
+        and all(set(token.content).isdisjoint(f" \n{_MARKS}") for token in added)
     )

@@ -55,6 +55,7 @@ def gapless_loads(places):
 
 
 _PARTS = [*"  \n\t\x1c\x85\xa0 　'.1яé語😀<", "the", "s", "'ll", "\n\n", "<|endoftext|>"]
+_PARTS += ["\0", "×", "Ā", ",", ".\n", " the"]
 
 
 @settings(max_examples=500, deadline=None)
