@@ -7,7 +7,6 @@ that is cut into parts by range partitioning, and the parts are aligned side by
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
