@@ -29,7 +29,7 @@ from foldersift.ingest.fields import (
     Field,
     chosen_keys,
 )
-from foldersift.schemas import Table
+from foldersift.schemas import Index, Table
 
 # The order in which records were asked for, and the order in which they came in.
 ARRIVAL_ORDER = ("run_id", "user_ord", "page_no", "fetch_id", "pos")
@@ -50,6 +50,7 @@ REJECTS = Table(
         "json_text": "string",
     },
     key=("fetch_id", "pos"),
+    index=Index("fetch_id"),
 )
 
 _ENVELOPE = ("fetch_id", "run_id", "user_ord", "user_email", "page_no", "landed_at")

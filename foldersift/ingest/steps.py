@@ -11,7 +11,9 @@ from foldersift.ingest.normalize import first_offers, offers
 from foldersift.operators.dedup import first_wins
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, USER_FILES, Table
 from foldersift.sources.export import Export
+from foldersift.sources.scratch import measured
 from foldersift.sources.service import SavedResponses
+from foldersift.sources.snapshot import Keys
 
 _PAGE_IDENTITY = ("fetch_id", "run_id", "user_ord", "user_email", "page_no", "page_token")
 
@@ -96,7 +98,8 @@ def sink_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored grants after the listed ones with new keys have been appended."""
     export = Export(spark, data_dir)
     catalog = export.working_copy(PERMISSIONS)
-    catalog.insert_absent(PERMISSIONS, first_offers(sightings(export.pages), PERMISSIONS))
+    grants, seen = measured(first_offers(sightings(export.pages), PERMISSIONS), count="count(*)")
+    catalog.insert_absent(PERMISSIONS, grants, Keys(grants.select("file_id"), seen["count"]))
     return catalog.read(PERMISSIONS)
 
 

@@ -5,7 +5,7 @@ passes. ``scope`` names columns that split the rows into separate graphs, such a
 they are part of every join key, so a large graph still spreads over all tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from foldersift.operators.joins import skew_join, stack
 from foldersift.sources.scratch import Passes, checkpoint
 
-_IS_FOUND = "kind NOT IN ('step', 'leap')"
+# A row of the search is a move, or a distance from a seed: known, or just found by a leap or a
+# step. Of equal distances the first of those kinds wins, as they stand in alphabetical order.
+_IS_FOUND = "kind IN ('known', 'leapt', 'stepped')"
+_NEXT_KIND = "IF(kind = 'leap', kind, IF(move = 'leap', 'leapt', 'stepped')) AS kind"
 
 
 def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -33,32 +36,33 @@ def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (
     steps = skew_join(edges, inner.withColumnRenamed("src", "dst"), [*scope, "dst"], "left_semi")
     steps = steps.where("src != dst")
     lowest_steps = steps.groupBy(*scope, "dst").agg(F.min("src").alias("src"))
-    parts = {
-        "new": seeds.selectExpr(*scope, "src", "src AS dst", "0L AS distance"),
-        "step": steps.selectExpr(*scope, "src", "dst", "1L AS distance"),
-        "leap": lowest_steps.selectExpr(*scope, "src", "dst", "1L AS distance"),
-    }
+    starts = [
+        seeds.selectExpr(*scope, "src", "src AS dst", "0L AS distance", "'stepped' AS kind"),
+        steps.selectExpr(*scope, "src", "dst", "1L AS distance", "'step' AS kind"),
+        lowest_steps.selectExpr(*scope, "src", "dst", "1L AS distance", "'leap' AS kind"),
+    ]
     passes = Passes()
-    state, seen = passes.save(_marked(parts), new="count_if(kind = 'step')", leapt="count(*)")
+    state, seen = passes.save(stack(starts), new="count_if(kind = 'step')", leapt="count(*)")
     steps, first_leaps = state.where("kind = 'step'"), state.where("kind = 'leap'")
     while seen["new"]:
+        found = state.where(_IS_FOUND)
         leaps = state.where("kind = 'leap'") if seen["leapt"] else first_leaps
-        leaps, known = _chained(leaps, leaps, scope), state.where(_IS_FOUND)
-        offers = {
-            "known": known,
-            "new": _chained(known.where("kind != 'known'"), steps, scope),
-            "new by a leap": _chained(known, leaps, scope),
-        }
-        best = (
-            _marked(offers)
-            .groupBy(*scope, "src", "dst")
-            .agg(F.min(F.struct("distance", "kind")).alias("best"))
-            .select(*scope, "src", "dst", "best.*")
+        moves = leaps.unionByName(steps).selectExpr(
+            *scope, "src AS dst", "dst AS beyond", "distance AS extra", "kind AS move"
+        )
+        longer = (
+            found.unionByName(leaps)
+            .join(moves, [*scope, "dst"])
+            .where("src != beyond AND (move = 'leap' OR kind IN ('leapt', 'stepped'))")
+            .selectExpr(*scope, "src", "beyond AS dst", "distance + extra AS distance", _NEXT_KIND)
         )
         state, seen = passes.save(
-            best.unionByName(_marked({"leap": leaps.where("src != dst")})),
-            new="count_if(kind LIKE 'new%')",
-            leapt="count_if(kind = 'new by a leap')",
+            longer.unionByName(found.withColumn("kind", F.lit("known")))
+            .groupBy(*scope, "src", "dst", F.expr("kind = 'leap'"))
+            .agg(F.min(F.struct("distance", "kind")).alias("best"))
+            .select(*scope, "src", "dst", "best.*"),
+            new="count_if(kind IN ('leapt', 'stepped'))",
+            leapt="count_if(kind = 'leapt')",
         )
     return state.where(_IS_FOUND).drop("kind")
 
@@ -111,15 +115,3 @@ def chain_ends(pointers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         if not seen["arrived"] or not seen["remaining"]:
             looping = unsettled.select(*edge)
             return settled.drop("settled").unionByName(looping, allowMissingColumns=True)
-
-
-def _chained(walks: DataFrame, onward: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each of the ``walks``, continued by each of the ``onward`` ones that starts where it ends."""
-    onward = onward.selectExpr(*scope, "src AS dst", "dst AS beyond", "distance AS extra")
-    return walks.join(onward, [*scope, "dst"]).selectExpr(
-        *scope, "src", "beyond AS dst", "distance + extra AS distance"
-    )
-
-
-def _marked(parts: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items())

@@ -66,4 +66,6 @@ def test_a_load_of_100_files_touches_a_small_share_of_a_large_catalog(spark, war
     assert added == [50, 100, 100, 50]
     assert warehouse.read(FILES).where("name IS NULL").count() == 50
     # Nearly all bytes of this catalog are keys, so reading only the key columns would not do.
-    assert 0 < read < 0.1 * size and written < 0.001 * size
+    # In each table a key costs a page with its read-ahead, and its part of a Bloom filter.
+    assert 0 < read < len(records) * len(CATALOG) * 200_000 < 0.15 * size
+    assert written < 0.001 * size
