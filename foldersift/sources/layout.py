@@ -6,13 +6,14 @@ key, in small pages and with a Bloom filter. A key then leads to one bucket of e
 filter rules out most files that lack it, and Parquet's page index all pages but one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from foldersift.operators.joins import stack
 from foldersift.schemas import Index, Table
 
 POSITION_BITS = 62
@@ -21,6 +22,9 @@ BUCKET_ROWS = 200_000
 _MAX_BUCKET_BITS = 16
 _PAGE_ROWS = 1000
 
+# A value of an indexed column, after its position.
+PlacedKey = tuple[int, Any]
+
 # The segment and the bucket in which a row that is being read lies.
 PLACE = r"""struct(
     regexp_extract(_metadata.file_path, '.*/segment=(\\w+)/') AS segment,
@@ -30,21 +34,30 @@ PLACE = r"""struct(
 
 @dataclass(frozen=True)
 class Segment:
-    """Some or all ``buckets`` of a write that had ``rows`` rows and ``2 ** bits`` buckets."""
+    """Some or all ``buckets`` of a write that had ``rows`` rows and ``2 ** bits`` buckets.
+
+    The rows of a few ``hidden`` keys are still in the files, but no longer count.
+    """
 
     name: str
     rows: int
     bits: int
     buckets: frozenset[int]
+    hidden: frozenset[PlacedKey] = frozenset()
 
     def bucket_of(self, position: int) -> int:
         return position >> POSITION_BITS - self.bits
 
     def only(self, buckets: Iterable[int]) -> Self:
-        return replace(self, buckets=self.buckets.intersection(buckets))
+        kept = self.buckets.intersection(buckets)
+        hidden = frozenset(key for key in self.hidden if self.bucket_of(key[0]) in kept)
+        return replace(self, buckets=kept, hidden=hidden)
 
     def without(self, buckets: Iterable[int]) -> Self:
-        return replace(self, buckets=self.buckets.difference(buckets))
+        return self.only(self.buckets.difference(buckets))
+
+    def hiding(self, keys: Iterable[PlacedKey]) -> Self:
+        return replace(self, hidden=self.hidden.union(keys))
 
     def folders(self) -> list[str]:
         if len(self.buckets) == 2**self.bits:
@@ -86,9 +99,28 @@ def write_segment(table: Table, rows: DataFrame, folder: str, name: str, bits: i
 
 
 def read_segments(
-    spark: SparkSession, table: Table, folder: str, segments: Iterable[Segment], *more: str
+    spark: SparkSession, table: Table, folder: str, segments: Sequence[Segment], *more: str
 ) -> DataFrame:
     """The rows in some segments below the table's ``folder``, with any ``more`` expressions."""
+    whole = [segment for segment in segments if not segment.hidden]
+    scans = [
+        _scan(spark, table, folder, [segment], *more).where(_is_shown(table.index, segment))
+        for segment in segments
+        if segment.hidden
+    ]
+    if whole or not scans:
+        scans.append(_scan(spark, table, folder, whole, *more))
+    return stack(scans)
+
+
+def _is_shown(index: Index, segment: Segment) -> Column:
+    is_hidden = F.col(index.column).isin([key for _, key in sorted(segment.hidden)])
+    return ~F.coalesce(is_hidden, F.lit(False))
+
+
+def _scan(
+    spark: SparkSession, table: Table, folder: str, segments: Iterable[Segment], *more: str
+) -> DataFrame:
     paths = [f"{folder}/{part}" for segment in segments for part in segment.folders()]
     is_partitioned = table.partition_by and paths
     options = {"basePath": folder} if is_partitioned else {"recursiveFileLookup": True}

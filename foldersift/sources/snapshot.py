@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldersift.operators.joins import broadcast_if_few, prefilter, stack
 from foldersift.schemas import Index, Table
 from foldersift.session import run_together
-from foldersift.sources.layout import POSITION_BITS, Segment, position, read_segments
+from foldersift.sources.layout import POSITION_BITS, PlacedKey, Segment, position, read_segments
 from foldersift.sources.scratch import measured, stage
 
 # Up to this many keys are brought to the application to choose buckets, unless the table has so
@@ -38,7 +38,7 @@ class Keys:
     def __init__(self, values: DataFrame, count: int):
         self.values = values.toDF("_key")
         self.count = count
-        self._listed: dict[bool, list[tuple[int, Any]]] = {}
+        self._listed: dict[bool, list[PlacedKey]] = {}
         self._listing = threading.Lock()
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
@@ -49,7 +49,7 @@ class Keys:
         """All other ``rows``."""
         return self._join(rows, column, "left_anti")
 
-    def listed(self, index: Index) -> list[tuple[int, Any]]:
+    def listed(self, index: Index) -> list[PlacedKey]:
         """The distinct values, each after its position, in that order."""
         with self._listing:
             if index.ordered not in self._listed:
@@ -88,7 +88,8 @@ class Snapshot:
     @classmethod
     def from_json(cls, spark: SparkSession, root: str, number: int, text: str) -> Self:
         def segment(fields: dict) -> Segment:
-            return Segment(**fields | {"buckets": frozenset(fields["buckets"])})
+            hidden = frozenset(map(tuple, fields.get("hidden", ())))
+            return Segment(**fields | {"buckets": frozenset(fields["buckets"]), "hidden": hidden})
 
         stored = json.loads(text)
         segments = {name: tuple(map(segment, each)) for name, each in stored["segments"].items()}
@@ -152,14 +153,34 @@ class Snapshot:
         inside = " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in ranges)
         return self.with_segments(table, segments).read(table).where(inside or "false")
 
+    def keys_hidden_by(self, later: Self, table: Table) -> dict[Segment, list[PlacedKey]]:
+        """For each segment that has any, the keys that count here and are hidden ``later``."""
+        hidden = {segment.name: segment.hidden for segment in later.segments_of(table)}
+        return {
+            segment: sorted(keys)
+            for segment in self.segments_of(table)
+            if (keys := hidden.get(segment.name, frozenset()) - segment.hidden)
+        }
+
+    def rows_hidden_by(self, later: Self, table: Table) -> list[DataFrame]:
+        """The rows of those keys, for each such segment."""
+        return [
+            self.with_segments(table, [segment])._pages_of(table, keys)
+            for segment, keys in self.keys_hidden_by(later, table).items()
+        ]
+
     def changes_since(self, earlier: Self, table: Table, *columns: str) -> Changes:
-        """What differs in those ``columns``, which include the key. Shared files aren't read."""
+        """What differs in those ``columns``, which include the key.
+
+        Of the files that both share, only the pages of newly hidden keys are read.
+        """
         new, old = self.without(earlier), earlier.without(self)
         rows = new.read(table).select(*columns, F.lit(True).alias("is_added"))
-        if not old.row_count(table):
+        hidden = earlier.rows_hidden_by(self, table)
+        if not (old.row_count(table) or hidden):
             return Changes(rows, new.row_count(table), 0)
         differing = (
-            rows.union(old.read(table).select(*columns, F.lit(False)))
+            rows.union(stack([old.read(table), *hidden]).select(*columns, F.lit(False)))
             .groupBy(*columns)
             .agg(F.min("is_added").alias("is_added"), F.max("is_added").alias("is_present"))
             .where("is_added = is_present")
@@ -177,27 +198,30 @@ class Snapshot:
             return self.read(table, *more)
         if keys.count > max(worth_listing, _KEYS_PER_SCAN):
             return sift(self.read(table, *more))
-
-        def buckets_of(listed: Sequence[tuple[int, Any]]) -> DataFrame:
-            segments = self.segments_of(table)
-            narrowed = (each.only(each.bucket_of(at) for at, _ in listed) for each in segments)
-            return self.with_segments(table, narrowed).read(table, *more)
-
-        def pages_of(listed: Sequence[tuple[int, Any]]) -> DataFrame:
-            return buckets_of(listed).where(F.col(table.index.column).isin([k for _, k in listed]))
-
         listed = keys.listed(table.index)
         if len(listed) > _KEYS_PER_SCAN << _SCAN_BITS:
-            return sift(buckets_of(listed))
+            return sift(self._buckets_of(table, listed, *more))
         # A stream's deliveries come in a session of their own.
-        for session in (self.spark, keys.values.sparkSession):
-            session.conf.set(_LIST_SETTING, _KEYS_PER_SCAN)
+        keys.values.sparkSession.conf.set(_LIST_SETTING, _KEYS_PER_SCAN)
+        return self._pages_of(table, listed, *more)
+
+    def _buckets_of(self, table: Table, listed: Sequence[PlacedKey], *more: str) -> DataFrame:
+        segments = self.segments_of(table)
+        narrowed = (each.only(each.bucket_of(at) for at, _ in listed) for each in segments)
+        return self.with_segments(table, narrowed).read(table, *more)
+
+    def _pages_of(self, table: Table, listed: Sequence[PlacedKey], *more: str) -> DataFrame:
+        def scan(batch: Sequence[PlacedKey]) -> DataFrame:
+            is_wanted = F.col(table.index.column).isin([key for _, key in batch])
+            return self._buckets_of(table, batch, *more).where(is_wanted)
+
+        self.spark.conf.set(_LIST_SETTING, _KEYS_PER_SCAN)
         bits = min(max(segment.bits for segment in self.segments_of(table)), _SCAN_BITS)
-        scans = [partial(pages_of, batch) for batch in _batches(listed, bits) or [[]]]
+        scans = [partial(scan, batch) for batch in _batches(listed, bits) or [[]]]
         return stack(run_together(self.spark, scans))
 
 
-def _batches(listed: Sequence[tuple[int, Any]], bits: int) -> list[list[tuple[int, Any]]]:
+def _batches(listed: Sequence[PlacedKey], bits: int) -> list[list[PlacedKey]]:
     """Part keys by the leading ``bits`` of their positions, and then into what one scan takes."""
     groups = (list(keys) for _, keys in groupby(listed, lambda key: key[0] >> POSITION_BITS - bits))
     return [

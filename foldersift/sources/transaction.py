@@ -9,17 +9,23 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from foldersift.operators.joins import broadcast_if_few
+from foldersift.operators.joins import broadcast_if_few, stack
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.commits import Commits
-from foldersift.sources.layout import PLACE, Segment, bucket_bits, write_segment
+from foldersift.sources.layout import PLACE, Segment, bucket_bits, position, write_segment
 from foldersift.sources.snapshot import Keys, Snapshot
 
 # A write whose buckets come out more than 2 ** this times too large is laid out again.
 _TOLERATED_BITS = 2
 
+# A segment hides at most this many keys, and only if it has enough rows for each. Beyond that, the
+# buckets that lose rows are rewritten, which also frees them of their hidden keys.
+MAX_HIDDEN_KEYS = 1024
+_ROWS_PER_HIDDEN_KEY = 100
+
 
 class ConflictError(RuntimeError):
     """Another writer has changed what a transaction relied on. Nothing was committed."""
@@ -82,10 +88,12 @@ class Transaction:
     def delete(self, table: Table, doomed: DataFrame, count: int) -> None:
         """Remove the rows that equal one of the at most ``count`` ``doomed`` in all their columns.
 
-        Those must include the indexed one. Only the buckets that lose a row are rewritten.
+        Those must include the indexed one. A few rows are just hidden where they lie. For more,
+        the buckets that lose a row are rewritten.
         """
         self.guard(table)
-        if count and self._remove(table, self.view, doomed, count):
+        remove = self._hide if table.index and count <= MAX_HIDDEN_KEYS else self._remove
+        if count and remove(table, self.view, doomed, count):
             self._shrunk.add(table)
 
     def merge(self, table: Table, segments: Iterable[Segment]) -> None:
@@ -113,11 +121,12 @@ class Transaction:
                 return published
 
     def _refuse_conflicts(self, head: Snapshot) -> None:
-        gone_twice = self.base.without(self.view).without(head)
+        rewritten, amended = self.base.without(self.view), self.written - self._replaced
+        gone_twice = rewritten.without(head)
         disturbed = [
             *(t for t in self._guarded if head.segments_of(t) != self.base.segments_of(t)),
             *(t for t in self._unique if head.epochs.get(t.name) != self.base.epochs.get(t.name)),
-            *(t for t in self.written - self._replaced if gone_twice.segments_of(t)),
+            *(t for t in amended if gone_twice.segments_of(t) or rewritten.keys_hidden_by(head, t)),
         ]
         if disturbed:
             raise ConflictError(f"Another writer has changed {disturbed[0].name} in {head.root}")
@@ -133,30 +142,58 @@ class Transaction:
         added, kept = self.view.without(self.base), head.without(self.base.without(self.view))
         epochs = dict(head.epochs)
         for table in self.written:
-            if table in self._replaced | self._shrunk and head.row_count(table):
-                epochs[table.name] = epochs.get(table.name, 0) + 1
-            earlier = () if table in self._replaced else kept.segments_of(table)
-            head = head.with_segments(table, earlier + added.segments_of(table))
+            segments = kept.segments_of(table) + added.segments_of(table)
+            # A table that has shrunk is guarded, so it holds nothing of other writers.
+            if table in self._replaced | self._shrunk:
+                segments = self.view.segments_of(table)
+                if head.row_count(table):
+                    epochs[table.name] = epochs.get(table.name, 0) + 1
+            head = head.with_segments(table, segments)
         return replace(head, epochs=epochs, notes={**head.notes, **self._notes})
 
     def _remove(self, table: Table, within: Snapshot, doomed: DataFrame, count: int) -> bool:
         """Rewrite the buckets ``within`` that hold doomed rows, and say whether there were any."""
-        keys = Keys(doomed.select(table.index.column if table.index else table.key[0]), count)
-        columns, doomed = doomed.columns, broadcast_if_few(doomed, count)
-        hits = within.near(table, keys, PLACE).join(doomed, columns, "left_semi")
-        buckets, by_bits = defaultdict(set), defaultdict(list)
+        hits, buckets = _hits(table, within, doomed, count), defaultdict(set)
         # One row per bucket folder at most.
         for name, bucket in hits.select("_place.*").distinct().collect():
             buckets[name].add(bucket)
-        for segment in within.segments_of(table):
-            if segment.name in buckets:
-                by_bits[segment.bits].append(segment.only(buckets[segment.name]))
-        for bits, segments in by_bits.items():
-            rows = within.with_segments(table, segments).read(table)
-            spared = self._write(table, rows.join(doomed, columns, "left_anti"), bits)
-            self._swap(table, segments, [spared])
+        parts = [s.only(buckets[s.name]) for s in within.segments_of(table) if s.name in buckets]
+        self._rewrite(table, parts, doomed, count)
         return bool(buckets)
 
+    def _hide(self, table: Table, within: Snapshot, doomed: DataFrame, count: int) -> bool:
+        """Like :meth:`_remove` for few rows, but segments that have room only hide their keys.
+
+        Any other rows of a hidden key are appended again.
+        """
+        key, found = F.col(table.index.column), defaultdict(set)
+        hits = _hits(table, within, doomed, count)
+        # One row per doomed row and segment at most.
+        places = hits.select("_place.segment", position(table.index, key).alias("_at"), key)
+        for name, at, value in places.distinct().collect():
+            found[name].add((at, value))
+        roomy, crowded = [], []
+        for segment in within.segments_of(table):
+            if keys := found.get(segment.name):
+                room = min(segment.rows // _ROWS_PER_HIDDEN_KEY, MAX_HIDDEN_KEYS)
+                if len(segment.hidden) + len(keys) <= room:
+                    roomy.append(segment.hiding(keys))
+                else:
+                    crowded.append(segment.only(segment.bucket_of(at) for at, _ in keys))
+        if roomy:
+            hidden = stack(within.rows_hidden_by(within.with_segments(table, roomy), table))
+            self._swap(table, roomy, roomy)
+            if doomed.columns != [table.index.column]:
+                self.append(table, _spared(hidden, doomed, count), count)
+        self._rewrite(table, crowded, doomed, count)
+        return bool(found)
+
+    def _rewrite(self, table: Table, parts: list[Segment], doomed: DataFrame, count: int) -> None:
+        for bits in {part.bits for part in parts}:
+            alike = [part for part in parts if part.bits == bits]
+            rows = self.base.with_segments(table, alike).read(table)
+            self._swap(table, alike, [self._write(table, _spared(rows, doomed, count), bits)])
+
     def _sized_segment(self, table: Table, rows: DataFrame, expected_rows: int) -> Segment:
         segment = self._write(table, rows, bucket_bits(table, expected_rows, self._bucket_rows))
         bits = bucket_bits(table, segment.rows, self._bucket_rows)
@@ -174,3 +211,14 @@ class Transaction:
             staying = self.view.without(leaving).segments_of(table)
             self.view = self.view.with_segments(table, [*staying, *new])
             self.written.add(table)
+
+
+def _hits(table: Table, within: Snapshot, doomed: DataFrame, count: int) -> DataFrame:
+    """The stored rows that are ``doomed``, each with its ``_place``."""
+    keys = Keys(doomed.select(table.index.column if table.index else table.key[0]), count)
+    stored = within.near(table, keys, PLACE)
+    return stored.join(broadcast_if_few(doomed, count), doomed.columns, "left_semi")
+
+
+def _spared(rows: DataFrame, doomed: DataFrame, count: int) -> DataFrame:
+    return rows.join(broadcast_if_few(doomed, count), doomed.columns, "left_anti")

@@ -1,11 +1,14 @@
 """Finding, adding and removing a few keys without touching the rest of a table."""
 
+import random
+
 import pytest
 
 from foldersift.ingest.load import load_pages
 from foldersift.schemas import CATALOG, FILES, PAGES, Index, Table
 from foldersift.sources.filesystem import Location
 from foldersift.sources.snapshot import Keys
+from foldersift.sources.transaction import MAX_HIDDEN_KEYS, ConflictError
 from foldersift.sources.warehouse import Warehouse
 from tests.support.large_store import file_id, fill
 from tests.support.tables import frame, page, rows_of, tuples
@@ -40,19 +43,62 @@ def test_a_key_leads_to_one_bucket_of_each_segment(spark, pairs):
     assert len(folders) == 2 and len(pairs.read(PAIRS).inputFiles()) > 32
 
 
-def test_a_deletion_rewrites_only_the_buckets_that_lose_a_row(spark, pairs):
+@pytest.mark.parametrize(("bound", "rewritten"), [(4, []), (MAX_HIDDEN_KEYS + 1, [2])])
+def test_a_deletion_rewrites_at_most_the_buckets_that_lose_a_row(spark, pairs, bound, rewritten):
     transaction = pairs.begin()
     doomed = [("5", 10), ("9", 19), ("11", 99), ("absent", 1)]
-    transaction.delete(PAIRS, tuples(spark, "id string, n bigint", doomed), len(doomed))
+    transaction.delete(PAIRS, tuples(spark, "id string, n bigint", doomed), bound)
     transaction.append(PAIRS, tuples(spark, "id string, n bigint", [("new", 1)]))
     before, after = transaction.base, transaction.view
-    assert [len(segment.buckets) for segment in before.without(after).segments_of(PAIRS)] == [2]
+    assert [len(each.buckets) for each in before.without(after).segments_of(PAIRS)] == rewritten
     assert after.read(PAIRS).count() == N_PAIRS + len(ODD_IDS) - 1
     assert rows_of(after.lookup(PAIRS, Keys(spark.sql("SELECT '5'"), 1))) == [("5", 11)]
     changes = after.changes_since(before, PAIRS, "id", "n")
     assert rows_of(changes.rows) == [("5", 10, False), ("9", 19, False), ("new", 1, True)]
 
 
+def test_any_series_of_small_changes_leaves_the_rows_of_a_plain_set(spark, tmp_path):
+    dice, ddl = random.Random(0), "id string, n bigint"
+    rows = {(each, n) for each in [*map(str, range(600)), *ODD_IDS] for n in range(3)}
+    warehouse = Warehouse(spark, tmp_path, bucket_rows=500)
+    warehouse.replace(PAIRS, tuples(spark, ddl, [*rows, (None, 0)]))
+    history, gone, hidden = [(warehouse.snapshot(), rows)], set(), []
+    for doomed_count in (0, 5, 5, 12, 1):
+        doomed = set(dice.sample(sorted(rows), doomed_count)) or {(each, 1) for each in ODD_IDS}
+        revived = set(dice.sample(sorted(gone), len(gone) // 2))
+        transaction = warehouse.begin()
+        transaction.delete(PAIRS, tuples(spark, ddl, doomed), len(doomed))
+        transaction.insert_absent(PAIRS, tuples(spark, ddl, revived))
+        transaction.commit()
+        rows, gone = rows - doomed | revived, gone - revived | doomed
+
+        reopened = Warehouse(spark, tmp_path).snapshot()
+        assert rows_of(reopened.read(PAIRS)) == [(None, 0), *sorted(rows)]
+        for earlier, held in (history[0], history[-1]):
+            changes = reopened.changes_since(earlier, PAIRS, "id", "n")
+            assert rows_of(changes.rows) == sorted((*row, row in rows) for row in rows ^ held)
+        history.append((reopened, rows))
+        hidden.append(sum(len(segment.hidden) for segment in reopened.segments_of(PAIRS)))
+
+    assert hidden[0] < hidden[1] < hidden[2] > hidden[3]
+    warehouse.compact(PAIRS)
+    (compacted,) = warehouse.snapshot().segments_of(PAIRS)
+    assert not compacted.hidden and compacted.rows == len(rows) + 1
+
+
+@pytest.mark.parametrize("order", [slice(None), slice(None, None, -1)], ids=["first", "last"])
+def test_a_compaction_never_brings_a_hidden_row_back(spark, warehouse, order):
+    warehouse.replace(PAIRS, spark.range(1000).selectExpr("string(id) AS id", "id AS n"))
+    deletion, compaction = warehouse.begin(), warehouse.begin()
+    deletion.delete(PAIRS, spark.sql("SELECT '5' AS id"), 1)
+    compaction.merge(PAIRS, compaction.base.segments_of(PAIRS))
+    winner, loser = [deletion, compaction][order]
+    winner.commit()
+    with pytest.raises(ConflictError, match="pairs"):
+        loser.commit()
+    assert warehouse.read(PAIRS).count() == 1000 - (winner is deletion)
+
+
 def test_a_load_of_100_files_touches_a_small_share_of_a_large_catalog(spark, warehouse, traffic):
     n_files = 3_000_000
     size = Location(spark, fill(warehouse, n_files).root).size()
