@@ -119,7 +119,10 @@ def list_files(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
 
 def refresh_catalog(catalog: Warehouse, arguments: Arguments) -> DataFrame:
     """Apply the renames, revocations and moves on landed pages to the catalog."""
-    return refresh.refresh_catalog(_landed(catalog, arguments).read(), catalog)
+    counts = refresh.refresh_catalog(_landed(catalog, arguments).read(), catalog)
+    if arguments.update_hierarchy:
+        return update_hierarchy(catalog, arguments.root_pattern, _limits(arguments))
+    return counts
 
 
 def build_hierarchy(catalog: Warehouse, arguments: Arguments) -> DataFrame | None:
@@ -208,17 +211,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("--fetch", metavar="MODULE:FUNCTION", help="fetch(user, token, fields, search) -> body")
     add("--saved", metavar="EXPORT", help="answer from the pages of an export")
 
-    add = command("list", list_files, _landing, _listing, _hierarchy, _result).add_argument
+    add = command("list", list_files, _landing, _listing, _updating, _result).add_argument
     add("--users", nargs="+", help="addresses whose pages to load (default: all)")
     add("--search", help="Spark SQL condition on a record's columns")
     add("--strict", action="store_true", help="fail on any bad page or record, before any write")
-    add(
-        "--update-hierarchy",
-        action="store_true",
-        help="bring the hierarchy up to date afterwards, and report the paths that change",
-    )
 
-    command("refresh", refresh_catalog, _landing, _result)
+    command("refresh", refresh_catalog, _landing, _updating, _result)
 
     builder = command("hierarchy", build_hierarchy, _hierarchy, _result)
     add = builder.add_argument
@@ -302,6 +300,15 @@ def _listing(add: Callable) -> None:
     )
 
 
+def _updating(add: Callable) -> None:
+    _hierarchy(add)
+    add(
+        "--update-hierarchy",
+        action="store_true",
+        help="bring the hierarchy up to date afterwards, and report the paths that change",
+    )
+
+
 def _hierarchy(add: Callable) -> None:
     add("--root-pattern", default=ROOT_PATTERN, help="LIKE pattern of the ids of users' roots")
     add("--max-depth", type=int, default=DEFAULT_LIMITS.max_depth, help="most nodes on a path")

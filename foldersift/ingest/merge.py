@@ -78,21 +78,28 @@ def merge_parents(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     return _replace_rows_of(listed.select("file_id"), stored, current)
 
 
-def changes(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    """Each key of two states of a table, with its latest values and what happened to it.
+def paired(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """Each key of two states of a table with its ``old`` and ``new`` values; null without a row."""
+    values = [f"CAST({name} AS {table.columns[name]}) AS {name}" for name in table.value_columns]
+    old, new = _packed(before, table.key, "old", values), _packed(after, table.key, "new", values)
+    return old.join(new, list(table.key), "full")
+
+
+def actions(pairs: DataFrame, table: Table) -> DataFrame:
+    """Each of the :func:`paired` keys with its latest values and what happened to it.
 
     ``action`` is ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
     """
     columns = WATCHED_COLUMNS if table is FILES else table.value_columns
-    old, new = _packed(before, table.key, "old", columns), _packed(after, table.key, "new", columns)
-    return old.join(new, list(table.key), "full").selectExpr(
+    is_same = " AND ".join(f"old.{column} <=> new.{column}" for column in columns) or "true"
+    return pairs.selectExpr(
         *table.key,
         *(f"coalesce(new, old).{column} AS {column}" for column in columns),
-        """CASE
+        f"""CASE
             WHEN old IS NULL THEN 'inserted'
             WHEN new IS NULL THEN 'deleted'
-            WHEN new != old THEN 'updated'
-            ELSE 'unchanged'
+            WHEN {is_same} THEN 'unchanged'
+            ELSE 'updated'
         END AS action""",
     )
 

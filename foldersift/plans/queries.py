@@ -31,7 +31,7 @@ from foldersift.plans import (
     subtrees,
 )
 from foldersift.plans.hierarchy_update import update_hierarchy
-from foldersift.plans.refresh import refresh_table
+from foldersift.plans.refresh import refresh_catalog, refresh_table
 from foldersift.schemas import (
     ACTIVITY_LOG,
     FILES,
@@ -192,6 +192,19 @@ def refresh_filetree(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_hierarchy(catalog)
 
 
+def sync_filetree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path after the pages' new files, renames and moves, with the number at or below it.
+
+    The catalog is refreshed and its hierarchy updated in place. The rows are the subtree index's.
+    """
+    export = Export(spark, data_dir)
+    catalog = export.working_copy(FILES, PARENTS)
+    hierarchy.rebuild_hierarchy(catalog, indexed=True)
+    refresh_catalog(export.pages, catalog, (FILES, PARENTS))
+    update_hierarchy(catalog)
+    return _spelled(catalog.read(subtrees.SUBTREES)).drop("range_start", "range_end")
+
+
 def index_subtrees(
     spark: SparkSession, data_dir: str, *, root_pattern: str = ROOT_PATTERN, tables_to: str = ""
 ) -> DataFrame:

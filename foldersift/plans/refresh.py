@@ -1,14 +1,22 @@
-"""Applying newer listings to stored rows, so that renames, revocations and moves show."""
+"""Applying newer listings to stored rows, so that renames, revocations and moves show.
+
+A refresh costs what it brings. It looks up the rows of the sighted files in the key index, and
+writes only those that differ afterwards.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldersift.ingest import decode
 from foldersift.ingest.load import quarantine
-from foldersift.ingest.merge import changes, merge_files, merge_parents, merge_permissions
+from foldersift.ingest.merge import actions, merge_files, merge_parents, merge_permissions, paired
 from foldersift.operators.joins import stack
 from foldersift.schemas import FILES, PARENTS, PERMISSIONS, Table
-from foldersift.sources.scratch import stage
+from foldersift.session import run_together
+from foldersift.sources.scratch import measured, stage
+from foldersift.sources.snapshot import Keys
 from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
@@ -17,29 +25,54 @@ _MERGES = {FILES: merge_files, PERMISSIONS: merge_permissions, PARENTS: merge_pa
 
 def refresh_table(catalog: Warehouse, table: Table, sightings: DataFrame) -> DataFrame:
     """Merge ``sightings`` into one table, and return every old and new row with its ``action``."""
-    return catalog.transact(lambda transaction: _refresh(transaction, table, sightings))
+    sightings = stage(sightings)
+    return catalog.transact(partial(_refresh, table, sightings, _ids_of(sightings)))
 
 
-def refresh_catalog(pages: DataFrame, catalog: Warehouse) -> DataFrame:
+def refresh_catalog(
+    pages: DataFrame, catalog: Warehouse, tables: tuple[Table, ...] = tuple(_MERGES)
+) -> DataFrame:
     """Refresh files, grants and edges in one commit, and count the rows per table and action.
 
-    If a load commits meanwhile, the refresh starts over, so that none of its rows is lost.
+    If a load commits meanwhile, the refresh starts over, so that none of its rows is lost. The rows
+    of files that weren't sighted are counted only if the result is read.
     """
     records = stage(decode.decode(pages))
+    sightings = decode.accepted(records)
+    sighted = _ids_of(sightings)
 
     def refresh_all(transaction: Transaction) -> DataFrame:
-        quarantine(records, transaction)
+        jobs = [partial(_refresh, table, sightings, sighted, transaction) for table in tables]
+        set_aside = partial(quarantine, records, transaction)
+        *outcomes, _ = run_together(catalog.spark, [*jobs, set_aside])
         return stack(
-            _refresh(transaction, table, decode.accepted(records))
-            .groupBy(F.lit(table.name).alias("table_name"), "action")
-            .count()
-            for table in _MERGES
+            rows.groupBy(F.lit(table.name).alias("table_name"), "action").count()
+            for table, rows in zip(tables, outcomes, strict=True)
         )
 
     return catalog.transact(refresh_all)
 
 
-def _refresh(transaction: Transaction, table: Table, sightings: DataFrame) -> DataFrame:
+def _ids_of(sightings: DataFrame) -> Keys:
+    ids, seen = measured(sightings.select("id").distinct(), stage, count="count(*)")
+    return Keys(ids, seen["count"])
+
+
+def _refresh(
+    table: Table, sightings: DataFrame, sighted: Keys, transaction: Transaction
+) -> DataFrame:
     transaction.guard(table)
-    before = transaction.base.read(table)
-    return changes(before, transaction.replace(table, _MERGES[table](before, sightings)), table)
+    before = stage(transaction.base.lookup(table, sighted))
+    stale, fresh = (f"{side} IS NOT NULL AND NOT old <=> new" for side in ("old", "new"))
+    pairs, seen = measured(
+        paired(before, _MERGES[table](before, sightings), table),
+        stage,
+        stale=f"count_if({stale})",
+        fresh=f"count_if({fresh})",
+    )
+    transaction.delete(table, pairs.where(stale).select(*table.key), seen["stale"])
+    transaction.append(table, pairs.where(fresh).select(*table.key, "new.*"), seen["fresh"])
+
+    outcome = actions(pairs, table)
+    others = sighted.exclude(transaction.base.read(table), table.index.column)
+    return outcome.union(others.withColumn("action", F.lit("unchanged")).select(outcome.columns))

@@ -1,15 +1,4 @@
--- uses: offered_edges, parents
-WITH latest AS (
-    SELECT id AS file_id, arrival
-    FROM sightings
-    WHERE json_type(record, '$.parents') = 'ARRAY'
-    QUALIFY run_id = max(run_id) OVER (PARTITION BY id)
-),
-now AS (
-    SELECT file_id, parent_id FROM offered_edges SEMI JOIN latest USING (arrival)
-    UNION
-    SELECT * FROM parents ANTI JOIN latest USING (file_id)
-)
-SELECT *, 'unchanged' AS action FROM (SELECT * FROM now INTERSECT SELECT * FROM parents)
-UNION ALL SELECT *, 'inserted' FROM (SELECT * FROM now EXCEPT SELECT * FROM parents)
-UNION ALL SELECT *, 'deleted' FROM (SELECT * FROM parents EXCEPT SELECT * FROM now)
+-- uses: synced_edges
+SELECT *, 'unchanged' AS action FROM (SELECT * FROM synced_edges INTERSECT SELECT * FROM parents)
+UNION ALL SELECT *, 'inserted' FROM (SELECT * FROM synced_edges EXCEPT SELECT * FROM parents)
+UNION ALL SELECT *, 'deleted' FROM (SELECT * FROM parents EXCEPT SELECT * FROM synced_edges)

@@ -63,6 +63,15 @@ def test_auditing_and_querying_an_imported_catalog(run, warehouse, small_landing
     ]
 
 
+def test_a_refresh_can_bring_the_hierarchy_along(run, small_landing):
+    landing = ["--landing", small_landing.folder]
+    run("list", *landing)
+    run("hierarchy")
+    changes = run("refresh", *landing, "--update-hierarchy", result=True)
+    assert ("root > Team > Shared > renamed",) in rows_of(changes, "new_label")
+    assert run("hierarchy", "--changes", result=True).isEmpty()
+
+
 def test_an_audit_takes_keywords_and_limits(run, warehouse, small_landing):
     options = ["--landing", small_landing.folder, "--name", "own", "--keywords", "WORDS.t"]
     with pytest.raises(PathLimitError):
