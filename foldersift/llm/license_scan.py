@@ -1,10 +1,13 @@
 """Finding licence notices by an exact containment join of text blocks with templates.
 
 A token is a pair of neighbouring words, so word order counts, but line breaks and comment marks
-don't. Tokens are ordered by the number of blocks in the corpus that hold them, rarest first. A
-block that holds enough of a template must then hold one of its first few tokens (prefix filter),
+don't. Tokens are ordered by the number of joined blocks in the corpus that hold them, rarest first.
+A block that holds enough of a template must then hold one of its first few tokens (prefix filter),
 have enough tokens (length filter), and have enough of them left from that one on (positional
 filter; Xiao et al., 2008). Only such pairs are verified. The texts are read once and not shuffled.
+
+Templates of like length form a size class with blocks and tokens of its own. So a whole licence
+fits into one block, while the words of a short statement must still stand close together.
 """
 
 import math
@@ -35,7 +38,7 @@ _WORD_CHARACTERS = string.ascii_letters + string.digits
 _AT_SYMBOLS = arrays.folding("".join(c for c in map(chr, range(128)) if c not in _WORD_CHARACTERS))
 
 _SCANNED = """doc_id long, n_words long, mentions array<struct<word: long, label: string>>,
-    blocks array<struct<start: long, tokens: array<int>>>"""
+    blocks array<struct<start: long, end: long, tokens: array<int>>>"""
 
 
 def scan_licenses(
@@ -52,31 +55,30 @@ def scan_licenses(
     of the ``names`` stands. ``matches`` has the ``start``, ``end``, ``template`` number, ``label``
     and ``containment`` of each block that holds ``threshold`` or more of a template's tokens.
 
-    A block starts every ``stride`` words, or every longest template's length if that is more, and
-    is two strides long. So a notice lies whole in some block, wherever it stands in a text of
-    whatever length. A null or empty text has no words and no findings. Repeated rows and rows
-    without an id get a result each. Other columns are ignored, and the table may be empty.
+    For each template, ``stride`` is doubled until it has as many words. A block starts at every
+    stride and is two strides long. So a notice lies whole in some block, wherever it stands in a
+    text of whatever length. A null or empty text has no words and no findings. Repeated rows and
+    rows without an id get a result each. Other columns are ignored, and the table may be empty.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    known = _Wordings.of(templates, names, stride)
+    if not 0 < threshold <= 1 or stride < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and stride at least 1")
+    known = _Wordings.of(templates, names, threshold, stride)
     scanned = map_batches(texts_of(docs), partial(_scan, known=known), _SCANNED)
     scanned = stage(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-    blocks = scanned.selectExpr("row_id", "n_words", "inline(blocks)")
+    blocks = scanned.selectExpr("row_id", "inline(blocks)")
 
     # One row per token of the templates at most.
     counted = blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().toArrow()
-    frequencies = np.zeros(len(known.vocabulary), np.int64)
+    frequencies = np.zeros(known.templates.values.max() + 1, np.int64)
     frequencies[counted["token"].to_numpy()] = counted["count"].to_numpy()
     ranks = np.argsort(np.argsort(frequencies, kind="stable")).astype(np.int32)
 
-    share = Fraction(threshold).limit_denominator(1_000_000)
     wanted = pa.table(
         {
             "template": np.arange(len(templates), dtype=np.int32),
             "label": [label for label, _ in templates],
             "wanted": _ranked(known.templates, ranks),
-            "needed": [math.ceil(share * size) for size in known.templates.sizes.tolist()],
+            "needed": known.needed,
         }
     )
 
@@ -85,8 +87,7 @@ def scan_licenses(
         return _ranked(Ragged.from_lists(tokens), ranks)
 
     held = blocks.withColumn("held", rarest_first.asNondeterministic()("tokens"))
-    end = F.least(F.col("start") + 2 * known.stride, "n_words").alias("end")
-    match = F.struct("start", end, "template", "label", "containment")
+    match = F.struct("start", "end", "template", "label", "containment")
     matches = (
         containment_join(held, docs.sparkSession.createDataFrame(wanted))
         .groupBy("row_id")
@@ -124,18 +125,46 @@ def candidates(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _SizeClass:
+    """The templates of one stride. ``tokens`` numbers the known pairs; -1 where they lack one."""
+
+    stride: int
+    tokens: np.ndarray
+    least_needed: int
+
+    def blocks(self, words: Ragged, places: np.ndarray, pairs: np.ndarray) -> pa.Table:
+        """The blocks with enough tokens for some template, from known ``pairs`` at ``places``."""
+        tokens = self.tokens[pairs]
+        places, tokens = places[tokens >= 0], tokens[tokens >= 0]
+        offsets = places - words.bounds[words.rows_at(places)]
+        later_starts = places - offsets % self.stride
+        also_earlier = (offsets >= self.stride) & (offsets % self.stride < self.stride - 1)
+        starts = np.append(later_starts, later_starts[also_earlier] - self.stride)
+        tokens, n_tokens = np.append(tokens, tokens[also_earlier]), self.tokens.max() + 1
+        starts, tokens = np.divmod(np.unique(starts * n_tokens + tokens), n_tokens)
+        sets = Ragged(tokens.astype(np.int32), arrays.run_bounds(starts))
+        starts = starts[sets.bounds[:-1]]
+        rows = words.rows_at(starts)
+        starts = starts - words.bounds[rows]
+        ends = np.minimum(starts + 2 * self.stride, words.sizes[rows])
+        blocks = pa.table({"row": rows, "start": starts, "end": ends, "tokens": sets.to_lists()})
+        return blocks.filter(sets.sizes >= self.least_needed)
+
+
 @dataclass(frozen=True)
 class _Wordings:
-    """The names as words, and the templates as numbers of the tokens in their ``vocabulary``."""
+    """The names as words, and the templates as tokens, of which a block must hold ``needed``."""
 
     name_labels: list[str]
     names: Ragged
     vocabulary: pd.Index
     templates: Ragged
-    stride: int
+    needed: np.ndarray
+    classes: list[_SizeClass]
 
     @classmethod
-    def of(cls, templates: Labelled, names: Labelled, stride: int) -> "_Wordings":
+    def of(cls, templates: Labelled, names: Labelled, threshold: float, stride: int) -> "_Wordings":
         if sum(len(text) for _, text in [*templates, *names]) > MAX_TEMPLATE_CHARS:
             raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS:,} characters")
         template_words, name_words = (
@@ -145,10 +174,22 @@ class _Wordings:
         if not templates or template_words.sizes.min() < 2 or not name_words.sizes.all():
             raise ValueError("There must be a template; each needs two words, and a name one")
         starts = arrays.stretches(template_words.bounds[:-1], template_words.sizes - 1)
-        tokens, vocabulary = pd.factorize(arrays.window_hashes(template_words.values, 2)[starts])
+        pairs, vocabulary = pd.factorize(arrays.window_hashes(template_words.values, 2)[starts])
+        lengths = template_words.sizes.tolist()
+        strides = np.array([stride << ((length - 1) // stride).bit_length() for length in lengths])
+        pair_strides = strides.repeat(template_words.sizes - 1)
+        tokens, _ = pd.factorize(pair_strides * len(vocabulary) + pairs)
         sets = Ragged(tokens, arrays.bounds_of(template_words.sizes - 1)).distinct()
-        stride = max(stride, int(template_words.sizes.max()))
-        return cls([label for label, _ in names], name_words, pd.Index(vocabulary), sets, stride)
+        share = Fraction(threshold).limit_denominator(1_000_000)
+        needed = np.array([math.ceil(share * size) for size in sets.sizes.tolist()])
+
+        def size_class(own: int) -> _SizeClass:
+            numbers = np.full(len(vocabulary), -1)
+            numbers[pairs[pair_strides == own]] = tokens[pair_strides == own]
+            return _SizeClass(own, numbers, needed[strides == own].min())
+
+        labels, classes = [label for label, _ in names], list(map(size_class, np.unique(strides)))
+        return cls(labels, name_words, pd.Index(vocabulary), sets, needed, classes)
 
     def mentions(self, words: Ragged) -> pa.Array:
         places = [_places_of(self.names[at], words) for at in range(len(self.names))]
@@ -165,20 +206,12 @@ class _Wordings:
 
     def blocks(self, words: Ragged) -> pa.Array:
         """Each text's blocks that hold tokens of a template. No other token adds to an overlap."""
-        tokens = self.vocabulary.get_indexer(arrays.window_hashes(words.values, 2))
-        places = np.flatnonzero(tokens >= 0)
+        pairs = self.vocabulary.get_indexer(arrays.window_hashes(words.values, 2))
+        places = np.flatnonzero(pairs >= 0)
         places = places[words.rows_at(places) == words.rows_at(places + 1)]
-        offsets = places - words.bounds[words.rows_at(places)]
-        later_starts = places - offsets % self.stride
-        also_earlier = (offsets >= self.stride) & (offsets % self.stride < self.stride - 1)
-        starts = np.append(later_starts, later_starts[also_earlier] - self.stride)
-        tokens = np.append(tokens[places], tokens[places[also_earlier]])
-        n_tokens = len(self.vocabulary)
-        starts, tokens = np.divmod(np.unique(starts * n_tokens + tokens), n_tokens)
-        sets = Ragged(tokens.astype(np.int32), arrays.run_bounds(starts))
-        starts = starts[sets.bounds[:-1]]
-        rows = words.rows_at(starts)
-        return _by_row(rows, len(words), start=starts - words.bounds[rows], tokens=sets.to_lists())
+        found = pa.concat_tables(each.blocks(words, places, pairs[places]) for each in self.classes)
+        rows, start, end, tokens = (each.combine_chunks() for each in found.sort_by("row").columns)
+        return _by_row(rows.to_numpy(), len(words), start=start, end=end, tokens=tokens)
 
 
 def _places_of(name: np.ndarray, words: Ragged) -> np.ndarray:

@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 
 from foldersift.llm.license_scan import candidates, scan_licenses
-from foldersift.llm.license_texts import NAMES, NOTICES
+from foldersift.llm.license_texts import NAMES, NOTICES, STATEMENTS, WHOLE_NOTICES
 from foldersift.llm.queries import license_report
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, lowered, prose, table_rows
 from tests.support.tables import rows_of
@@ -26,15 +26,17 @@ def plain_scan(text, templates=NOTICES, names=NAMES, threshold="0.8", stride=64)
         for label, name in names
         if each[at : at + len(name)] == name
     ]
-    stride, matches = max(stride, *(len(template) for _, template in templates)), []
-    for start in range(0, len(each), stride):
-        block = each[start : start + 2 * stride]
-        held = set(zip(block, block[1:]))
-        for number, (label, template) in enumerate(templates):
-            wanted = set(zip(template, template[1:]))
+    matches = []
+    for number, (label, template) in enumerate(templates):
+        wanted, step = set(zip(template, template[1:])), stride
+        while step < len(template):
+            step *= 2
+        for start in range(0, len(each), step):
+            block = each[start : start + 2 * step]
+            held = set(zip(block, block[1:]))
             if (share := Fraction(len(held & wanted), len(wanted))) >= Fraction(threshold):
                 matches.append((start, start + len(block), number, label, float(share)))
-    return len(each), mentions, matches
+    return len(each), mentions, sorted(matches)
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.8", "1"])
@@ -78,6 +80,27 @@ def test_notices_are_found_through_comment_marks_and_changed_words(spark):
     assert rows_of(labels) == list(enumerate(texts))
 
 
+def test_a_whole_notice_is_found_anywhere_without_its_name_and_opening(spark):
+    rows, labels = [], []
+    for label, notice in WHOLE_NOTICES:
+        # The notice is mutilated for the test.
+        rest = [word for word in words(notice)[8:] if word not in ("apache", "gnu")]
+        for lead in (0, 100, 250, 500):
+            rows.append((len(rows), "\n# ".join([prose(lead, lead), *rest, prose(1, 40)])))
+            labels.append([label])
+    docs, distinct = documents(spark, rows), ("doc_id", "array_distinct(matches.label)")
+    assert rows_of(scan_licenses(docs).selectExpr(*distinct)) == list(enumerate(labels))
+    assert scan_licenses(docs, STATEMENTS).where("size(matches) > 0").isEmpty()
+
+
+def test_a_long_template_does_not_widen_the_blocks_of_a_short_one(spark):
+    templates = [("short", "all rights reserved"), ("long", prose("long", 3000))]
+    scattered = f"all rights {prose(1, 200)} rights reserved"
+    rows = [(1, scattered), (2, f"{scattered} {templates[1][1]}")]
+    found = scan_licenses(documents(spark, rows), templates)
+    assert rows_of(found, "doc_id", "matches.label") == [(1, []), (2, ["long"])]
+
+
 def test_odd_rows_get_a_result_each_and_no_name_spans_two_of_them(spark):
     rows = [*ODD_ROWS, (1, "the MIT"), (2, "License: all rights"), (3, "reserved_MIT_license")]
     side_by_side = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
