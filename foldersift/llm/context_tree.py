@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.llm.arrays import Ragged, concatenated, folding, octets, run_bounds
+from foldersift.llm.arrays import CHUNK_BYTES, Ragged, concatenated, folding, octets, run_bounds
 from foldersift.llm.tasks import share_library
 
 # This byte never occurs in UTF-8. It ends a text, and fills the context before one.
@@ -42,15 +42,21 @@ class _Nodes(NamedTuple):
     weighted: np.ndarray | None
 
 
-def byte_grams(texts: pa.Array, depth: int) -> Ragged:
-    """Each byte of each text, and its end, above the ``depth`` bytes before it. A-Z are lowered."""
+def byte_grams(texts: pa.Array, depth: int, slice_bytes: int = CHUNK_BYTES) -> Iterator[Ragged]:
+    """Each byte of each text, and its end, above the ``depth`` bytes before it. A-Z are lowered.
+
+    They come in slices of at most ``slice_bytes``, each with a row for every text.
+    """
     data, bounds = concatenated(texts, END)
-    grams = octets(END * depth + data.translate(_LOWER_CASE))[: len(data)].astype(np.int64)
-    grams &= (1 << 8 * (depth + 1)) - 1
-    for position in range(depth):
-        starts = bounds[:-1][np.diff(bounds) > position]
-        grams[starts + position] |= (1 << 8 * (depth - position)) - 1
-    return Ragged(grams, bounds)
+    data = END * depth + data.translate(_LOWER_CASE)
+    for start in range(0, bounds[-1], slice_bytes):
+        size = min(slice_bytes, bounds[-1] - start)
+        grams = octets(data[start : start + size + depth])[:size].astype(np.int64)
+        grams &= (1 << 8 * (depth + 1)) - 1
+        for position in range(depth):
+            places = bounds[:-1][np.diff(bounds) > position] + position - start
+            grams[places[(places >= 0) & (places < size)]] |= (1 << 8 * (depth - position)) - 1
+        yield Ragged(grams, np.clip(bounds - start, 0, size))
 
 
 def score_grams(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:

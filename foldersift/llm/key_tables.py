@@ -1,6 +1,6 @@
 """Counting the keys of texts, such as words or byte contexts, and summing their scores per text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,8 @@ from foldersift.llm.tasks import Batches, map_batches
 from foldersift.operators.joins import skew_join
 from foldersift.sources.scratch import stage
 
-KeysOf = Callable[[pa.Array], Ragged]
+# The keys of some texts in consecutive slices, each of which has a row for every text.
+KeysOf = Callable[[pa.Array], Iterable[Ragged]]
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -73,11 +74,8 @@ def _frequency_cut(table: DataFrame, max_keys: int) -> int:
 
 def _tally(batches: Batches, keys_of: KeysOf) -> Batches:
     held: list[pa.Table] = []
-    for chunk in chunks(batches):
-        for training in (False, True):
-            texts = chunk["text"].filter(pc.equal(chunk["training"], training))
-            keys, counts = np.unique(keys_of(texts).values, return_counts=True)
-            held.append(pa.table({"key": keys, "seen": counts, "trained": counts * training}))
+    for counts in _slice_counts(batches, keys_of):
+        held.append(counts)
         if sum(map(len, held)) > _HELD_COUNTS:
             held = [_merged(held)]
             if 2 * len(held[0]) > _HELD_COUNTS:
@@ -86,6 +84,14 @@ def _tally(batches: Batches, keys_of: KeysOf) -> Batches:
         yield from _merged(held).to_batches(100_000)
 
 
+def _slice_counts(batches: Batches, keys_of: KeysOf) -> Iterable[pa.Table]:
+    for chunk in chunks(batches):
+        for training in (False, True):
+            for part in keys_of(chunk["text"].filter(pc.equal(chunk["training"], training))):
+                keys, counts = np.unique(part.values, return_counts=True)
+                yield pa.table({"key": keys, "seen": counts, "trained": counts * training})
+
+
 def _merged(counts: list[pa.Table]) -> pa.Table:
     groups = pa.concat_tables(counts).group_by("key", use_threads=False)
     sums = groups.aggregate([("seen", "sum"), ("trained", "sum")])
@@ -95,14 +101,15 @@ def _merged(counts: list[pa.Table]) -> pa.Table:
 def _settle(batches: Batches, keys_of: KeysOf, head: Broadcast) -> Batches:
     index, known, scores = head.value
     for chunk in chunks(batches):
-        keys = keys_of(chunk["text"])
-        found = index.get_indexer(keys.values)
+        n_keys, n_known, score, left = 0, 0, 0.0, []
+        for keys in keys_of(chunk["text"]):
+            found = index.get_indexer(keys.values)
+            n_keys += keys.sizes
+            n_known += keys.sums(known[found])
+            score += keys.sums(scores[found], np.float64)
+            left.append(keys.where(found < 0))
+        rare = Ragged(np.concatenate([keys.values for keys in left]), sum(k.bounds for k in left))
         yield pa.record_batch(
             {name: chunk[name] for name in ("doc_id", "training", "version")}
-            | {
-                "n_keys": keys.sizes,
-                "n_known": keys.sums(known[found]),
-                "score": keys.sums(scores[found], np.float64),
-                "rare": keys.where(found < 0).to_lists(),
-            }
+            | {"n_keys": n_keys, "n_known": n_known, "score": score, "rare": rare.to_lists()}
         )

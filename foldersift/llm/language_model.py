@@ -35,7 +35,8 @@ def score_texts(
 
     A null or empty text is its end alone. Repeated rows are learned from each time and reported
     once. Rows without an id are scored too. Without training texts every byte costs eight bits.
-    Other columns are ignored, and an empty table gives an empty result.
+    A very long text is scored whole, a slice of its bytes at a time. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     if not 2 <= depth <= 6:
         raise ValueError("The context must be from 2 to 6 bytes deep")
@@ -74,7 +75,7 @@ def score_texts(
     )
 
 
-def _tokens(texts: pa.Array) -> Ragged:
+def _tokens(texts: pa.Array) -> list[Ragged]:
     words = word_hashes(texts)
     tokens = np.insert(words.values.view(np.int64), words.bounds[1:], _END_TOKEN)
-    return Ragged(tokens, bounds_of(words.sizes + 1))
+    return [Ragged(tokens, bounds_of(words.sizes + 1))]

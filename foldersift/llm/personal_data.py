@@ -189,8 +189,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     tried again in part. A span of another kind that lies within a base span is left out.
 
     Nothing is shuffled and every row stands alone, so repeated rows and null ids stay as they
-    are. Null and empty texts have no spans. A column named ``spans`` is replaced, all others are
-    kept, and an empty table gives an empty result.
+    are. Null and empty texts have no spans, and a very long one is searched to its end. A column
+    named ``spans`` is replaced, all others are kept, and an empty table gives an empty result.
     """
     return with_spans(docs, partial(personal_spans, threshold=threshold), trigger="[0-9@]")
 

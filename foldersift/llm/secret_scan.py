@@ -65,8 +65,8 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_chars_per_token: float =
     is ``random`` if it scores at most ``max_chars_per_token`` and is no digest or identifier.
 
     Nothing is shuffled and every row stands alone, so repeated rows and null ids stay as they
-    are. Null and empty texts have no spans. A column named ``spans`` is replaced, all others are
-    kept, and an empty table gives an empty result.
+    are. Null and empty texts have no spans, and a very long one is searched to its end. A column
+    named ``spans`` is replaced, all others are kept, and an empty table gives an empty result.
     """
     find = partial(secret_spans, ranks_file=ranks_file, max_chars_per_token=max_chars_per_token)
     return with_spans(docs, find, _TRIGGER)

@@ -8,9 +8,15 @@ import pytest
 
 import corpus_pipeline
 from foldersift.llm.arrays import shingle_sets
+from foldersift.llm.context_tree import byte_grams
 from foldersift.llm.document_model import features
+from foldersift.llm.language_model import score_texts
 from foldersift.llm.main_text import article_text
+from foldersift.llm.personal_data import find_personal_data
+from foldersift.llm.queries import TOKEN_RANKS
+from foldersift.llm.secret_scan import find_secrets
 from foldersift.llm.seeds import words_of
+from foldersift.llm.tasks import vocabulary_file
 from foldersift.sources.scratch import stage
 from tests.llm.support import LONG_TEXT, documents, prose
 from tests.support.tables import rows_of, tuples
@@ -29,8 +35,9 @@ def huge_text():
         lambda texts: features(texts, pd.Series(index=pd.Index([], "int64"), dtype=float)),
         lambda texts: shingle_sets(texts, 5),
         words_of,
+        lambda texts: sum(grams.sizes for grams in byte_grams(texts, 4)),
     ],
-    ids=["features", "shingles", "seed words"],
+    ids=["features", "shingles", "seed words", "byte grams"],
 )
 def test_a_task_needs_a_small_multiple_of_the_text(huge_text, work):
     texts = pa.array([huge_text])
@@ -47,6 +54,21 @@ def test_a_huge_page_keeps_all_its_text(huge_text):
     assert article_text("<nav>menu</nav><p>" + huge_text.replace("\n", "<p>")) == huge_text
 
 
+def test_findings_at_the_end_of_a_huge_text_have_their_exact_places(spark, huge_text):
+    # The address and the key are made up for the test.
+    docs, end = documents(spark, [(1, f"{huge_text} a@b.example AKIA{'Q7' * 8}")]), len(huge_text)
+    searches = find_personal_data(docs), find_secrets(docs, vocabulary_file(TOKEN_RANKS))
+    found = [rows_of(each.selectExpr("inline(spans)"), "kind", "start", "end") for each in searches]
+    assert found == [[("email", end + 1, end + 12)], [("access", end + 13, end + 33)]]
+
+
+def test_a_huge_text_costs_the_same_for_every_repeat_of_its_passage(spark):
+    repeats = [(n, f"{LONG_TEXT} " * n) for n in (1, 2, 56)]
+    scored = score_texts(documents(spark, repeats), max_broadcast=20_000)
+    once, twice, huge = rows_of(scored, "n_tokens", "n_known", "base_score", "score")
+    assert huge == pytest.approx([a + 55 * (b - a) for a, b in zip(once, twice)], rel=1e-9)
+
+
 def test_every_stage_takes_a_huge_text_whole(spark, tmp_path, huge_text):
     tables = {
         "labels": tuples(spark, "doc_id bigint, quality int, toxic int", []),

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
+from foldersift.llm.context_tree import byte_grams
 from foldersift.llm.language_model import score_texts
 from foldersift.llm.queries import language_model_scores
 from tests.llm.support import ODD_ROWS, documents, lowered, prose, table_rows, words
@@ -72,6 +74,16 @@ def test_scores_equal_the_definition_however_keys_are_looked_up(spark, depth, ma
     assert_same_rows([row[:-1] for row in found], plain_baseline(rows, lambda n: n >= 5))
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 2, 3, 7, 1000])
+def test_contexts_reach_across_slices_but_never_across_texts(slice_bytes):
+    texts = ["The cat", "", "a", "é😀 AB", ""]
+    slices = list(byte_grams(pa.array(texts), 4, slice_bytes))
+    for row, text in enumerate(texts):
+        data = b"\xff" * 4 + lowered(text).encode() + b"\xff"
+        wanted = [int.from_bytes(data[at : at + 5], "little") for at in range(len(data) - 4)]
+        assert [gram for part in slices for gram in part[row]] == wanted
+
+
 def test_odd_rows_are_scored_and_scrambled_text_costs_more(spark):
     fluent = prose("unseen", 300)
     scrambled = "".join(random.Random(0).sample(fluent, len(fluent)))
