@@ -4,8 +4,12 @@ Every write makes a *segment*: a new folder that never changes. A table with an
 bucket folders there, by the leading bits of each key's *position*, and every file is sorted by the
 key, in small pages and with a Bloom filter. A key then leads to one bucket of each segment; the
 filter rules out most files that lack it, and Parquet's page index all pages but one.
+
+A deleted row may stay in its file. It is then hidden by a *tombstone*: a row in a small table
+beside the segment, which says where it lies. Readers anti-join the two.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
@@ -13,7 +17,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from foldersift.operators.joins import stack
+from foldersift.operators.joins import broadcast_if_few, stack
 from foldersift.schemas import Index, Table
 
 POSITION_BITS = 62
@@ -25,10 +29,15 @@ _PAGE_ROWS = 1000
 # A value of an indexed column, after its position.
 PlacedKey = tuple[int, Any]
 
-# The segment and the bucket in which a row that is being read lies.
-PLACE = r"""struct(
+# The file and the row in it. Two buckets may have files of one name, but never the same key.
+_FILE, _ROW = "xxhash64(_metadata.file_name) AS _file", "_metadata.row_index AS _row"
+
+# Where a row that is being read lies.
+PLACE = rf"""struct(
     regexp_extract(_metadata.file_path, '.*/segment=(\\w+)/') AS segment,
-    int(concat('0', regexp_extract(_metadata.file_path, '/bucket=(\\d+)/[^/]+$'))) AS bucket
+    int(concat('0', regexp_extract(_metadata.file_path, '/bucket=(\\d+)/[^/]+$'))) AS bucket,
+    {_FILE},
+    {_ROW}
 ) AS _place"""
 
 
@@ -36,29 +45,32 @@ PLACE = r"""struct(
 class Segment:
     """Some or all ``buckets`` of a write that had ``rows`` rows and ``2 ** bits`` buckets.
 
-    The rows of a few ``hidden`` keys are still in the files, but no longer count.
+    ``hidden`` pairs buckets with their numbers of hidden rows, and ``tombstones`` names the folder
+    that lists those.
     """
 
     name: str
     rows: int
     bits: int
     buckets: frozenset[int]
-    hidden: frozenset[PlacedKey] = frozenset()
+    hidden: frozenset[tuple[int, int]] = frozenset()
+    tombstones: str | None = None
+
+    @property
+    def hidden_count(self) -> int:
+        return sum(count for _, count in self.hidden)
 
     def bucket_of(self, position: int) -> int:
         return position >> POSITION_BITS - self.bits
 
     def only(self, buckets: Iterable[int]) -> Self:
         kept = self.buckets.intersection(buckets)
-        hidden = frozenset(key for key in self.hidden if self.bucket_of(key[0]) in kept)
+        hidden = frozenset((bucket, count) for bucket, count in self.hidden if bucket in kept)
         return replace(self, buckets=kept, hidden=hidden)
 
     def without(self, buckets: Iterable[int]) -> Self:
         return self.only(self.buckets.difference(buckets))
 
-    def hiding(self, keys: Iterable[PlacedKey]) -> Self:
-        return replace(self, hidden=self.hidden.union(keys))
-
     def folders(self) -> list[str]:
         if len(self.buckets) == 2**self.bits:
             return [f"segment={self.name}"]
@@ -103,19 +115,55 @@ def read_segments(
 ) -> DataFrame:
     """The rows in some segments below the table's ``folder``, with any ``more`` expressions."""
     whole = [segment for segment in segments if not segment.hidden]
-    scans = [
-        _scan(spark, table, folder, [segment], *more).where(_is_shown(table.index, segment))
-        for segment in segments
-        if segment.hidden
-    ]
-    if whole or not scans:
-        scans.append(_scan(spark, table, folder, whole, *more))
-    return stack(scans)
-
-
-def _is_shown(index: Index, segment: Segment) -> Column:
-    is_hidden = F.col(index.column).isin([key for _, key in sorted(segment.hidden)])
-    return ~F.coalesce(is_hidden, F.lit(False))
+    holed = [segment for segment in segments if segment.hidden]
+    if not holed:
+        return _scan(spark, table, folder, whole, *more)
+    count = sum(segment.hidden_count for segment in holed)
+    tombstones = broadcast_if_few(read_tombstones(spark, table, folder, holed), count)
+    rows = _scan(spark, table, folder, holed, *more, _FILE, _ROW)
+    shown = rows.join(tombstones, is_marked(table), "left_anti").drop("_file", "_row")
+    return shown.union(_scan(spark, table, folder, whole, *more)) if whole else shown
+
+
+def write_tombstones(
+    table: Table, rows: DataFrame, folder: str, name: str, segment: Segment, losses: Counter[int]
+) -> Segment:
+    """Hide those ``rows`` whose ``_place`` is in the segment; ``losses`` counts them by bucket.
+
+    The segment's earlier tombstones are copied along, so readers need one table however many
+    deletions there were.
+    """
+    new = rows.where(F.col("_place.segment") == segment.name).select(
+        "_place.bucket", table.index.column, "_place._file", "_place._row"
+    )
+    earlier = read_tombstones(rows.sparkSession, table, folder, [segment])
+    tombstones = earlier.union(new).hint("rebalance", "_bucket")
+    writer = tombstones.sortWithinPartitions("_bucket", "_marked_key").write
+    writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{folder}/tombstones={name}")
+    hidden = Counter(dict(segment.hidden)) + losses
+    return replace(segment, hidden=frozenset(hidden.items()), tombstones=name)
+
+
+def read_tombstones(
+    spark: SparkSession, table: Table, folder: str, segments: Iterable[Segment]
+) -> DataFrame:
+    """The tombstones of the segments' buckets, to be joined on :func:`is_marked`."""
+    key_type = table.columns[table.index.column]
+    ddl = f"_bucket int, _marked_key {key_type}, _marked_file bigint, _marked_row bigint"
+
+    def tombstones_of(segment: Segment) -> DataFrame:
+        buckets = ", ".join(str(bucket) for bucket, _ in sorted(segment.hidden))
+        listed = spark.read.schema(ddl).parquet(f"{folder}/tombstones={segment.tombstones}")
+        return listed.where(f"_bucket IN ({buckets})")
+
+    parts = [tombstones_of(segment) for segment in segments if segment.hidden]
+    return stack(parts) if parts else spark.read.schema(ddl).parquet().limit(0)
+
+
+def is_marked(table: Table) -> Column:
+    """Whether a tombstone stands for a row of the table that comes with its file and row."""
+    key = table.index.column
+    return F.expr(f"`{key}` = _marked_key AND _file = _marked_file AND _row = _marked_row")
 
 
 def _scan(

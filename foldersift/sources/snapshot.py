@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from foldersift.operators.joins import broadcast_if_few, prefilter, stack
 from foldersift.schemas import Index, Table
 from foldersift.session import run_together
-from foldersift.sources.layout import POSITION_BITS, PlacedKey, Segment, position, read_segments
+from foldersift.sources.layout import (
+    PLACE,
+    POSITION_BITS,
+    PlacedKey,
+    Segment,
+    is_marked,
+    position,
+    read_segments,
+    read_tombstones,
+)
 from foldersift.sources.scratch import measured, stage
 
 # Up to this many keys are brought to the application to choose buckets, unless the table has so
@@ -103,6 +112,9 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.segments
 
+    def folder_of(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
     def segments_of(self, table: Table) -> tuple[Segment, ...]:
         return self.segments.get(table.name, ())
 
@@ -124,8 +136,8 @@ class Snapshot:
 
     def read(self, table: Table, *more: str) -> DataFrame:
         """The whole table, with any ``more`` expressions. A table never written is empty."""
-        folder = f"{self.root}/{table.name}"
-        return read_segments(self.spark, table, folder, self.segments_of(table), *more)
+        segments = self.segments_of(table)
+        return read_segments(self.spark, table, self.folder_of(table), segments, *more)
 
     def lookup(self, table: Table, keys: Keys) -> DataFrame:
         """The rows that have one of the ``keys`` in the table's indexed column."""
@@ -153,30 +165,25 @@ class Snapshot:
         inside = " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in ranges)
         return self.with_segments(table, segments).read(table).where(inside or "false")
 
-    def keys_hidden_by(self, later: Self, table: Table) -> dict[Segment, list[PlacedKey]]:
-        """For each segment that has any, the keys that count here and are hidden ``later``."""
-        hidden = {segment.name: segment.hidden for segment in later.segments_of(table)}
-        return {
-            segment: sorted(keys)
-            for segment in self.segments_of(table)
-            if (keys := hidden.get(segment.name, frozenset()) - segment.hidden)
-        }
-
-    def rows_hidden_by(self, later: Self, table: Table) -> list[DataFrame]:
-        """The rows of those keys, for each such segment."""
-        return [
-            self.with_segments(table, [segment])._pages_of(table, keys)
-            for segment, keys in self.keys_hidden_by(later, table).items()
-        ]
+    def thinned_by(self, later: Self, table: Table) -> list[tuple[Segment, Segment]]:
+        """Each segment's buckets that hide more rows ``later``: as they are here, and then."""
+        own = {segment.name: segment for segment in self.segments_of(table)}
+        pairs = []
+        for after in later.segments_of(table):
+            if before := own.get(after.name):
+                buckets = before.buckets & {bucket for bucket, _ in after.hidden - before.hidden}
+                if buckets:
+                    pairs.append((before.only(buckets), after.only(buckets)))
+        return pairs
 
     def changes_since(self, earlier: Self, table: Table, *columns: str) -> Changes:
         """What differs in those ``columns``, which include the key.
 
-        Of the files that both share, only the pages of newly hidden keys are read.
+        Of the files that both share, only the pages of newly hidden rows are read.
         """
         new, old = self.without(earlier), earlier.without(self)
         rows = new.read(table).select(*columns, F.lit(True).alias("is_added"))
-        hidden = earlier.rows_hidden_by(self, table)
+        hidden = [self._newly_hidden(table, *pair) for pair in earlier.thinned_by(self, table)]
         if not (old.row_count(table) or hidden):
             return Changes(rows, new.row_count(table), 0)
         differing = (
@@ -189,6 +196,17 @@ class Snapshot:
         rows, seen = measured(differing, stage, count="count(*)", removed="count_if(NOT is_added)")
         return Changes(rows, **seen)
 
+    def _newly_hidden(self, table: Table, before: Segment, after: Segment) -> DataFrame:
+        """The rows that a segment showed ``before`` and hides ``after``."""
+        tombstones = partial(read_tombstones, self.spark, table, self.folder_of(table))
+        added = tombstones([after]).subtract(tombstones([before]))
+        count = after.hidden_count - before.hidden_count
+        keys = Keys(added.select("_marked_key"), count)
+        rows = self.with_segments(table, [before]).near(table, keys, PLACE)
+        placed = rows.select("*", "_place._file", "_place._row")
+        marked = placed.join(broadcast_if_few(added, count), is_marked(table), "left_semi")
+        return marked.select(*table.columns)
+
     def _search(
         self, table: Table, keys: Keys, sift: Callable[[DataFrame], DataFrame], *more: str
     ) -> DataFrame:

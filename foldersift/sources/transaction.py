@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
@@ -11,20 +11,21 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.operators.joins import broadcast_if_few, stack
+from foldersift.operators.joins import broadcast_if_few
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.commits import Commits
-from foldersift.sources.layout import PLACE, Segment, bucket_bits, position, write_segment
+from foldersift.sources.layout import PLACE, Segment, bucket_bits, write_segment, write_tombstones
+from foldersift.sources.scratch import scoped_stage
 from foldersift.sources.snapshot import Keys, Snapshot
 
 # A write whose buckets come out more than 2 ** this times too large is laid out again.
 _TOLERATED_BITS = 2
 
-# A segment hides at most this many keys, and only if it has enough rows for each. Beyond that, the
-# buckets that lose rows are rewritten, which also frees them of their hidden keys.
-MAX_HIDDEN_KEYS = 1024
-_ROWS_PER_HIDDEN_KEY = 100
+# A table hides at most this many rows, so its tombstones can always be broadcast, and a segment at
+# most one in so many. Beyond that, the buckets that lose rows are rewritten, without any hidden one.
+MAX_HIDDEN_ROWS = 500_000
+_ROWS_PER_HIDDEN_ROW = 100
 
 
 class ConflictError(RuntimeError):
@@ -88,11 +89,12 @@ class Transaction:
     def delete(self, table: Table, doomed: DataFrame, count: int) -> None:
         """Remove the rows that equal one of the at most ``count`` ``doomed`` in all their columns.
 
-        Those must include the indexed one. A few rows are just hidden where they lie. For more,
-        the buckets that lose a row are rewritten.
+        Those must include the indexed one. A small share of a table is just hidden where it lies,
+        however scattered. For more, the buckets that lose a row are rewritten.
         """
         self.guard(table)
-        remove = self._hide if table.index and count <= MAX_HIDDEN_KEYS else self._remove
+        room = min(self.view.row_count(table) // _ROWS_PER_HIDDEN_ROW, MAX_HIDDEN_ROWS)
+        remove = self._hide if table.index and count <= room else self._remove
         if count and remove(table, self.view, doomed, count):
             self._shrunk.add(table)
 
@@ -126,7 +128,7 @@ class Transaction:
         disturbed = [
             *(t for t in self._guarded if head.segments_of(t) != self.base.segments_of(t)),
             *(t for t in self._unique if head.epochs.get(t.name) != self.base.epochs.get(t.name)),
-            *(t for t in amended if gone_twice.segments_of(t) or rewritten.keys_hidden_by(head, t)),
+            *(t for t in amended if gone_twice.segments_of(t) or rewritten.thinned_by(head, t)),
         ]
         if disturbed:
             raise ConflictError(f"Another writer has changed {disturbed[0].name} in {head.root}")
@@ -153,40 +155,29 @@ class Transaction:
 
     def _remove(self, table: Table, within: Snapshot, doomed: DataFrame, count: int) -> bool:
         """Rewrite the buckets ``within`` that hold doomed rows, and say whether there were any."""
-        hits, buckets = _hits(table, within, doomed, count), defaultdict(set)
-        # One row per bucket folder at most.
-        for name, bucket in hits.select("_place.*").distinct().collect():
-            buckets[name].add(bucket)
-        parts = [s.only(buckets[s.name]) for s in within.segments_of(table) if s.name in buckets]
-        self._rewrite(table, parts, doomed, count)
-        return bool(buckets)
+        losses = _losses(table, within, _hits(table, within, doomed, count))
+        self._rewrite(table, [each.only(lost) for each, lost in losses.items()], doomed, count)
+        return bool(losses)
 
     def _hide(self, table: Table, within: Snapshot, doomed: DataFrame, count: int) -> bool:
-        """Like :meth:`_remove` for few rows, but segments that have room only hide their keys.
-
-        Any other rows of a hidden key are appended again.
-        """
-        key, found = F.col(table.index.column), defaultdict(set)
-        hits = _hits(table, within, doomed, count)
-        # One row per doomed row and segment at most.
-        places = hits.select("_place.segment", position(table.index, key).alias("_at"), key)
-        for name, at, value in places.distinct().collect():
-            found[name].add((at, value))
-        roomy, crowded = [], []
-        for segment in within.segments_of(table):
-            if keys := found.get(segment.name):
-                room = min(segment.rows // _ROWS_PER_HIDDEN_KEY, MAX_HIDDEN_KEYS)
-                if len(segment.hidden) + len(keys) <= room:
-                    roomy.append(segment.hiding(keys))
+        """Like :meth:`_remove`, but segments that have room only get tombstones."""
+        spare = MAX_HIDDEN_ROWS - sum(each.hidden_count for each in within.segments_of(table))
+        with scoped_stage(within.spark) as save:
+            hits = save(_hits(table, within, doomed, count).select(table.index.column, "_place"))
+            mark = partial(write_tombstones, table, hits, within.folder_of(table))
+            losses, markings, crowded = _losses(table, within, hits), [], []
+            for segment, lost in losses.items():
+                room = segment.rows // _ROWS_PER_HIDDEN_ROW - segment.hidden_count
+                if lost.total() <= min(room, spare):
+                    markings.append(partial(mark, f"t{uuid.uuid4().hex}", segment, lost))
+                    spare -= lost.total()
                 else:
-                    crowded.append(segment.only(segment.bucket_of(at) for at, _ in keys))
-        if roomy:
-            hidden = stack(within.rows_hidden_by(within.with_segments(table, roomy), table))
-            self._swap(table, roomy, roomy)
-            if doomed.columns != [table.index.column]:
-                self.append(table, _spared(hidden, doomed, count), count)
+                    crowded.append(segment.only(lost))
+            marked = run_together(within.spark, markings)
+        if marked:
+            self._swap(table, marked, marked)
         self._rewrite(table, crowded, doomed, count)
-        return bool(found)
+        return bool(losses)
 
     def _rewrite(self, table: Table, parts: list[Segment], doomed: DataFrame, count: int) -> None:
         for bits in {part.bits for part in parts}:
@@ -202,8 +193,7 @@ class Transaction:
         return self._write(table, self.base.with_segments(table, [segment]).read(table), bits)
 
     def _write(self, table: Table, rows: DataFrame, bits: int) -> Segment:
-        folder = f"{self.base.root}/{table.name}"
-        return write_segment(table, rows, folder, f"s{uuid.uuid4().hex}", bits)
+        return write_segment(table, rows, self.base.folder_of(table), f"s{uuid.uuid4().hex}", bits)
 
     def _swap(self, table: Table, old: Iterable[Segment], new: Iterable[Segment]) -> None:
         leaving = Snapshot(self.base.spark, self.base.root).with_segments(table, old)
@@ -220,5 +210,14 @@ def _hits(table: Table, within: Snapshot, doomed: DataFrame, count: int) -> Data
     return stored.join(broadcast_if_few(doomed, count), doomed.columns, "left_semi")
 
 
+def _losses(table: Table, within: Snapshot, hits: DataFrame) -> dict[Segment, Counter[int]]:
+    """For each segment that has any ``hits``, their number in each of its buckets."""
+    counts = defaultdict(Counter)
+    # One row per bucket folder at most.
+    for name, bucket, count in hits.groupBy("_place.segment", "_place.bucket").count().collect():
+        counts[name][bucket] = count
+    return {each: counts[each.name] for each in within.segments_of(table) if each.name in counts}
+
+
 def _spared(rows: DataFrame, doomed: DataFrame, count: int) -> DataFrame:
     return rows.join(broadcast_if_few(doomed, count), doomed.columns, "left_anti")

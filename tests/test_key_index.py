@@ -8,7 +8,7 @@ from foldersift.ingest.load import load_pages
 from foldersift.schemas import CATALOG, FILES, PAGES, Index, Table
 from foldersift.sources.filesystem import Location
 from foldersift.sources.snapshot import Keys
-from foldersift.sources.transaction import MAX_HIDDEN_KEYS, ConflictError
+from foldersift.sources.transaction import MAX_HIDDEN_ROWS, ConflictError
 from foldersift.sources.warehouse import Warehouse
 from tests.support.large_store import file_id, fill
 from tests.support.tables import frame, page, rows_of, tuples
@@ -43,7 +43,7 @@ def test_a_key_leads_to_one_bucket_of_each_segment(spark, pairs):
     assert len(folders) == 2 and len(pairs.read(PAIRS).inputFiles()) > 32
 
 
-@pytest.mark.parametrize(("bound", "rewritten"), [(4, []), (MAX_HIDDEN_KEYS + 1, [2])])
+@pytest.mark.parametrize(("bound", "rewritten"), [(4, []), (MAX_HIDDEN_ROWS + 1, [2])])
 def test_a_deletion_rewrites_at_most_the_buckets_that_lose_a_row(spark, pairs, bound, rewritten):
     transaction = pairs.begin()
     doomed = [("5", 10), ("9", 19), ("11", 99), ("absent", 1)]
@@ -57,6 +57,44 @@ def test_a_deletion_rewrites_at_most_the_buckets_that_lose_a_row(spark, pairs, b
     assert rows_of(changes.rows) == [("5", 10, False), ("9", 19, False), ("new", 1, True)]
 
 
+def test_thousands_of_scattered_rows_are_hidden_without_rewriting_a_bucket(spark, pairs):
+    doomed = [(str(n // 2), n) for n in range(0, N_PAIRS, 101)]
+    transaction = pairs.begin()
+    transaction.delete(PAIRS, tuples(spark, "id string, n bigint", doomed), len(doomed))
+    before, after = transaction.base, transaction.view
+    assert not before.without(after).segments_of(PAIRS) + after.without(before).segments_of(PAIRS)
+    assert rows_of(before.read(PAIRS).exceptAll(after.read(PAIRS))) == sorted(doomed)
+    assert rows_of(after.changes_since(before, PAIRS, "id", "n").rows, "id", "n") == sorted(doomed)
+    # A lookup skips pages, and must still count rows from the start of each file.
+    keys = Keys(tuples(spark, "id string", [(key,) for key, _ in doomed[-5:]]), 5)
+    assert rows_of(after.lookup(PAIRS, keys)) == sorted((key, n ^ 1) for key, n in doomed[-5:])
+
+
+def test_deleting_one_row_of_a_hot_key_copies_none_of_its_others(spark, warehouse, traffic):
+    key = "IF(id % 3 = 0, 'hot', string(id)) AS id"
+    rows = spark.range(90_000, numPartitions=3).selectExpr(key, "id AS n")
+    warehouse.replace(PAIRS, rows)
+    size, doomed = Location(spark, warehouse.root).size(), spark.sql("SELECT 'hot' id, 30003L n")
+    _, written = traffic(lambda: warehouse.transact(lambda each: each.delete(PAIRS, doomed, 1)))
+    assert written < 0.02 * size
+    assert rows_of(rows.exceptAll(warehouse.read(PAIRS))) == [("hot", 30_003)]
+
+
+def test_a_table_never_hides_more_rows_than_can_be_broadcast(spark, tmp_path, monkeypatch):
+    def numbers(*bounds):
+        return spark.range(*bounds).selectExpr("string(id) AS id", "id AS n")
+
+    monkeypatch.setattr("foldersift.sources.transaction.MAX_HIDDEN_ROWS", 10)
+    warehouse = Warehouse(spark, tmp_path, bucket_rows=500)
+    warehouse.append(PAIRS, numbers(0, 3000))
+    warehouse.append(PAIRS, numbers(3000, 6000))
+    for first in range(3):
+        transaction = warehouse.begin()
+        transaction.delete(PAIRS, numbers(first, 6000, 1000), 6)
+        assert 0 < sum(each.hidden_count for each in transaction.commit().segments_of(PAIRS)) <= 10
+    assert rows_of(warehouse.read(PAIRS), "n") == [(n,) for n in range(6000) if n % 1000 > 2]
+
+
 def test_any_series_of_small_changes_leaves_the_rows_of_a_plain_set(spark, tmp_path):
     dice, ddl = random.Random(0), "id string, n bigint"
     rows = {(each, n) for each in [*map(str, range(600)), *ODD_IDS] for n in range(3)}
@@ -78,7 +116,7 @@ def test_any_series_of_small_changes_leaves_the_rows_of_a_plain_set(spark, tmp_p
             changes = reopened.changes_since(earlier, PAIRS, "id", "n")
             assert rows_of(changes.rows) == sorted((*row, row in rows) for row in rows ^ held)
         history.append((reopened, rows))
-        hidden.append(sum(len(segment.hidden) for segment in reopened.segments_of(PAIRS)))
+        hidden.append(sum(segment.hidden_count for segment in reopened.segments_of(PAIRS)))
 
     assert hidden[0] < hidden[1] < hidden[2] > hidden[3]
     warehouse.compact(PAIRS)

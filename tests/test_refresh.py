@@ -6,7 +6,16 @@ from foldersift.plans.hierarchy import rebuild_hierarchy
 from foldersift.plans.hierarchy_update import update_hierarchy
 from foldersift.plans.refresh import refresh_catalog
 from foldersift.plans.subtrees import paths_below
-from foldersift.schemas import FILES, PAGES, PARENTS, PERMISSIONS
+from foldersift.schemas import (
+    CHILDREN,
+    FILES,
+    FILETREE,
+    NODES,
+    PAGES,
+    PARENTS,
+    PATH_NAMES,
+    PERMISSIONS,
+)
 from foldersift.sources.filesystem import Location
 from foldersift.sources.warehouse import Warehouse
 from tests.support.large_store import file_id, fill
@@ -50,6 +59,23 @@ def test_a_moved_folder_costs_a_small_share_of_the_catalog_and_its_hierarchy(
     assert rows_of(arrived) == rows_of(paths_below(after, moved)) and arrived.count() == 111
 
 
+def test_over_a_thousand_scattered_moves_rewrite_no_file_and_equal_a_rebuild(spark, tmp_path):
+    n_files = 300_000
+    catalog = fill(Warehouse(spark, tmp_path, bucket_rows=40_000), n_files, FILES, PARENTS)
+    rebuild_hierarchy(catalog)
+    before, moved = catalog.snapshot(), range(n_files // 2, n_files, 100)
+    records = [{"id": file_id(n), "name": "moved", "parents": [file_id(n // 11)]} for n in moved]
+    refresh_catalog(listing(spark, *records), catalog, (FILES, PARENTS))
+    changes = update_hierarchy(catalog).groupBy("change").count()
+    assert rows_of(changes) == [("added", len(moved)), ("removed", len(moved))]
+    after = catalog.snapshot()
+    assert not any(before.without(after).segments.values())
+    rebuild_hierarchy(catalog)
+    for table in (NODES, FILETREE, PATH_NAMES, CHILDREN):
+        updated, rebuilt = after.read(table), catalog.read(table)
+        assert updated.count() == rebuilt.count() and updated.exceptAll(rebuilt).isEmpty()
+
+
 def test_only_rows_that_differ_are_written_whichever_column_differs(spark, warehouse):
     fill(warehouse, 1000, *REFRESHED)
     pages = listing(spark, {"id": file_id(1), "name": "file 1"}, {"id": file_id(2), "size": "7"})
