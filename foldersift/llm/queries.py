@@ -16,6 +16,7 @@ from foldersift.llm.hard_negatives import mine_hard_negatives
 from foldersift.llm.jaccard import JaccardJoin
 from foldersift.llm.language_model import score_texts
 from foldersift.llm.license_scan import scan_licenses
+from foldersift.llm.license_terms import terms_of_use
 from foldersift.llm.line_dedup import remove_repeated_lines
 from foldersift.llm.main_text import extract_main_text
 from foldersift.llm.neighbours import Search, nearest_neighbours
@@ -149,6 +150,11 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, with like notices told apart, and the strictest of their terms."""
+    return terms_of_use(read_table(spark, data_dir, "documents"))
+
+
 def _span_report(
     found: DataFrame,
     kinds: Sequence[str],

@@ -2,7 +2,7 @@ from foldersift.llm.__main__ import QUERIES, main
 
 
 def test_each_operator_has_a_query_whose_result_can_be_written(spark, data_root, tmp_path):
-    assert len(QUERIES) == 14
+    assert len(QUERIES) == 15
     main(["secrets_report", str(data_root / "sf0.001"), str(tmp_path / "secrets")])
     documents = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     assert spark.read.parquet(str(tmp_path / "secrets")).count() == documents.count()
