@@ -25,6 +25,7 @@ from foldersift.plans import (
     catalog_sql,
     crawling,
     database,
+    folder_audit,
     hierarchy,
     listing,
     refresh,
@@ -38,6 +39,7 @@ from foldersift.sources.database import Database
 from foldersift.sources.export import Export
 from foldersift.sources.landing import FORMATS, Landing
 from foldersift.sources.service import LiveService, SavedResponses
+from foldersift.sources.snapshot import Keys
 from foldersift.sources.warehouse import Warehouse
 from foldersift.streaming import activity, listings, sessions
 from foldersift.streaming.runner import StreamOptions
@@ -152,6 +154,12 @@ def run_audit(catalog: Warehouse, arguments: Arguments) -> None:
     )
 
 
+def audit_folders(catalog: Warehouse, arguments: Arguments) -> DataFrame:
+    """Publish the reports for some folders only, from an indexed hierarchy."""
+    chosen = Keys.of(catalog.spark, arguments.folder_ids)
+    return folder_audit.audit_folders(catalog.snapshot(), chosen, catalog, arguments.keywords)
+
+
 def compact(catalog: Warehouse, _arguments: Arguments) -> None:
     """Rewrite the catalog in files of even size. Loads may go on meanwhile."""
     catalog.require(FILES)
@@ -228,9 +236,11 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("subtree", list_subtree, _result).add_argument
     add("folder_id")
 
-    add = command("audit", run_audit, _landing, _hierarchy).add_argument
+    add = command("audit", run_audit, _landing, _hierarchy, _keywords).add_argument
     add("--name", required=True, help="name of the run; give it again to carry on after a stop")
-    add("--keywords", nargs="+", default=SENSITIVE_WORDS, help="words that make a name sensitive")
+
+    add = command("audit-folders", audit_folders, _keywords, _result).add_argument
+    add("folder_ids", nargs="+", metavar="FOLDER_ID")
 
     command("compact", compact)
 
@@ -315,6 +325,10 @@ def _hierarchy(add: Callable) -> None:
     add("--max-paths", type=int, help="most paths (default: grows with the graph)")
 
 
+def _keywords(add: Callable) -> None:
+    add("--keywords", nargs="+", default=SENSITIVE_WORDS, help="words that make a name sensitive")
+
+
 def _limits(arguments: Arguments) -> PathLimits:
     return PathLimits(arguments.max_depth, arguments.max_paths)
 

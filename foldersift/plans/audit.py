@@ -22,6 +22,8 @@ from foldersift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+REPORTS = (standard.FILES_BY_OWNER, standard.FOLDERS_BY_SIZE, standard.PUBLIC_SENSITIVE_FILES)
+
 
 def run_audit(
     landing: Landing,
@@ -78,15 +80,21 @@ def publish_reports(catalog: Warehouse, keywords: Sequence[str] = SENSITIVE_WORD
     catalog.transact(write_all)
 
 
-def digest(catalog: Warehouse) -> DataFrame:
-    """The published reports in one shape: ``(report, subject, label, amount)``."""
-    owners = catalog.read(standard.FILES_BY_OWNER).selectExpr(
-        "'owners' AS report", "email_address AS subject", "count AS amount"
-    )
-    folders = catalog.read(standard.FOLDERS_BY_SIZE).selectExpr(
-        "'folders' AS report", "id AS subject", "file_path AS label", "children_count AS amount"
-    )
-    sensitive = catalog.read(standard.PUBLIC_SENSITIVE_FILES).selectExpr(
-        "'sensitive' AS report", "id AS subject", "label"
-    )
-    return stack([owners, folders, sensitive]).select(*folders.columns)
+def digest(
+    catalog: Warehouse, reports: Sequence[Table] = REPORTS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The published reports as of one commit, as ``(*by, report, subject, label, amount)``."""
+    owners, folders, sensitive = map(catalog.snapshot().read, reports)
+    shapes = [
+        (owners, "'owners' AS report", "email_address AS subject", "count AS amount"),
+        (
+            folders,
+            "'folders' AS report",
+            "id AS subject",
+            "file_path AS label",
+            "children_count AS amount",
+        ),
+        (sensitive, "'sensitive' AS report", "id AS subject", "label"),
+    ]
+    stacked = stack(rows.selectExpr(*by, *columns) for rows, *columns in shapes)
+    return stacked.select(*by, "report", "subject", "label", "amount")

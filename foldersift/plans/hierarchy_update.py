@@ -4,7 +4,7 @@ The hierarchy notes the commit that it reflects, so the changed files and edges
 the segments written since. The *region* is the changed nodes with all that lies below them. No path
 to a node outside it can pass through it, so the stored paths of its outside parents still hold, and
 only the region is expanded from them. Every table is read through its index; new rows are appended,
-and only the buckets that lose a row are rewritten.
+and old ones are hidden where they lie.
 """
 
 import logging
@@ -20,7 +20,7 @@ from foldersift.operators.joins import skew_join, stack
 from foldersift.operators.ordered import number_rows
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.plans.hierarchy import DEPTH_NOTE, ORIGIN_NOTE, Origin, rebuild
-from foldersift.plans.subtrees import SUBTREES, update_index
+from foldersift.plans.subtrees import SUBTREES, paths_below_each, update_index
 from foldersift.schemas import CHILDREN, FILES, FILETREE, NODES, PARENTS, PATH_NAMES
 from foldersift.session import run_together
 from foldersift.sources.scratch import measured, stage
@@ -30,8 +30,8 @@ from foldersift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The region is found level by level. Where it goes deeper than the first number, the stored trunk
-# supplies all further levels at once. Only folders that had no path can outlast the second.
+# The region is found level by level. Where it goes deeper than the first number, the stored paths
+# supply all further levels at once. Only folders that had no path can outlast the second.
 _LEVELS_BEFORE_LEAP = 3
 _MAX_LEVELS = 32
 
@@ -165,15 +165,21 @@ def _region(tables: Snapshot, seeds: DataFrame, sown: dict[str, int]) -> Keys:
             return Keys(ids, count)
         below = tables.lookup(CHILDREN, frontier).selectExpr("file_id AS id")
         if level == _LEVELS_BEFORE_LEAP:
-            trunk = tables.read(FILETREE).where("in_trunk")
-            passing = frontier.keep(trunk.selectExpr("file_id", "explode(ids) AS above"), "above")
-            below = below.union(passing.select("file_id"))
+            below = below.union(_stored_below(tables, frontier))
         unseen = Keys(ids, count).exclude(below, "id").distinct()
         unseen, seen = measured(unseen, stage, count="count(*)")
         frontier, ids, count = Keys(unseen, seen["count"]), ids.union(unseen), count + seen["count"]
     raise _NotLocalError("a long chain of folders without a path has changed")
 
 
+def _stored_below(tables: Snapshot, folders: Keys) -> DataFrame:
+    """The ids of at least the folders that the stored paths have below the given ones."""
+    if tables.has(SUBTREES):
+        return paths_below_each(tables, folders).select("file_id")
+    trunk = tables.read(FILETREE).where("in_trunk").selectExpr("file_id", "explode(ids) AS above")
+    return folders.keep(trunk, "above").select("file_id")
+
+
 def _compared_paths(
     tables: Snapshot, region: Keys, has_folders: bool, limits: PathLimits
 ) -> tuple[DataFrame, dict[str, int]]:

@@ -25,6 +25,7 @@ from foldersift.plans import (
     crawling,
     database,
     domain_listing,
+    folder_audit,
     hierarchy,
     link_removal,
     listing,
@@ -44,14 +45,15 @@ from foldersift.schemas import (
     PERMISSIONS,
     Table,
 )
+from foldersift.selections import folders
 from foldersift.session import run_together
 from foldersift.settings import ACTIVITY_END, ACTIVITY_START, EXPORTED_AT, OWN_DOMAIN
 from foldersift.sources.database import Database
 from foldersift.sources.export import Export
 from foldersift.sources.landing import Landing
-from foldersift.sources.scratch import checkpoint
+from foldersift.sources.scratch import checkpoint, measured, stage
 from foldersift.sources.service import SavedResponses
-from foldersift.sources.snapshot import Snapshot
+from foldersift.sources.snapshot import Keys, Snapshot
 from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
@@ -221,6 +223,34 @@ def folder_subtree(spark: SparkSession, data_dir: str, *, folder_id: str = "") -
     return _spelled(subtrees.paths_below(indexed, folder_id)).drop("range_start", "range_end")
 
 
+def folder_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folder with each path at or below it, by a range join on the subtree index."""
+    chosen = _keys(folders(Export(spark, data_dir).files).select("id"))
+    return subtrees.paths_below_each(_indexed(spark, data_dir), chosen).select(
+        "folder_id",
+        "file_id",
+        path_to_text("ids").alias("id_path"),
+        F.expr("size(ids) - array_position(ids, folder_id) AS levels_below"),
+    )
+
+
+def audit_folders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder_ids: Sequence[str] = (),
+    keywords: Sequence[str] = SENSITIVE_WORDS,
+    tables_to: str = "",
+) -> DataFrame:
+    """The three standard reports of each chosen folder, stacked; by default of each drive."""
+    export = Export(spark, data_dir)
+    catalog = export.working_copy(FILES, PERMISSIONS, PARENTS)
+    hierarchy.rebuild_hierarchy(catalog, indexed=True)
+    chosen = Keys.of(spark, folder_ids) if folder_ids else _keys(export.files.select("drive_id"))
+    target = Warehouse.at(spark, tables_to)
+    return folder_audit.audit_folders(catalog.snapshot(), chosen, target, keywords)
+
+
 def plan_tree_migration(
     spark: SparkSession, data_dir: str, *, root_pattern: str = ROOT_PATTERN, tables_to: str = ""
 ) -> DataFrame:
@@ -322,6 +352,11 @@ def _indexed(
     return warehouse.snapshot()
 
 
+def _keys(ids: DataFrame) -> Keys:
+    distinct, seen = measured(ids.distinct(), stage, count="count(*)")
+    return Keys(distinct, seen["count"])
+
+
 def _spelled(paths: DataFrame) -> DataFrame:
     id_path = path_to_text("ids").alias("id_path")
     return paths.select("file_id", id_path, "label", "path_count", "range_start", "range_end")

@@ -10,10 +10,11 @@ from foldersift.functions.paths import path_key
 from foldersift.hierarchy.intervals import TOP_SPARE, number_paths, place_below, with_prefixes
 from foldersift.hierarchy.tree import prefix_sums
 from foldersift.operators.joins import skew_join
+from foldersift.operators.ranges import range_join
 from foldersift.schemas import FILETREE, Index, Table
 from foldersift.session import run_together
-from foldersift.sources.scratch import checkpoint, measured
-from foldersift.sources.snapshot import Keys, Snapshot
+from foldersift.sources.scratch import checkpoint, measured, stage
+from foldersift.sources.snapshot import MAX_RANGES, Keys, Snapshot
 from foldersift.sources.transaction import Transaction
 
 logger = logging.getLogger(__name__)
@@ -38,8 +39,6 @@ PATH_RANGES = Table(
 
 _TOP_SPARE_NOTE = "subtrees.top_spare"
 
-# A folder with more paths than this is searched for in a scan, as so many ranges skip little.
-_MAX_RANGES = 256
 # Changes deeper than this are not traced to each of their ancestors.
 _MAX_TRACED_DEPTH = 256
 
@@ -49,15 +48,23 @@ def paths_below(catalog: Snapshot, folder_id: str) -> DataFrame:
 
     The folder's ranges are looked up by its id, and only the pages inside them are read.
     """
-    if not catalog.has(SUBTREES):
-        raise FileNotFoundError(f"The hierarchy in {catalog.root} was built without its index")
-    wanted = Keys(catalog.spark.range(1, numPartitions=1).select(F.lit(folder_id)), 1)
-    ranges = catalog.lookup(PATH_RANGES, wanted).select(*_RANGE).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return catalog.read(SUBTREES).where(F.array_contains("ids", folder_id)).drop("spare")
+    wanted = Keys.of(catalog.spark, [folder_id])
+    ranges = _ranges_of(catalog, wanted).select("low", "high").take(MAX_RANGES + 1)
+    if len(ranges) > MAX_RANGES:
+        return paths_below_each(catalog, wanted).drop("folder_id")
     return catalog.between(SUBTREES, ranges).drop("spare")
 
 
+def paths_below_each(catalog: Snapshot, folders: Keys) -> DataFrame:
+    """:func:`paths_below` for any number of folders at once, with each one's ``folder_id``.
+
+    The folders may lie inside each other. The index is read once, and only where they have ranges.
+    """
+    ranges = stage(_ranges_of(catalog, folders))
+    paths = catalog.around(SUBTREES, ranges).drop("spare")
+    return range_join(paths, "range_start", ranges).drop("low", "high")
+
+
 def build_index(transaction: Transaction, depth: int | None = None) -> None:
     """Number all paths of the transaction's ``filetree`` anew. ``depth`` is that of its trunk."""
     paths, row_count = transaction.view.read(FILETREE), transaction.view.row_count(FILETREE)
@@ -83,6 +90,12 @@ def update_index(transaction: Transaction, changes: DataFrame, count: int, depth
         build_index(transaction)
 
 
+def _ranges_of(catalog: Snapshot, folders: Keys) -> DataFrame:
+    if not catalog.has(SUBTREES):
+        raise FileNotFoundError(f"The hierarchy in {catalog.root} was built without its index")
+    return catalog.lookup(PATH_RANGES, folders).toDF("folder_id", "low", "high")
+
+
 def _fit_in(transaction: Transaction, changes: DataFrame, count: int) -> bool:
     stored, top_spare = transaction.base, transaction.base.notes[_TOP_SPARE_NOTE]
     prefixes = with_prefixes(changes)

@@ -37,6 +37,9 @@ _KEYS_PER_SCAN = 256
 _SCAN_BITS = 4
 _LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
+# At most this many ranges are put into a scan's filter.
+MAX_RANGES = 256
+
 
 class Keys:
     """Wanted values of an indexed column: one column of at most ``count`` rows.
@@ -50,6 +53,12 @@ class Keys:
         self._listed: dict[bool, list[PlacedKey]] = {}
         self._listing = threading.Lock()
 
+    @classmethod
+    def of(cls, spark: SparkSession, ids: Sequence[str]) -> Self:
+        """A few ids that the caller names."""
+        values = F.explode(F.lit(list(ids)).cast("array<string>"))
+        return cls(spark.range(1, numPartitions=1).select(values), len(ids))
+
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The ``rows`` that have one of the values in that column."""
         return self._join(rows, column, "left_semi")
@@ -165,6 +174,19 @@ class Snapshot:
         inside = " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in ranges)
         return self.with_segments(table, segments).read(table).where(inside or "false")
 
+    def around(self, table: Table, ranges: DataFrame) -> DataFrame:
+        """Like :meth:`between` for any number of ``(low, high)`` rows, and a join that follows.
+
+        If they are too many for a filter, it gives the whole buckets that they touch.
+        """
+        if len(few := ranges.select("low", "high").take(MAX_RANGES + 1)) <= MAX_RANGES:
+            return self.between(table, few)
+        shift = POSITION_BITS - max((each.bits for each in self.segments_of(table)), default=0)
+        spans = ranges.select(*(F.shiftright(end, shift).alias(end) for end in ("low", "high")))
+        # One row per bucket at most.
+        touched = spans.distinct().selectExpr("explode(sequence(low, high))").distinct().collect()
+        return self._buckets_of(table, [(bucket << shift, None) for (bucket,) in touched])
+
     def thinned_by(self, later: Self, table: Table) -> list[tuple[Segment, Segment]]:
         """Each segment's buckets that hide more rows ``later``: as they are here, and then."""
         own = {segment.name: segment for segment in self.segments_of(table)}

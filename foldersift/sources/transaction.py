@@ -23,7 +23,7 @@ from foldersift.sources.snapshot import Keys, Snapshot
 _TOLERATED_BITS = 2
 
 # A table hides at most this many rows, so its tombstones can always be broadcast, and a segment at
-# most one in so many. Beyond that, the buckets that lose rows are rewritten, without any hidden one.
+# most one in so many. Beyond that, the buckets that lose rows are rewritten, and so cleared.
 MAX_HIDDEN_ROWS = 500_000
 _ROWS_PER_HIDDEN_ROW = 100
 

@@ -137,3 +137,6 @@ def test_looking_below_a_folder_by_command_and_in_sql(run, small_landing):
     assert below == [row for row in LABELS if "Shared" in (row[1] or "")]
     in_view = run("sql", "SELECT file_id, label FROM shared", "--subtree", "shared=C", result=True)
     assert rows_of(in_view) == below
+
+    audited = run("audit-folders", "N", "gone", "--keywords", "notes", result=True)
+    assert rows_of(audited.where("report = 'sensitive'"), "folder_id", "subject") == [("N", "f3")]

@@ -9,11 +9,13 @@ from foldersift.ingest.load import load_pages
 from foldersift.operators.simple_paths import PathLimitError, PathLimits
 from foldersift.plans import hierarchy_update, subtrees
 from foldersift.plans.catalog_sql import run_sql
+from foldersift.plans.folder_audit import audit_folders
 from foldersift.plans.hierarchy import rebuild_hierarchy
 from foldersift.plans.hierarchy_update import update_hierarchy
-from foldersift.plans.subtrees import PATH_RANGES, SUBTREES, paths_below
+from foldersift.plans.subtrees import PATH_RANGES, SUBTREES, paths_below, paths_below_each
 from foldersift.schemas import CHILDREN, FILES, FILETREE, NODES, PAGES, PARENTS, PATH_NAMES
 from foldersift.sources.filesystem import Location
+from foldersift.sources.snapshot import Keys
 from foldersift.sources.warehouse import Warehouse
 from tests.support.graphs import all_simple_paths
 from tests.support.large_store import file_id, fill
@@ -136,6 +138,18 @@ def test_a_deep_folder_is_renamed_and_a_closed_ring_is_opened(warehouse, never_r
     store.update()
 
 
+def test_a_deep_folder_is_renamed_without_the_index_too(spark, warehouse, monkeypatch):
+    chain = [f"c{n}" for n in range(40)]
+    edges = [{"parent_id": parent, "file_id": child} for parent, child in pairwise(chain)]
+    warehouse.append(FILES, frame(spark, FILES, [{"id": each} for each in chain[1:]]))
+    warehouse.append(PARENTS, frame(spark, PARENTS, edges))
+    rebuild_hierarchy(warehouse)
+    monkeypatch.setattr(hierarchy_update, "rebuild", None)
+    warehouse.append(FILES, frame(spark, FILES, [{"id": "c0", "name": "top"}]))
+    update_hierarchy(warehouse)
+    assert rows_of(warehouse.read(PATH_NAMES)) == sorted((each, "top") for each in chain)
+
+
 def test_a_folder_without_spare_numbers_has_the_index_numbered_anew(warehouse, monkeypatch):
     monkeypatch.setattr("foldersift.hierarchy.intervals._SHARE", 2**60)
     store = Store(warehouse, {"a": "a"}, [])
@@ -193,6 +207,23 @@ def test_a_look_at_a_small_subtree_reads_a_small_share_of_the_index(spark, large
     assert found == [rows_of(by_prefix, "file_id")] * 2 and len(found[0]) == 111
 
 
+def test_many_nested_folders_equal_the_prefix_join_and_open_few_files(spark, large):
+    chosen = [file_id(n) for n in (432, *range(4320, 4350), *range(43_200, 43_500))]
+    found = paths_below_each(large.snapshot(), Keys.of(spark, chosen))
+    above = large.read(FILETREE).selectExpr("explode(ids) AS folder_id", "file_id")
+    assert rows_of(found, *above.columns) == rows_of(above.where(above.folder_id.isin(chosen)))
+    stored = set(large.read(SUBTREES).inputFiles())
+    assert 0 < len(stored.intersection(found.inputFiles())) < len(stored) / 8
+
+
+def test_an_audit_of_a_small_folder_reads_a_small_share_of_the_catalog(
+    spark, large, warehouse, traffic
+):
+    chosen = Keys.of(spark, [file_id(4321)])
+    read, _ = traffic(lambda: audit_folders(large.snapshot(), chosen, warehouse))
+    assert 0 < read < 0.05 * Location(spark, large.root).size()
+
+
 def test_new_files_cost_a_small_share_of_a_large_hierarchy(spark, large, traffic, never_rebuilt):
     size = Location(spark, large.root).size()
     homes = [file_id(777 + n % 5) for n in range(100)]
