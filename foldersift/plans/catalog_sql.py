@@ -1,5 +1,6 @@
 """Opening the catalog and its hierarchy to an auditor's own SQL."""
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from foldersift.schemas import CHILD_TABLES, FILES, FILETREE, NODES, PATH_NAMES
 from foldersift.sources.export import Export
 from foldersift.sources.snapshot import Snapshot
 
+# Views belong to the whole session, so statements are bound to theirs one at a time.
+_binding = threading.Lock()
+
 # A sample statement: what lies below each top node, who lists it and how much of it is public.
 TOP_NODE_SUMMARY = """
 WITH reached AS (
@@ -58,7 +62,8 @@ def run_sql(
     views |= {table.name: hierarchy.read(table) for table in (FILETREE, PATH_NAMES, *indexes)}
     views[FILES.name] = numbered_files(catalog.read(FILES), hierarchy.read(NODES))
     views |= {name: paths_below(hierarchy, folder) for name, folder in (subtrees or {}).items()}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    register_functions(hierarchy.spark)
-    return hierarchy.spark.sql(statement)
+    with _binding:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        register_functions(hierarchy.spark)
+        return hierarchy.spark.sql(statement)
