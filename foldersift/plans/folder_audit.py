@@ -32,6 +32,9 @@ FOLDER_REPORTS = tuple(
     for report in REPORTS
 )
 
+_FILE_COLUMNS = ("id", "name", "mime_type", "web_view_link", "created_time", "modified_time")
+_GRANT_COLUMNS = ("file_id", "id", "perm_type", "role", "email_address", "domain")
+
 
 def audit_folders(
     catalog: Snapshot, chosen: Keys, target: Warehouse, keywords: Sequence[str] = SENSITIVE_WORDS
@@ -49,8 +52,11 @@ def audit_folders(
         count="count(*)",
     )
     held = Keys(paths.select("id"), seen["count"])
-    files = catalog.near(FILES, held).withColumn("owner", first_owner_email())
-    grants = catalog.near(PERMISSIONS, held)
+    lookups = [
+        catalog.near(FILES, held).select(*_FILE_COLUMNS, first_owner_email().alias("owner")),
+        catalog.near(PERMISSIONS, held).select(*_GRANT_COLUMNS),
+    ]
+    files, grants = run_together(catalog.spark, [partial(stage, rows) for rows in lookups])
 
     owners = owner_grants(grants).selectExpr("file_id AS id", "email_address")
     owned = skew_join(paths.select("folder_id", "id").distinct(), owners, "id")

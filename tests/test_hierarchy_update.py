@@ -13,7 +13,16 @@ from foldersift.plans.folder_audit import audit_folders
 from foldersift.plans.hierarchy import rebuild_hierarchy
 from foldersift.plans.hierarchy_update import update_hierarchy
 from foldersift.plans.subtrees import PATH_RANGES, SUBTREES, paths_below, paths_below_each
-from foldersift.schemas import CHILDREN, FILES, FILETREE, NODES, PAGES, PARENTS, PATH_NAMES
+from foldersift.schemas import (
+    CHILDREN,
+    FILES,
+    FILETREE,
+    NODES,
+    PAGES,
+    PARENTS,
+    PATH_NAMES,
+    PERMISSIONS,
+)
 from foldersift.sources.filesystem import Location
 from foldersift.sources.snapshot import Keys
 from foldersift.sources.warehouse import Warehouse
@@ -216,14 +225,6 @@ def test_many_nested_folders_equal_the_prefix_join_and_open_few_files(spark, lar
     assert 0 < len(stored.intersection(found.inputFiles())) < len(stored) / 8
 
 
-def test_an_audit_of_a_small_folder_reads_a_small_share_of_the_catalog(
-    spark, large, warehouse, traffic
-):
-    chosen = Keys.of(spark, [file_id(4321)])
-    read, _ = traffic(lambda: audit_folders(large.snapshot(), chosen, warehouse))
-    assert 0 < read < 0.05 * Location(spark, large.root).size()
-
-
 def test_new_files_cost_a_small_share_of_a_large_hierarchy(spark, large, traffic, never_rebuilt):
     size = Location(spark, large.root).size()
     homes = [file_id(777 + n % 5) for n in range(100)]
@@ -236,3 +237,18 @@ def test_new_files_cost_a_small_share_of_a_large_hierarchy(spark, large, traffic
     assert not any(before.without(after).row_count(t) for t in (NODES, FILETREE, PATH_NAMES))
     labels = paths_below(after, file_id(777)).where("file_id LIKE 'new%'").select("label")
     assert rows_of(labels) == [("missing > file 7 > file 77 > file 777 > new",)] * 20
+
+
+def test_an_audit_of_a_small_folder_reads_a_small_share_of_the_catalog(
+    spark, large, warehouse, traffic
+):
+    chosen, found = Keys.of(spark, [file_id(4321)]), []
+    grants = spark.range(1, N_LARGE + 1).selectExpr(
+        "md5(string(id)) AS file_id", "'g' AS id", "'anyone' AS perm_type", "'owner' AS role"
+    )
+    shared = large.begin()
+    shared.replace(PERMISSIONS, grants.unionByName(large.read(PERMISSIONS), True), N_LARGE)
+    read, _ = traffic(lambda: found.append(audit_folders(shared.view, chosen, warehouse, ["file"])))
+    assert rows_of(found[0], "report", "amount") == [("owners", 111), *[("sensitive", None)] * 111]
+    # As in a load, a key costs a page with its read-ahead in each of the two tables.
+    assert 0 < read < 111 * 2 * 200_000 < 0.15 * Location(spark, large.root).size()
