@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
+# With more values than this to each of its words, a Bloom filter would let most rows pass.
+_MAX_VALUES_PER_WORD = 32
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,20 +34,57 @@ def skew_join(
 def prefilter(rows: DataFrame, column: str, wanted: DataFrame, wanted_count: int) -> DataFrame:
     """Drop rows whose ``column`` can't be among the ``wanted`` values, without shuffling them.
 
-    This spares a huge table the shuffle of a later join with a small one. Only the values' hashes
-    are broadcast; if ``wanted_count`` says that they are too many, all rows are kept.
+    This spares a huge table the shuffle of a later join with a smaller one. Only the values' hashes
+    are broadcast or, if ``wanted_count`` says that they are too many, a Bloom filter of fixed size.
+    If they would swamp that too, all rows are kept.
     """
-    if wanted_count > _MAX_BROADCAST_ROWS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+    return _sifted(rows, column, wanted, wanted_count, "left_semi")
+
+
+def ruled_out(rows: DataFrame, column: str, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """Exactly the rows that :func:`prefilter` drops, likewise without shuffling them."""
+    return _sifted(rows, column, wanted, wanted_count, "left_anti")
+
+
+def are_few(row_count: int) -> bool:
+    """Whether so many narrow rows can be broadcast."""
+    return row_count <= _MAX_BROADCAST_ROWS
+
+
+def can_sift(wanted_count: int) -> bool:
+    """Whether :func:`prefilter` drops any rows for so many values."""
+    return wanted_count <= _MAX_BROADCAST_ROWS * _MAX_VALUES_PER_WORD
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Let narrow rows be broadcast in a join, unless ``row_count`` says that they are too many."""
-    return F.broadcast(rows) if row_count <= _MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(row_count) else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _sifted(rows: DataFrame, column: str, wanted: DataFrame, count: int, how: str) -> DataFrame:
+    if not can_sift(count):
+        return rows if how == "left_semi" else rows.limit(0)
+    own, theirs = F.xxhash64(column), F.xxhash64(*wanted.columns)
+    if are_few(count):
+        hashes = F.broadcast(wanted.select(theirs.alias("_wanted")))
+        return rows.join(hashes, own == F.col("_wanted"), how)
+    words = wanted.groupBy(_word(theirs).alias("_word")).agg(F.bit_or(_bits(theirs)).alias("_set"))
+    are_set = _bits(own).bitwiseAND(F.bitwise_not("_set")) == 0
+    return rows.join(F.broadcast(words), (_word(own) == F.col("_word")) & are_set, how)
+
+
+def _word(hashed: Column) -> Column:
+    """The 64-bit word of the Bloom filter that holds a hash."""
+    return F.shiftrightunsigned(hashed, 18) % _MAX_BROADCAST_ROWS
+
+
+def _bits(hashed: Column) -> Column:
+    """The three bits that a hash sets in its word."""
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -23,6 +23,7 @@ from foldersift.operators.simple_paths import DEFAULT_LIMITS, PathLimits
 from foldersift.plans.subtrees import SUBTREES, build_index
 from foldersift.schemas import CHILDREN, FILES, FILETREE, NODES, PARENTS, PATH_NAMES, Table
 from foldersift.session import run_together
+from foldersift.sources.layout import Arrange
 from foldersift.sources.scratch import checkpoint
 from foldersift.sources.snapshot import Snapshot
 from foldersift.sources.transaction import Transaction
@@ -141,7 +142,8 @@ def _build(
 
     new = _stored_paths(transaction.view)
     further = {
-        PATH_NAMES: partial(transaction.replace, PATH_NAMES, new, size),
+        # The stored paths lie in buckets by the same id.
+        PATH_NAMES: partial(transaction.replace, PATH_NAMES, new, size, Arrange.SORT),
         SUBTREES: partial(build_index, transaction, tree.depth),
     }
     writes = [write for t, write in further.items() if t in wanted or transaction.base.has(t)]

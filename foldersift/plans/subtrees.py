@@ -13,6 +13,7 @@ from foldersift.operators.joins import skew_join
 from foldersift.operators.ranges import range_join
 from foldersift.schemas import FILETREE, Index, Table
 from foldersift.session import run_together
+from foldersift.sources.layout import Arrange
 from foldersift.sources.scratch import checkpoint, measured, stage
 from foldersift.sources.snapshot import MAX_RANGES, Keys, Snapshot
 from foldersift.sources.transaction import Transaction
@@ -74,7 +75,11 @@ def build_index(transaction: Transaction, depth: int | None = None) -> None:
     amounts = trunk.select("ids", path_key("ids").alias("path_key")).join(nearest, "path_key")
     counts = prefix_sums(amounts.selectExpr("ids", "count AS amount"), trunk, depth)
     numbered = number_paths(paths.drop("path"), counts.toDF("path_key", "path_count"), row_count)
-    writes = [partial(transaction.replace, t, numbered, row_count) for t in (SUBTREES, PATH_RANGES)]
+    writes = [
+        # Numbering has left the paths in the order of their ranges.
+        partial(transaction.replace, SUBTREES, numbered, row_count, Arrange.SORT),
+        partial(transaction.replace, PATH_RANGES, numbered, row_count),
+    ]
     run_together(paths.sparkSession, writes)
     transaction.note(_TOP_SPARE_NOTE, TOP_SPARE)
 

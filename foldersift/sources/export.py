@@ -10,6 +10,7 @@ from foldersift.operators.dedup import without_copies, without_repeats
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.filesystem import Location
+from foldersift.sources.layout import Arrange
 from foldersift.sources.transaction import Transaction
 from foldersift.sources.warehouse import Warehouse
 
@@ -96,12 +97,15 @@ class Export:
         """The listing pages, each fetch once."""
         return without_copies(self.pages, "fetch_id")
 
-    def copy_to(self, warehouse: Warehouse, *tables: Table) -> Warehouse:
+    def copy_to(
+        self, warehouse: Warehouse, *tables: Table, arrange: Arrange = Arrange.DEAL
+    ) -> Warehouse:
         """Copy the given tables, by default the whole catalog, into ``warehouse`` in one commit."""
 
         def copy(transaction: Transaction, table: Table) -> None:
             rows = self.parents if table is schemas.PARENTS else self.read(table)
-            transaction.replace(table, rows, 0 if self._is_small(table) else rows.count())
+            has_buckets = arrange is not Arrange.NOTHING and not self._is_small(table)
+            transaction.replace(table, rows, rows.count() if has_buckets else 0, arrange)
 
         def copy_all(transaction: Transaction) -> None:
             chosen = tables or schemas.CATALOG
@@ -111,8 +115,12 @@ class Export:
         return warehouse
 
     def working_copy(self, *tables: Table) -> Warehouse:
-        """A temporary warehouse with copies of the given tables, for jobs that change them."""
-        return self.copy_to(Warehouse.temporary(self.spark), *tables)
+        """A temporary warehouse with copies of the given tables, for jobs that change them.
+
+        The rows stay in the export's order: one job's few lookups wouldn't repay a shuffle and a
+        sort of every table. A catalog that is to last is made by :meth:`copy_to`.
+        """
+        return self.copy_to(Warehouse.temporary(self.spark), *tables, arrange=Arrange.NOTHING)
 
     def _is_small(self, table: Table) -> bool:
         limit = self.spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE

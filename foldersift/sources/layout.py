@@ -12,6 +12,7 @@ beside the segment, which says where it lies. Readers anti-join the two.
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,6 +42,17 @@ PLACE = rf"""struct(
 ) AS _place"""
 
 
+class Arrange(Enum):
+    """What a write has to do to its rows."""
+
+    # Shuffle them into their buckets, and sort each file.
+    DEAL = auto()
+    # They come bucket by bucket already, so each task only sorts its own.
+    SORT = auto()
+    # Leave them as they come, in one bucket. Only the Bloom filters then lead to a key.
+    NOTHING = auto()
+
+
 @dataclass(frozen=True)
 class Segment:
     """Some or all ``buckets`` of a write that had ``rows`` rows and ``2 ** bits`` buckets.
@@ -55,6 +67,7 @@ class Segment:
     buckets: frozenset[int]
     hidden: frozenset[tuple[int, int]] = frozenset()
     tombstones: str | None = None
+    is_sorted: bool = True
 
     @property
     def hidden_count(self) -> int:
@@ -87,7 +100,15 @@ def bucket_bits(table: Table, row_count: int, bucket_rows: int) -> int:
     return min(needed, _MAX_BUCKET_BITS) if table.index else 0
 
 
-def write_segment(table: Table, rows: DataFrame, folder: str, name: str, bits: int) -> Segment:
+def write_segment(
+    table: Table,
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    bits: int,
+    arrange: Arrange,
+    compression: str | None,
+) -> Segment:
     """Write ``rows`` below the table's ``folder``. With one bucket they aren't shuffled."""
     rows = rows.selectExpr(
         *(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.columns.items())
@@ -99,15 +120,18 @@ def write_segment(table: Table, rows: DataFrame, folder: str, name: str, bits: i
         placed = position(table.index, F.col(table.index.column))
         rows = rows.withColumn("bucket", F.shiftright(placed, POSITION_BITS - bits))
         folders, bucket = ["bucket"], F.col("bucket")
-    if folders:
+    if folders and arrange is Arrange.DEAL:
         # Few files per folder, with a large folder still split over several tasks.
         rows = rows.hint("rebalance", *folders)
     seen = Observation()
     rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(bucket).alias("buckets"))
-    if order:
+    is_sorted = arrange is not Arrange.NOTHING
+    if order and is_sorted:
         rows = rows.sortWithinPartitions(*folders, *order)
-    rows.write.options(**options).parquet(f"{folder}/segment={name}", partitionBy=folders)
-    return Segment(name, seen.get["rows"], bits, frozenset(seen.get["buckets"]))
+    writer = rows.write.options(**options)
+    writer.parquet(f"{folder}/segment={name}", partitionBy=folders, compression=compression)
+    buckets = frozenset(seen.get["buckets"])
+    return Segment(name, seen.get["rows"], bits, buckets, is_sorted=is_sorted)
 
 
 def read_segments(

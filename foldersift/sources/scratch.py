@@ -14,6 +14,10 @@ from foldersift.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Ids, checksums and links are most of the bytes, and Spark's default codec barely shortens them.
+# Tables that outlast the application keep the session's codec, which their readers may rely on.
+SCRATCH_COMPRESSION = "zstd"
+
 Save = Callable[[DataFrame], DataFrame]
 
 
@@ -61,7 +65,7 @@ def scoped_stage(spark: SparkSession) -> Iterator[Save]:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=SCRATCH_COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

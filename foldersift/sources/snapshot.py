@@ -11,7 +11,7 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldersift.operators.joins import broadcast_if_few, prefilter, stack
+from foldersift.operators.joins import are_few, broadcast_if_few, prefilter, stack
 from foldersift.schemas import Index, Table
 from foldersift.session import run_together
 from foldersift.sources.layout import (
@@ -61,6 +61,8 @@ class Keys:
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The ``rows`` that have one of the values in that column."""
+        if not are_few(self.count):
+            rows = prefilter(rows, column, self.values, self.count)
         return self._join(rows, column, "left_semi")
 
     def exclude(self, rows: DataFrame, column: str) -> DataFrame:

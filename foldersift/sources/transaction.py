@@ -11,11 +11,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldersift.operators.joins import broadcast_if_few
+from foldersift.operators.joins import are_few, broadcast_if_few, can_sift, prefilter, ruled_out
 from foldersift.schemas import Table
 from foldersift.session import run_together
 from foldersift.sources.commits import Commits
-from foldersift.sources.layout import PLACE, Segment, bucket_bits, write_segment, write_tombstones
+from foldersift.sources.layout import (
+    PLACE,
+    Arrange,
+    Segment,
+    bucket_bits,
+    write_segment,
+    write_tombstones,
+)
 from foldersift.sources.scratch import scoped_stage
 from foldersift.sources.snapshot import Keys, Snapshot
 
@@ -39,11 +46,12 @@ class Transaction:
     threads. A transaction that is abandoned leaves only folders that no commit names.
     """
 
-    def __init__(self, commits: Commits, bucket_rows: int):
+    def __init__(self, commits: Commits, bucket_rows: int, compression: str | None = None):
         self.commits = commits
         self.base = self.view = commits.latest()
         self.written: set[Table] = set()
         self._bucket_rows = bucket_rows
+        self._compression = compression
         self._replaced: set[Table] = set()
         self._shrunk: set[Table] = set()
         self._guarded: set[Table] = set()
@@ -58,12 +66,16 @@ class Transaction:
     def note(self, name: str, value: Any) -> None:
         self._notes[name] = value
 
-    def replace(self, table: Table, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
+    def replace(
+        self, table: Table, rows: DataFrame, expected_rows: int = 0, arrange: Arrange = Arrange.DEAL
+    ) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them read back.
 
         ``expected_rows`` is a rough figure that can save an indexed table a second write.
+        ``arrange`` can save it the shuffle. It affects the cost of lookups, never their rows.
         """
-        segment = self._sized_segment(table, rows, expected_rows or self.view.row_count(table))
+        expected_rows = expected_rows or self.view.row_count(table)
+        segment = self._sized_segment(table, rows, expected_rows, arrange)
         self._swap(table, self.view.segments_of(table), [segment])
         self._replaced.add(table)
         return self.view.read(table)
@@ -180,20 +192,46 @@ class Transaction:
         return bool(losses)
 
     def _rewrite(self, table: Table, parts: list[Segment], doomed: DataFrame, count: int) -> None:
-        for bits in {part.bits for part in parts}:
-            alike = [part for part in parts if part.bits == bits]
-            rows = self.base.with_segments(table, alike).read(table)
-            self._swap(table, alike, [self._write(table, _spared(rows, doomed, count), bits)])
+        for layout in {(part.bits, part.is_sorted) for part in parts}:
+            alike = [part for part in parts if (part.bits, part.is_sorted) == layout]
+            self._swap(table, alike, self._write_spared(table, alike, doomed, count))
 
-    def _sized_segment(self, table: Table, rows: DataFrame, expected_rows: int) -> Segment:
-        segment = self._write(table, rows, bucket_bits(table, expected_rows, self._bucket_rows))
+    def _write_spared(
+        self, table: Table, alike: list[Segment], doomed: DataFrame, count: int
+    ) -> list[Segment]:
+        """Copy the rows that aren't doomed. They keep their buckets, so they need no shuffle.
+
+        If the doomed are too many to broadcast, only the rows that may be among them are shuffled.
+        """
+        rows, bits = self.base.with_segments(table, alike).read(table), alike[0].bits
+        in_place = Arrange.SORT if alike[0].is_sorted else Arrange.NOTHING
+        anew = Arrange.DEAL if alike[0].is_sorted else Arrange.NOTHING
+        if are_few(count):
+            return [self._write(table, _spared(rows, doomed, count), bits, in_place)]
+        safe = []
+        if table.index and can_sift(count):
+            sieve = (table.index.column, doomed.select(table.index.column), count)
+            safe.append(self._write(table, ruled_out(rows, *sieve), bits, in_place))
+            rows = prefilter(rows, *sieve)
+        return [*safe, self._write(table, _spared(rows, doomed, count), bits, anew)]
+
+    def _sized_segment(
+        self, table: Table, rows: DataFrame, expected_rows: int, arrange: Arrange = Arrange.DEAL
+    ) -> Segment:
+        if arrange is Arrange.NOTHING:
+            return self._write(table, rows, 0, arrange)
+        bits = bucket_bits(table, expected_rows, self._bucket_rows)
+        segment = self._write(table, rows, bits, arrange)
         bits = bucket_bits(table, segment.rows, self._bucket_rows)
         if abs(bits - segment.bits) <= _TOLERATED_BITS:
             return segment
         return self._write(table, self.base.with_segments(table, [segment]).read(table), bits)
 
-    def _write(self, table: Table, rows: DataFrame, bits: int) -> Segment:
-        return write_segment(table, rows, self.base.folder_of(table), f"s{uuid.uuid4().hex}", bits)
+    def _write(
+        self, table: Table, rows: DataFrame, bits: int, arrange: Arrange = Arrange.DEAL
+    ) -> Segment:
+        folder, name = self.base.folder_of(table), f"s{uuid.uuid4().hex}"
+        return write_segment(table, rows, folder, name, bits, arrange, self._compression)
 
     def _swap(self, table: Table, old: Iterable[Segment], new: Iterable[Segment]) -> None:
         leaving = Snapshot(self.base.spark, self.base.root).with_segments(table, old)

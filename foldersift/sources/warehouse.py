@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from foldersift.schemas import Table
 from foldersift.sources.commits import Commits
 from foldersift.sources.layout import BUCKET_ROWS
-from foldersift.sources.scratch import new_folder
+from foldersift.sources.scratch import SCRATCH_COMPRESSION, new_folder
 from foldersift.sources.snapshot import Keys, Snapshot
 from foldersift.sources.transaction import ConflictError, Transaction
 
@@ -33,16 +33,23 @@ class Warehouse:
     reading, and a write that fails or is killed leaves every table as it was.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bucket_rows: int = BUCKET_ROWS,
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.bucket_rows = bucket_rows
+        self.compression = compression
         self._commits = Commits(spark, self.root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), compression=SCRATCH_COMPRESSION)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Self:
@@ -54,7 +61,7 @@ class Warehouse:
         return self._commits.latest()
 
     def begin(self) -> Transaction:
-        return Transaction(self._commits, self.bucket_rows)
+        return Transaction(self._commits, self.bucket_rows, self.compression)
 
     def transact(self, work: Callable[[Transaction], T]) -> T:
         """Commit what ``work`` writes, and return its result. After a conflict it is done anew."""

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foldersift.schemas import PAGES
 from foldersift.session import build_session
@@ -103,6 +104,21 @@ def saved_rows(spark, monkeypatch):
     return counts
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """A dictionary that gets, for each table's name, the plans of the segments written to it."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *rest, **options):
+        if Path(path).name.startswith("segment="):
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            plans.setdefault(Path(path).parent.name, []).append(plan)
+        parquet(writer, path, *rest, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
 @pytest.fixture
 def traffic(spark):
     """Run a function, and return the bytes that Spark read from and wrote to files meanwhile."""
