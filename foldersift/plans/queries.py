@@ -363,9 +363,8 @@ def _spelled(paths: DataFrame) -> DataFrame:
 
 
 def _landing_and_catalog(export: Export) -> tuple[Landing, Warehouse]:
-    landing, catalog = Landing.temporary(export.spark, PAGES), Warehouse.temporary(export.spark)
-    jobs = [partial(landing.deliver, export.pages), partial(export.copy_to, catalog)]
-    run_together(export.spark, jobs)
+    deliver = partial(Landing.temporary(export.spark, PAGES).deliver, export.pages)
+    landing, catalog = run_together(export.spark, [deliver, export.working_copy])
     return landing, catalog
 
 

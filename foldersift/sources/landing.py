@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldersift.schemas import Table
 from foldersift.sources.filesystem import Location
-from foldersift.sources.scratch import new_folder
+from foldersift.sources.scratch import SCRATCH_COMPRESSION, new_folder
 
 # What the service sent, good or bad, travels inside string fields. A JSON line that doesn't fit
 # the schema is damage to the file itself, and skipping it would lose data unnoticed.
@@ -22,7 +22,7 @@ FORMATS = tuple(_READ_OPTIONS)
 class Landing:
     """A folder of JSON lines or Parquet in the shape of ``table``, read at once or as a stream.
 
-    ``files`` limits a reading at once to those URLs.
+    ``files`` limits a reading at once to those URLs. ``compression`` is the codec of deliveries.
     """
 
     spark: SparkSession
@@ -30,14 +30,19 @@ class Landing:
     table: Table
     file_format: str = "json"
     files: tuple[str, ...] | None = None
+    compression: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, table: Table, file_format: str = "parquet") -> Self:
         """An empty landing folder that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "landing"), table, file_format)
+        # Compressed JSON lines couldn't be split among tasks.
+        codec = SCRATCH_COMPRESSION if file_format == "parquet" else None
+        return cls(spark, new_folder(spark, "landing"), table, file_format, compression=codec)
 
     def deliver(self, rows: DataFrame) -> Self:
         writer = rows.select(*self.table.columns).write.options(**_WRITE_OPTIONS[self.file_format])
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         writer.save(self.folder, self.file_format, mode="append")
         return self
 
