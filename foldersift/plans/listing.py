@@ -82,11 +82,12 @@ def list_files(
     search: Column | str | None = None,
     page_tokens: Mapping[str, str] | None = None,
     strict: bool = False,
-) -> None:
+) -> DataFrame:
     """Load the landed pages of ``users``, by default everyone's, into the catalog.
 
     ``search`` may call the library's SQL functions. ``page_tokens`` maps users to the page token
     from which their listings are taken. Other loads of the same catalog may overlap this one.
+    Returns the decoded records, for a caller that has more to ask of the same pages.
     """
     pages = landing.read()
     if isinstance(search, str):
@@ -98,7 +99,7 @@ def list_files(
         listings = pages.groupBy(*LISTING).agg(F.min("user_email").alias("user_email"))
         requests = listings.withColumn("resume_token", F.try_element_at(tokens, "user_email"))
         pages = resume(requests, pages, catalog)
-    load_pages(pages, catalog, fields=fields, search=search, strict=strict)
+    return load_pages(pages, catalog, fields=fields, search=search, strict=strict)
 
 
 def load_together(pages: Mapping[str, DataFrame], catalog: Warehouse) -> DataFrame:
