crawl_to_catalog: stop redoing work whose answer is known

Symptom: A stopped and restarted crawl scanned its responses twelve times, and a step of two pages searched every listing to its end.
Evidence: In the event log, the two-page step made 10 search passes, saving tokens joined the responses again, the restart parsed all landed pages although none was unsaved, and the load searched the stored files twice.
Fix: The search ends where the step does, tokens come from its saved result, only listings with a landed page at their saved token are replayed, and new files are matched with the ids already found to be new.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2128 -> 1179 s, shuffle 2.19 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.78 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 353 -> 194 MB; at 6 GB of input CPU 5625 -> 4149 s, shuffle 13.67 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 24.22 -> 16.50 GB, longest task 52 -> 83 s, peak JVM execution memory of a task 403 -> 411 MB; with hot keys, at 1 GB of input CPU 1397 -> 943 s, shuffle 1.74 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.50 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 344 -> 136 MB.

@@ -26,10 +26,13 @@ class Crawl:
     ``status`` is ``complete``; ``failed`` if a token got only unreadable responses;
     ``unanswered`` if it got none; ``loop`` if it had been followed before; or ``running`` if the
     step ended before its turn. ``stop_token`` is that token.
+
+    ``tokens`` has the listing and ``page_token`` of each of the pages, and reads no response.
     """
 
     pages: DataFrame
     outcomes: DataFrame
+    tokens: DataFrame
 
 
 def crawl(
@@ -51,14 +54,13 @@ def crawl(
     cursors = requests if "page_count" in requests.columns else with_no_pages(requests)
     responses = source.responses(cursors, fields, search, save)
     answers = checkpoint(_answers(responses, responses.limit(0) if followed is None else followed))
-    starts = cursors.select(*LISTING, _node(F.expr("nullif(resume_token, '')")).alias("src"))
+    starts = cursors.select(*LISTING, _start_node().alias("src"))
     links = answers.where("next_token IS NOT NULL").select(
         *LISTING, F.col("node").alias("src"), _node(F.col("next_token")).alias("dst")
     )
     last_turn = source.pages_per_step or sys.maxsize
     asked, seen = measured(
-        distances(links, starts, LISTING)
-        .where(f"distance <= {last_turn}")
+        distances(links, starts, LISTING, within=last_turn)
         .selectExpr(*LISTING, "dst AS node", "distance")
         .join(answers, [*LISTING, "node"], "left")
         .withColumn("is_taken", F.expr(f"is_readable AND distance < {last_turn}")),
@@ -92,7 +94,17 @@ def crawl(
     pages = without_copies(responses.drop("user_email"), "fetch_id").join(
         broadcast_if_few(taken, seen["taken"]), "fetch_id"
     )
-    return Crawl(pages.select(*responses.columns), outcomes)
+    tokens = asked.where("is_taken AND fetch_id IS NOT NULL").selectExpr(
+        *LISTING, "substring(nullif(node, ''), 2) AS page_token"
+    )
+    return Crawl(pages.select(*responses.columns), outcomes, tokens)
+
+
+def continued_by(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """The requests whose resume token asked for one of the ``pages``. No body is read."""
+    asked = pages.select(*LISTING, _node(F.col("page_token")).alias("node")).distinct()
+    starts = requests.withColumn("node", _start_node())
+    return starts.join(asked, asked.columns, "left_semi").select(*requests.columns)
 
 
 def with_no_pages(requests: DataFrame) -> DataFrame:
@@ -138,6 +150,10 @@ def _node(token: Column) -> Column:
     return F.coalesce(F.concat(F.lit(">"), token), F.lit(""))
 
 
+def _start_node() -> Column:
+    return _node(F.expr("nullif(resume_token, '')"))
+
+
 def _answers(responses: DataFrame, followed: DataFrame) -> DataFrame:
     """The best response to each token of each listing, without its body, unless it was followed."""
     node = _node(F.col("page_token")).alias("node")

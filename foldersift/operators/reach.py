@@ -5,6 +5,7 @@ passes. ``scope`` names columns that split the rows into separate graphs, such a
 they are part of every join key, so a large graph still spreads over all tasks.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,14 @@ _IS_FOUND = "kind IN ('known', 'leapt', 'stepped')"
 _NEXT_KIND = "IF(kind = 'leap', kind, IF(move = 'leap', 'leapt', 'stepped')) AS kind"
 
 
-def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def inner_distances(
+    edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (), within: int = sys.maxsize
+) -> DataFrame:
     """Shortest distances ``(src, dst, distance)`` among the nodes that have outgoing edges.
 
     ``src`` ranges over ``seeds`` (column ``src``) and reaches itself at distance 0. Leaves are
     most of a file store and never need iterating: callers aggregate first and take the last step
-    with one join.
+    with one join. A caller that asks only for distances ``within`` some steps saves later passes.
 
     Each pass takes one step from whatever the last one found, which alone would give exact results.
     To be quick on chains and trees, each node also has one *leap* that ends at it. Leaps double in
@@ -44,7 +47,7 @@ def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (
     passes = Passes()
     state, seen = passes.save(stack(starts), new="count_if(kind = 'step')", leapt="count(*)")
     steps, first_leaps = state.where("kind = 'step'"), state.where("kind = 'leap'")
-    while seen["new"]:
+    while seen["new"] and passes.count <= within:
         found = state.where(_IS_FOUND)
         leaps = state.where("kind = 'leap'") if seen["leapt"] else first_leaps
         moves = leaps.unionByName(steps).selectExpr(
@@ -55,6 +58,7 @@ def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (
             .join(moves, [*scope, "dst"])
             .where("src != beyond AND (move = 'leap' OR kind IN ('leapt', 'stepped'))")
             .selectExpr(*scope, "src", "beyond AS dst", "distance + extra AS distance", _NEXT_KIND)
+            .where(F.col("distance") <= within)
         )
         state, seen = passes.save(
             longer.unionByName(found.withColumn("kind", F.lit("known")))
@@ -67,9 +71,14 @@ def inner_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (
     return state.where(_IS_FOUND).drop("kind")
 
 
-def distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Shortest distances ``(src, dst, distance)`` from each seed to all it reaches, itself too."""
-    inner = inner_distances(edges, seeds, scope).selectExpr(
+def distances(
+    edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = (), within: int = sys.maxsize
+) -> DataFrame:
+    """Shortest distances ``(src, dst, distance)`` from each seed to all it reaches, itself too.
+
+    ``within`` asks only for the nodes that are at most so many steps away.
+    """
+    inner = inner_distances(edges, seeds, scope, within - 1).selectExpr(
         *scope, "src AS seed", "dst AS src", "distance"
     )
     last_step = skew_join(edges, inner, [*scope, "src"]).selectExpr(
@@ -78,6 +87,7 @@ def distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) ->
     return (
         seeds.selectExpr(*scope, "src", "src AS dst", "0L AS distance")
         .unionByName(last_step)
+        .where(F.col("distance") <= within)
         .groupBy(*scope, "src", "dst")
         .agg(F.min("distance").alias("distance"))
     )

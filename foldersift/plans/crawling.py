@@ -10,7 +10,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldersift.ingest.crawl import RUNNING, crawl, with_no_pages
+from foldersift.ingest.crawl import RUNNING, continued_by, crawl, with_no_pages
 from foldersift.ingest.fields import ALL_FIELDS
 from foldersift.operators.dedup import last_wins
 from foldersift.operators.ordered import number_rows
@@ -104,6 +104,8 @@ def crawl_users(
 
     def step(origin: PageSource, is_landed: bool = False) -> bool:
         cursors = _cursors(progress.read(among=listings))
+        if is_landed:
+            cursors = continued_by(cursors, origin.pages)
         if origin.listings_per_step:
             cursors = cursors.orderBy(*LISTING).limit(origin.listings_per_step)
         cursors, due = measured(cursors, count="count(*)")
@@ -119,7 +121,7 @@ def crawl_users(
             else:
                 landing.deliver(result.pages)
             going_on = _cursors(outcomes).selectExpr(*LISTING, "page_count AS reached")
-            catalog.append(FOLLOWED_TOKENS, result.pages.join(going_on, list(LISTING)))
+            catalog.append(FOLLOWED_TOKENS, result.tokens.join(going_on, list(LISTING)))
             progress.upsert(outcomes, progress.next_batch())
         return True
 

@@ -98,6 +98,11 @@ class Transaction:
         self.append(table, absent, among.count if by_index else 0)
         self._unique.add(table)
 
+    def insert_new(self, table: Table, rows: DataFrame, expected_rows: int = 0) -> None:
+        """:meth:`insert_absent` for rows whose keys ``view`` is known to lack. It isn't read."""
+        self.append(table, rows, expected_rows)
+        self._unique.add(table)
+
     def delete(self, table: Table, doomed: DataFrame, count: int) -> None:
         """Remove the rows that equal one of the at most ``count`` ``doomed`` in all their columns.
 

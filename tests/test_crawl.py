@@ -5,6 +5,7 @@ import pytest
 
 from foldersift.ingest.crawl import crawl
 from foldersift.ingest.decode import sightings
+from foldersift.plans import crawling
 from foldersift.plans.crawling import crawl_users, requests_for, restart_requests, stopped_requests
 from foldersift.schemas import PAGES, REQUESTS
 from foldersift.sources.landing import Landing
@@ -105,3 +106,54 @@ def test_a_long_listing_is_followed_by_its_tokens_up_to_a_lost_page(spark):
     result = crawl(requests, SavedResponses(frame(spark, PAGES, pages)))
     assert rows_of(result.outcomes) == [(1, 0, "ann", 600, 600, "unanswered", "t600")]
     assert rows_of(result.pages, "fetch_id") == [(n,) for n in range(600)]
+
+
+def chain(spark, length):
+    """The made-up pages of one listing, each of which names the next."""
+    pages = [
+        page(n, [], next_token=f"t{n + 1}", page_token=f"t{n}" if n else None)
+        for n in range(length)
+    ]
+    return frame(spark, PAGES, pages)
+
+
+def test_a_short_step_takes_as_many_passes_however_long_the_listing(spark, saved_rows):
+    def passes(length):
+        saved_rows.clear()
+        source = SavedResponses(chain(spark, length), pages_per_step=2)
+        outcomes = crawl(requests_for(spark, 1, ["ann"]), source).outcomes
+        assert rows_of(outcomes, "page_count", "status", "stop_token") == [(2, "running", "t2")]
+        return len(saved_rows)
+
+    assert passes(40) == passes(3)
+
+
+def test_the_tokens_of_untidy_pages_are_known_without_reading_them_again(spark):
+    pages = [
+        *[page(1, [], "t1"), page(2, [], ">", page_token="t1")] * 2,
+        page(3, [], page_token=""),
+        page(4, [], "t3", page_token=">", user_email=None),
+        page(5, [], "t4", page_token="t3") | {"fetch_id": None},
+        page(6, [], page_token="t4", body=None),
+        page(7, [], user_ord=None),
+    ]
+    saved = Landing.temporary(spark, PAGES).deliver(frame(spark, PAGES, pages))
+    result = crawl(requests_for(spark, 1, ["ann"]), SavedResponses(saved.read()))
+    wanted = [(1, 0, None), (1, 0, ">"), (1, 0, "t1")]
+    assert rows_of(result.tokens) == rows_of(result.pages, *result.tokens.columns) == wanted
+    assert not result.tokens.inputFiles()
+
+
+def test_a_restart_after_a_clean_stop_parses_no_landed_page(spark, warehouse, monkeypatch):
+    landing, origins = Landing.temporary(spark, PAGES), []
+    source = SavedResponses(chain(spark, 3), pages_per_step=1)
+    crawl_users(requests_for(spark, 1, ["ann"]), source, landing, warehouse, max_steps=1)
+
+    def noted(cursors, origin, *rest):
+        origins.append(origin)
+        return crawl(cursors, origin, *rest)
+
+    monkeypatch.setattr(crawling, "crawl", noted)
+    outcomes = crawl_users(stopped_requests(warehouse), source, landing, warehouse, max_steps=1)
+    assert rows_of(outcomes, "page_count", "stop_token") == [(2, "t2")]
+    assert [origin is source for origin in origins] == [True]

@@ -4,7 +4,7 @@ import pytest
 
 from foldersift.ingest.checks import check_foreign_keys
 from foldersift.ingest.decode import REJECTS, sightings
-from foldersift.ingest.load import MalformedListingError
+from foldersift.ingest.load import MalformedListingError, load_pages, prepare_load
 from foldersift.plans.activities import list_activities
 from foldersift.plans.listing import UNMATCHED_TOKENS, forget_loads, list_files, unloaded
 from foldersift.plans.refresh import refresh_catalog, refresh_table
@@ -55,6 +55,33 @@ def test_a_stopped_load_leaves_no_orphans_and_is_completed_by_the_next(
     assert row_counts(warehouse) == ROW_COUNTS
 
 
+@pytest.mark.parametrize("sifts", [True, False])
+def test_a_large_load_searches_the_stored_files_once(
+    spark, warehouse, monkeypatch, write_plans, configure, sifts
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr("foldersift.ingest.load._WORTH_NARROWING", 0)
+    monkeypatch.setattr("foldersift.operators.joins.can_sift", lambda count: sifts)
+    warehouse.replace(FILES, frame(spark, FILES, [{"id": "a"}, {"id": "a"}, {"id": None}]))
+    late = [{"id": file_id, "name": "late"} for file_id in ("a", "b", "c", "", None)]
+    pages = frame(spark, PAGES, [page(1, [{"id": "b"}]), page(2, late)] * 2)
+
+    load = warehouse.begin()
+    prepare_load(pages, children=[])(load)
+    assert warehouse.folder(FILES) not in write_plans[FILES.name][-1]
+    rival = frame(spark, PAGES, [page(3, [{"id": "c", "name": "rival"}])])
+    load_pages(rival, warehouse, children=[])
+    load.commit()
+    assert rows_of(warehouse.read(FILES), "id", "name") == [
+        (None, None),
+        ("", "late"),
+        ("a", None),
+        ("a", None),
+        ("b", None),
+        ("c", "rival"),
+    ]
+
+
 def test_only_files_that_no_finished_load_has_had_are_read(spark, warehouse, tmp_path):
     landing = Landing(spark, str(tmp_path / "100% new pages"), PAGES)
 

@@ -119,6 +119,15 @@ def test_distances_equal_a_breadth_first_search(spark, edges):
     assert_same_rows(rows_of(found), wanted)
 
 
+@pytest.mark.parametrize("within", [0, 1, 6])
+def test_near_distances_are_those_of_a_whole_search(spark, within):
+    edges = [*((str(n), str(n + 1)) for n in range(20)), ("1", "4"), ("5", "0"), ("2", "leaf")] * 2
+    seeds = tuples(spark, "src string", [("0",)])
+    found = distances(tuples(spark, EDGES, edges), seeds, within=within)
+    wanted = graphs.shortest_distances(edges, "0").items()
+    assert rows_of(found, "dst", "distance") == sorted(each for each in wanted if each[1] <= within)
+
+
 @few_examples
 @given(archipelagos)
 def test_components_equal_a_flood(spark, edges):
