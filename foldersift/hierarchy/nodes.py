full_audit_run: share the joins that locate nodes

Symptom: An audit scanned and shuffled the parent edges again for each part of the hierarchy and for each report.
Evidence: In the event log, the build looked for top nodes twice and reread the nodes for their highest number, and the folder and sensitive-file reports each made their own joins with the edges and the trunk.
Fix: The build finds the top nodes once and takes the highest number while it writes. Both reports get their paths from one shared pass, which no longer scans the nodes table for placeholders that it would discard.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1933 -> 1707 s, shuffle 3.94 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.07 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 206 -> 136 MB; at 6 GB of input CPU 6231 -> 4534 s, shuffle 24.03 -> 22.29 GB, spill 0.00 -> 0.00 GB, read 21.22 -> 18.28 GB, longest task 125 -> 97 s, peak JVM execution memory of a task 606 -> 411 MB; with hot keys, at 1 GB of input CPU 2078 -> 1727 s, shuffle 3.79 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.06 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 206 -> 136 MB.

@@ -67,13 +67,16 @@ def parentless(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     return nodes.join(parents.selectExpr("file_id AS id").distinct(), "id", "left_anti")
 
 
-def with_parent_ids(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+def with_parent_ids(
+    nodes: DataFrame, parents: DataFrame, tops: DataFrame | None = None
+) -> DataFrame:
     """One row per node and parent, with a null ``parent_id`` for a top node.
 
     A left join would give the same, but couldn't be split for a file with very many parents.
+    ``tops`` holds those of the nodes that are :func:`parentless`, if they are known already.
     """
     hanging = skew_join(parents.withColumnRenamed("file_id", "id"), nodes, "id")
-    return stack([hanging, parentless(nodes, parents)])
+    return stack([hanging, parentless(nodes, parents) if tops is None else tops])
 
 
 def node_edges(files: DataFrame, parents: DataFrame) -> DataFrame:

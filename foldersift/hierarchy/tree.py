@@ -26,7 +26,7 @@ from foldersift.hierarchy.nodes import (
 )
 from foldersift.operators.joins import skew_join, stack
 from foldersift.operators.simple_paths import DEFAULT_LIMITS, Expansion, PathLimits, simple_paths
-from foldersift.sources.scratch import checkpoint
+from foldersift.sources.scratch import checkpoint, stage
 
 # For each column of a path: its value on a path of one node, and how two stretches combine.
 _ONE_NODE = {"ids": "array(id)", "label": "name", "path": "array(db_id)"}
@@ -71,23 +71,39 @@ class FolderTree:
         parents: DataFrame,
         limits: PathLimits = DEFAULT_LIMITS,
         inner: DataFrame | None = None,
+        tops: DataFrame | None = None,
     ) -> Self:
         """The tree over nodes that all have a ``db_id``, with paths that carry those numbers.
 
-        ``inner`` holds the nodes that have children, if those are known already.
+        ``inner`` holds the nodes that have children, and ``tops`` those of them that have no
+        parent, if they are known already.
         """
         if inner is None:
             inner = nodes.join(distinct_parents(parents), "id", "left_semi")
-        return cls(nodes, parents, *_trunk(inner, parents, ["label", "path"], limits))
+        return cls(nodes, parents, *_trunk(inner, parents, ["label", "path"], limits, tops))
 
-    def paths(self, nodes: DataFrame | None = None) -> DataFrame:
+    def paths(self, nodes: DataFrame | None = None, tops: DataFrame | None = None) -> DataFrame:
         """One row per path of the given nodes, or of all.
 
         Adds ``ids``, ``label`` and, in a numbered tree, ``path`` to the nodes' own columns.
+        ``tops`` holds those of the nodes that have no parent, if they are known already.
         """
         nodes = self.nodes if nodes is None else nodes
-        tops = _as_paths(parentless(nodes, self.parents), _carried_by(self.trunk))
-        return tops.unionByName(join_children(self.trunk, self.parents, nodes))
+        tops = parentless(nodes, self.parents) if tops is None else tops
+        below = join_children(self.trunk, self.parents, nodes)
+        return _as_paths(tops, _carried_by(self.trunk)).unionByName(below)
+
+    def paths_of_each(self, *groups: DataFrame) -> list[DataFrame]:
+        """The :meth:`paths` of several groups of nodes, which share the joins with edges and trunk.
+
+        The paths are saved, so the groups should bring only the columns that are needed.
+        """
+        tagged = stack(nodes.withColumn("_group", F.lit(n)) for n, nodes in enumerate(groups))
+        found = stage(self.paths(checkpoint(tagged)))
+        return [
+            found.where(F.col("_group") == n).select(*nodes.columns, *_carried_by(self.trunk))
+            for n, nodes in enumerate(groups)
+        ]
 
     def grown(self, inner: DataFrame, limits: PathLimits = DEFAULT_LIMITS) -> Self:
         """This tree with the paths to more ``inner`` nodes in its trunk. None is on a path yet."""
@@ -122,11 +138,12 @@ class FolderTree:
         limits.check(*totals.first())
         return self
 
-    def folder_locations(self) -> DataFrame:
+    def folder_locations(self, located: DataFrame | None = None) -> DataFrame:
         """The paths of all folders with ``children_count``: the paths that equal or extend each.
 
         So an empty folder scores 1, and a file reached in two ways counts twice. Childless nodes
         are counted per parent first, so only the trunk's paths are summed over their prefixes.
+        ``located`` holds the folders' :meth:`paths`, if they are known already.
         """
         leaves = (
             node_edges(self.nodes.where("NOT is_placeholder"), self.parents)
@@ -138,7 +155,7 @@ class FolderTree:
             "ids", "1 + coalesce(leaves, 0) AS amount"
         )
         counts = prefix_sums(amounts, self.trunk, self.depth).toDF("path_key", "children_count")
-        folders = self.paths(self.nodes.where(is_folder()))
+        folders = self.paths(self.nodes.where(is_folder())) if located is None else located
         counted = folders.withColumn("path_key", path_key("ids")).join(counts, "path_key", "left")
         return counted.drop("path_key").fillna(1, "children_count")
 
@@ -201,9 +218,13 @@ def path_labels(
 
 
 def _trunk(
-    inner: DataFrame, parents: DataFrame, carried: Sequence[str], limits: PathLimits
+    inner: DataFrame,
+    parents: DataFrame,
+    carried: Sequence[str],
+    limits: PathLimits,
+    tops: DataFrame | None = None,
 ) -> Expansion:
-    steps = _as_paths(with_parent_ids(inner, parents), carried)
+    steps = _as_paths(with_parent_ids(inner, parents, tops), carried)
     return simple_paths(steps, {name: _MERGES[name] for name in carried}, limits)
 
 

@@ -63,11 +63,12 @@ def publish_reports(catalog: Warehouse, keywords: Sequence[str] = SENSITIVE_WORD
     """Write each of the three standard reports to a table of its own, all in one commit."""
     stored = catalog.snapshot()
     tree, grants = stored_tree(stored), stored.read(PERMISSIONS)
+    folders, exposed = standard.reported_paths(tree, grants, keywords)
     reports = {
         standard.FILES_BY_OWNER: partial(standard.files_by_owner, grants),
-        standard.FOLDERS_BY_SIZE: partial(standard.folders_by_size, tree),
+        standard.FOLDERS_BY_SIZE: partial(standard.folders_by_size, tree, located=folders),
         standard.PUBLIC_SENSITIVE_FILES: partial(
-            standard.public_sensitive_files, tree, grants, keywords
+            standard.public_sensitive_files, tree, grants, keywords, located=exposed
         ),
     }
 

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foldersift.hierarchy.listings import path_changes
@@ -15,6 +15,7 @@ from foldersift.hierarchy.nodes import (
     ROOT_PATTERN,
     assign_db_id,
     distinct_parents,
+    parentless,
     with_placeholders,
 )
 from foldersift.hierarchy.tree import FolderTree
@@ -97,13 +98,10 @@ def rebuild(
     changes, _ = run_together(
         stored.spark,
         [
-            partial(_build, transaction, files, parents, root_pattern, limits, wanted),
+            partial(_build, transaction, files, parents, root_pattern, limits, wanted, is_own=True),
             partial(transaction.replace, CHILDREN, parents, stored.row_count(PARENTS)),
         ],
     )
-    highest = transaction.view.read(NODES).selectExpr("coalesce(max(db_id), 0)").first()[0]
-    origin = Origin(stored.number, root_pattern, highest, transaction.view.row_count(FILETREE))
-    transaction.note(ORIGIN_NOTE, origin._asdict())
     return changes
 
 
@@ -112,7 +110,9 @@ def stored_tree(catalog: Snapshot) -> FolderTree:
     if not catalog.has(FILETREE):
         raise FileNotFoundError(f"There is no {FILETREE.name} table in {catalog.root}")
     files = catalog.read(FILES).withColumn("is_placeholder", F.lit(False))
-    nodes = stack([files, _placeholders(catalog.read(NODES))])
+    # As a constant, the flag spares those who ask only for files the scan of the stored nodes.
+    placeholders = _placeholders(catalog.read(NODES)).withColumn("is_placeholder", F.lit(True))
+    nodes = stack([files, placeholders])
     depth = catalog.notes.get(DEPTH_NOTE)
     return FolderTree(nodes, catalog.read(PARENTS), _stored_trunk(catalog), depth)
 
@@ -132,11 +132,17 @@ def _build(
     root_pattern: str,
     limits: PathLimits,
     wanted: Collection[Table] = (),
+    is_own: bool = False,
 ) -> DataFrame:
+    """Replace the hierarchy. ``is_own`` input is the catalog's, so that updates can follow."""
     transaction.guard(NODES, FILETREE, SUBTREES)
-    tree = _numbered_tree(transaction, files, parents, root_pattern, limits)
+    nodes, highest = _numbered_nodes(transaction, files, parents, root_pattern)
+    tops, in_trunk = checkpoint(parentless(nodes, parents)), F.col("in_trunk")
+    tree = FolderTree.numbered(
+        nodes, parents, limits, nodes.where(in_trunk), tops.where(in_trunk)
+    ).checked(limits)
     trunk = tree.trunk.withColumn("in_trunk", F.lit(True))
-    paths = stack([trunk, tree.paths(tree.nodes.where("NOT in_trunk"))])
+    paths = stack([trunk, tree.paths(nodes.where(~in_trunk), tops.where(~in_trunk))])
     size = transaction.view.row_count(NODES)
     transaction.replace(FILETREE, paths.withColumnRenamed("id", "file_id"), size)
 
@@ -149,7 +155,9 @@ def _build(
     writes = [write for t, write in further.items() if t in wanted or transaction.base.has(t)]
     run_together(files.sparkSession, writes)
     transaction.note(DEPTH_NOTE, tree.depth)
-    transaction.note(ORIGIN_NOTE, None)
+    path_count = transaction.view.row_count(FILETREE)
+    origin = Origin(transaction.base.number, root_pattern, highest, path_count)
+    transaction.note(ORIGIN_NOTE, origin._asdict() if is_own else None)
     return path_changes(_stored_paths(transaction.base), new)
 
 
@@ -167,18 +175,20 @@ def _stored_trunk(tables: Snapshot) -> DataFrame:
     return paths.where(F.coalesce("in_trunk", unmarked)).select("id", "ids", "label")
 
 
-def _numbered_tree(
-    transaction: Transaction, files: DataFrame, parents: DataFrame, pattern: str, limits: PathLimits
-) -> FolderTree:
-    """Replace the ``nodes`` table and expand the trunk over it."""
+def _numbered_nodes(
+    transaction: Transaction, files: DataFrame, parents: DataFrame, pattern: str
+) -> tuple[DataFrame, int]:
+    """Replace the ``nodes`` table, and return it with its highest ``db_id``."""
     stored = transaction.base
     nodes = with_placeholders(files, parents, pattern).select(*_NODE_COLUMNS)
     if stored.has(NODES):
         nodes = checkpoint(_with_previous_numbers(nodes, stored.read(NODES)))
     inner = distinct_parents(parents).withColumn("in_trunk", F.lit(True))
     nodes = assign_db_id(nodes, order=["is_placeholder", "id"]).join(inner, "id", "left")
-    nodes = transaction.replace(NODES, nodes.fillna(False, "in_trunk"), stored.row_count(FILES))
-    return FolderTree.numbered(nodes, parents, limits, nodes.where("in_trunk")).checked(limits)
+    seen = Observation()
+    nodes = nodes.fillna(False, "in_trunk").observe(seen, F.max("db_id").alias("highest"))
+    nodes = transaction.replace(NODES, nodes, stored.row_count(FILES))
+    return nodes, seen.get["highest"] if transaction.view.row_count(NODES) else 0
 
 
 def _with_previous_numbers(nodes: DataFrame, previous: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from foldersift.functions.grants import BROAD_TYPES
 from foldersift.hierarchy.tree import FolderTree
 from foldersift.operators.joins import skew_join
 from foldersift.schemas import Table
-from foldersift.selections import broad_grants, owner_grants, sensitively_named, with_grants
+from foldersift.selections import (
+    broad_grants,
+    folders,
+    owner_grants,
+    sensitively_named,
+    with_grants,
+)
 from foldersift.sources.scratch import checkpoint
 
 FILES_BY_OWNER = Table("files_by_owner", {"email_address": "string", "count": "bigint"})
@@ -49,14 +55,17 @@ def files_by_owner(permissions: DataFrame) -> DataFrame:
     return owner_grants(permissions).groupBy("email_address").count()
 
 
-def folders_by_size(tree: FolderTree, per_path: bool = False) -> DataFrame:
+def folders_by_size(
+    tree: FolderTree, per_path: bool = False, located: DataFrame | None = None
+) -> DataFrame:
     """Every folder with the number of items at or below it, largest first.
 
     A folder with several paths has a count and a label for each. By default every count is shown
-    under every label; with ``per_path``, only under its own.
+    under every label; with ``per_path``, only under its own. ``located`` may bring the folders'
+    paths from :func:`reported_paths`.
     """
     rows = checkpoint(
-        tree.folder_locations()
+        tree.folder_locations(located)
         .withColumns({"owner": first_owner_email(), "file_path": F.col("label")})
         .select(*FOLDERS_BY_SIZE.columns)
     )
@@ -80,9 +89,35 @@ def public_sensitive_files(
     permissions: DataFrame,
     keywords: Sequence[str] = SENSITIVE_WORDS,
     types: Sequence[str] = BROAD_TYPES,
+    located: DataFrame | None = None,
+) -> DataFrame:
+    """Sensitively named files that anyone or a whole domain can open, per grant and path.
+
+    ``located`` may bring those files' paths from :func:`reported_paths`.
+    """
+    if located is None:
+        located = tree.paths(_exposed(tree, permissions, keywords, types))
+    return located.select(*PUBLIC_SENSITIVE_FILES.columns)
+
+
+def reported_paths(
+    tree: FolderTree,
+    permissions: DataFrame,
+    keywords: Sequence[str] = SENSITIVE_WORDS,
+    types: Sequence[str] = BROAD_TYPES,
+) -> list[DataFrame]:
+    """The paths for :func:`folders_by_size` and :func:`public_sensitive_files`, found together."""
+    shown = ("id", "name", "web_view_link", "created_time", "modified_time")
+    exposed = _exposed(tree, permissions, keywords, types)
+    return tree.paths_of_each(
+        folders(tree.nodes).select(*shown, "owners"),
+        exposed.select(*shown, "owner", "perm_type", "domain"),
+    )
+
+
+def _exposed(
+    tree: FolderTree, permissions: DataFrame, keywords: Sequence[str], types: Sequence[str]
 ) -> DataFrame:
-    """Sensitively named files that anyone or a whole domain can open, per grant and path."""
     named = sensitively_named(tree.nodes.where("NOT is_placeholder"), keywords)
     exposed = with_grants(named, broad_grants(permissions, types))
-    located = tree.paths(exposed.withColumn("owner", first_owner_email()))
-    return located.select(*PUBLIC_SENSITIVE_FILES.columns)
+    return exposed.withColumn("owner", first_owner_email())
