@@ -30,13 +30,13 @@ def list_activities(
     entries = with_event_time(by_users(landing.read(), users))
     entries = entries.where(F.col("event_time").isNull() | is_in_period(start, end))
     entries, days = measured(
-        entries.withColumn("day", utc_date("event_time")),
-        stage,
+        entries.withColumns({"day": utc_date("event_time"), "is_dated": F.isnotnull("event_time")}),
+        partial(stage, split_by="is_dated"),
         first="string(min(day))",
         last="string(max(day))",
     )
-    dated = entries.where("day IS NOT NULL").select(*ACTIVITY.columns).distinct()
-    untimed = entries.where("day IS NULL").distinct()
+    dated = entries.where("is_dated").select(*ACTIVITY.columns).distinct()
+    untimed = entries.where("NOT is_dated").select(*UNTIMED_ACTIVITY.columns).distinct()
     same_days = F.col("day").between(days["first"], days["last"])
     run_together(
         catalog.spark,

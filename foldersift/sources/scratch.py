@@ -18,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Tables that outlast the application keep the session's codec, which their readers may rely on.
 SCRATCH_COMPRESSION = "zstd"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 Save = Callable[[DataFrame], DataFrame]
 
 
@@ -48,9 +50,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: slower to write, and readers can skip columns."""
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+def stage(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to write, and readers can skip columns.
+
+    ``split_by`` names a boolean column. A reader that filters on it opens only that side's files.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    return _written_apart(rows, folder, split_by) if split_by else _written(rows, folder)
 
 
 @contextmanager
@@ -69,6 +75,21 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _written_apart(rows: DataFrame, folder: str, flag: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    before = spark.conf.get(_OPEN_FILES_SETTING, None)
+    # A task sorts its rows unless it may keep more files open than the two that it needs.
+    spark.conf.set(_OPEN_FILES_SETTING, 3)
+    try:
+        rows.write.parquet(path, partitionBy=flag, compression=SCRATCH_COMPRESSION)
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+        else:
+            spark.conf.set(_OPEN_FILES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measured(
     rows: DataFrame, save: Save = checkpoint, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
